@@ -20,7 +20,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 database.read_parquet(str(files)).create_view(name)
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
