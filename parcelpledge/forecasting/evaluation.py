@@ -1,7 +1,6 @@
 """Test the per-tier forecasters on the held-out year, compare them and choose one."""
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -37,9 +36,15 @@ def with_error(forecasts: DataFrame) -> DataFrame:
 
 
 def holdout_forecasts(frame: DataFrame, models: Sequence[str]) -> DataFrame:
-    """The frame's test rows once per ``model``, with its prediction and error."""
-    fitted = (MODELS[name](frame).withColumn("model", F.lit(name)) for name in models)
-    return with_error(reduce(DataFrame.unionByName, fitted).where(F.col("split") == TEST))
+    """The frame's test rows once per ``model``, with its prediction and error.
+
+    The models add their predictions side by side, so they share one shuffle of the frame.
+    """
+    fitted = frame
+    for name in models:
+        fitted = MODELS[name](fitted).withColumnRenamed("prediction", name)
+    tested = fitted.where(F.col("split") == TEST)
+    return with_error(tested.unpivot(frame.columns, list(models), "model", "prediction"))
 
 
 def to_quarterly(forecasts: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ send_with_tasks(__name__)
 TREES = 200
 SEED = 42
 _TREES_PER_GROVE = 50
+_VOTES = "grain string, service_tier string, seq int, first_tree int, votes double"
 
 
 def forest(frame: DataFrame, trees: int = TREES, seed: int = SEED) -> DataFrame:
@@ -45,7 +46,7 @@ def forest(frame: DataFrame, trees: int = TREES, seed: int = SEED) -> DataFrame:
         frame.select(*keys, "season_flags", train_actual().alias("known"))
         .withColumn("first_tree", F.explode(F.lit(starts)))
         .groupBy(*SERIES, "first_tree")
-        .applyInPandas(vote, "grain string, service_tier string, seq int, first_tree int, votes double")
+        .applyInPandas(vote, _VOTES)
         .groupBy(*keys)
         .agg(mean.alias("prediction"))
     )
@@ -84,7 +85,8 @@ def grove_votes(
         # Equally good cuts are common in small nodes: draw a feature among them, then a threshold.
         best = gain.max(axis=1, keepdims=True)
         luck = random.random((len(gain), len(levels))).argsort()[:, cut_feature]
-        cut = np.where(gain >= best * (1 - 1e-9), luck + random.random(gain.shape), -1).argmax(axis=1)
+        is_best = gain >= best * (1 - 1e-9)
+        cut = np.where(is_best, luck + random.random(gain.shape), -1).argmax(axis=1)
 
         leaf = best[:, 0] < 0
         votes += mean[leaf, 0] @ inside[leaf]

@@ -55,7 +55,7 @@ class QuantileModel:
 
     @classmethod
     def fit(cls, windows: DataFrame, path: str) -> "QuantileModel":
-        """Learn from the windows that aren't held out, and save the model at ``path``.
+        """Learn from the windows that aren't held out, and save the model in a new folder.
 
         For a given shape, the offsets with the least pinball loss are size-weighted percentiles of
         the scaled misses. One pass finds them for every shape and a second picks the best shape.
@@ -85,7 +85,7 @@ class QuantileModel:
             .agg(F.round(F.avg(loss), 9).alias("training_loss"))
             .orderBy("training_loss", *shape)
             .limit(1)
-            .write.parquet(path, "overwrite")
+            .write.parquet(path)
         )
         return cls.load(windows.sparkSession, path)
 

@@ -57,13 +57,15 @@ def _examples(windows: DataFrame) -> DataFrame:
         year_before = F.coalesce(F.get("context", step - 12) / unit, F.lit(1.0))
         return F.array(F.sin(angle), F.cos(angle), F.log1p("scale") / 10, year_before - 1)
 
+    category = F.when(F.col("variant") == PLAIN, 0).otherwise(F.col("code") % _CATEGORY_SLOTS)
+    steps = F.lit(list(range(CONTEXT + HORIZON)))
     return (
         windows.withColumn("variant", F.explode(F.lit([PLAIN, WITH_TIER])))
         .withColumns(
             {
-                "category": F.when(F.col("variant") == PLAIN, 0).otherwise(F.col("code") % _CATEGORY_SLOTS),
+                "category": category,
                 "scaled": F.transform(F.concat("context", "future"), lambda value: value / unit),
-                "covariates": F.flatten(F.transform(F.lit(list(range(CONTEXT + HORIZON))), covariates)),
+                "covariates": F.flatten(F.transform(steps, covariates)),
             }
         )
         .drop("context")
@@ -92,7 +94,8 @@ def _training_pass(shards: DataFrame, weights: Weights, done: int, plan: Trainin
         )
         network = Network(weights[variant].copy(), _COVARIATES)
         network.descend(batches, CONTEXT, rate)
-        return pd.DataFrame({"variant": variant, "windows": len(rows), "weights": [network.weights]})
+        improved = {"variant": variant, "windows": len(rows), "weights": network.weights}
+        return pd.DataFrame([improved])
 
     averaged = (
         shards.groupBy("variant", "shard")
@@ -118,7 +121,8 @@ def train(windows: DataFrame, plan: Training = Training()) -> Weights:
     if not count:
         return weights
     shard_count = max(_MIN_SHARDS, math.ceil(count / _WINDOWS_PER_SHARD))
-    dealt = _examples(usable).withColumn("shard", F.pmod(F.hash("code", "first_month"), shard_count))
+    shard = F.pmod(F.hash("code", "first_month"), shard_count)
+    dealt = _examples(usable).withColumn("shard", shard)
     with cached(dealt.repartition(len(weights) * shard_count, "variant", "shard")) as shards:
         for done in range(0, plan.epochs, plan.epochs_per_pass):
             weights = _training_pass(shards, weights, done, plan)
@@ -156,7 +160,7 @@ def predict(windows: DataFrame, weights: Weights, plan: Training = Training()) -
 
 
 def category_trial(windows: DataFrame, plan: Training = Training()) -> DataFrame:
-    """One row per variant with its errors on the held-out year; none if the series are too short."""
+    """Each variant's errors on the held-out year; no rows if the series are too short."""
     forecasts = predict(windows.where("held_out"), train(windows, plan), plan)
     both = Window.orderBy("mean_weighted_quantile_loss", F.col("variant") == WITH_TIER)
     return decile_scores(forecasts, "variant").withColumn("is_best", F.row_number().over(both) == 1)

@@ -30,16 +30,18 @@ class Network:
 
     def __init__(self, weights: np.ndarray, covariates: int):
         reads = 1 + covariates + HIDDEN
-        cell, head, bias, categories = np.split(weights, np.cumsum([reads * 2 * HIDDEN, HIDDEN * 2, 2]))
+        ends = np.cumsum([reads * 2 * HIDDEN, HIDDEN * 2, 2])
+        cell, head, bias, categories = np.split(weights, ends)
         self.weights, self.covariates = weights, covariates
         self.cell, self.head, self.bias = cell.reshape(reads, -1), head.reshape(HIDDEN, 2), bias
         self.categories = categories.reshape(-1, 2 * HIDDEN)
 
     @classmethod
     def initial(cls, covariates: int, categories: int, seed: int) -> "Network":
-        """Random shared weights. Categories start equal, so their number doesn't affect the start."""
+        """Random shared weights. Categories start equal, so their number changes nothing yet."""
         shared = np.random.default_rng(seed).normal(0, 0.1, (covariates + HIDDEN + 2) * 2 * HIDDEN)
-        return cls(np.concatenate([shared, [1.0, -1.0], np.zeros(categories * 2 * HIDDEN)]), covariates)
+        per_category = np.zeros(categories * 2 * HIDDEN)
+        return cls(np.concatenate([shared, [1.0, -1.0], per_category]), covariates)
 
     def _step(self, state, previous, covariates, category) -> tuple[np.ndarray, tuple]:
         reads = np.column_stack([previous, covariates, state])

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from parcelpledge.jobs.zones import Zones
 from parcelpledge.operators import audits, extraction
-from parcelpledge.schemas import BOOKING_TABLES, SOURCE_TABLES, TABLES
-from parcelpledge.session import cached, run_together
+from parcelpledge.schemas import BOOKING_TABLES, LONG, SOURCE_TABLES, TABLES, TEXT, struct
+from parcelpledge.session import run_together, use_utc
 from parcelpledge.sources import csv_files, filesystem, json_files
-from parcelpledge.sources.tables import read_table, write_table
+from parcelpledge.sources.tables import read_tables, replace_partitioned
 from parcelpledge.streaming.ingest import read_landed
 
 
@@ -35,13 +35,33 @@ def raw_scan_lines(spark: SparkSession, root: str) -> DataFrame:
     return landed
 
 
-def store_parsed(parsed: DataFrame, table: str, root: str) -> DataFrame:
-    """Replace a typed table and its side output from one parse, and return the table as stored."""
-    zones = Zones(root)
-    with cached(parsed):
-        write_table(extraction.records(parsed, table), zones.typed, table)
-        extraction.set_aside(parsed, table).write.parquet(zones.unreadable(table), "overwrite")
-    return read_table(parsed.sparkSession, zones.typed, table)
+def store_parsed(parsed: DataFrame, table: str, root: str) -> None:
+    """Replace a typed table and its side output of unreadable text, in one pass."""
+    replace_partitioned(parsed, Zones(root).typed(table), extraction.PART)
+
+
+def _read_parsed(spark: SparkSession, root: str, table: str) -> DataFrame:
+    schema = struct(*TABLES[table], file_name=TEXT, line_no=LONG, unreadable_text=TEXT, part=TEXT)
+    return use_utc(spark).read.schema(schema).parquet(Zones(root).typed(table))
+
+
+def read_typed(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A typed table as stored."""
+    return extraction.records(_read_parsed(spark, root, table), table)
+
+
+def read_unreadable(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The text that was set aside when a table was extracted, and where it came from."""
+    return extraction.set_aside(_read_parsed(spark, root, table), table)
+
+
+def read_sources(
+    spark: SparkSession, root: str, source: str | None, *tables: str
+) -> list[DataFrame]:
+    """The named tables of the folder ``source`` or, without one, of the root's typed zone."""
+    if source:
+        return read_tables(spark, source, *tables)
+    return [read_typed(spark, root, table) for table in tables]
 
 
 def run_extract(spark: SparkSession, root: str, multi_line: bool = False) -> None:
@@ -60,5 +80,5 @@ def run_extract(spark: SparkSession, root: str, multi_line: bool = False) -> Non
 
 def extract_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows and nulls per column of the typed tables as stored."""
-    stored = {table: read_table(spark, Zones(root).typed, table) for table in SOURCE_TABLES}
+    stored = {table: read_typed(spark, root, table) for table in SOURCE_TABLES}
     return audits.profile(stored, distinct=False).drop("column_count")

@@ -5,10 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelpledge.jobs.extract import read_sources
 from parcelpledge.jobs.zones import Zones
 from parcelpledge.operators import deltas, liability
 from parcelpledge.operators.deltas import Inputs
-from parcelpledge.operators.skew import lookup
 from parcelpledge.schemas import FINAL_SHIPMENTS, SOURCE_TABLES
 from parcelpledge.session import run_together
 from parcelpledge.sources.keyed_table import KeyedTable, changes_between
@@ -16,16 +16,21 @@ from parcelpledge.sources.scratch import materialize
 from parcelpledge.sources.tables import read_tables, write_table
 
 
+class OutOfOrder(ValueError):
+    """A delivery was offered before the one that is next."""
+
+
 @dataclass(frozen=True)
 class MergedFinal:
-    """The final table of the tables in folder ``source``, plus the deliveries merged since.
+    """The final table of some opening tables, plus the deliveries merged since.
 
-    ``source`` must stay unchanged; everything that arrives later is kept under ``root``.
+    The opening tables are those in folder ``source`` or, without one, the root's typed zone. They
+    must stay unchanged; everything that arrives later is kept apart under ``root``.
     """
 
     spark: SparkSession
     root: str
-    source: str
+    source: str | None = None
 
     @property
     def table(self) -> KeyedTable:
@@ -41,25 +46,28 @@ class MergedFinal:
         """
         following = max(self.table.version, 0) + 1
         if not 1 <= number <= following:
-            raise ValueError(f"Delivery {following} is next, not {number}.")
+            raise OutOfOrder(f"Delivery {following} is next, not {number}.")
         if number == following:
             self._store(number, delivery)
             self.table.apply(self._changes(number), number)
         return self.table.changes(number)
 
-    def _inputs(self, folder: str) -> Inputs:
-        return Inputs(*read_tables(self.spark, folder, *SOURCE_TABLES))
+    def _opening_inputs(self) -> Inputs:
+        return Inputs(*read_sources(self.spark, self.root, self.source, *SOURCE_TABLES))
+
+    def _delivery(self, number: int) -> Inputs:
+        return Inputs(*read_tables(self.spark, Zones(self.root).delivery(number), *SOURCE_TABLES))
 
     def _store(self, number: int, delivery: Inputs) -> None:
         """Keep the delivery's rows, and build the table itself if this is the first one."""
         folder = Zones(self.root).delivery(number)
-        writes = [partial(write_table, rows, folder, name) for name, rows in delivery._asdict().items()]
-        opening = liability.final_shipments(*self._inputs(self.source))
+        tables = delivery._asdict().items()
+        writes = [partial(write_table, rows, folder, name) for name, rows in tables]
+        opening = liability.final_shipments(*self._opening_inputs())
         run_together(self.spark, [partial(self.table.create, opening), *writes])
 
     def _changes(self, number: int) -> DataFrame:
-        deliveries = (Zones(self.root).delivery(each) for each in range(1, number + 1))
-        history = [self._inputs(folder) for folder in (self.source, *deliveries)]
+        history = [self._opening_inputs(), *map(self._delivery, range(1, number + 1))]
         affected = materialize(deltas.affected_shipments(history[:-1], history[-1]), "affected")
-        old = lookup(self.table.read(), affected, "shipment_id", "left_semi")
-        return changes_between(old, deltas.final_rows_for(affected, history), "shipment_id")
+        new = deltas.final_rows_for(affected, history)
+        return changes_between(self.table.read(only=affected), new, "shipment_id")

@@ -12,14 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelpledge.jobs.extract import parse_csv_folder
+from parcelpledge.jobs.extract import parse_csv_folder, read_typed, store_parsed
 from parcelpledge.jobs.zones import Zones
-from parcelpledge.operators import admission, extraction, keys
-from parcelpledge.schemas import BOOKING_TABLES
+from parcelpledge.operators import admission, keys
+from parcelpledge.schemas import BOOKING_TABLES, TABLES
 from parcelpledge.session import run_together
 from parcelpledge.sources import filesystem
-from parcelpledge.sources.scratch import materialize
-from parcelpledge.sources.tables import read_table, write_table
+from parcelpledge.sources.tables import no_rows, read_table, table_path, write_table
 
 # The kinds of verdict that a load can store, in the order in which they are applied, and the
 # tables that receive each one's accepted rows.
@@ -34,7 +33,9 @@ class OperationalStore:
     root: str
 
     def read(self, table: str) -> DataFrame:
-        """``shipments`` or ``billing`` as stored now."""
+        """``shipments`` or ``billing`` as stored now; empty before the first load."""
+        if not filesystem.exists(self.spark, table_path(self._folder, table)):
+            return no_rows(self.spark, TABLES[table])
         return read_table(self.spark, self._folder, table)
 
     def create_from(self, source: str) -> None:
@@ -49,14 +50,15 @@ class OperationalStore:
         """Import two folders of CSV exports, and return the outcome of each readable row.
 
         ``load`` names the import. Running it again inserts nothing and gives the same outcomes.
+        The files are extracted into the load's folder, where their unreadable lines are kept too.
         """
+        folder = f"{self._loads}/{load}"
 
         def decide(table: str, files: str, parent: str | None = None) -> DataFrame:
-            parsed = materialize(parse_csv_folder(self.spark, files, table), f"imported_{table}")
-            unreadable = f"{self._loads}/{load}/unreadable/{table}"
-            extraction.set_aside(parsed, table).write.parquet(unreadable, "overwrite")
-            candidates = extraction.records(parsed, table)
-            return admission.decide_import(candidates, self.read(table), parent and self.read(parent))
+            store_parsed(parse_csv_folder(self.spark, files, table), table, folder)
+            candidates = read_typed(self.spark, folder, table)
+            parents = self.read(parent) if parent else None
+            return admission.decide_import(candidates, self.read(table), parents)
 
         bookings = self._run(load, "shipments", lambda: decide("shipments", shipment_files))
         bills = self._run(load, "billing", lambda: decide("billing", billing_files, "shipments"))

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from parcelpledge.functions.money import total
 from parcelpledge.functions.periods import QUARTER
-from parcelpledge.jobs.extract import raw_scan_lines
+from parcelpledge.jobs.extract import raw_scan_lines, read_sources
 from parcelpledge.jobs.load import replace_final
 from parcelpledge.jobs.zones import Zones
 from parcelpledge.operators import extraction, liability
 from parcelpledge.schemas import BOOKING_TABLES, SCAN_EVENTS
 from parcelpledge.sources.json_files import write_json_lines
-from parcelpledge.sources.tables import read_tables
 
 
 def _by_quarter(final: DataFrame, when: str) -> DataFrame:
@@ -32,7 +31,7 @@ def backfill_scan_history(
     """
     zones = Zones(root)
     write_json_lines(history.select(*SCAN_EVENTS.names), zones.scan_history)
-    shipments, billing = read_tables(spark, source or zones.typed, *BOOKING_TABLES)
+    shipments, billing = read_sources(spark, root, source, *BOOKING_TABLES)
 
     def final_from(lines: DataFrame) -> DataFrame:
         parsed = extraction.parse_scan_lines(lines.select("line_text"))

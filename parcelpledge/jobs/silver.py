@@ -5,30 +5,29 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelpledge.jobs.extract import read_sources
 from parcelpledge.jobs.zones import Zones
 from parcelpledge.operators import cleaning, keys, liability, scan_review
-from parcelpledge.schemas import FINAL_SHIPMENTS, SCAN_EVENTS, SOURCE_TABLES
-from parcelpledge.session import cached, run_together
+from parcelpledge.operators.cleaning import KeptScans
+from parcelpledge.schemas import FINAL_SHIPMENTS, SOURCE_TABLES
+from parcelpledge.session import run_together
 from parcelpledge.sources.csv_files import read_csv, write_csv
 from parcelpledge.sources.scratch import materialize
-from parcelpledge.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
 
-def save_double_delivered(kept: DataFrame, root: str) -> DataFrame:
+def save_double_delivered(kept: KeptScans, root: str) -> DataFrame:
     """Save all kept scans of shipments delivered more than once, and return those shipments."""
     flagged = materialize(scan_review.double_delivered(kept), "double_delivered")
-    write_csv(scan_review.scans_of(kept, flagged), Zones(root).silver("double_delivered_scans"))
+    write_csv(kept.of_shipments(flagged), Zones(root).silver("double_delivered_scans"))
     return flagged
 
 
-def _save_duplicates(scans: DataFrame, shipments: DataFrame, root: str) -> None:
-    folder = Zones(root).silver("duplicate_scans")
-    write_csv(scan_review.duplicate_scans(scans, shipments), folder)
-    saved = read_csv(scans.sparkSession, folder, SCAN_EVENTS)
-    if conflicts := scan_review.scan_versions(saved).where("is_conflicting").count():
-        log.warning("%d scans disagree with another copy of their event id: %s", conflicts, folder)
+def _warn_of_conflicts(kept: KeptScans) -> None:
+    versions = scan_review.scan_versions(kept.copies, kept.shipments)
+    if conflicts := versions.where("is_conflicting").count():
+        log.warning("%d scans conflict with another copy; the earliest copies are kept.", conflicts)
 
 
 def run_silver(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
@@ -37,25 +36,23 @@ def run_silver(spark: SparkSession, root: str, source: str | None = None) -> Dat
     Reads the root's typed zone, or the tables in folder ``source``.
     """
     zones = Zones(root)
-    shipments, billing, scans = read_tables(spark, source or zones.typed, *SOURCE_TABLES)
-    kept = cleaning.scans_keep_first(scans, shipments)
+    shipments, billing, scans = read_sources(spark, root, source, *SOURCE_TABLES)
+    kept = KeptScans(scans, shipments)
     recipes = {
-        "final_shipments": lambda: liability.silver_shipments(shipments, billing, kept),
+        "final_shipments": lambda: liability.silver_shipments(kept, billing),
         "quarantined_bills": lambda: (
             cleaning.quarantine_billing(billing, shipments).drop("quarantine_reason").distinct()
         ),
         "orphaned_scans": lambda: keys.find_orphans(scans, shipments, "shipment_id"),
+        "duplicate_scans": lambda: scan_review.duplicate_scans(kept.copies, shipments),
         "invalid_attempts": lambda: scan_review.invalid_attempts(kept),
         "zero_scan_shipments": lambda: scan_review.zero_scan_shipments(shipments, scans),
-        "timestamp_anomalies": lambda: scan_review.timestamp_anomalies(scans, kept, shipments),
+        "timestamp_anomalies": lambda: scan_review.timestamp_anomalies(kept),
     }
 
     def save(name: str) -> None:
         write_csv(recipes[name](), zones.silver(name))
 
-    saves = [partial(save, name) for name in recipes]
-    saves.append(partial(_save_duplicates, scans, shipments, root))
-    saves.append(partial(save_double_delivered, kept, root))
-    with cached(kept):
-        run_together(spark, saves)
+    reviews = [partial(save_double_delivered, kept, root), partial(_warn_of_conflicts, kept)]
+    run_together(spark, [*reviews, *(partial(save, name) for name in recipes)])
     return read_csv(spark, zones.silver("final_shipments"), FINAL_SHIPMENTS)

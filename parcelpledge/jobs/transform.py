@@ -1,15 +1,19 @@
 """Transform: apply the quality checks to the typed tables and derive the delivery facts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from parcelpledge.functions.scans import is_attempt
+from parcelpledge.jobs.extract import read_sources
 from parcelpledge.jobs.zones import Zones
-from parcelpledge.operators import audits, cleaning, delivery
+from parcelpledge.operators import audits, cleaning, delivery, keys
 from parcelpledge.schemas import SOURCE_TABLES
-from parcelpledge.session import cached, run_together
-from parcelpledge.sources.tables import read_table, read_tables, write_table
+from parcelpledge.session import run_together
+from parcelpledge.sources.scratch import materialize
+from parcelpledge.sources.tables import read_table, write_table
 
 QUARANTINES = ("quarantine_shipments", "quarantine_billing", "quarantine_scan_events")
 LOAD_INPUTS = ("clean_shipments", "clean_billing", "first_attempts", "actual_deliveries")
@@ -19,25 +23,38 @@ OUTPUTS = (*QUARANTINES, *LOAD_INPUTS)
 def run_transform(
     spark: SparkSession, root: str, source: str | None = None, outputs: Sequence[str] = OUTPUTS
 ) -> None:
-    """Replace the ``outputs``, reading the root's typed zone or the tables in folder ``source``."""
-    zones = Zones(root)
-    shipments, billing, scans = read_tables(spark, source or zones.typed, *SOURCE_TABLES)
-    attempts = delivery.trusted_attempts(scans, *delivery.SCAN_DETAILS)
-    recipes = {
-        "quarantine_shipments": lambda: cleaning.quarantine_shipments(shipments),
-        "quarantine_billing": lambda: cleaning.quarantine_billing(billing, shipments),
-        "quarantine_scan_events": lambda: cleaning.quarantine_scans(scans, shipments),
-        "clean_shipments": lambda: cleaning.clean_shipments(shipments),
-        "clean_billing": lambda: cleaning.clean_billing(billing, shipments),
-        "first_attempts": lambda: delivery.first_attempts(attempts, shipments),
-        "actual_deliveries": lambda: delivery.actual_deliveries(attempts, shipments, scans),
-    }
-
-    def store(name: str) -> None:
-        write_table(recipes[name](), zones.transformed, name)
-
-    with cached(attempts):
-        run_together(spark, (partial(store, name) for name in outputs))
+    """Replace the ``outputs``, reading the root's typed zone or the tables in folder ``source``.
+
+    Event ids are compared once for all three outputs that come from scans.
+    """
+    shipments, billing, scans = read_sources(spark, root, source, *SOURCE_TABLES)
+
+    def store(**recipes: Callable[[], DataFrame]) -> None:
+        def write(name: str) -> None:
+            write_table(recipes[name](), Zones(root).transformed, name)
+
+        run_together(spark, (partial(write, name) for name in recipes if name in outputs))
+
+    def store_booking_outputs() -> None:
+        store(
+            quarantine_shipments=partial(cleaning.quarantine_shipments, shipments),
+            quarantine_billing=partial(cleaning.quarantine_billing, billing, shipments),
+            clean_shipments=partial(cleaning.clean_shipments, shipments),
+            clean_billing=partial(cleaning.clean_billing, billing, shipments),
+        )
+
+    def store_scan_outputs() -> None:
+        marked, is_copy = keys.mark_duplicates(scans, "event_id", "is_copy"), F.col("is_copy")
+        needed = materialize(marked.where(is_copy | is_attempt()), "copies_and_attempts")
+        copies = needed.where(is_copy).drop("is_copy")
+        attempts = delivery.all_attempts(needed.where(~is_copy), *delivery.SCAN_DETAILS)
+        store(
+            quarantine_scan_events=partial(cleaning.quarantine_scans, scans, shipments, copies),
+            first_attempts=partial(delivery.first_attempts, attempts, shipments),
+            actual_deliveries=partial(delivery.actual_deliveries, attempts, shipments),
+        )
+
+    run_together(spark, [store_booking_outputs, store_scan_outputs])
 
 
 def transform_report(spark: SparkSession, root: str) -> DataFrame:

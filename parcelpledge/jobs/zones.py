@@ -23,14 +23,9 @@ class Zones:
         """Feed lines stored by the landing stream."""
         return f"{self.root}/raw/landing"
 
-    @property
-    def typed(self) -> str:
-        """The three source tables as Parquet."""
-        return f"{self.root}/typed"
-
-    def unreadable(self, table: str) -> str:
-        """The text that extraction set aside."""
-        return f"{self.root}/unreadable/{table}"
+    def typed(self, table: str) -> str:
+        """A source table as Parquet in ``part=records``, beside its ``part=unreadable`` text."""
+        return f"{self.root}/typed/{table}"
 
     @property
     def transformed(self) -> str:
@@ -69,6 +64,10 @@ class Zones:
         """A CSV output of the analysts' cleaning job."""
         return f"{self.root}/silver/{name}"
 
+    def gold(self, name: str) -> str:
+        """A published report or forecast, as Parquet."""
+        return f"{self.root}/gold/{name}"
+
     def preview(self, table: str) -> str:
         """The first rows of a table, small enough to open by hand."""
         return f"{self.root}/previews/{table}"

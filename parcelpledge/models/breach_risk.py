@@ -38,7 +38,8 @@ def fit(featured: DataFrame) -> PipelineModel | None:
     """
     names = list(booking_features())
     counts = featured.dropna(subset="is_breached").groupBy(*names, "is_breached").count()
-    counts = materialize(counts.withColumn("label", F.col("is_breached").cast("double")), "risk_cells")
+    counts = counts.withColumn("label", F.col("is_breached").cast("double"))
+    counts = materialize(counts, "risk_cells")
     shipments = counts.agg(F.sum("count")).first()[0]
     if not shipments:
         return None
@@ -62,14 +63,14 @@ def score(featured: DataFrame, model: PipelineModel | None) -> DataFrame:
 def score_latest_year(outcomes: DataFrame, as_of: Column, model_path: str) -> DataFrame:
     """Score the bookings since the month a year before ``as_of`` with a model of the earlier ones.
 
-    The model is saved at ``model_path``, from where ``PipelineModel.load`` restores it.
+    The model is saved in the new folder ``model_path``, for ``PipelineModel.load``.
     """
     is_recent = F.to_date("booking_timestamp") >= F.add_months(MONTH.start(as_of), -12)
     features = (value.alias(name) for name, value in booking_features().items())
-    featured = outcomes.select("shipment_id", "is_breached", is_recent.alias("is_recent"), *features)
-    featured = materialize(featured, "risk_features")
+    columns = ["shipment_id", "is_breached", is_recent.alias("is_recent"), *features]
+    featured = materialize(outcomes.select(columns), "risk_features")
     model = fit(featured.where(~F.col("is_recent")))
     if model is not None:
-        model.write().overwrite().save(model_path)
+        model.save(model_path)
     scored = score(featured.where("is_recent"), model)
     return scored.select("shipment_id", "is_breached", "breach_probability")

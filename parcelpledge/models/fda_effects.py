@@ -40,7 +40,8 @@ class _Derivatives(NamedTuple):
         for _ in range(20 * size):
             if remaining <= 1e-28 * initial:
                 break
-            bent = direction + np.bincount(self.rows, self.curvature * direction[self.columns], size)
+            products = self.curvature * direction[self.columns]
+            bent = direction + np.bincount(self.rows, products, size)
             length = remaining / (direction @ bent)
             step, residual = step + length * direction, residual - length * bent
             before, remaining = remaining, residual @ (residual / diagonal)

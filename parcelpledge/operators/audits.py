@@ -76,9 +76,8 @@ def quality_summary(shipments: DataFrame, billing: DataFrame, scans: DataFrame)
         (scans, {"scans": F.lit(True)}),
     )
     unbooked = F.col("bookings") == 0
-    event_ids = scans.where(F.isnotnull("event_id")).groupBy("event_id").count()
-    kept = cleaning.scans_keep_first(scans, shipments)
-    versions = scan_review.scan_versions(scan_review.duplicate_scans(scans, shipments), scans)
+    kept = cleaning.KeptScans(scans, shipments)
+    versions = scan_review.scan_versions(kept.copies, shipments)
     reason = F.col("anomaly_reason")
     return _stack(
         [
@@ -91,10 +90,10 @@ def quality_summary(shipments: DataFrame, billing: DataFrame, scans: DataFrame)
                 orphaned_scans=_sum_if("scans", unbooked),
                 zero_scan_shipments=F.count_if(~unbooked & (F.col("scans") == 0)),
             ),
-            _findings(event_ids, duplicate_scans=_sum_if("count", F.col("count") > 1)),
+            _findings(kept.copies, duplicate_scans=F.count("*")),
             _findings(versions, conflicting_scans=F.count_if("is_conflicting")),
             _findings(
-                scan_review.timestamp_anomalies(scans, kept, shipments),
+                scan_review.timestamp_anomalies(kept),
                 future_scans=F.count_if(reason == scan_review.FUTURE),
                 pre_booking_scans=F.count_if(reason == scan_review.PRE_BOOKING),
                 unreadable_scans=F.count_if(reason == scan_review.UNREADABLE),
@@ -106,7 +105,7 @@ def quality_summary(shipments: DataFrame, billing: DataFrame, scans: DataFrame)
 
 
 def profile(tables: Mapping[str, DataFrame], distinct: bool = True) -> DataFrame:
-    """Per column of each named table, in one pass: its shape, nulls and estimated distinct values."""
+    """Per column of each named table, in one pass: shape, nulls and estimated distinct values."""
 
     def describe(table: str, rows: DataFrame, name: str) -> Column:
         facts = [

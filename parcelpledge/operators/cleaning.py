@@ -4,6 +4,7 @@ Every check looks at the uncleaned tables. Bills and scans of a quarantined ship
 not orphans, and a row that fails two checks is listed once for each.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from parcelpledge.functions.scans import scan_time
 from parcelpledge.operators import keys
+from parcelpledge.operators.skew import sized
+from parcelpledge.sources.scratch import materialize
 
 # Quarantine reasons, as the people who work through the quarantines know them.
 DUPLICATE = "duplicate"
@@ -48,12 +51,17 @@ def quarantine_billing(billing: DataFrame, shipments: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_scans(scans: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Scans of unknown shipments, and scans that share their event id."""
+def quarantine_scans(
+    scans: DataFrame, shipments: DataFrame, copies: DataFrame | None = None
+) -> DataFrame:
+    """Scans of unknown shipments, and scans that share their event id.
+
+    A caller that has already found the latter passes them as ``copies``.
+    """
     return _with_reasons(
         {
             ORPHANED: keys.find_orphans(scans, shipments, "shipment_id"),
-            DUPLICATE: keys.find_duplicates(scans, "event_id"),
+            DUPLICATE: keys.find_duplicates(scans, "event_id") if copies is None else copies,
         }
     )
 
@@ -76,12 +84,41 @@ def clean_scans(scans: DataFrame, shipments: DataFrame) -> DataFrame:
     return keys.drop_orphans(unrepeated, shipments, "shipment_id", sample_from=scans)
 
 
-def first_copies(scans: DataFrame) -> DataFrame:
-    """The earliest copy of each event id, and all scans that have none."""
-    timed = scans.withColumn("scan_time", scan_time())
-    return keys.keep_first(timed, "event_id", ["scan_time"]).drop("scan_time")
+def scans_keep_first(scans: DataFrame, shipments: DataFrame) -> DataFrame:
+    """The analysts' milder cleaning: drop orphans, then keep each event id's earliest copy."""
+    timed = keys.drop_orphans(scans, shipments, "shipment_id").withColumn("time", scan_time())
+    return keys.keep_first(timed, "event_id", ["time"]).drop("time")
 
 
-def scans_keep_first(scans: DataFrame, shipments: DataFrame) -> DataFrame:
-    """The analysts' milder cleaning: drop orphans, then keep one copy of each event id."""
-    return first_copies(keys.drop_orphans(scans, shipments, "shipment_id"))
+def scan_copies(scans: DataFrame) -> DataFrame:
+    """Every scan whose event id repeats, ready to be read several times."""
+    return sized(keys.find_duplicates(scans, "event_id"), "scan_copies")
+
+
+class KeptScans:
+    """Parts of ``scans_keep_first``, without regrouping all scans for each of them.
+
+    Few event ids repeat. Their copies are found and settled once, and all other scans can then be
+    filtered as they are read.
+    """
+
+    def __init__(self, scans: DataFrame, shipments: DataFrame):
+        self.scans, self.shipments = scans, shipments
+        self.copies = scan_copies(scans)
+        self.first_copies = materialize(scans_keep_first(self.copies, shipments), "first_copies")
+
+    def where(self, condition: Column) -> DataFrame:
+        """The kept scans that meet a condition."""
+        return self._chosen(lambda rows: rows.where(condition))
+
+    def of_shipments(self, labels: DataFrame) -> DataFrame:
+        """All kept scans of the shipments in ``labels``."""
+        return self._chosen(lambda rows: keys.drop_orphans(rows, labels, "shipment_id"))
+
+    def without_copies(self, rows: DataFrame) -> DataFrame:
+        """Those of some scans that ``first_copies`` doesn't stand in for."""
+        return keys.find_orphans(rows, self.first_copies, "event_id", sample_from=self.scans)
+
+    def _chosen(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        booked = keys.drop_orphans(choose(self.scans), self.shipments, "shipment_id", self.scans)
+        return self.without_copies(booked).unionByName(choose(self.first_copies))

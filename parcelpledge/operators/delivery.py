@@ -12,6 +12,9 @@ from parcelpledge.schemas import FIRST_ATTEMPTS, SCAN_EVENTS
 # Attempts are ordered by their time; the other two columns break ties.
 ATTEMPT_ORDER = ("attempt_time", "event_id", "attempt_result")
 
+# What is known of a shipment's attempts once they are summarised.
+SUMMARY = ("first_attempt", "successes", "delivered_at")
+
 # The scan columns that an attempt carries only on request.
 SCAN_DETAILS = tuple(
     name for name in SCAN_EVENTS.names if name not in ("shipment_id", *ATTEMPT_ORDER)
@@ -24,9 +27,9 @@ def attempt_columns() -> list[Column | str]:
     return ["event_id", "shipment_id", attempt_time, "attempt_result"]
 
 
-def all_attempts(scans: DataFrame) -> DataFrame:
+def all_attempts(scans: DataFrame, *details: str) -> DataFrame:
     """Every delivery attempt among ``scans``, which may be a stream."""
-    return scans.where(is_attempt()).select(*attempt_columns())
+    return scans.where(is_attempt()).select(*attempt_columns(), *details)
 
 
 def trusted_attempts(scans: DataFrame, *details: str) -> DataFrame:
@@ -53,6 +56,20 @@ def summarise_attempts(attempts: DataFrame, *more: Column) -> DataFrame:
     )
 
 
+def merged_summary(more: str) -> dict[str, Column]:
+    """The summary columns of a row, with the attempts of the summary struct ``more`` added."""
+    return {
+        "first_attempt": F.least("first_attempt", f"{more}.first_attempt"),
+        "successes": F.zeroifnull("successes") + F.zeroifnull(f"{more}.successes"),
+        "delivered_at": F.least("delivered_at", f"{more}.delivered_at"),
+    }
+
+
+def packed_summary(attempts: DataFrame, name: str) -> DataFrame:
+    """``summarise_attempts`` with its three columns in one struct."""
+    return summarise_attempts(attempts).select("shipment_id", F.struct(*SUMMARY).alias(name))
+
+
 def first_attempt_measures() -> dict[str, Column]:
     """The reported facts about the ``first_attempt`` of a summary, by column name."""
     score = fda_score(F.col("first_attempt.attempt_result"))

@@ -40,7 +40,7 @@ def affected_shipments(earlier: Sequence[Inputs], new: Inputs) -> DataFrame:
 
 
 def _latest_statement(versions: Sequence[DataFrame], ids: DataFrame) -> DataFrame:
-    """For each of ``ids``, its row in the last version that mentions it, if it has only one there."""
+    """Each id's row in the last version that mentions it, if it has only one there."""
     numbered = (rows.withColumn("version", F.lit(place)) for place, rows in enumerate(versions))
     stated = lookup(reduce(DataFrame.unionByName, numbered), ids, "shipment_id", "left_semi")
     row = F.any_value(F.struct(*(name for name in versions[0].columns if name != "shipment_id")))

@@ -1,8 +1,8 @@
 """Turn raw CSV and JSON text into typed rows.
 
-Each parser returns one DataFrame with the table's columns and ``unreadable_text``. That column is
-null on a record and holds the text on a row that was set aside; ``records`` and ``set_aside``
-separate the two. Nothing is removed for being repeated, orphaned or implausible.
+Each parser returns one DataFrame in two parts: records, with the table's columns, and text that was
+set aside, in ``unreadable_text``. Writing it partitioned by ``part`` stores both in a single pass.
+Nothing is removed for being repeated, orphaned or implausible.
 """
 
 import operator
@@ -16,6 +16,13 @@ from parcelpledge.operators.json_objects import UNREADABLE, explode_objects
 from parcelpledge.schemas import REQUIRED_COLUMNS, SCAN_EVENTS, TABLES, as_text
 from parcelpledge.sources.csv_files import DIALECT
 
+PART = "part"
+RECORDS, SET_ASIDE = "records", "unreadable"
+
+
+def _with_part(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn(PART, F.when(F.isnull(UNREADABLE), RECORDS).otherwise(SET_ASIDE))
+
 
 def parse_fields(fields: DataFrame, table: str) -> DataFrame:
     """Type the text fields of a booking or billing export.
@@ -27,27 +34,28 @@ def parse_fields(fields: DataFrame, table: str) -> DataFrame:
         {field.name: parse_field(F.col(field.name), field.dataType) for field in TABLES[table]}
     )
     incomplete = reduce(operator.or_, map(F.isnull, REQUIRED_COLUMNS[table]))
-    return typed.withColumn(UNREADABLE, F.when(incomplete, F.col("line_text"))).drop("line_text")
+    text = F.when(incomplete, F.coalesce("line_text", F.lit("")))
+    return _with_part(typed.withColumn(UNREADABLE, text).drop("line_text"))
 
 
 def parse_csv_lines(lines: DataFrame, table: str) -> DataFrame:
     """Parse a table of numbered CSV lines, skipping each file's header."""
     fields = F.from_csv("line_text", as_text(TABLES[table]).simpleString(), DIALECT)
-    # As a generator the split runs once per line; as a projection, each later filter would redo it.
+    # As a generator the split runs once per line; as a projection, later filters would redo it.
     split = lines.where(F.col("line_no") != 1).select(F.inline(F.array(fields)), "*")
     return parse_fields(split, table)
 
 
 def parse_scan_lines(lines: DataFrame) -> DataFrame:
     """Parse every JSON object in ``line_text`` as a scan. ``lines`` may be a stream."""
-    return explode_objects(lines, "line_text", SCAN_EVENTS)
+    return _with_part(explode_objects(lines, "line_text", SCAN_EVENTS))
 
 
 def records(parsed: DataFrame, table: str, *extra: str) -> DataFrame:
     """The readable rows, with the table's columns and any ``extra`` ones."""
-    return parsed.where(F.isnull(UNREADABLE)).select(*TABLES[table].names, *extra)
+    return parsed.where(F.col(PART) == RECORDS).select(*TABLES[table].names, *extra)
 
 
 def set_aside(parsed: DataFrame, table: str) -> DataFrame:
     """The unreadable text, with whatever columns say where it came from."""
-    return parsed.where(F.isnotnull(UNREADABLE)).drop(*TABLES[table].names)
+    return parsed.where(F.col(PART) == SET_ASIDE).drop(PART, *TABLES[table].names)

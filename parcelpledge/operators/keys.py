@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelpledge.functions.ordering import nulls_last
-from parcelpledge.operators.skew import lookup
+from parcelpledge.operators.skew import lookup, sized
 
 
 def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -17,16 +17,28 @@ def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(key).where(F.isnotnull(key)).distinct()
 
 
-def find_duplicates(rows: DataFrame, key: str, sample_from: DataFrame | None = None) -> DataFrame:
+def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that occur more than once."""
+    counts = rows.where(F.isnotnull(key)).groupBy(key).count()
+    return sized(counts.where(F.col("count") > 1).select(key), "repeated_keys")
+
+
+def find_duplicates(rows: DataFrame, key: str) -> DataFrame:
     """Every row whose key occurs more than once."""
-    keyed = rows.where(F.isnotnull(key))
-    repeated = keyed.groupBy(key).count().where(F.col("count") > 1).select(key)
-    return lookup(keyed, repeated, key, "left_semi", sample_from)
+    return lookup(rows, repeated_keys(rows, key), key, "left_semi")
+
 
+def mark_duplicates(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the flag ``name``: whether the row's key occurs more than once."""
+    marks = repeated_keys(rows, key).withColumn(name, F.lit(True))
+    return lookup(rows, marks, key).fillna({name: False})
 
-def find_orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+
+def find_orphans(
+    rows: DataFrame, parents: DataFrame, key: str, sample_from: DataFrame | None = None
+) -> DataFrame:
     """Every row whose key is on no row of ``parents``."""
-    return lookup(rows, distinct_keys(parents, key), key, "left_anti")
+    return lookup(rows, distinct_keys(parents, key), key, "left_anti", sample_from)
 
 
 def drop_orphans(
@@ -39,15 +51,15 @@ def drop_orphans(
 def sole_rows(rows: DataFrame, key: str) -> DataFrame:
     """The rows that are alone under their non-null key.
 
-    The result is partitioned and sorted by the key, so joining on it needs no further shuffle.
+    The result is partitioned by the key, so joining on it needs no further shuffle. Each column is
+    an aggregate of its own, so those that a query doesn't use aren't even read.
     """
-    others = [name for name in rows.columns if name != key]
+    values = (F.any_value(name).alias(name) for name in rows.columns if name != key)
     return (
         rows.where(F.isnotnull(key))
         .groupBy(key)
-        .agg(F.count("*").alias("copies"), F.any_value(F.struct(*others)).alias("row"))
+        .agg(F.count("*").alias("copies"), *values)
         .where(F.col("copies") == 1)
-        .select(key, "row.*")
         .select(*rows.columns)
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelpledge.functions.money import credit_for
+from parcelpledge.functions.scans import is_attempt
 from parcelpledge.operators import cleaning, delivery, keys
 from parcelpledge.operators.skew import fan_out, lookup
 from parcelpledge.schemas import FINAL_SHIPMENTS
@@ -74,14 +75,14 @@ def final_shipments(shipments: DataFrame, billing: DataFrame, scans: DataFrame)
     return calculate_credit_liability(billed).select(*FINAL_SHIPMENTS.names)
 
 
-def silver_shipments(shipments: DataFrame, billing: DataFrame, kept_scans: DataFrame) -> DataFrame:
-    """The analysts' version of the fact: every booking row, with outcomes from ``kept_scans``.
+def silver_shipments(kept: cleaning.KeptScans, billing: DataFrame) -> DataFrame:
+    """The analysts' version of the fact: every booking row, with outcomes from the kept scans.
 
     Rows that share an id share its attempts and bill, but each is held to its own promise.
     """
-    summary = delivery.summarise_attempts(delivery.all_attempts(kept_scans))
+    summary = delivery.summarise_attempts(delivery.all_attempts(kept.where(is_attempt())))
     known = summary.join(keys.sole_rows(billing, "shipment_id"), "shipment_id", "full")
-    assessed = with_outcome(lookup(shipments, known, "shipment_id"))
+    assessed = with_outcome(lookup(kept.shipments, known, "shipment_id"))
     return calculate_credit_liability(assessed).select(*FINAL_SHIPMENTS.names)
 
 

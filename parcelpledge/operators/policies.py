@@ -9,10 +9,8 @@ from parcelpledge.operators import cleaning, delivery, liability
 from parcelpledge.operators.liability import SuccessPolicy
 
 
-def _priced_bookings(shipments: DataFrame, billing: DataFrame) -> DataFrame:
-    """Clean bookings with just what breach and credit depend on."""
-    bookings = cleaning.clean_shipments(shipments.drop("region", "customer_type", "weight_kg"))
-    return liability.with_bill(bookings, billing.select("shipment_id", "total_billed"))
+def _billed_bookings(shipments: DataFrame, billing: DataFrame) -> DataFrame:
+    return liability.with_bill(cleaning.clean_shipments(shipments), billing)
 
 
 def compare_success_policies(
@@ -44,7 +42,7 @@ def compare_success_policies(
         )
 
     once, first_day = F.lit(1), F.col("first_day")
-    fanned = F.transform("days", lambda entry: version(SuccessPolicy.FANOUT, entry.day, entry.times))
+    fanned = F.transform("days", lambda each: version(SuccessPolicy.FANOUT, each.day, each.times))
     versions = F.concat(
         F.array(
             version(SuccessPolicy.QUARANTINE, F.when(F.col("successes") == 1, first_day), once),
@@ -52,7 +50,7 @@ def compare_success_policies(
         ),
         F.coalesce(fanned, F.array(version(SuccessPolicy.FANOUT, first_day, once))),
     )
-    bookings = _priced_bookings(shipments, billing).dropna(subset="service_tier")
+    bookings = _billed_bookings(shipments, billing).dropna(subset="service_tier")
     rows = bookings.join(delivery_days, "shipment_id", "left").select(
         *bookings.columns, F.inline(versions)
     )
@@ -76,22 +74,27 @@ def compare_success_policies(
 def duplicate_policy_impact(
     shipments: DataFrame, billing: DataFrame, scans: DataFrame
 ) -> DataFrame:
-    """Shipments whose outcome differs between dropping all copies of a scan and keeping one."""
-    attempts = {
-        "drop_all": delivery.trusted_attempts(scans),
-        "keep_first": delivery.all_attempts(cleaning.scans_keep_first(scans, shipments)),
-    }
+    """Shipments whose outcome differs between dropping all copies of a scan and keeping one.
+
+    Only a kept copy of a repeated attempt can make a difference, so only its shipment is assessed.
+    """
+    kept = cleaning.KeptScans(scans, shipments)
+    revived = delivery.packed_summary(delivery.all_attempts(kept.first_copies), "revived")
+    trusted = delivery.summarise_attempts(kept.without_copies(delivery.all_attempts(scans)))
     shown = {"fda": "fda", "delivery_date": "actual_delivery_date", "liability": "credit_liability"}
-    rows = _priced_bookings(shipments, billing)
-    for rule, counted in attempts.items():
-        summarised = rows.join(delivery.summarise_attempts(counted), "shipment_id", "left")
+
+    def assess(summarised: DataFrame, rule: str) -> DataFrame:
         assessed = liability.calculate_credit_liability(liability.with_outcome(summarised))
-        rows = assessed.select(*rows.columns, F.struct(*shown.values()).alias(rule))
+        return assessed.withColumn(rule, F.struct(*shown.values()))
+
+    rows = _billed_bookings(shipments, billing).join(revived, "shipment_id")
+    rows = assess(rows.join(trusted, "shipment_id", "left"), "drop_all")
+    rows = assess(rows.withColumns(delivery.merged_summary("revived")), "keep_first")
     return rows.where(F.col("drop_all") != F.col("keep_first")).select(
         "shipment_id",
         *(
             F.col(rule)[column].alias(f"{name}_{rule}")
             for name, column in shown.items()
-            for rule in attempts
+            for rule in ("drop_all", "keep_first")
         ),
     )

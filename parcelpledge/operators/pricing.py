@@ -66,9 +66,8 @@ def with_charges(
 def promise_date_audit(shipments: DataFrame, rate_card: DataFrame) -> DataFrame:
     """Clean bookings whose promise isn't the card's; ``days_off`` is positive for a looser one."""
     dates = ["service_tier", "promised_delivery_date"]
-    bookings = cleaning.clean_shipments(shipments.select("shipment_id", "booking_timestamp", *dates))
     return (
-        with_promise(bookings, rate_card, "expected_date")
+        with_promise(cleaning.clean_shipments(shipments), rate_card, "expected_date")
         .withColumn("days_off", F.date_diff("promised_delivery_date", "expected_date"))
         .where(F.col("days_off") != 0)
         .select("shipment_id", *dates, "expected_date", "days_off")
@@ -79,7 +78,7 @@ def billing_rerate_audit(
     shipments: DataFrame, billing: DataFrame, rate_card: DataFrame, fuel_index: DataFrame
 ) -> DataFrame:
     """Clean bills whose total isn't the list price; ``overcharge`` is negative for a discount."""
-    bookings = cleaning.clean_shipments(shipments.drop("region", "customer_type"))
+    bookings = cleaning.clean_shipments(shipments)
     totals = billing.select("shipment_id", "invoice_date", F.col("total_billed").alias("stored"))
     billed = bookings.join(keys.sole_rows(totals, "shipment_id"), "shipment_id")
     return (

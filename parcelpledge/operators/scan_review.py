@@ -1,31 +1,30 @@
-"""Findings about scans that someone should look into. None of them removes a scan.
-
-``kept`` always means the result of ``cleaning.scans_keep_first``.
-"""
+"""Findings about scans that someone should look into. None of them removes a scan."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelpledge.functions.scans import fda_score, is_attempt, scan_time, succeeded
 from parcelpledge.operators import keys
+from parcelpledge.operators.cleaning import KeptScans
 from parcelpledge.operators.liability import latest_booking
-from parcelpledge.operators.skew import hot_keys, lookup, salted_join
+from parcelpledge.operators.skew import hot_keys, lookup, salted_join, sized
 from parcelpledge.schemas import SCAN_EVENTS
 
 FUTURE, UNREADABLE, PRE_BOOKING = "future", "unreadable", "pre_booking"
 
 
-def duplicate_scans(scans: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Every scan of a booked shipment whose event id another such scan carries too."""
-    booked = keys.drop_orphans(scans, shipments, "shipment_id")
-    return keys.find_duplicates(booked, "event_id", sample_from=scans)
+def duplicate_scans(copies: DataFrame, shipments: DataFrame) -> DataFrame:
+    """The scans among ``copies`` whose event id still repeats once orphans are dropped."""
+    booked = sized(keys.drop_orphans(copies, shipments, "shipment_id"), "booked_copies")
+    return keys.find_duplicates(booked, "event_id")
 
 
-def scan_versions(duplicates: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+def scan_versions(copies: DataFrame, shipments: DataFrame) -> DataFrame:
     """The distinct versions among ``duplicate_scans``; one without an exact twin is a conflict."""
-    versions = duplicates.groupBy(*SCAN_EVENTS.names).agg(F.count("*").alias("copies"))
+    booked = keys.drop_orphans(copies, shipments, "shipment_id")
+    versions = booked.groupBy(*SCAN_EVENTS.names).agg(F.count("*").alias("copies"))
     per_id = versions.groupBy("event_id").agg(F.sum("copies").alias("id_rows"))
-    counted = lookup(versions, per_id, "event_id", "inner", sample_from)
+    counted = lookup(versions, per_id.where(F.col("id_rows") > 1), "event_id", "inner", copies)
     return counted.withColumn("is_conflicting", F.col("copies") == 1)
 
 
@@ -35,17 +34,17 @@ def zero_scan_shipments(shipments: DataFrame, scans: DataFrame) -> DataFrame:
     return keys.distinct_keys(shipments, "shipment_id").join(scanned, "shipment_id", "left_anti")
 
 
-def invalid_attempts(kept: DataFrame) -> DataFrame:
+def invalid_attempts(kept: KeptScans) -> DataFrame:
     """Delivery attempts whose result is missing or not a known code."""
     return kept.where(is_attempt() & fda_score(F.col("attempt_result")).isNull())
 
 
-def attempt_result_counts(kept: DataFrame) -> DataFrame:
+def attempt_result_counts(kept: KeptScans) -> DataFrame:
     """How often each result really occurs on attempts, null included."""
     return kept.where(is_attempt()).groupBy("attempt_result").agg(F.count("*").alias("attempts"))
 
 
-def double_delivered(kept: DataFrame) -> DataFrame:
+def double_delivered(kept: KeptScans) -> DataFrame:
     """Shipments with several successful attempts, and when the first and last took place."""
     return (
         kept.where(is_attempt() & succeeded())
@@ -60,30 +59,19 @@ def double_delivered(kept: DataFrame) -> DataFrame:
     )
 
 
-def scans_of(kept: DataFrame, flagged: DataFrame) -> DataFrame:
-    """All kept scans of the ``flagged`` shipments, which has one row per shipment."""
-    return lookup(kept, flagged.select("shipment_id"), "shipment_id", "left_semi")
-
-
-def timestamp_anomalies(scans: DataFrame, kept: DataFrame, shipments: DataFrame) -> DataFrame:
+def timestamp_anomalies(kept: KeptScans) -> DataFrame:
     """Distinct scans whose time is in the future, unreadable or before their booking.
 
     "Future" is after the latest booking. The first two reasons are checked on the kept scans, the
     third on every copy.
     """
-    future = F.col("time") > latest_booking(shipments)
-    unreadable = F.isnull("time") & F.isnotnull("event_timestamp")
-    implausible = (
-        kept.withColumn("time", scan_time())
-        .where(future | unreadable)
-        .select(
-            *SCAN_EVENTS.names,
-            F.lit(None).cast("timestamp").alias("booking_timestamp"),
-            F.when(unreadable, UNREADABLE).otherwise(FUTURE).alias("anomaly_reason"),
-        )
-        .distinct()
+    plausible = (scan_time() <= latest_booking(kept.shipments)).eqNullSafe(True)
+    implausible = kept.where(F.isnotnull("event_timestamp") & ~plausible).select(
+        *SCAN_EVENTS.names,
+        F.lit(None).cast("timestamp").alias("booking_timestamp"),
+        F.when(scan_time().isNull(), UNREADABLE).otherwise(FUTURE).alias("anomaly_reason"),
     )
-    return implausible.unionByName(_scans_before_booking(scans, shipments))
+    return implausible.distinct().unionByName(_scans_before_booking(kept.scans, kept.shipments))
 
 
 def _scans_before_booking(scans: DataFrame, shipments: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ Here one input is nearly always an aggregate, so the heavy keys are found and sp
 """
 
 from collections.abc import Sequence
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 SAMPLE_FRACTION = 0.002
 
+_sampled: WeakKeyDictionary[DataFrame, dict[str, list]] = WeakKeyDictionary()
+_sampling = Lock()
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within the session's broadcast threshold."""
@@ -23,17 +28,29 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def sized(rows: DataFrame, label: str) -> DataFrame:
+    """``rows``, stored first if they look large, so that joins go by their real size.
+
+    The optimizer assumes that a filter keeps everything, which is far off for rare findings.
+    """
+    return rows if is_small(rows) else materialize(rows, label)
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The heaviest values of ``key``, null included, that hold over about ``HOT_KEY_ROWS`` rows.
 
-    They are estimated from a sample of the key column. They decide only how work is spread, never
-    which rows come out.
+    They are estimated once per DataFrame, from a sample of the key column. They decide only how
+    work is spread, never which rows come out.
     """
     if is_small(rows):
         return []
-    counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    heavy = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-    return [row[key] for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    with _sampling:
+        found = _sampled.setdefault(rows, {})
+        if key not in found:
+            counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
+            heavy = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
+            found[key] = [row[key] for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+        return found[key]
 
 
 def is_among(key: str, values: Sequence) -> Column:
@@ -68,12 +85,17 @@ def lookup(
 ) -> DataFrame:
     """Join possibly skewed ``rows`` with a ``table`` that has one row per key.
 
-    A small table is broadcast; a large one is joined with the hot keys salted. ``how`` is
-    ``left``, ``inner``, ``left_semi`` or ``left_anti``. When ``rows`` is costly to compute, pass
-    the stored table it comes from as ``sample_from`` and the hot keys are looked for there.
+    A small table is broadcast. A large one is narrowed to the keys of ``rows`` if those are few,
+    so that it isn't shuffled, and otherwise joined with the hot keys salted.
+
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. When ``rows`` is costly to
+    compute, pass the stored table it comes from as ``sample_from`` to look for hot keys there.
     """
     if is_small(table):
         joined = rows.join(F.broadcast(table), key, how)
+    elif is_small(rows):
+        needed = table.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
+        joined = rows.join(needed, key, how)
     else:
         hot = hot_keys(rows if sample_from is None else sample_from, key)
         joined = salted_join(rows, table, key, how, hot)

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelpledge.jobs import load, transform, warehouse
+from parcelpledge.jobs import gold, load, transform, warehouse
 from parcelpledge.jobs.exports import write_previews
 from parcelpledge.jobs.merge import MergedFinal
 from parcelpledge.jobs.operational import OperationalStore
@@ -14,8 +14,7 @@ from parcelpledge.jobs.zones import Zones
 from parcelpledge.operators import extraction
 from parcelpledge.operators.deltas import Inputs
 from parcelpledge.operators.liability import SuccessPolicy
-from parcelpledge.plans.inputs import fact, source_tables
-from parcelpledge.plans.raw_text import parsed_lines
+from parcelpledge.plans.inputs import fact, parsed_lines, source_tables
 from parcelpledge.schemas import BOOKING_TABLES, SOURCE_TABLES, TABLES
 from parcelpledge.sources.csv_files import read_csv_fields
 from parcelpledge.sources.scratch import new_folder
@@ -45,6 +44,13 @@ def load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.run_load(spark, root, SuccessPolicy.FANOUT)
 
 
+def gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the final table, publish all reports and forecasts from it, and count their rows."""
+    root = new_folder(spark, "gold")
+    load.replace_final(fact(spark, data_dir), root)
+    return gold.run_gold(spark, root)
+
+
 def warehouse_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the warehouse through staged CSV files, and return both its tables."""
     root = new_folder(spark, "sync")

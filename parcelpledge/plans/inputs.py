@@ -1,11 +1,23 @@
-"""The derived tables that many queries start from, as lazy plans over a folder of tables."""
+"""The derived tables that many queries start from."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from parcelpledge.operators import cleaning, liability
+from parcelpledge.operators import cleaning, extraction, liability
 from parcelpledge.schemas import SOURCE_TABLES
 from parcelpledge.sources.tables import read_table, read_tables
 
+_LINE_TABLES = {"shipments": "shipment_csv", "billing": "billing_csv", "scan_events": "scan_feed"}
+
+
+def parsed_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The lines that carry ``table``, parsed as described in ``operators.extraction``."""
+    lines = read_table(spark, data_dir, _LINE_TABLES[table])
+    if table == "scan_events":
+        numbered = lines.select("line_text", F.col("line_id").alias("line_no"))
+        return extraction.parse_scan_lines(numbered)
+    return extraction.parse_csv_lines(lines, table)
+
 
 def source_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """Shipments, billing and scan events."""
@@ -17,9 +29,9 @@ def scans_and_shipments(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "scan_events", "shipments")
 
 
-def kept_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+def kept_scans(spark: SparkSession, data_dir: str) -> cleaning.KeptScans:
     """The scans of booked shipments, one copy per event id."""
-    return cleaning.scans_keep_first(*scans_and_shipments(spark, data_dir))
+    return cleaning.KeptScans(*scans_and_shipments(spark, data_dir))
 
 
 def fact(spark: SparkSession, data_dir: str) -> DataFrame:

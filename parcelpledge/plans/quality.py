@@ -6,7 +6,6 @@ from parcelpledge.jobs.silver import save_double_delivered
 from parcelpledge.operators import audits, cleaning, scan_review, sketches
 from parcelpledge.plans.inputs import kept_scans, scans_and_shipments, source_tables
 from parcelpledge.schemas import SOURCE_TABLES
-from parcelpledge.session import cached
 from parcelpledge.sources.scratch import new_folder
 from parcelpledge.sources.tables import read_table, read_tables
 
@@ -43,13 +42,13 @@ def clean_scan_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scans_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scans of booked shipments, with one copy of each repeated event id."""
-    return kept_scans(spark, data_dir)
+    return cleaning.scans_keep_first(*scans_and_shipments(spark, data_dir))
 
 
 def duplicate_scan_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each repeated scan, telling exact copies from copies that disagree."""
     scans, shipments = scans_and_shipments(spark, data_dir)
-    return scan_review.scan_versions(scan_review.duplicate_scans(scans, shipments), scans)
+    return scan_review.scan_versions(cleaning.scan_copies(scans), shipments)
 
 
 def zero_scan_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,15 +69,12 @@ def attempt_result_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timestamp_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scans dated in the future, before their booking, or with an unreadable time."""
-    scans, shipments = scans_and_shipments(spark, data_dir)
-    kept = cleaning.scans_keep_first(scans, shipments)
-    return scan_review.timestamp_anomalies(scans, kept, shipments)
+    return scan_review.timestamp_anomalies(kept_scans(spark, data_dir))
 
 
 def double_delivered_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments delivered more than once. All their scans are saved as CSV for review."""
-    with cached(kept_scans(spark, data_dir)) as kept:
-        return save_double_delivered(kept, new_folder(spark, "review"))
+    return save_double_delivered(kept_scans(spark, data_dir), new_folder(spark, "review"))
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,24 +8,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelpledge.jobs.extract import store_parsed
+from parcelpledge.jobs.extract import read_typed, store_parsed
 from parcelpledge.operators import extraction
+from parcelpledge.plans.inputs import parsed_lines
+from parcelpledge.schemas import SOURCE_TABLES
 from parcelpledge.sources.scratch import new_folder
-from parcelpledge.sources.tables import read_table
-
-_LINE_TABLES = {"shipments": "shipment_csv", "billing": "billing_csv", "scan_events": "scan_feed"}
-
-
-def parsed_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The lines that carry ``table``, parsed as described in ``operators.extraction``."""
-    lines = read_table(spark, data_dir, _LINE_TABLES[table])
-    if table == "scan_events":
-        return extraction.parse_scan_lines(lines.select("line_text", F.col("line_id").alias("line_no")))
-    return extraction.parse_csv_lines(lines, table)
 
 
 def _extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return store_parsed(parsed_lines(spark, data_dir, table), table, new_folder(spark, "extract"))
+    root = new_folder(spark, "extract")
+    store_parsed(parsed_lines(spark, data_dir, table), table, root)
+    return read_typed(spark, root, table)
 
 
 def extract_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +42,7 @@ def unreadable_text(spark: SparkSession, data_dir: str) -> DataFrame:
         extraction.set_aside(parsed_lines(spark, data_dir, table), table).withColumn(
             "table_name", F.lit(table)
         )
-        for table in _LINE_TABLES
+        for table in SOURCE_TABLES
     )
     stacked = reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), findings)
     return stacked.select("table_name", "file_name", "line_no", extraction.UNREADABLE)

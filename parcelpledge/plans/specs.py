@@ -7,8 +7,15 @@ views named like the tables. ``$name`` stands for the result of another file.
 from importlib.resources import files
 from string import Template
 
+_FOLDER = files(__package__) / "sql"
+
+
+def has_spec(name: str) -> bool:
+    """Whether SQL states the named result. It can't for estimates and learned models."""
+    return (_FOLDER / f"{name}.sql").is_file()
+
 
 def spec_sql(name: str) -> str:
     """The self-contained statement for the named result."""
-    template = Template((files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8"))
+    template = Template((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
     return template.substitute({used: f"({spec_sql(used)})" for used in template.get_identifiers()})

@@ -2,79 +2,58 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelpledge.schemas import BOOKING_TABLES
 from parcelpledge.sources.scratch import new_folder
-from parcelpledge.sources.tables import read_table, read_tables, stream_table
 from parcelpledge.streaming import alerts, final_refresh, ingest, tracking
-from parcelpledge.streaming.runtime import finish
+from parcelpledge.streaming.catalog import start_stream
 
 
-def _scans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "scan_events")
+def _catch_up(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Run a job in a fresh folder, and return that folder."""
+    folder = new_folder(spark, job)
+    start_stream(spark, job, data_dir, folder).awaitTermination()
+    return folder
 
 
 def stream_land_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed, delivered line by line into folders by arrival hour."""
-    folder = new_folder(spark, "landing")
-    finish(ingest.start_landing(stream_table(spark, data_dir, "scan_feed"), folder))
-    return ingest.read_landed(spark, folder)
+    return ingest.read_landed(spark, _catch_up(spark, data_dir, "land"))
 
 
 def stream_extract_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed as typed scans, by arrival hour."""
-    folder = new_folder(spark, "extracted")
-    finish(ingest.start_extracting(stream_table(spark, data_dir, "scan_feed"), folder))
-    return ingest.read_extracted(spark, folder)
+    return ingest.read_extracted(spark, _catch_up(spark, data_dir, "extract"))
 
 
 def stream_dedup_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scan once, however often it was sent."""
-    folder = new_folder(spark, "deduplicated")
-    finish(*ingest.start_deduplicating(_scans(spark, data_dir), folder))
-    return ingest.read_deduplicated(spark, folder)
+    return ingest.read_deduplicated(spark, _catch_up(spark, data_dir, "deduplicate"))
 
 
 def stream_orphan_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scan, routed by whether its shipment is booked."""
-    folder = new_folder(spark, "routed")
-    shipments = read_table(spark, data_dir, "shipments")
-    finish(ingest.start_routing(_scans(spark, data_dir), shipments, folder))
-    return ingest.read_routed(spark, folder)
+    return ingest.read_routed(spark, _catch_up(spark, data_dir, "route"))
 
 
 def stream_first_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's first attempt and first success."""
-    folder = new_folder(spark, "first_attempts")
-    finish(tracking.start_first_attempts(_scans(spark, data_dir), folder))
-    return tracking.first_attempt_table(spark, folder).read()
+    return tracking.first_attempt_table(spark, _catch_up(spark, data_dir, "first-attempts")).read()
 
 
 def stream_match_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label of the booking and scan streams, and which of the two it is still waiting for."""
-    folder = new_folder(spark, "matches")
-    bookings = stream_table(spark, data_dir, "shipments")
-    finish(tracking.start_matching(bookings, _scans(spark, data_dir), folder))
-    return tracking.match_table(spark, folder).read()
+    return tracking.match_table(spark, _catch_up(spark, data_dir, "match")).read()
 
 
 def stream_hub_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scans, attempts and successes per hub and day."""
-    folder = new_folder(spark, "hub_activity")
-    finish(tracking.start_hub_activity(_scans(spark, data_dir), folder))
-    return tracking.hub_activity_table(spark, folder).read()
+    return tracking.hub_activity_table(spark, _catch_up(spark, data_dir, "hub-activity")).read()
 
 
 def stream_breach_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing alerts: guaranteed shipments delivered late, with the credit owed."""
-    folder = new_folder(spark, "alerts")
-    stored = read_tables(spark, data_dir, *BOOKING_TABLES)
-    finish(alerts.start_alerts(_scans(spark, data_dir), *stored, folder))
-    return alerts.alert_table(spark, folder).read()
+    return alerts.alert_table(spark, _catch_up(spark, data_dir, "alerts")).read()
 
 
 def stream_final_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipment fact, built up from the scan stream by upserts."""
-    folder = new_folder(spark, "refreshed_final")
-    stored = read_tables(spark, data_dir, *BOOKING_TABLES)
-    finish(final_refresh.start_refreshing(_scans(spark, data_dir), *stored, folder))
-    return final_refresh.read_refreshed(spark, folder)
+    return final_refresh.read_refreshed(spark, _catch_up(spark, data_dir, "refresh"))

@@ -5,19 +5,14 @@ from pyspark.sql import functions as F
 
 from parcelpledge.schemas import FINAL_SHIPMENTS
 from parcelpledge.session import use_utc
+from parcelpledge.sources.tables import replace_partitioned
 
 PARTITION = "booking_year"
 
 
 def write_final(final: DataFrame, path: str) -> None:
     """Replace the whole table, also years that no longer have any rows."""
-    (
-        final.withColumn(PARTITION, F.year("booking_timestamp"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(PARTITION)
-        .parquet(path)
-    )
+    replace_partitioned(final.withColumn(PARTITION, F.year("booking_timestamp")), path, PARTITION)
 
 
 def read_final(spark: SparkSession, path: str) -> DataFrame:

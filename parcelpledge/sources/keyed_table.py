@@ -27,7 +27,7 @@ _SNAPSHOTS, _CHANGES = "snapshots", "changes"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table under ``path``. Its ``keys`` must never be null; version 0 is its initial state."""
+    """The table under ``path``, whose ``keys`` are its first columns and never null."""
 
     spark: SparkSession
     path: str
@@ -41,7 +41,7 @@ class KeyedTable:
         return max([self._snapshot_version(), *self._pending_versions()])
 
     def create(self, rows: DataFrame) -> None:
-        """Store ``rows`` as the initial state, unless the table already has one."""
+        """Store ``rows`` as version 0, unless the table already has a state."""
         if self.version < 0:
             self._write(rows.select(*self.schema.names), _SNAPSHOTS, 0)
 
@@ -61,13 +61,20 @@ class KeyedTable:
         """What one version changed."""
         return self._read(_CHANGES, [version]).select("change_type", *self.schema.names)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of the keys that occur in ``only``.
+
+        Other keys are dropped as the files are read, so looking up a batch doesn't shuffle them.
+        """
         base, pending = self._snapshot_version(), self._pending_versions()
         snapshot = self._read(_SNAPSHOTS, [base] if base >= 0 else []).select(*self.schema.names)
+        latest = self._read(_CHANGES, pending)
+        if only is not None:
+            wanted = only.select(*self.keys).distinct()
+            snapshot = snapshot.join(wanted, wanted.columns, "left_semi")
+            latest = latest.join(wanted, wanted.columns, "left_semi")
         if not pending:
             return snapshot
-        latest = self._read(_CHANGES, pending)
         if len(pending) > 1:
             values = [name for name in latest.columns if name not in self.keys]
             newest = F.max_by(F.struct(*values), "version").alias("row")

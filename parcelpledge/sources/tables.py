@@ -35,13 +35,23 @@ def write_table(rows: DataFrame, folder: str, name: str, mode: str = "overwrite"
     rows.select(*TABLES[name].names).write.mode(mode).parquet(table_path(folder, name))
 
 
+def replace_partitioned(rows: DataFrame, path: str, column: str) -> None:
+    """Replace a Parquet table with a folder per ``column`` value, also folders that get no rows."""
+    writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "static")
+    writer.parquet(path, "overwrite")
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
-    """Follow a table as files are added to it, taking about ``batch_bytes`` per micro-batch."""
+    """Follow a table as files are added to it, taking about ``batch_bytes`` per micro-batch.
+
+    By default Spark skips files that are a week older than the newest one. A restored or moved
+    file keeps its old time, so here no file is too old.
+    """
     path = table_path(folder, name)
     if filesystem.is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is given as a pattern.
         path = f"{folder}/{{{name}.parquet}}"
-    reader = use_utc(spark).readStream.schema(TABLES[name])
+    reader = use_utc(spark).readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)

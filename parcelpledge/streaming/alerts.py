@@ -27,12 +27,10 @@ def alert_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def _guarantees(shipments: DataFrame, billing: DataFrame) -> DataFrame:
     """Each clean guaranteed booking's promise, and the credit that breaking it would cost."""
-    terms = ["shipment_id", "promised_delivery_date"]
-    bookings = cleaning.clean_shipments(shipments.select(*terms, "booking_timestamp", "is_guaranteed"))
-    billed = liability.with_bill(
-        bookings.where("is_guaranteed"), billing.select("shipment_id", "total_billed")
-    )
-    return billed.select(*terms, credit_for(F.col("total_billed")).alias("credit_liability"))
+    bookings = cleaning.clean_shipments(shipments).where("is_guaranteed")
+    billed = liability.with_bill(bookings, billing)
+    credit = credit_for(F.col("total_billed")).alias("credit_liability")
+    return billed.select("shipment_id", "promised_delivery_date", credit)
 
 
 def start_alerts(
@@ -58,7 +56,6 @@ def start_alerts(
             .withColumn("days_late", F.date_diff("delivery_date", "promised_delivery_date"))
             .where(F.col("days_late") > 0)
         )
-        standing = table.read().join(delivered, "shipment_id", "left_semi")
-        table.apply(changes_between(standing, due, "shipment_id"), version)
+        table.apply(changes_between(table.read(only=delivered), due, "shipment_id"), version)
 
     return runtime.start_maintaining(deliveries, table, live, revise)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parcelpledge.functions.scans import is_attempt
 from parcelpledge.operators import delivery, keys, liability
+from parcelpledge.operators.delivery import SUMMARY
 from parcelpledge.operators.skew import lookup
 from parcelpledge.schemas import FINAL_SHIPMENTS, SCAN_EVENTS, struct
 from parcelpledge.session import cached
@@ -19,8 +20,6 @@ from parcelpledge.sources.keyed_table import KeyedTable
 from parcelpledge.sources.tables import no_rows
 from parcelpledge.streaming import runtime
 
-_SUMMARY = ("first_attempt", "successes", "delivered_at")
-
 
 def _no_attempts(spark: SparkSession) -> DataFrame:
     return delivery.summarise_attempts(delivery.all_attempts(no_rows(spark, SCAN_EVENTS)))
@@ -28,13 +27,13 @@ def _no_attempts(spark: SparkSession) -> DataFrame:
 
 def refreshed_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored rows: the fact's columns followed by the attempt summary."""
-    schema = struct(*FINAL_SHIPMENTS, *_no_attempts(spark).select(*_SUMMARY).schema.toNullable())
+    schema = struct(*FINAL_SHIPMENTS, *_no_attempts(spark).select(*SUMMARY).schema.toNullable())
     return KeyedTable(spark, folder, schema, ["shipment_id"])
 
 
 def read_refreshed(spark: SparkSession, folder: str) -> DataFrame:
     """The shipment fact as of the scans so far."""
-    return refreshed_table(spark, folder).read().drop(*_SUMMARY)
+    return refreshed_table(spark, folder).read().drop(*SUMMARY)
 
 
 def ledger_entries(scans: DataFrame) -> DataFrame:
@@ -63,24 +62,20 @@ def ledger_entries(scans: DataFrame) -> DataFrame:
     )
 
 
-def _fold_in(stored: DataFrame, entries: DataFrame) -> DataFrame:
+def _fold_in(table: KeyedTable, entries: DataFrame) -> DataFrame:
     """The stored rows that ``entries`` touch, with new attempts added to their summaries.
 
     ``is_stale`` marks a summary that rests on an attempt that has been withdrawn.
     """
-    gained, lost = (
-        delivery.summarise_attempts(entries.where(F.col("withdrawn") == withdrawn)).select(
-            "shipment_id", F.struct(*_SUMMARY).alias(name)
-        )
-        for name, withdrawn in (("gained", False), ("lost", True))
-    )
+    gained = delivery.packed_summary(entries.where(~F.col("withdrawn")), "gained")
+    lost = delivery.packed_summary(entries.where("withdrawn"), "lost")
     stale = (F.col("lost.successes") > 0) | (F.col("lost.first_attempt") <= F.col("first_attempt"))
-    return stored.join(gained.join(lost, "shipment_id", "full"), "shipment_id").select(
-        *FINAL_SHIPMENTS.names,
-        F.least("first_attempt", "gained.first_attempt").alias("first_attempt"),
-        (F.zeroifnull("successes") + F.zeroifnull("gained.successes")).alias("successes"),
-        F.least("delivered_at", "gained.delivered_at").alias("delivered_at"),
-        stale.eqNullSafe(True).alias("is_stale"),
+    return (
+        table.read(only=entries)
+        .join(gained, "shipment_id", "left")
+        .join(lost, "shipment_id", "left")
+        .withColumns({"is_stale": stale.eqNullSafe(True), **delivery.merged_summary("gained")})
+        .drop("gained", "lost")
     )
 
 
@@ -88,13 +83,13 @@ def _recount(stale: DataFrame, ledger: DataFrame) -> DataFrame:
     """Replace these rows' summaries by those of their attempts that were never withdrawn."""
     history = lookup(ledger, stale.select("shipment_id"), "shipment_id", "left_semi")
     standing = keys.drop_repeated(history, "event_id", wanted=~F.col("withdrawn"))
-    return stale.drop(*_SUMMARY).join(delivery.summarise_attempts(standing), "shipment_id", "left")
+    return stale.drop(*SUMMARY).join(delivery.summarise_attempts(standing), "shipment_id", "left")
 
 
 def start_refreshing(
     scans: DataFrame, shipments: DataFrame, billing: DataFrame, folder: str, live: bool = False
 ) -> StreamingQuery:
-    """Start from every clean booking as undelivered, then upsert the shipments that scans affect."""
+    """Start with every clean booking undelivered, then upsert the shipments that scans affect."""
     spark = scans.sparkSession
     table, ledger = refreshed_table(spark, folder), f"{folder}/ledger"
     undelivered = liability.outcomes_from_summary(shipments, _no_attempts(spark))
@@ -106,7 +101,7 @@ def start_refreshing(
 
     def refresh(batch: DataFrame, version: int) -> None:
         entries = runtime.log_batch(spark, batch, ledger, version)
-        touched = _fold_in(table.read(), entries)
+        touched = _fold_in(table, entries)
         if entries.where("withdrawn").isEmpty():
             upsert(touched, version)
             return

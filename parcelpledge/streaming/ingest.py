@@ -1,23 +1,26 @@
 """Bring the live feed in: land its text, type it, remove repeats and route orphans."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelpledge.operators import extraction, keys
+from parcelpledge.operators.extraction import PART, RECORDS
 from parcelpledge.operators.skew import lookup
 from parcelpledge.schemas import DATE, INT, LONG, SCAN_EVENTS, TEXT, struct
-from parcelpledge.session import cached
 from parcelpledge.sources.scratch import materialize
 from parcelpledge.streaming import runtime
 
 _ARRIVAL = struct(arrival_date=DATE, arrival_hour=INT)
 _LANDED = struct(*struct(line_id=LONG), *_ARRIVAL, line_text=TEXT)
+_PARSED = struct(*SCAN_EVENTS, *_ARRIVAL, line_id=LONG, unreadable_text=TEXT, part=TEXT)
 
 VALID, ORPHANED = "valid", "orphaned"
-
-# Tasks over which the copies of one event id are thinned before they meet.
-_DEDUPLICATION_LANES = 256
+NO_ID = "no_id"
 
 
 def _by_arrival(feed: DataFrame) -> DataFrame:
@@ -40,22 +43,20 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_extracting(feed: DataFrame, folder: str, live: bool = False) -> StreamingQuery:
-    """Parse feed lines into ``scans``, by arrival hour, and put broken text in ``unreadable``."""
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            scans = extraction.records(batch, "scan_events", *_ARRIVAL.names)
-            runtime.write_batch(scans, f"{folder}/scans", batch_id, *_ARRIVAL.names)
-            broken = extraction.set_aside(batch, "scan_events")
-            runtime.write_batch(broken, f"{folder}/unreadable", batch_id)
-
+    """Parse feed lines into ``part=records`` and ``part=unreadable``, each by arrival hour."""
     parsed = extraction.parse_scan_lines(_by_arrival(feed))
-    return runtime.start_batches(parsed, folder, live, store)
+    return runtime.start_appending(parsed, folder, live, PART, *_ARRIVAL.names)
 
 
 def read_extracted(spark: SparkSession, folder: str) -> DataFrame:
     """The scans extracted so far, with the hour in which their line arrived."""
-    return runtime.read_output(spark, f"{folder}/scans", struct(*SCAN_EVENTS, *_ARRIVAL))
+    parsed = runtime.read_output(spark, folder, _PARSED)
+    return extraction.records(parsed, "scan_events", *_ARRIVAL.names)
+
+
+def read_unreadable(spark: SparkSession, folder: str) -> DataFrame:
+    """The text that the extraction has set aside so far, with its line and arrival hour."""
+    return extraction.set_aside(runtime.read_output(spark, folder, _PARSED), "scan_events")
 
 
 def first_arrivals(scans: DataFrame, remember_for: str | None = None) -> DataFrame:
@@ -65,53 +66,49 @@ def first_arrivals(scans: DataFrame, remember_for: str | None = None) -> DataFra
     bounds the state at the price of letting later copies through.
 
     Streaming deduplication combines nothing before its shuffle, so a stuck scanner's copies would
-    all go to one task. A first step therefore thins them in separate lanes.
+    all go to one task. Each Arrow batch therefore passes on only one row per id.
     """
-    rows = scans.where(F.isnotnull("event_id")).withColumns(
-        {"lane": F.spark_partition_id() % _DEDUPLICATION_LANES, "seen_at": F.current_timestamp()}
-    )
-    if remember_for:
-        rows = rows.withWatermark("seen_at", remember_for)
-    for key in (["event_id", "lane"], ["event_id"]):
-        rows = rows.dropDuplicatesWithinWatermark(key) if remember_for else rows.dropDuplicates(key)
-    return rows.select(*scans.columns)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["event_id"].unique(), batch["event_id"]))
+
+    rows = scans.where(F.isnotnull("event_id")).mapInArrow(thin, scans.schema)
+    if not remember_for:
+        return rows.dropDuplicates(["event_id"])
+    timed = rows.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", remember_for)
+    return timed.dropDuplicatesWithinWatermark(["event_id"]).drop("seen_at")
 
 
 def start_deduplicating(
     scans: DataFrame, folder: str, live: bool = False, remember_for: str | None = None
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Append ``first_arrivals`` to ``scans``, and scans that have no event id to ``without_id``."""
-    return (
-        runtime.start_appending(first_arrivals(scans, remember_for), f"{folder}/scans", live),
-        runtime.start_appending(scans.where(F.isnull("event_id")), f"{folder}/without_id", live),
-    )
+) -> StreamingQuery:
+    """Append ``first_arrivals`` to ``part=records``, and scans without id to ``part=no_id``."""
+    firsts = first_arrivals(scans, remember_for).withColumn(PART, F.lit(RECORDS))
+    anonymous = scans.where(F.isnull("event_id")).withColumn(PART, F.lit(NO_ID))
+    return runtime.start_appending(firsts.unionByName(anonymous), folder, live, PART)
 
 
-def read_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
-    """The scans passed on so far."""
-    return runtime.read_output(spark, f"{folder}/scans", SCAN_EVENTS)
+def read_deduplicated(spark: SparkSession, folder: str, part: str = RECORDS) -> DataFrame:
+    """The scans passed on so far or, as ``NO_ID``, those that couldn't be checked."""
+    stored = runtime.read_output(spark, folder, struct(*SCAN_EVENTS, part=TEXT))
+    return stored.where(F.col(PART) == part).drop(PART)
 
 
 def start_routing(
     scans: DataFrame, shipments: DataFrame, folder: str, live: bool = False
 ) -> StreamingQuery:
-    """Append scans of labels that are booked at the start to ``valid``, others to ``orphaned``."""
+    """Append scans to ``route=valid`` or, if not booked at the start, to ``route=orphaned``."""
     booked = materialize(keys.distinct_keys(shipments, "shipment_id"), "booked_labels")
     routes = booked.withColumn("route", F.lit(VALID))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(lookup(batch, routes, "shipment_id").fillna({"route": ORPHANED})) as routed:
-            for route in (VALID, ORPHANED):
-                rows = routed.where(F.col("route") == route).drop("route")
-                runtime.write_batch(rows, f"{folder}/{route}", batch_id)
+        routed = lookup(batch, routes, "shipment_id").fillna({"route": ORPHANED})
+        runtime.write_batch(routed, folder, batch_id, "route")
 
     return runtime.start_batches(scans, folder, live, store)
 
 
 def read_routed(spark: SparkSession, folder: str) -> DataFrame:
     """Both outputs of the routing so far, each scan with its ``route``."""
-    valid, orphaned = (
-        runtime.read_output(spark, f"{folder}/{route}", SCAN_EVENTS).withColumn("route", F.lit(route))
-        for route in (VALID, ORPHANED)
-    )
-    return valid.unionByName(orphaned)
+    return runtime.read_output(spark, folder, struct(*SCAN_EVENTS, route=TEXT))

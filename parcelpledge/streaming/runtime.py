@@ -8,7 +8,9 @@ would drop the former and be dragged forward by the latter. State is therefore k
 which spills to disk, unless the session names another store.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,50 +32,47 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, live: bool) -> StreamingQuery:
-    trigger = {"processingTime": LIVE_INTERVAL} if live else {"availableNow": True}
-    # A query copies the session's settings as it starts, so the session can be restored at once.
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/_checkpoint")
-    finally:
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they needn't outlast the start."""
+    with _starting:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
-def finish(*queries: StreamingQuery) -> None:
-    """Wait for the queries to end. If one fails, stop the others and raise its error."""
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+def _start(rows: DataFrame, writer: DataStreamWriter, folder: str, live: bool) -> StreamingQuery:
+    trigger = {"processingTime": LIVE_INTERVAL} if live else {"availableNow": True}
+    with _state_settings(rows.sparkSession):
+        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/_checkpoint")
 
 
-def start_appending(
-    rows: DataFrame, folder: str, live: bool, *partition_by: str
-) -> StreamingQuery:
+def start_appending(rows: DataFrame, folder: str, live: bool, *partition_by: str) -> StreamingQuery:
     """Append a stream to Parquet files. The sink's log hides files of unfinished batches."""
     writer = rows.writeStream.format("parquet").option("path", folder).partitionBy(*partition_by)
-    return _start(rows.sparkSession, writer, folder, live)
+    return _start(rows, writer, folder, live)
 
 
 def start_batches(rows: DataFrame, folder: str, live: bool, handle: BatchHandler) -> StreamingQuery:
     """Give each micro-batch's new or changed rows to ``handle``, which must tolerate a replay."""
     writer = rows.writeStream.outputMode("update").foreachBatch(handle)
-    return _start(rows.sparkSession, writer, folder, live)
+    return _start(rows, writer, folder, live)
 
 
 def start_maintaining(
     updates: DataFrame, table: KeyedTable, live: bool, handle: BatchHandler | None = None
 ) -> StreamingQuery:
-    """Keep ``table`` current: upsert each batch, or let ``handle`` commit it as the given version."""
+    """Keep ``table`` current: upsert each batch, or let ``handle`` commit it as a given version."""
 
     def once(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
@@ -103,6 +102,6 @@ def read_output(spark: SparkSession, folder: str, schema: StructType) -> DataFra
 
 
 def log_batch(spark: SparkSession, batch: DataFrame, folder: str, batch_id: int) -> DataFrame:
-    """Append a stateful batch to a log and continue from there, so that it is computed only once."""
+    """Append a stateful batch to a log and continue from there, so that it is computed once."""
     write_batch(batch, folder, batch_id)
     return read_output(spark, f"{folder}/batch={batch_id}", batch.schema)

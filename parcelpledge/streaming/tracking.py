@@ -28,7 +28,7 @@ def first_attempt_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def start_first_attempts(scans: DataFrame, folder: str, live: bool = False) -> StreamingQuery:
-    """Track each label's first attempt and first success; an earlier one that is late takes over."""
+    """Track each label's first attempt and success; an earlier one arriving late takes over."""
     current = delivery.summarise_attempts(delivery.all_attempts(scans)).select(
         "shipment_id",
         F.col("first_attempt.event_id").alias("first_event_id"),

@@ -57,8 +57,8 @@ def assert_same_rows(actual, expected) -> None:
     assert not different, f"{len(different)} rows differ; first: {different[0]}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(result: pa.Table, data_dir: str, sql: str) -> None:
     """The result has the statement's columns and rows."""
     expected = run_sql(data_dir, sql)
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected)

@@ -6,7 +6,11 @@ from pathlib import Path
 
 import pytest
 
+from parcelpledge.operators import skew
+from parcelpledge.schemas import TABLES
 from parcelpledge.session import build_session
+from tests.awkward import awkward_tables
+from tests.rows import add_files
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +19,7 @@ def spark(tmp_path_factory):
     os.environ["TZ"] = "UTC"
     time.tzset()
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -31,9 +35,51 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def big_spark(spark):
+    """A session in which no table counts as small and a key on twenty rows is hot.
+
+    Small tables then take the salted and sliced paths that large ones do.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "HOT_KEY_ROWS", 20)
+        patch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+        yield session
+
+
+@pytest.fixture(params=["spark", "big_spark"])
+def any_spark(request):
+    """Each of the two sessions in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    """The sample tables with about 6,000 bookings."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    """The sample tables with about 60,000 bookings, enough to judge a model by."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """The tables of ``tests.awkward``, each in three files."""
+    folder, tables = tmp_path_factory.mktemp("awkward"), awkward_tables()
+    for part in range(3):
+        add_files(folder, **{name: rows[part::3] for name, rows in tables.items()})
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """All the tables, without rows."""
+    return add_files(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, ()))
 
 
 @pytest.fixture
