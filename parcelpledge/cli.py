@@ -26,9 +26,9 @@ from parcelpledge.operators.liability import SuccessPolicy
 from parcelpledge.plans.catalog import QUERIES
 from parcelpledge.schemas import SOURCE_TABLES
 from parcelpledge.session import build_session
-from parcelpledge.sources.final_table import read_final, tier_liability
+from parcelpledge.sources.final_table import read_final, register_final, tier_liability
 from parcelpledge.sources.tables import read_table, read_tables
-from parcelpledge.streaming.catalog import STREAMS, start_stream
+from parcelpledge.streaming.catalog import STREAMS
 
 log = logging.getLogger(__name__)
 
@@ -101,6 +101,13 @@ def load(spark: SparkSession, args: Namespace) -> None:
     run_load(spark, args.root, args.policy)
 
 
+@_takes("root", "--table")
+def register(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Register the stored final table in the catalog, or refresh its entry."""
+    register_final(spark, Zones(args.root).final, args.table)
+    return tier_liability(spark, args.table)
+
+
 @_takes("root", "--source")
 def silver(spark: SparkSession, args: Namespace) -> None:
     """Write the analysts' review files and their version of the final table."""
@@ -175,7 +182,7 @@ def merge(spark: SparkSession, args: Namespace) -> DataFrame:
 @_takes("job", "source", "folder", "--live")
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job."""
-    start_stream(spark, args.job, args.source, args.folder, args.live).awaitTermination()
+    STREAMS[args.job].follow(spark, args.source, args.folder, args.live).awaitTermination()
 
 
 @_takes("query", "source", "--output")

@@ -45,9 +45,9 @@ def _read_parsed(spark: SparkSession, root: str, table: str) -> DataFrame:
     return use_utc(spark).read.schema(schema).parquet(Zones(root).typed(table))
 
 
-def read_typed(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A typed table as stored."""
-    return extraction.records(_read_parsed(spark, root, table), table)
+def read_typed(spark: SparkSession, root: str, table: str, *extra: str) -> DataFrame:
+    """A typed table as stored. ``extra`` can add ``file_name``, where each row came from."""
+    return extraction.records(_read_parsed(spark, root, table), table, *extra)
 
 
 def read_unreadable(spark: SparkSession, root: str, table: str) -> DataFrame:

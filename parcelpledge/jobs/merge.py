@@ -63,8 +63,11 @@ class MergedFinal:
         folder = Zones(self.root).delivery(number)
         tables = delivery._asdict().items()
         writes = [partial(write_table, rows, folder, name) for name, rows in tables]
-        opening = liability.final_shipments(*self._opening_inputs())
-        run_together(self.spark, [partial(self.table.create, opening), *writes])
+        run_together(self.spark, [self._open, *writes])
+
+    def _open(self) -> None:
+        if self.table.version < 0:
+            self.table.create(liability.final_shipments(*self._opening_inputs()))
 
     def _changes(self, number: int) -> DataFrame:
         history = [self._opening_inputs(), *map(self._delivery, range(1, number + 1))]

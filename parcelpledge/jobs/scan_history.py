@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelpledge.functions.money import total
 from parcelpledge.functions.periods import QUARTER
-from parcelpledge.jobs.extract import raw_scan_lines, read_sources
+from parcelpledge.jobs.extract import raw_scan_lines, read_sources, read_typed, store_parsed
 from parcelpledge.jobs.load import replace_final
 from parcelpledge.jobs.zones import Zones
 from parcelpledge.operators import extraction, liability
@@ -24,7 +24,7 @@ def _by_quarter(final: DataFrame, when: str) -> DataFrame:
 def backfill_scan_history(
     spark: SparkSession, root: str, history: DataFrame, source: str | None = None
 ) -> DataFrame:
-    """Put ``history`` into the raw zone, rebuild the final table, and show the gain per quarter.
+    """Put ``history`` into the raw zone, rebuild from there, and show the gain per quarter.
 
     Bookings and bills come from the root's typed zone, or from folder ``source``. The history has
     a folder of its own that is replaced, so repeating the backfill adds it only once.
@@ -33,16 +33,11 @@ def backfill_scan_history(
     write_json_lines(history.select(*SCAN_EVENTS.names), zones.scan_history)
     shipments, billing = read_sources(spark, root, source, *BOOKING_TABLES)
 
-    def final_from(lines: DataFrame) -> DataFrame:
-        parsed = extraction.parse_scan_lines(lines.select("line_text"))
-        return liability.final_shipments(
-            shipments, billing, extraction.records(parsed, "scan_events")
-        )
-
-    all_lines = raw_scan_lines(spark, root)
+    store_parsed(extraction.parse_scan_lines(raw_scan_lines(spark, root)), "scan_events", root)
+    scans = read_typed(spark, root, "scan_events", "file_name")
     is_history = F.col("file_name").contains(f"{zones.scan_history.removeprefix(root)}/")
-    before = final_from(all_lines.where(~is_history))
-    after = replace_final(final_from(all_lines), root)
+    before = liability.final_shipments(shipments, billing, scans.where(~is_history))
+    after = replace_final(liability.final_shipments(shipments, billing, scans), root)
     return (
         _by_quarter(before, "before")
         .join(_by_quarter(after, "after"), ["quarter", "total_shipments"])

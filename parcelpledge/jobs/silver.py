@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelpledge.jobs.extract import read_sources
 from parcelpledge.jobs.zones import Zones
-from parcelpledge.operators import cleaning, keys, liability, scan_review
+from parcelpledge.operators import cleaning, liability, scan_review
 from parcelpledge.operators.cleaning import KeptScans
 from parcelpledge.schemas import FINAL_SHIPMENTS, SOURCE_TABLES
 from parcelpledge.session import run_together
@@ -25,8 +25,7 @@ def save_double_delivered(kept: KeptScans, root: str) -> DataFrame:
 
 
 def _warn_of_conflicts(kept: KeptScans) -> None:
-    versions = scan_review.scan_versions(kept.copies, kept.shipments)
-    if conflicts := versions.where("is_conflicting").count():
+    if conflicts := scan_review.scan_versions(kept).where("is_conflicting").count():
         log.warning("%d scans conflict with another copy; the earliest copies are kept.", conflicts)
 
 
@@ -43,8 +42,8 @@ def run_silver(spark: SparkSession, root: str, source: str | None = None) -> Dat
         "quarantined_bills": lambda: (
             cleaning.quarantine_billing(billing, shipments).drop("quarantine_reason").distinct()
         ),
-        "orphaned_scans": lambda: keys.find_orphans(scans, shipments, "shipment_id"),
-        "duplicate_scans": lambda: scan_review.duplicate_scans(kept.copies, shipments),
+        "orphaned_scans": lambda: kept.unbooked.only(scans),
+        "duplicate_scans": lambda: scan_review.duplicate_scans(kept),
         "invalid_attempts": lambda: scan_review.invalid_attempts(kept),
         "zero_scan_shipments": lambda: scan_review.zero_scan_shipments(shipments, scans),
         "timestamp_anomalies": lambda: scan_review.timestamp_anomalies(kept),

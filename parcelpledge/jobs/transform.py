@@ -4,15 +4,12 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from parcelpledge.functions.scans import is_attempt
 from parcelpledge.jobs.extract import read_sources
 from parcelpledge.jobs.zones import Zones
-from parcelpledge.operators import audits, cleaning, delivery, keys
+from parcelpledge.operators import audits, cleaning, delivery
 from parcelpledge.schemas import SOURCE_TABLES
 from parcelpledge.session import run_together
-from parcelpledge.sources.scratch import materialize
 from parcelpledge.sources.tables import read_table, write_table
 
 QUARANTINES = ("quarantine_shipments", "quarantine_billing", "quarantine_scan_events")
@@ -25,7 +22,7 @@ def run_transform(
 ) -> None:
     """Replace the ``outputs``, reading the root's typed zone or the tables in folder ``source``.
 
-    Event ids are compared once for all three outputs that come from scans.
+    Event ids and labels are checked once for all three outputs that come from scans.
     """
     shipments, billing, scans = read_sources(spark, root, source, *SOURCE_TABLES)
 
@@ -44,14 +41,12 @@ def run_transform(
         )
 
     def store_scan_outputs() -> None:
-        marked, is_copy = keys.mark_duplicates(scans, "event_id", "is_copy"), F.col("is_copy")
-        needed = materialize(marked.where(is_copy | is_attempt()), "copies_and_attempts")
-        copies = needed.where(is_copy).drop("is_copy")
-        attempts = delivery.all_attempts(needed.where(~is_copy), *delivery.SCAN_DETAILS)
+        checked = cleaning.Checked(scans, "event_id", shipments)
+        attempts = delivery.all_attempts(checked.clean(), *delivery.SCAN_DETAILS)
         store(
-            quarantine_scan_events=partial(cleaning.quarantine_scans, scans, shipments, copies),
-            first_attempts=partial(delivery.first_attempts, attempts, shipments),
-            actual_deliveries=partial(delivery.actual_deliveries, attempts, shipments),
+            quarantine_scan_events=checked.quarantine,
+            first_attempts=partial(delivery.first_attempts, attempts),
+            actual_deliveries=partial(delivery.actual_deliveries, attempts),
         )
 
     run_together(spark, [store_booking_outputs, store_scan_outputs])

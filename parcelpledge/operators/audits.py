@@ -39,7 +39,8 @@ def constraint_audit(shipments: DataFrame, billing: DataFrame) -> DataFrame:
         missing = {f"{table}_without_{name}": F.isnull(name) for name in REQUIRED_COLUMNS[table]}
         sources.append((rows, {table: F.lit(True), **missing}))
 
-    violations = {("billing", "foreign_key"): _sum_if("billing", F.col("shipments") == 0)}
+    orphaned = F.isnull("shipment_id") | (F.col("shipments") == 0)
+    violations = {("billing", "foreign_key"): _sum_if("billing", orphaned)}
     for table, required in REQUIRED_COLUMNS.items():
         repeated = F.isnotnull("shipment_id") & (F.col(table) > 1)
         violations[table, "primary_key"] = _sum_if(table, repeated)
@@ -75,9 +76,9 @@ def quality_summary(shipments: DataFrame, billing: DataFrame, scans: DataFrame)
         (billing, {"bills": F.lit(True)}),
         (scans, {"scans": F.lit(True)}),
     )
-    unbooked = F.col("bookings") == 0
+    unbooked = F.isnull("shipment_id") | (F.col("bookings") == 0)
     kept = cleaning.KeptScans(scans, shipments)
-    versions = scan_review.scan_versions(kept.copies, shipments)
+    versions = scan_review.scan_versions(kept)
     reason = F.col("anomaly_reason")
     return _stack(
         [
@@ -90,7 +91,7 @@ def quality_summary(shipments: DataFrame, billing: DataFrame, scans: DataFrame)
                 orphaned_scans=_sum_if("scans", unbooked),
                 zero_scan_shipments=F.count_if(~unbooked & (F.col("scans") == 0)),
             ),
-            _findings(kept.copies, duplicate_scans=F.count("*")),
+            _findings(kept.repeated.counts, duplicate_scans=_sum_if("count", F.lit(True))),
             _findings(versions, conflicting_scans=F.count_if("is_conflicting")),
             _findings(
                 scan_review.timestamp_anomalies(kept),

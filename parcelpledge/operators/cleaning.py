@@ -5,14 +5,13 @@ not orphans, and a row that fails two checks is listed once for each.
 """
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelpledge.functions.scans import scan_time
 from parcelpledge.operators import keys
-from parcelpledge.operators.skew import sized
+from parcelpledge.session import run_together
 from parcelpledge.sources.scratch import materialize
 
 # Quarantine reasons, as the people who work through the quarantines know them.
@@ -26,44 +25,58 @@ def promised_before_booking() -> Column:
     return F.col("promised_delivery_date") < F.to_date("booking_timestamp")
 
 
-def _with_reasons(findings: dict[str, DataFrame]) -> DataFrame:
-    labelled = (rows.withColumn("quarantine_reason", F.lit(why)) for why, rows in findings.items())
-    return reduce(DataFrame.unionByName, labelled)
+def _with_reasons(rows: DataFrame, faults: dict[str, Column]) -> DataFrame:
+    """Each row once per fault that it has, with the fault's name as ``quarantine_reason``."""
+    reasons = [F.when(fault, reason) for reason, fault in faults.items()]
+    return (
+        rows.where(F.coalesce(*reasons).isNotNull())
+        .withColumn("quarantine_reason", F.explode(F.array(*reasons)))
+        .dropna(subset="quarantine_reason")
+    )
+
+
+class Checked:
+    """Bills or scans, with the keys that repeat and the labels that were never booked.
+
+    Both lists are made once, side by side, for everything that is derived from them.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, shipments: DataFrame):
+        self.rows, self.shipments = rows, shipments
+        self.repeated, self.unbooked = run_together(
+            rows.sparkSession,
+            [
+                lambda: keys.repeated_keys(rows, key),
+                lambda: keys.orphaned_keys(rows, shipments, "shipment_id"),
+            ],
+        )
+
+    def quarantine(self) -> DataFrame:
+        """The rows that fail a check, once for each reason."""
+        marked = self.unbooked.mark(self.repeated.mark(self.rows, "is_copy"), "is_orphan")
+        faults = {ORPHANED: F.col("is_orphan"), DUPLICATE: F.col("is_copy")}
+        return _with_reasons(marked, faults).drop("is_orphan", "is_copy")
+
+    def clean(self) -> DataFrame:
+        """The rows that pass both checks."""
+        return self.repeated.without(self.unbooked.without(self.rows))
 
 
 def quarantine_shipments(shipments: DataFrame) -> DataFrame:
     """Bookings that share their id, and bookings with an impossible promise."""
-    return _with_reasons(
-        {
-            DUPLICATE: keys.find_duplicates(shipments, "shipment_id"),
-            BAD_PROMISE: shipments.where(promised_before_booking()),
-        }
-    )
+    marked = keys.repeated_keys(shipments, "shipment_id").mark(shipments, "is_copy")
+    faults = {DUPLICATE: F.col("is_copy"), BAD_PROMISE: promised_before_booking()}
+    return _with_reasons(marked, faults).drop("is_copy")
 
 
 def quarantine_billing(billing: DataFrame, shipments: DataFrame) -> DataFrame:
     """Bills for unknown shipments, and bills that share their shipment."""
-    return _with_reasons(
-        {
-            ORPHANED: keys.find_orphans(billing, shipments, "shipment_id"),
-            DUPLICATE: keys.find_duplicates(billing, "shipment_id"),
-        }
-    )
+    return Checked(billing, "shipment_id", shipments).quarantine()
 
 
-def quarantine_scans(
-    scans: DataFrame, shipments: DataFrame, copies: DataFrame | None = None
-) -> DataFrame:
-    """Scans of unknown shipments, and scans that share their event id.
-
-    A caller that has already found the latter passes them as ``copies``.
-    """
-    return _with_reasons(
-        {
-            ORPHANED: keys.find_orphans(scans, shipments, "shipment_id"),
-            DUPLICATE: keys.find_duplicates(scans, "event_id") if copies is None else copies,
-        }
-    )
+def quarantine_scans(scans: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Scans of unknown shipments, and scans that share their event id."""
+    return Checked(scans, "event_id", shipments).quarantine()
 
 
 def clean_shipments(shipments: DataFrame) -> DataFrame:
@@ -80,32 +93,29 @@ def clean_billing(billing: DataFrame, shipments: DataFrame) -> DataFrame:
 
 def clean_scans(scans: DataFrame, shipments: DataFrame) -> DataFrame:
     """Scans of known shipments, without any copy of a repeated event id."""
-    unrepeated = keys.drop_repeated(scans, "event_id")
-    return keys.drop_orphans(unrepeated, shipments, "shipment_id", sample_from=scans)
+    return Checked(scans, "event_id", shipments).clean()
 
 
-def scans_keep_first(scans: DataFrame, shipments: DataFrame) -> DataFrame:
-    """The analysts' milder cleaning: drop orphans, then keep each event id's earliest copy."""
-    timed = keys.drop_orphans(scans, shipments, "shipment_id").withColumn("time", scan_time())
-    return keys.keep_first(timed, "event_id", ["time"]).drop("time")
+def _earliest_copies(scans: DataFrame) -> DataFrame:
+    return keys.keep_first(scans.withColumn("time", scan_time()), "event_id", ["time"]).drop("time")
 
 
-def scan_copies(scans: DataFrame) -> DataFrame:
-    """Every scan whose event id repeats, ready to be read several times."""
-    return sized(keys.find_duplicates(scans, "event_id"), "scan_copies")
+def scans_keep_first(scans: DataFrame, shipments: DataFrame) -> DataFrame:
+    """The analysts' milder cleaning: drop orphans, then keep each event id's earliest copy."""
+    return _earliest_copies(keys.orphaned_keys(scans, shipments, "shipment_id").without(scans))
 
 
-class KeptScans:
+class KeptScans(Checked):
     """Parts of ``scans_keep_first``, without regrouping all scans for each of them.
 
-    Few event ids repeat. Their copies are found and settled once, and all other scans can then be
-    filtered as they are read.
+    Few event ids repeat. Their booked ``copies`` are found and settled once, and the clean scans
+    can then be filtered as they are read.
     """
 
     def __init__(self, scans: DataFrame, shipments: DataFrame):
-        self.scans, self.shipments = scans, shipments
-        self.copies = scan_copies(scans)
-        self.first_copies = materialize(scans_keep_first(self.copies, shipments), "first_copies")
+        super().__init__(scans, "event_id", shipments)
+        self.copies = materialize(self.unbooked.without(self.repeated.only(scans)), "scan_copies")
+        self.first_copies = _earliest_copies(self.copies)
 
     def where(self, condition: Column) -> DataFrame:
         """The kept scans that meet a condition."""
@@ -113,12 +123,8 @@ class KeptScans:
 
     def of_shipments(self, labels: DataFrame) -> DataFrame:
         """All kept scans of the shipments in ``labels``."""
-        return self._chosen(lambda rows: keys.drop_orphans(rows, labels, "shipment_id"))
-
-    def without_copies(self, rows: DataFrame) -> DataFrame:
-        """Those of some scans that ``first_copies`` doesn't stand in for."""
-        return keys.find_orphans(rows, self.first_copies, "event_id", sample_from=self.scans)
+        return self._chosen(lambda rows: keys.matching(rows, labels, "shipment_id"))
 
     def _chosen(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        booked = keys.drop_orphans(choose(self.scans), self.shipments, "shipment_id", self.scans)
-        return self.without_copies(booked).unionByName(choose(self.first_copies))
+        clean = self.repeated.without(self.unbooked.without(choose(self.rows)))
+        return clean.unionByName(choose(self.first_copies))

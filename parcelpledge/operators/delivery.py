@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from parcelpledge.functions.ordering import nulls_last
 from parcelpledge.functions.scans import fda_score, is_attempt, scan_time, succeeded
 from parcelpledge.operators import keys
+from parcelpledge.operators.cleaning import clean_scans
 from parcelpledge.operators.skew import number_within
 from parcelpledge.schemas import FIRST_ATTEMPTS, SCAN_EVENTS
 
@@ -21,21 +22,16 @@ SCAN_DETAILS = tuple(
 )
 
 
-def attempt_columns() -> list[Column | str]:
-    """What outcomes need to know of a scan. Only attempts have their time parsed."""
-    attempt_time = F.when(is_attempt(), scan_time()).alias("attempt_time")
-    return ["event_id", "shipment_id", attempt_time, "attempt_result"]
-
-
 def all_attempts(scans: DataFrame, *details: str) -> DataFrame:
-    """Every delivery attempt among ``scans``, which may be a stream."""
-    return scans.where(is_attempt()).select(*attempt_columns(), *details)
+    """Every delivery attempt among ``scans``, which may be a stream, with its parsed time."""
+    return scans.where(is_attempt()).select(
+        "event_id", "shipment_id", scan_time().alias("attempt_time"), "attempt_result", *details
+    )
 
 
 def trusted_attempts(scans: DataFrame, *details: str) -> DataFrame:
     """The delivery attempts whose event id no other scan, of any type or shipment, carries."""
-    narrow = scans.select(*attempt_columns(), *details, is_attempt().alias("is_attempt"))
-    return keys.drop_repeated(narrow, "event_id", wanted=F.col("is_attempt")).drop("is_attempt")
+    return keys.repeated_keys(scans, "event_id").without(all_attempts(scans, *details))
 
 
 def summarise_attempts(attempts: DataFrame, *more: Column) -> DataFrame:
@@ -80,8 +76,8 @@ def first_attempt_measures() -> dict[str, Column]:
     }
 
 
-def first_attempts(attempts: DataFrame, shipments: DataFrame) -> DataFrame:
-    """The whole first scan among each booked shipment's attempts, with its score.
+def first_attempts(attempts: DataFrame) -> DataFrame:
+    """The whole first scan among each shipment's attempts, with its score.
 
     ``attempts`` must carry ``SCAN_DETAILS``. A later attempt never replaces a bad first reading.
     """
@@ -89,28 +85,23 @@ def first_attempts(attempts: DataFrame, shipments: DataFrame) -> DataFrame:
     return (
         attempts.groupBy("shipment_id")
         .agg(first)
-        .join(keys.distinct_keys(shipments, "shipment_id"), "shipment_id", "left_semi")
         .withColumns({"attempt_seq": F.lit(1), **first_attempt_measures()})
         .select("*", "first_attempt.*")
         .select(*FIRST_ATTEMPTS.names)
     )
 
 
-def actual_deliveries(
-    attempts: DataFrame, shipments: DataFrame, sample_from: DataFrame | None = None
-) -> DataFrame:
-    """The date of every successful attempt of a booked shipment; null if its time is unreadable."""
-    deliveries = attempts.where(succeeded()).select(
+def actual_deliveries(attempts: DataFrame) -> DataFrame:
+    """The date of every successful attempt; null if its time is unreadable."""
+    return attempts.where(succeeded()).select(
         "shipment_id", F.to_date("attempt_time").alias("actual_delivery_date")
     )
-    return keys.drop_orphans(deliveries, shipments, "shipment_id", sample_from)
 
 
 def attempt_sequence(scans: DataFrame, shipments: DataFrame) -> DataFrame:
     """Each booked shipment's attempts, numbered by time instead of by the courier's own count."""
-    attempts = trusted_attempts(scans, "attempt_number")
-    booked = keys.drop_orphans(attempts, shipments, "shipment_id", sample_from=scans)
+    attempts = all_attempts(clean_scans(scans, shipments), "attempt_number")
     order = [*ATTEMPT_ORDER, "attempt_number"]
-    return number_within(booked, "shipment_id", order, "attempt_seq", sample_from=scans).select(
+    return number_within(attempts, "shipment_id", order, "attempt_seq", sample_from=scans).select(
         "shipment_id", "attempt_seq", "event_id", "attempt_time", "attempt_number", "attempt_result"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelpledge.functions.scans import is_attempt
-from parcelpledge.operators import keys, liability
+from parcelpledge.operators import delivery, keys, liability
 from parcelpledge.operators.skew import lookup
 from parcelpledge.sources.scratch import materialize
 
@@ -33,7 +33,7 @@ def affected_shipments(earlier: Sequence[Inputs], new: Inputs) -> DataFrame:
     event id it repeats: a repeat withdraws the attempt, whichever shipment it names itself.
     """
     attempts = _all_scans(earlier).where(is_attempt()).select("event_id", "shipment_id")
-    withdrawn = keys.drop_orphans(attempts, new.scan_events, "event_id")
+    withdrawn = keys.matching(attempts, new.scan_events, "event_id")
     named = (new.shipments, new.billing, new.scan_events.where(is_attempt()), withdrawn)
     ids = reduce(DataFrame.union, (rows.select("shipment_id") for rows in named))
     return keys.distinct_keys(ids, "shipment_id")
@@ -62,10 +62,10 @@ def final_rows_for(ids: DataFrame, history: Sequence[Inputs]) -> DataFrame:
     """
     scans = _all_scans(history)
     own = lookup(scans.where(is_attempt()), ids, "shipment_id", "left_semi")
-    own = materialize(own, "affected_attempts")
-    with_copies = keys.drop_orphans(scans, own, "event_id")
-    return liability.final_shipments(
+    own = materialize(delivery.all_attempts(own), "affected_attempts")
+    sightings = keys.matching(scans.select("event_id"), own, "event_id")
+    return liability.final_from_attempts(
         _latest_statement([inputs.shipments for inputs in history], ids),
         _latest_statement([inputs.billing for inputs in history], ids),
-        with_copies.unionByName(own.where(F.isnull("event_id"))),
+        keys.repeated_keys(sightings, "event_id").without(own),
     )

@@ -1,15 +1,19 @@
 """Read lines that hold any number of JSON objects, one after the other.
 
 Stream delivery joins records without a separator, and Spark's JSON reader silently keeps only the
-first object of such a line. Only a JSON parser can tell where an object ends, so the lines go
-through Python's C decoder in Arrow batches. The step is narrow: it needs no shuffle.
+first object of such a line. The lines therefore go through a narrow Arrow step, with no shuffle.
+Those that hold nothing but well-formed flat records, which is nearly all, are parsed together by
+Arrow's reader. The others go through Python's decoder, which can tell how far a line is readable.
 """
 
 import json
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import json as arrow_json
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -20,7 +24,14 @@ send_with_tasks(__name__)
 UNREADABLE = "unreadable_text"
 
 _WHITE_SPACE = re.compile(r"[ \t\r\n]*")
-_FIELD_KINDS = {StringType(): (str, pa.string()), IntegerType(): (int, pa.int32())}
+_ARROW_TYPES = {StringType(): pa.string(), IntegerType(): pa.int32()}
+_PYTHON_TYPES = {pa.string(): str, pa.int32(): int}
+
+# Values that need no care: text without escapes or an opening brace, and integers that surely fit.
+_PLAIN_VALUES = {pa.string(): r'"[^"\\{\x00-\x1f]*"', pa.int32(): r"0|-?[1-9][0-9]{0,8}"}
+
+# The columns of the rows found in some lines, unreadable text last, and each row's line number.
+_Found = tuple[list[pa.Array], np.ndarray]
 
 
 def explode_objects(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
@@ -31,35 +42,53 @@ def explode_objects(lines: DataFrame, text: str, schema: StructType) -> DataFram
     holds that text in ``unreadable_text``. ``lines`` may be a stream.
     """
     carried = [field for field in lines.schema if field.name != text]
-    kinds = {field.name: _FIELD_KINDS[field.dataType] for field in schema}
+    fields = pa.schema((field.name, _ARROW_TYPES[field.dataType]) for field in schema)
     output = StructType([*schema, StructField(UNREADABLE, StringType()), *carried])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = json.JSONDecoder(parse_int=_int32_or_none, parse_constant=_refuse)
         for batch in batches:
-            objects, rests, positions = _split_lines(batch[text].to_pylist(), decoder)
-            fields = [_field(objects, name, *kind) for name, kind in kinds.items()]
-            origin = pa.array(positions, pa.int32())
-            copies = [batch[field.name].take(origin) for field in carried]
-            yield pa.record_batch([*fields, pa.array(rests, pa.string()), *copies], output.names)
+            for columns, origins in decode_lines(batch[text], fields):
+                copies = [batch[field.name].take(origins) for field in carried]
+                yield pa.record_batch([*columns, *copies], output.names)
 
     return lines.mapInArrow(decode, output)
 
 
-def _int32_or_none(digits: str) -> int | None:
-    if len(digits) <= 11 and -(2**31) <= (number := int(digits)) < 2**31:
-        return number
-    return None
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _split_lines(lines: list[str | None], decoder: json.JSONDecoder) -> tuple[list, list, list]:
-    """Per output row: the object, the unreadable rest if it is one, and the line's position."""
-    objects, rests, positions = [], [], []
-    for position, line in enumerate(lines):
+def decode_lines(lines: pa.Array, fields: pa.Schema) -> Iterator[_Found]:
+    """The rows of the plain lines, and then those of all other lines."""
+    plain = pc.match_substring_regex(lines, _plain_line(fields)).fill_null(False)
+    plain = plain.to_numpy(zero_copy_only=False)
+    try:
+        yield _decode_together(lines, np.flatnonzero(plain), fields)
+    except pa.ArrowInvalid:
+        # There are no plain lines, or an object names a field twice, which Arrow refuses.
+        plain = np.zeros_like(plain)
+    yield _decode_each(lines, np.flatnonzero(~plain), fields)
+
+
+def _plain_line(fields: pa.Schema) -> str:
+    """A pattern for lines of objects that have only the expected fields, with plain values."""
+    member = "|".join(f'"{field.name}": ?(?:null|{_PLAIN_VALUES[field.type]})' for field in fields)
+    return rf"\A(?:\{{(?:{member})(?:, ?(?:{member}))*\}}{_WHITE_SPACE.pattern})+\z"
+
+
+def _decode_together(lines: pa.Array, numbers: np.ndarray, fields: pa.Schema) -> _Found:
+    chosen = lines.take(numbers).cast(pa.string())
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(chosen)], chosen), "\n")[0].as_buffer()
+    objects = arrow_json.read_json(
+        pa.BufferReader(joined),
+        arrow_json.ReadOptions(use_threads=False, block_size=joined.size + 1),
+        arrow_json.ParseOptions(explicit_schema=fields),
+    )
+    columns = [column.combine_chunks() for column in objects.columns]
+    origins = np.repeat(numbers, pc.count_substring(chosen, "{").to_numpy())
+    return [*columns, pa.nulls(len(objects), pa.string())], origins
+
+
+def _decode_each(lines: pa.Array, numbers: np.ndarray, fields: pa.Schema) -> _Found:
+    decoder = json.JSONDecoder(parse_int=_int32_or_none, parse_constant=_refuse)
+    objects, rests, origins = [], [], []
+    for number, line in zip(numbers, lines.take(numbers).to_pylist()):
         end = 0
         while line and (start := _WHITE_SPACE.match(line, end).end()) < len(line):
             try:
@@ -69,16 +98,28 @@ def _split_lines(lines: list[str | None], decoder: json.JSONDecoder) -> tuple[li
             readable = isinstance(value, dict)
             objects.append(value if readable else {})
             rests.append(None if readable else line[start:])
-            positions.append(position)
+            origins.append(number)
             if not readable:
                 break
-    return objects, rests, positions
+    columns = [_values(objects, field) for field in fields]
+    return [*columns, pa.array(rests, pa.string())], np.array(origins, int)
+
+
+def _int32_or_none(digits: str) -> int | None:
+    if len(digits) <= 11 and -(2**31) <= (number := int(digits)) < 2**31:
+        return number
+    return None
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
 
 
-def _field(objects: list[dict], name: str, kind: type, arrow_type: pa.DataType) -> pa.Array:
+def _values(objects: list[dict], field: pa.Field) -> pa.Array:
+    name, kind = field.name, _PYTHON_TYPES[field.type]
     values = [value if type(value := item.get(name)) is kind else None for item in objects]
     try:
-        return pa.array(values, arrow_type)
+        return pa.array(values, field.type)
     except UnicodeEncodeError:
         # JSON can spell half of a surrogate pair, which UTF-8 cannot hold.
-        return pa.array([text and text.encode(errors="replace") for text in values], arrow_type)
+        return pa.array([text and text.encode(errors="replace") for text in values], field.type)

@@ -1,51 +1,105 @@
 """Key checks for any table: repeats, missing parents and one row per key.
 
 Keys compare exactly. A null key is never a repeat of another and never has a parent.
+
+Faulty keys are rare, so a check first lists them from the key column alone, in an aggregate that
+combines before its shuffle. The wide rows are then filtered where they lie for as long as that
+list is small enough to broadcast, and go through a salted join beyond.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelpledge.functions.ordering import nulls_last
-from parcelpledge.operators.skew import lookup, sized
+from parcelpledge.operators import skew
+from parcelpledge.sources.scratch import materialize
 
 
-def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The non-null values of ``key``, once each."""
-    return rows.select(key).where(F.isnotnull(key)).distinct()
+@dataclass(frozen=True)
+class KeyList:
+    """The keys of a table that failed a check. It applies to any selection of that table's rows."""
+
+    key: str
+    counts: DataFrame
+    """The failed keys other than null, each with the ``count`` of its rows."""
+
+    hot: Sequence
+    """The table's heaviest keys, failed or not, which a shuffled join has to spread."""
+
+    includes_null: bool
+
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the flag ``name``: whether the row's key is listed."""
+        marked = self._join(rows, "left", F.lit(True).alias(name))
+        unmatched = F.isnull(self.key) & F.lit(self.includes_null)
+        return marked.withColumn(name, F.coalesce(name, unmatched))
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is listed."""
+        if self.includes_null:
+            return self.mark(rows, "is_listed").where("is_listed").drop("is_listed")
+        return self._join(rows, "left_semi")
+
+    def without(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key isn't listed."""
+        if self.includes_null:
+            rows = rows.where(F.isnotnull(self.key))
+        return self._join(rows, "left_anti")
 
+    def _join(self, rows: DataFrame, how: str, *added: Column) -> DataFrame:
+        return skew.salted_join(rows, self.counts.select(self.key, *added), self.key, how, self.hot)
 
-def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+
+def list_keys(counts: DataFrame, key: str, failed: Column, includes_null: bool = False) -> KeyList:
+    """List the ``failed`` keys of ``counts``, which has a table's keys with their row ``count``.
+
+    The list is stored, so it is computed once and its real size decides whether it is broadcast.
+    """
+    judged = counts.select(key, "count", failed.alias("failed"))
+    notable = materialize(judged.where(F.col("failed") | skew.is_heavy()), f"{key}_findings")
+    listed = notable.where(F.col("failed") & F.isnotnull(key)).drop("failed")
+    if skew.is_small(notable):
+        return KeyList(key, F.broadcast(listed), [], includes_null)
+    return KeyList(key, listed, skew.heaviest(notable, key), includes_null)
+
+
+def repeated_keys(rows: DataFrame, key: str) -> KeyList:
     """The values of ``key`` that occur more than once."""
-    counts = rows.where(F.isnotnull(key)).groupBy(key).count()
-    return sized(counts.where(F.col("count") > 1).select(key), "repeated_keys")
+    return list_keys(rows.groupBy(key).count(), key, F.col("count") > 1)
+
+
+def orphaned_keys(rows: DataFrame, parents: DataFrame, key: str) -> KeyList:
+    """The values of ``key`` that are on no row of ``parents``, null included."""
+    both = rows.select(key, F.lit(False).alias("is_parent")).union(parents.select(key, F.lit(True)))
+    counts = both.groupBy(key).agg(
+        F.count_if(~F.col("is_parent")).alias("count"), F.bool_or("is_parent").alias("has_parent")
+    )
+    return list_keys(counts, key, ~F.col("has_parent"), includes_null=True)
 
 
 def find_duplicates(rows: DataFrame, key: str) -> DataFrame:
     """Every row whose key occurs more than once."""
-    return lookup(rows, repeated_keys(rows, key), key, "left_semi")
+    return repeated_keys(rows, key).only(rows)
 
 
-def mark_duplicates(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the flag ``name``: whether the row's key occurs more than once."""
-    marks = repeated_keys(rows, key).withColumn(name, F.lit(True))
-    return lookup(rows, marks, key).fillna({name: False})
+def find_orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Every row whose key is on no row of ``parents``."""
+    return orphaned_keys(rows, parents, key).only(rows)
 
 
-def find_orphans(
-    rows: DataFrame, parents: DataFrame, key: str, sample_from: DataFrame | None = None
-) -> DataFrame:
-    """Every row whose key is on no row of ``parents``."""
-    return lookup(rows, distinct_keys(parents, key), key, "left_anti", sample_from)
+def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The non-null values of ``key``, once each."""
+    return rows.select(key).where(F.isnotnull(key)).distinct()
 
 
-def drop_orphans(
-    rows: DataFrame, parents: DataFrame, key: str, sample_from: DataFrame | None = None
+def matching(
+    rows: DataFrame, others: DataFrame, key: str, sample_from: DataFrame | None = None
 ) -> DataFrame:
-    """Every row whose key is in ``parents``. Repeated parents multiply nothing."""
-    return lookup(rows, distinct_keys(parents, key), key, "left_semi", sample_from)
+    """Every row whose key occurs in ``others``, once. Cheapest when either side has few rows."""
+    return skew.lookup(rows, distinct_keys(others, key), key, "left_semi", sample_from)
 
 
 def sole_rows(rows: DataFrame, key: str) -> DataFrame:
@@ -54,7 +108,7 @@ def sole_rows(rows: DataFrame, key: str) -> DataFrame:
     The result is partitioned by the key, so joining on it needs no further shuffle. Each column is
     an aggregate of its own, so those that a query doesn't use aren't even read.
     """
-    values = (F.any_value(name).alias(name) for name in rows.columns if name != key)
+    values = (F.max(name).alias(name) for name in rows.columns if name != key)
     return (
         rows.where(F.isnotnull(key))
         .groupBy(key)
@@ -64,46 +118,17 @@ def sole_rows(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def drop_repeated(rows: DataFrame, key: str, wanted: Column | None = None) -> DataFrame:
-    """Remove all copies of every repeated key. Rows without a key all stay.
-
-    With ``wanted``, only rows that meet it are returned. The others still count as copies, but
-    cross the shuffle as a bare key.
-    """
-    row = F.struct(*(name for name in rows.columns if name != key))
-    groups = _least_row_per_key(rows, key, row if wanted is None else F.when(wanted, row))
-    kept = groups.where(F.isnotnull("row") & (F.isnull(key) | (F.col("copies") == 1)))
-    return _unpack(kept, key, rows.columns)
-
-
 def keep_first(rows: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
     """Keep one row per key. Rows without a key all stay.
 
     The first by ``order`` and then by the remaining columns wins, nulls last, so the choice never
-    depends on how the input is arranged.
+    depends on how the input is arranged. Copies are combined before the shuffle.
     """
     others = [name for name in rows.columns if name != key and name not in order]
-    groups = _least_row_per_key(rows, key, nulls_last(*order, *others))
-    return _unpack(groups, key, rows.columns)
-
-
-def _least_row_per_key(rows: DataFrame, key: str, row: Column) -> DataFrame:
-    """Count each key's rows and take the least, combining copies before the shuffle.
-
-    Rows without a key are grouped by their content and input partition instead. They thus ride
-    along in the same pass over the input without piling up in one task.
-    """
-    packed = rows.select(key, row.alias("row"))
-    apart = F.when(F.isnull(key), F.struct("row", F.spark_partition_id().alias("origin")))
-    return (
-        packed.withColumn("apart", apart)
-        .groupBy(key, "apart")
-        .agg(F.count("*").alias("copies"), F.min("row").alias("row"))
+    firsts = (
+        rows.where(F.isnotnull(key))
+        .groupBy(key)
+        .agg(F.min(nulls_last(*order, *others)).alias("first"))
+        .select(key, "first.*")
     )
-
-
-def _unpack(groups: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """One row per keyed group, and every copy of the rows without a key."""
-    times = F.when(F.isnull(key), F.col("copies")).otherwise(1)
-    repeated = groups.withColumn("copy", F.explode(F.sequence(F.lit(1), times)))
-    return repeated.select(key, "row.*").select(*columns)
+    return firsts.select(*rows.columns).union(rows.where(F.isnull(key)))

@@ -68,11 +68,16 @@ def shipment_outcomes(shipments: DataFrame, scans: DataFrame) -> DataFrame:
 def final_shipments(shipments: DataFrame, billing: DataFrame, scans: DataFrame) -> DataFrame:
     """One row per clean booking with first attempt, delivery, bill, breach and credit.
 
-    Each input is read once. Scans are reduced by event id and then by shipment, bookings and bills
-    by shipment, and the joins reuse those partitions: four shuffles, all pre-aggregated.
+    Once the repeated event ids are listed, attempts, bookings and bills are each reduced to one row
+    per shipment, and the joins reuse those three pre-aggregated shuffles.
     """
-    billed = with_bill(shipment_outcomes(shipments, scans), billing)
-    return calculate_credit_liability(billed).select(*FINAL_SHIPMENTS.names)
+    return final_from_attempts(shipments, billing, delivery.trusted_attempts(scans))
+
+
+def final_from_attempts(shipments: DataFrame, billing: DataFrame, attempts: DataFrame) -> DataFrame:
+    """``final_shipments`` for a caller that has already chosen the attempts that count."""
+    outcomes = outcomes_from_summary(shipments, delivery.summarise_attempts(attempts))
+    return calculate_credit_liability(with_bill(outcomes, billing)).select(*FINAL_SHIPMENTS.names)
 
 
 def silver_shipments(kept: cleaning.KeptScans, billing: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from parcelpledge.functions.money import from_units, in_units
 from parcelpledge.functions.scans import succeeded
-from parcelpledge.operators import cleaning, delivery, liability
+from parcelpledge.operators import cleaning, delivery, keys, liability
 from parcelpledge.operators.liability import SuccessPolicy
+from parcelpledge.sources.scratch import materialize
 
 
 def _billed_bookings(shipments: DataFrame, billing: DataFrame) -> DataFrame:
@@ -79,15 +80,20 @@ def duplicate_policy_impact(
     Only a kept copy of a repeated attempt can make a difference, so only its shipment is assessed.
     """
     kept = cleaning.KeptScans(scans, shipments)
-    revived = delivery.packed_summary(delivery.all_attempts(kept.first_copies), "revived")
-    trusted = delivery.summarise_attempts(kept.without_copies(delivery.all_attempts(scans)))
+    copies = delivery.all_attempts(kept.first_copies)
+    revived = materialize(delivery.packed_summary(copies, "revived"), "revived_attempts")
+    bookings, bills, attempts = (
+        keys.matching(rows, revived, "shipment_id")
+        for rows in (shipments, billing, delivery.all_attempts(scans))
+    )
+    trusted = delivery.summarise_attempts(kept.repeated.without(attempts))
     shown = {"fda": "fda", "delivery_date": "actual_delivery_date", "liability": "credit_liability"}
 
     def assess(summarised: DataFrame, rule: str) -> DataFrame:
         assessed = liability.calculate_credit_liability(liability.with_outcome(summarised))
         return assessed.withColumn(rule, F.struct(*shown.values()))
 
-    rows = _billed_bookings(shipments, billing).join(revived, "shipment_id")
+    rows = _billed_bookings(bookings, bills).join(revived, "shipment_id")
     rows = assess(rows.join(trusted, "shipment_id", "left"), "drop_all")
     rows = assess(rows.withColumns(delivery.merged_summary("revived")), "keep_first")
     return rows.where(F.col("drop_all") != F.col("keep_first")).select(

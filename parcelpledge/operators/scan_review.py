@@ -7,24 +7,22 @@ from parcelpledge.functions.scans import fda_score, is_attempt, scan_time, succe
 from parcelpledge.operators import keys
 from parcelpledge.operators.cleaning import KeptScans
 from parcelpledge.operators.liability import latest_booking
-from parcelpledge.operators.skew import hot_keys, lookup, salted_join, sized
+from parcelpledge.operators.skew import hot_keys, lookup, salted_join
 from parcelpledge.schemas import SCAN_EVENTS
 
 FUTURE, UNREADABLE, PRE_BOOKING = "future", "unreadable", "pre_booking"
 
 
-def duplicate_scans(copies: DataFrame, shipments: DataFrame) -> DataFrame:
-    """The scans among ``copies`` whose event id still repeats once orphans are dropped."""
-    booked = sized(keys.drop_orphans(copies, shipments, "shipment_id"), "booked_copies")
-    return keys.find_duplicates(booked, "event_id")
+def duplicate_scans(kept: KeptScans) -> DataFrame:
+    """The scans whose event id still repeats once orphans are dropped."""
+    return keys.find_duplicates(kept.copies, "event_id")
 
 
-def scan_versions(copies: DataFrame, shipments: DataFrame) -> DataFrame:
+def scan_versions(kept: KeptScans) -> DataFrame:
     """The distinct versions among ``duplicate_scans``; one without an exact twin is a conflict."""
-    booked = keys.drop_orphans(copies, shipments, "shipment_id")
-    versions = booked.groupBy(*SCAN_EVENTS.names).agg(F.count("*").alias("copies"))
-    per_id = versions.groupBy("event_id").agg(F.sum("copies").alias("id_rows"))
-    counted = lookup(versions, per_id.where(F.col("id_rows") > 1), "event_id", "inner", copies)
+    versions = kept.copies.groupBy(*SCAN_EVENTS.names).agg(F.count("*").alias("copies"))
+    per_id = kept.copies.groupBy("event_id").agg(F.count("*").alias("id_rows"))
+    counted = lookup(versions, per_id.where(F.col("id_rows") > 1), "event_id", "inner", kept.copies)
     return counted.withColumn("is_conflicting", F.col("copies") == 1)
 
 
@@ -71,7 +69,7 @@ def timestamp_anomalies(kept: KeptScans) -> DataFrame:
         F.lit(None).cast("timestamp").alias("booking_timestamp"),
         F.when(scan_time().isNull(), UNREADABLE).otherwise(FUTURE).alias("anomaly_reason"),
     )
-    return implausible.distinct().unionByName(_scans_before_booking(kept.scans, kept.shipments))
+    return implausible.distinct().unionByName(_scans_before_booking(kept.rows, kept.shipments))
 
 
 def _scans_before_booking(scans: DataFrame, shipments: DataFrame) -> DataFrame:

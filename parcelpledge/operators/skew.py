@@ -6,21 +6,18 @@ Here one input is nearly always an aggregate, so the heavy keys are found and sp
 """
 
 from collections.abc import Sequence
-from threading import Lock
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelpledge.sources.scratch import materialize
 
+# A key with this many rows is spread. Should there be more such keys than the maximum, each of the
+# rest holds under a thousandth of the table, and they are joined in the ordinary way.
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 SAMPLE_FRACTION = 0.002
 
-_sampled: WeakKeyDictionary[DataFrame, dict[str, list]] = WeakKeyDictionary()
-_sampling = Lock()
-
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within the session's broadcast threshold."""
@@ -28,29 +25,26 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def sized(rows: DataFrame, label: str) -> DataFrame:
-    """``rows``, stored first if they look large, so that joins go by their real size.
+def is_heavy() -> Column:
+    """Whether a key's row ``count`` is too much for one task."""
+    return F.col("count") >= HOT_KEY_ROWS
+
+
+def heaviest(counts: DataFrame, key: str) -> list:
+    """The hot values of ``key``, null included, from a table of keys and their row ``count``.
 
-    The optimizer assumes that a filter keeps everything, which is far off for rare findings.
+    They decide only how work is spread, never which rows come out.
     """
-    return rows if is_small(rows) else materialize(rows, label)
+    ranked = counts.where(is_heavy()).orderBy(F.desc("count"))
+    return [row[key] for row in ranked.take(MAX_HOT_KEYS)]
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The heaviest values of ``key``, null included, that hold over about ``HOT_KEY_ROWS`` rows.
-
-    They are estimated once per DataFrame, from a sample of the key column. They decide only how
-    work is spread, never which rows come out.
-    """
+    """``heaviest`` for rows that haven't been counted, estimated from a sample of their keys."""
     if is_small(rows):
         return []
-    with _sampling:
-        found = _sampled.setdefault(rows, {})
-        if key not in found:
-            counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
-            heavy = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-            found[key] = [row[key] for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-        return found[key]
+    sampled = rows.select(key).sample(SAMPLE_FRACTION, seed=0)
+    return heaviest(sampled.groupBy(key).agg((F.count("*") / SAMPLE_FRACTION).alias("count")), key)
 
 
 def is_among(key: str, values: Sequence) -> Column:
@@ -65,15 +59,18 @@ def salted_join(
     """Join on ``key``, sending the rows of each hot key to many tasks and its partners to all.
 
     The salt is the row's input partition. That splits even identical rows, and a retried task
-    gives its rows the same salt again.
+    gives its rows the same salt again. The columns of ``rows`` come first, in their own order.
     """
-    if not hot:
-        return rows.join(partners, key, how)
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.when(is_among(key, hot), salts).otherwise(1)
-    salted = rows.withColumn("salt", F.spark_partition_id() % spread)
-    copied = partners.withColumn("salt", F.explode(F.sequence(F.lit(0), spread - 1)))
-    return salted.join(copied, [key, "salt"], how).drop("salt")
+    if hot:
+        salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = F.when(is_among(key, hot), salts).otherwise(1)
+        salted = rows.withColumn("salt", F.spark_partition_id() % spread)
+        copied = partners.withColumn("salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+        joined = salted.join(copied, [key, "salt"], how).drop("salt")
+    else:
+        joined = rows.join(partners, key, how)
+    own = rows.columns
+    return joined.select(*own, *(name for name in joined.columns if name not in own))
 
 
 def lookup(
@@ -91,16 +88,14 @@ def lookup(
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. When ``rows`` is costly to
     compute, pass the stored table it comes from as ``sample_from`` to look for hot keys there.
     """
+    hot = []
     if is_small(table):
-        joined = rows.join(F.broadcast(table), key, how)
+        table = F.broadcast(table)
     elif is_small(rows):
-        needed = table.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
-        joined = rows.join(needed, key, how)
+        table = table.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
     else:
         hot = hot_keys(rows if sample_from is None else sample_from, key)
-        joined = salted_join(rows, table, key, how, hot)
-    own = rows.columns
-    return joined.select(*own, *(name for name in joined.columns if name not in own))
+    return salted_join(rows, table, key, how, hot)
 
 
 def fan_out(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:

@@ -47,8 +47,7 @@ def scans_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_scan_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each repeated scan, telling exact copies from copies that disagree."""
-    scans, shipments = scans_and_shipments(spark, data_dir)
-    return scan_review.scan_versions(cleaning.scan_copies(scans), shipments)
+    return scan_review.scan_versions(kept_scans(spark, data_dir))
 
 
 def zero_scan_shipments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelpledge.jobs.load import replace_final
 from parcelpledge.jobs.silver import run_silver
-from parcelpledge.operators import delivery, policies
+from parcelpledge.operators import cleaning, delivery, keys, policies
 from parcelpledge.plans.inputs import fact, scans_and_shipments, source_tables
 from parcelpledge.sources.scratch import new_folder
 
@@ -12,14 +12,15 @@ from parcelpledge.sources.scratch import new_folder
 def first_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shipment's first delivery attempt, and whether it succeeded, failed or was misread."""
     scans, shipments = scans_and_shipments(spark, data_dir)
-    attempts = delivery.trusted_attempts(scans, *delivery.SCAN_DETAILS)
-    return delivery.first_attempts(attempts, shipments)
+    firsts = delivery.first_attempts(delivery.trusted_attempts(scans, *delivery.SCAN_DETAILS))
+    booked = keys.distinct_keys(shipments, "shipment_id")
+    return firsts.join(booked, "shipment_id", "left_semi").select(*firsts.columns)
 
 
 def actual_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date of every successful attempt among the clean scans."""
-    scans, shipments = scans_and_shipments(spark, data_dir)
-    return delivery.actual_deliveries(delivery.trusted_attempts(scans), shipments, scans)
+    scans = cleaning.clean_scans(*scans_and_shipments(spark, data_dir))
+    return delivery.actual_deliveries(delivery.all_attempts(scans))
 
 
 def attempt_sequence(spark: SparkSession, data_dir: str) -> DataFrame:

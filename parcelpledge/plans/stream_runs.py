@@ -3,57 +3,56 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelpledge.sources.scratch import new_folder
-from parcelpledge.streaming import alerts, final_refresh, ingest, tracking
-from parcelpledge.streaming.catalog import start_stream
+from parcelpledge.streaming.catalog import STREAMS
 
 
-def _catch_up(spark: SparkSession, data_dir: str, job: str) -> str:
-    """Run a job in a fresh folder, and return that folder."""
-    folder = new_folder(spark, job)
-    start_stream(spark, job, data_dir, folder).awaitTermination()
-    return folder
+def _catch_up(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Run a job in a fresh folder, and return what it stored there."""
+    job, folder = STREAMS[name], new_folder(spark, name)
+    job.follow(spark, data_dir, folder).awaitTermination()
+    return job.read(spark, folder)
 
 
 def stream_land_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed, delivered line by line into folders by arrival hour."""
-    return ingest.read_landed(spark, _catch_up(spark, data_dir, "land"))
+    return _catch_up(spark, data_dir, "land")
 
 
 def stream_extract_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed as typed scans, by arrival hour."""
-    return ingest.read_extracted(spark, _catch_up(spark, data_dir, "extract"))
+    return _catch_up(spark, data_dir, "extract")
 
 
 def stream_dedup_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scan once, however often it was sent."""
-    return ingest.read_deduplicated(spark, _catch_up(spark, data_dir, "deduplicate"))
+    return _catch_up(spark, data_dir, "deduplicate")
 
 
 def stream_orphan_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scan, routed by whether its shipment is booked."""
-    return ingest.read_routed(spark, _catch_up(spark, data_dir, "route"))
+    return _catch_up(spark, data_dir, "route")
 
 
 def stream_first_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's first attempt and first success."""
-    return tracking.first_attempt_table(spark, _catch_up(spark, data_dir, "first-attempts")).read()
+    return _catch_up(spark, data_dir, "first-attempts")
 
 
 def stream_match_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label of the booking and scan streams, and which of the two it is still waiting for."""
-    return tracking.match_table(spark, _catch_up(spark, data_dir, "match")).read()
+    return _catch_up(spark, data_dir, "match")
 
 
 def stream_hub_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scans, attempts and successes per hub and day."""
-    return tracking.hub_activity_table(spark, _catch_up(spark, data_dir, "hub-activity")).read()
+    return _catch_up(spark, data_dir, "hub-activity")
 
 
 def stream_breach_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing alerts: guaranteed shipments delivered late, with the credit owed."""
-    return alerts.alert_table(spark, _catch_up(spark, data_dir, "alerts")).read()
+    return _catch_up(spark, data_dir, "alerts")
 
 
 def stream_final_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipment fact, built up from the scan stream by upserts."""
-    return final_refresh.read_refreshed(spark, _catch_up(spark, data_dir, "refresh"))
+    return _catch_up(spark, data_dir, "refresh")

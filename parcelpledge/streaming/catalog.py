@@ -1,30 +1,54 @@
 """The streaming jobs by name, each fed from a folder of tables that grows by whole files."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelpledge.schemas import BOOKING_TABLES
+from parcelpledge.sources.keyed_table import KeyedTable
 from parcelpledge.sources.tables import read_tables, stream_table
 from parcelpledge.streaming import alerts, final_refresh, ingest, tracking
 
-# Per job: the function that starts it, the tables it follows, and the tables it reads once.
-STREAMS = {
-    "land": (ingest.start_landing, ["scan_feed"], []),
-    "extract": (ingest.start_extracting, ["scan_feed"], []),
-    "deduplicate": (ingest.start_deduplicating, ["scan_events"], []),
-    "route": (ingest.start_routing, ["scan_events"], ["shipments"]),
-    "first-attempts": (tracking.start_first_attempts, ["scan_events"], []),
-    "match": (tracking.start_matching, ["shipments", "scan_events"], []),
-    "hub-activity": (tracking.start_hub_activity, ["scan_events"], []),
-    "alerts": (alerts.start_alerts, ["scan_events"], BOOKING_TABLES),
-    "refresh": (final_refresh.start_refreshing, ["scan_events"], BOOKING_TABLES),
-}
+Reader = Callable[[SparkSession, str], DataFrame]
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """How to start a job and read its output, the tables it follows, and those it reads once."""
+
+    start: Callable[..., StreamingQuery]
+    read: Reader
+    followed: Sequence[str] = ("scan_events",)
+    static: Sequence[str] = ()
 
+    def follow(
+        self, spark: SparkSession, source: str, folder: str, live: bool = False
+    ) -> StreamingQuery:
+        """Start or resume the job on the tables in ``source``, with its output in ``folder``."""
+        streams = (stream_table(spark, source, table) for table in self.followed)
+        return self.start(*streams, *read_tables(spark, source, *self.static), folder, live)
 
-def start_stream(
-    spark: SparkSession, name: str, source: str, folder: str, live: bool = False
-) -> StreamingQuery:
-    """Start or resume the named job on the tables in ``source``, with its output in ``folder``."""
-    start, followed, static = STREAMS[name]
-    streams = (stream_table(spark, source, table) for table in followed)
-    return start(*streams, *read_tables(spark, source, *static), folder, live)
+
+def _rows_of(table: Callable[[SparkSession, str], KeyedTable]) -> Reader:
+    return lambda spark, folder: table(spark, folder).read()
+
+
+STREAMS = {
+    "land": StreamJob(ingest.start_landing, ingest.read_landed, ["scan_feed"]),
+    "extract": StreamJob(ingest.start_extracting, ingest.read_extracted, ["scan_feed"]),
+    "deduplicate": StreamJob(ingest.start_deduplicating, ingest.read_deduplicated),
+    "route": StreamJob(ingest.start_routing, ingest.read_routed, static=["shipments"]),
+    "first-attempts": StreamJob(
+        tracking.start_first_attempts, _rows_of(tracking.first_attempt_table)
+    ),
+    "match": StreamJob(
+        tracking.start_matching, _rows_of(tracking.match_table), ["shipments", "scan_events"]
+    ),
+    "hub-activity": StreamJob(tracking.start_hub_activity, _rows_of(tracking.hub_activity_table)),
+    "alerts": StreamJob(alerts.start_alerts, _rows_of(alerts.alert_table), static=BOOKING_TABLES),
+    "refresh": StreamJob(
+        final_refresh.start_refreshing, final_refresh.read_refreshed, static=BOOKING_TABLES
+    ),
+}

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from parcelpledge.functions.scans import is_attempt
+from parcelpledge.functions.scans import is_attempt, scan_time
 from parcelpledge.operators import delivery, keys, liability
 from parcelpledge.operators.delivery import SUMMARY
-from parcelpledge.operators.skew import lookup
+from parcelpledge.operators.skew import lookup, salted_join
 from parcelpledge.schemas import FINAL_SHIPMENTS, SCAN_EVENTS, struct
 from parcelpledge.session import cached
 from parcelpledge.sources.keyed_table import KeyedTable
@@ -42,8 +42,8 @@ def ledger_entries(scans: DataFrame) -> DataFrame:
     Only an event id's very first scan can ever have counted, so the state keeps that one. Within a
     stream ``current_timestamp`` is the batch's recorded start, which a replay keeps.
     """
-    _, *details = delivery.attempt_columns()
-    attempt = F.when(is_attempt(), F.struct(*details)).alias("attempt")
+    details = F.struct("shipment_id", scan_time().alias("attempt_time"), "attempt_result")
+    attempt = F.when(is_attempt(), details).alias("attempt")
     sightings = (
         scans.where(F.isnotnull("event_id"))
         .select("event_id", F.current_timestamp().alias("seen_at"), attempt)
@@ -82,7 +82,8 @@ def _fold_in(table: KeyedTable, entries: DataFrame) -> DataFrame:
 def _recount(stale: DataFrame, ledger: DataFrame) -> DataFrame:
     """Replace these rows' summaries by those of their attempts that were never withdrawn."""
     history = lookup(ledger, stale.select("shipment_id"), "shipment_id", "left_semi")
-    standing = keys.drop_repeated(history, "event_id", wanted=~F.col("withdrawn"))
+    withdrawn = keys.distinct_keys(history.where("withdrawn"), "event_id")
+    standing = salted_join(history, withdrawn, "event_id", "left_anti", hot=[None])
     return stale.drop(*SUMMARY).join(delivery.summarise_attempts(standing), "shipment_id", "left")
 
 

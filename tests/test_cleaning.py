@@ -50,10 +50,10 @@ def test_both_ways_of_keeping_first_copies_agree(any_spark, awkward_dir):
 
 def test_a_copy_conflicts_when_it_has_no_exact_twin(spark):
     rows = [scan("1", "A"), scan("1", "A"), scan("1", "A", LATE), scan("2", "A"), scan("2", "?")]
-    copies = cleaning.scan_copies(table(spark, "scan_events", rows))
     shipments = table(spark, "shipments", [booking("A")])
-    assert scan_review.duplicate_scans(copies, shipments).count() == 3
-    versions = scan_review.scan_versions(copies, shipments)
+    kept = cleaning.KeptScans(table(spark, "scan_events", rows), shipments)
+    assert scan_review.duplicate_scans(kept).count() == 3
+    versions = scan_review.scan_versions(kept)
     assert_same_rows(
         versions.select("event_timestamp", "copies", "id_rows", "is_conflicting"),
         [(EARLY, 2, 3, False), (LATE, 1, 3, True)],

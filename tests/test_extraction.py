@@ -90,6 +90,12 @@ def test_an_attempt_number_must_be_a_32_bit_json_integer(spark):
     assert by_key(parse_feed(spark, *lines), "event_id", "attempt_number") == expected
 
 
+def test_an_object_that_names_a_field_twice_spoils_no_other_line(spark):
+    lines = ['{"event_id": "a"}{"event_id": "b}"}', '{"event_id": "c", "event_id": "c"}']
+    scans = extraction.records(parse_feed(spark, *lines), "scan_events", "line_id")
+    assert by_key(scans, "event_id", "line_id") == {"a": 0, "b}": 0, "c": 1}
+
+
 def test_a_line_of_several_megabytes_is_read_to_its_end(spark):
     line = "".join(json.dumps({"event_id": str(n), "carrier_hub": "x" * 60}) for n in range(40_000))
     assert parse_feed(spark, line).select("event_id").distinct().count() == 40_000

@@ -43,14 +43,15 @@ def prices(any_spark):
 def test_all_copies_of_a_key_are_duplicates_but_null_never_is(rows):
     assert_same_rows(keys.find_duplicates(rows, "key"), [row for row in ROWS if COPIES[row[0]] > 1])
     marked = [(*row, COPIES[row[0]] > 1) for row in ROWS]
-    assert_same_rows(keys.mark_duplicates(rows, "key", "is_copy"), marked)
+    assert_same_rows(keys.repeated_keys(rows, "key").mark(rows, "is_copy"), marked)
 
 
 def test_dropping_repeats_keeps_every_row_without_a_key(rows):
     unrepeated = [row for row in ROWS if COPIES[row[0]] <= 1]
-    assert_same_rows(keys.drop_repeated(rows, "key"), unrepeated)
+    repeated = keys.repeated_keys(rows, "key")
+    assert_same_rows(repeated.without(rows), unrepeated)
     assert_same_rows(keys.sole_rows(rows, "key"), [row for row in ROWS if COPIES[row[0]] == 1])
-    twos = keys.drop_repeated(rows, "key", wanted=F.col("value") == 2)
+    twos = repeated.without(rows.where(F.col("value") == 2))
     assert_same_rows(twos, [row for row in unrepeated if row[1] == 2])
 
 
@@ -63,7 +64,9 @@ def test_null_and_repeated_parents_neither_match_nor_multiply(any_spark, rows):
     parents = pairs(any_spark, [*PRICES.items(), ("hot", 0), (None, 0)])
     orphans = [row for row in ROWS if row[0] not in PRICES]
     assert_same_rows(keys.find_orphans(rows, parents, "key"), orphans)
-    assert_same_rows(keys.drop_orphans(rows, parents, "key"), [r for r in ROWS if r[0] in PRICES])
+    others = [row for row in ROWS if row[0] in PRICES]
+    assert_same_rows(keys.orphaned_keys(rows, parents, "key").without(rows), others)
+    assert_same_rows(keys.matching(rows, parents, "key"), others)
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -101,6 +104,11 @@ def test_hot_keys_are_found_null_included(big_spark):
     assert set(skew.hot_keys(pairs(big_spark, ROWS), "key")) == {"hot", None}
 
 
+def test_a_key_check_also_spreads_hot_keys_that_pass_it(big_spark):
+    orphaned = keys.orphaned_keys(pairs(big_spark, ROWS), pairs(big_spark, PRICES.items()), "key")
+    assert set(orphaned.hot) == {"hot", None}
+
+
 def test_identical_rows_of_a_hot_key_are_spread_over_tasks(big_spark):
     hot = big_spark.range(0, 6_400, numPartitions=16).select(F.lit("hot").alias("key"))
     joined = skew.lookup(hot, pairs(big_spark, PRICES.items()), "key")

@@ -96,8 +96,8 @@ def test_policies_differ_only_for_a_shipment_delivered_twice(tables, policy, del
     final = liability.assemble_final(
         cleaning.clean_shipments(shipments),
         cleaning.clean_billing(billing, shipments),
-        delivery.first_attempts(attempts, shipments),
-        delivery.actual_deliveries(attempts, shipments),
+        delivery.first_attempts(attempts),
+        delivery.actual_deliveries(attempts),
         policy,
     )
     expected = [(label, *row) for label, row in EXPECTED.items() if label != "delivered twice"]
