@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelpledge.forecasting import series
 from parcelpledge.jobs import exports, full_run, warehouse
 from parcelpledge.jobs.extract import extract_report, read_sources, run_extract
-from parcelpledge.jobs.gold import run_gold
+from parcelpledge.jobs.gold import run_gold, run_training
 from parcelpledge.jobs.load import run_load
 from parcelpledge.jobs.merge import MergedFinal, OutOfOrder
 from parcelpledge.jobs.operational import OperationalStore
@@ -26,6 +26,7 @@ from parcelpledge.operators.liability import SuccessPolicy
 from parcelpledge.plans.catalog import QUERIES
 from parcelpledge.schemas import SOURCE_TABLES
 from parcelpledge.session import build_session
+from parcelpledge.sources.filesystem import Unfinished
 from parcelpledge.sources.final_table import read_final, register_final, tier_liability
 from parcelpledge.sources.tables import read_table, read_tables
 from parcelpledge.streaming.catalog import STREAMS
@@ -54,6 +55,7 @@ _ARGUMENTS = {
     "history": {"help": "a folder that holds scan_events.parquet"},
     "number": {"type": int, "help": "the delivery's number, from 1"},
     "delivery": {"help": "a folder with the delivery's shipments, billing and scan_events"},
+    "version": {"help": "a new name to save the models under"},
     "job": {"choices": list(STREAMS)},
     "folder": {"help": "where the job keeps its output and checkpoint"},
     "--live": {"action": "store_true", "help": "keep running, with a batch every minute"},
@@ -120,6 +122,12 @@ def gold(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_gold(spark, args.root)
 
 
+@_takes("root", "version")
+def train(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fit and save the learned models, and publish their predictions."""
+    return run_training(spark, args.root, args.version)
+
+
 @_takes("root", "--source")
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write previews of the tables, and the liability series for an outside forecaster."""
@@ -228,7 +236,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         if (result := args.command(spark, args)) is not None:
             result.show(_SHOWN_ROWS, truncate=40)
-    except (full_run.StageFailed, OutOfOrder, AnalysisException) as error:
+    except (full_run.StageFailed, OutOfOrder, Unfinished, AnalysisException) as error:
         log.error("%s %s", error, error.__cause__ or "")
         return 1
     return 0

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelpledge.forecasting import baselines
@@ -60,21 +60,21 @@ def to_quarterly(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def _place_among(models: Sequence[str]) -> Column:
+    return F.array_position(F.lit(list(models)), F.col("model"))
+
+
 def _rank_models(errors: DataFrame, bases: Sequence[str], models: Sequence[str]) -> DataFrame:
     """Average the errors per basis and model, giving a row also to a pair that has none."""
-    entrants = (
-        errors.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(F.lit(list(bases))).alias("basis"))
-        .withColumn("model", F.explode(F.lit(list(models))))
-    )
+    entrants = errors.sparkSession.tvf.explode(F.lit(list(bases))).toDF("basis")
+    entrants = entrants.withColumn("model", F.explode(F.lit(list(models))))
     scores = (
         errors.select("basis", "model", ERROR)
         .unionByName(entrants, allowMissingColumns=True)
         .groupBy("basis", "model")
         .agg(F.count(ERROR).alias("scored_rows"), F.avg(ERROR).alias("mape"))
     )
-    basis = Window.partitionBy("basis")
-    place = F.array_position(F.lit(list(models)), F.col("model"))
+    basis, place = Window.partitionBy("basis"), _place_among(models)
     leading = scores.withColumn("leads", F.col("mape") - F.min("mape").over(basis) < _TIE)
     winner = F.min(F.when(F.col("leads"), place)).over(basis)
     return leading.select(*scores.columns, place.eqNullSafe(winner).alias("is_best"))
@@ -97,10 +97,14 @@ class Selection(NamedTuple):
 
 
 def select_for_finance(frame: DataFrame, models: Sequence[str] = tuple(MODELS)) -> Selection:
-    """Fit the models by month, compare them by quarter, and keep the best one's figures."""
+    """Fit the models by month, compare them by quarter, and keep the best one's figures.
+
+    If no error can be measured, because the held-out year owed nothing, the simplest model wins.
+    """
     quarterly = materialize(to_quarterly(holdout_forecasts(frame, models)), "quarterly_forecasts")
     scores = _rank_models(quarterly.withColumn("basis", F.lit(ROLLED_UP)), [ROLLED_UP], models)
-    figures = quarterly.join(F.broadcast(scores.where("is_best")), "model").select(
+    winner = scores.orderBy(F.desc("is_best"), _place_among(models)).limit(1)
+    figures = quarterly.join(F.broadcast(winner), "model").select(
         "quarter", "service_tier", "model", "actual", "prediction", ERROR, "mape"
     )
     return Selection(figures, scores)

@@ -68,7 +68,8 @@ class Network:
                 mean, spread = self._distribution(state)
                 miss = (mean - values[:, month]) / spread
                 loss += np.sum(miss**2 / 2 + np.log(spread))
-                output = np.column_stack([miss / spread, (1 - miss**2) * (1 - _SPREAD_FLOOR / spread)])
+                by_log_spread = (1 - miss**2) * (1 - _SPREAD_FLOOR / spread)
+                output = np.column_stack([miss / spread, by_log_spread])
                 slope.head += state.T @ output
                 slope.bias += output.sum(axis=0)
                 back = back + output @ self.head.T

@@ -95,6 +95,11 @@ def context_windows(records: DataFrame) -> DataFrame:
     )
 
 
+def tier_windows(final: DataFrame) -> DataFrame:
+    """The stored ``context_windows`` of every tier, which the shared forecasters learn from."""
+    return materialize(context_windows(series_records(tier_series(final))), "series_windows")
+
+
 def array_mean(values: Column) -> Column:
     """The mean of a non-empty array of doubles."""
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value) / F.size(values)

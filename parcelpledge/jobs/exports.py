@@ -25,17 +25,15 @@ def write_previews(
 
     def save(table: str) -> DataFrame:
         key = tables[table].columns[0]
-        order = F.asc_nulls_last(key)
-        head = materialize(tables[table].orderBy(order).limit(size), f"preview_{table}")
+        head = materialize(tables[table].orderBy(F.asc_nulls_last(key)).limit(size), "preview")
         write = write_json_lines if table == "scan_events" else write_csv
         write(head, Zones(root).preview(table))
-        return head.select(
-            F.lit(table).alias("table_name"),
-            F.row_number().over(Window.orderBy(order)).alias("row_no"),
-            F.col(key).alias("row_key"),
-        )
+        return head.select(F.lit(table).alias("table_name"), F.col(key).alias("row_key"))
 
-    return reduce(DataFrame.union, run_together(spark, (partial(save, table) for table in tables)))
+    saved = run_together(spark, (partial(save, table) for table in tables))
+    preview = Window.partitionBy("table_name").orderBy(F.asc_nulls_last("row_key"))
+    place = F.row_number().over(preview).alias("row_no")
+    return reduce(DataFrame.union, saved).select("table_name", place, "row_key")
 
 
 def export_series(records: DataFrame, root: str, holdout: int = 0) -> DataFrame:

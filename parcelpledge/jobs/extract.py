@@ -10,7 +10,7 @@ from parcelpledge.operators import audits, extraction
 from parcelpledge.schemas import BOOKING_TABLES, LONG, SOURCE_TABLES, TABLES, TEXT, struct
 from parcelpledge.session import run_together, use_utc
 from parcelpledge.sources import csv_files, filesystem, json_files
-from parcelpledge.sources.tables import read_tables, replace_partitioned
+from parcelpledge.sources.tables import read_tables, replace_parquet
 from parcelpledge.streaming.ingest import read_landed
 
 
@@ -37,12 +37,13 @@ def raw_scan_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def store_parsed(parsed: DataFrame, table: str, root: str) -> None:
     """Replace a typed table and its side output of unreadable text, in one pass."""
-    replace_partitioned(parsed, Zones(root).typed(table), extraction.PART)
+    replace_parquet(parsed, Zones(root).typed(table), extraction.PART)
 
 
 def _read_parsed(spark: SparkSession, root: str, table: str) -> DataFrame:
     schema = struct(*TABLES[table], file_name=TEXT, line_no=LONG, unreadable_text=TEXT, part=TEXT)
-    return use_utc(spark).read.schema(schema).parquet(Zones(root).typed(table))
+    folder = filesystem.committed(spark, Zones(root).typed(table))
+    return use_utc(spark).read.schema(schema).parquet(folder)
 
 
 def read_typed(spark: SparkSession, root: str, table: str, *extra: str) -> DataFrame:

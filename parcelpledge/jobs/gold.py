@@ -1,47 +1,78 @@
-"""Gold: publish the Operations reports and the Finance forecast from the stored final table."""
+"""Gold: publish reports, forecasts and models from the stored final table.
 
+Each result reads only its own few columns of that table; no scan is looked at again.
+"""
+
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelpledge.forecasting import evaluation, features, outlook
+from parcelpledge.forecasting import evaluation, features, outlook, recurrent, series
 from parcelpledge.forecasting.frame import forecast_frame
+from parcelpledge.forecasting.quantiles import QuantileModel, decile_scores
 from parcelpledge.functions.periods import MONTH, QUARTER
 from parcelpledge.jobs.zones import Zones
+from parcelpledge.models import breach_risk, fda_effects
 from parcelpledge.operators import finance_reports, ops_reports
 from parcelpledge.operators.liability import latest_booking
 from parcelpledge.session import run_together
 from parcelpledge.sources.final_table import read_final
+from parcelpledge.sources.tables import replace_parquet
+
+
+def _publish(spark: SparkSession, root: str, **recipes: Callable[[], DataFrame]) -> DataFrame:
+    """Replace the named results in the gold zone, and return how many rows each one has."""
+
+    def store(name: str) -> DataFrame:
+        report, path = recipes[name](), Zones(root).gold(name)
+        replace_parquet(report, path)
+        stored = spark.read.schema(report.schema).parquet(path)
+        return stored.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
+
+    return reduce(DataFrame.union, run_together(spark, (partial(store, name) for name in recipes)))
 
 
 def run_gold(spark: SparkSession, root: str) -> DataFrame:
-    """Replace every report under the root's gold zone, and return how many rows each one has.
+    """Publish the Operations reports and the Finance forecasts, and count their rows."""
+    final = read_final(spark, Zones(root).final)
+    as_of = latest_booking(final)
+    frame = forecast_frame(final, as_of)
+    months = frame.where(F.col("grain") == MONTH.name)
+    lagged = features.lagged_rates(final, as_of)
+    return _publish(
+        spark,
+        root,
+        ops_fda_report=lambda: ops_reports.fda_report(final),
+        fda_by_weekday=lambda: ops_reports.fda_by_weekday(final),
+        overall_fda_rate=lambda: ops_reports.overall_fda_rate(final),
+        quarterly_tier=lambda: finance_reports.tier_summary(final, QUARTER),
+        monthly_tier=lambda: finance_reports.tier_summary(final, MONTH),
+        liability_correlations=lambda: features.liability_correlations(lagged),
+        forecast_scorecard=lambda: evaluation.scorecard(frame),
+        credit_forecast=lambda: evaluation.select_for_finance(months).figures,
+        next_quarter_liability=lambda: outlook.coming_quarters(frame),
+    )
+
 
-    Each report reads only its own few columns of the final table; no scan is looked at again.
+def run_training(spark: SparkSession, root: str, version: str) -> DataFrame:
+    """Fit the learned models, publish their predictions and errors, and count those rows.
+
+    The quantile and breach-risk models are saved under ``version``, which must be new.
     """
     zones = Zones(root)
     final = read_final(spark, zones.final)
-    as_of = latest_booking(final)
-    frame = forecast_frame(final, as_of)
-    recipes = {
-        "ops_fda_report": lambda: ops_reports.fda_report(final),
-        "fda_by_weekday": lambda: ops_reports.fda_by_weekday(final),
-        "overall_fda_rate": lambda: ops_reports.overall_fda_rate(final),
-        "quarterly_tier": lambda: finance_reports.tier_summary(final, QUARTER),
-        "monthly_tier": lambda: finance_reports.tier_summary(final, MONTH),
-        "liability_correlations": lambda: features.liability_correlations(
-            features.lagged_rates(final, as_of)
-        ),
-        "forecast_scorecard": lambda: evaluation.scorecard(frame),
-        "next_quarter_liability": lambda: outlook.coming_quarters(frame),
-    }
-
-    def publish(name: str) -> DataFrame:
-        report = recipes[name]()
-        report.write.parquet(zones.gold(name), "overwrite")
-        stored = spark.read.schema(report.schema).parquet(zones.gold(name))
-        return stored.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
-
-    counts = run_together(spark, (partial(publish, name) for name in recipes))
-    return reduce(DataFrame.union, counts)
+    windows = series.tier_windows(final)
+    quantiles = QuantileModel.fit(windows, zones.model("liability_quantiles", version))
+    deciles = quantiles.predict(windows.where("held_out"))
+    risk_model = zones.model("breach_risk", version)
+    return _publish(
+        spark,
+        root,
+        liability_deciles=lambda: deciles,
+        liability_decile_scores=lambda: decile_scores(deciles),
+        category_trial=lambda: recurrent.category_trial(windows),
+        fda_effects=lambda: fda_effects.fitted_segments(final),
+        breach_risk=lambda: breach_risk.score_latest_year(final, latest_booking(final), risk_model),
+    )

@@ -6,7 +6,7 @@ from parcelpledge.jobs.transform import LOAD_INPUTS
 from parcelpledge.jobs.zones import Zones
 from parcelpledge.operators.liability import SuccessPolicy, assemble_final
 from parcelpledge.sources.final_table import read_final, write_final
-from parcelpledge.sources.tables import read_tables
+from parcelpledge.sources.tables import read_written
 
 
 def replace_final(final: DataFrame, root: str) -> DataFrame:
@@ -20,5 +20,5 @@ def run_load(
     spark: SparkSession, root: str, policy: SuccessPolicy = SuccessPolicy.QUARANTINE
 ) -> DataFrame:
     """Join the four stored transform outputs into the final table, and return it as stored."""
-    inputs = read_tables(spark, Zones(root).transformed, *LOAD_INPUTS)
+    inputs = (read_written(spark, Zones(root).transformed, name) for name in LOAD_INPUTS)
     return replace_final(assemble_final(*inputs, policy), root)

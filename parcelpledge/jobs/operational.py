@@ -8,6 +8,7 @@ decided, so no row is doubled and no booking stays without its bill. Run one loa
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,13 @@ from parcelpledge.operators import admission, keys
 from parcelpledge.schemas import BOOKING_TABLES, TABLES
 from parcelpledge.session import run_together
 from parcelpledge.sources import filesystem
-from parcelpledge.sources.tables import no_rows, read_table, table_path, write_table
+from parcelpledge.sources.tables import (
+    no_rows,
+    read_table,
+    replace_parquet,
+    table_path,
+    write_table,
+)
 
 # The kinds of verdict that a load can store, in the order in which they are applied, and the
 # tables that receive each one's accepted rows.
@@ -54,14 +61,19 @@ class OperationalStore:
         """
         folder = f"{self._loads}/{load}"
 
-        def decide(table: str, files: str, parent: str | None = None) -> DataFrame:
-            store_parsed(parse_csv_folder(self.spark, files, table), table, folder)
+        def extract(table: str, files: str) -> None:
+            if not self._is_decided(load, table):
+                store_parsed(parse_csv_folder(self.spark, files, table), table, folder)
+
+        def decide(table: str, parent: str | None = None) -> DataFrame:
             candidates = read_typed(self.spark, folder, table)
             parents = self.read(parent) if parent else None
             return admission.decide_import(candidates, self.read(table), parents)
 
-        bookings = self._run(load, "shipments", lambda: decide("shipments", shipment_files))
-        bills = self._run(load, "billing", lambda: decide("billing", billing_files, "shipments"))
+        exports = zip(BOOKING_TABLES, (shipment_files, billing_files))
+        run_together(self.spark, (partial(extract, *export) for export in exports))
+        bookings = self._run(load, "shipments", lambda: decide("shipments"))
+        bills = self._run(load, "billing", lambda: decide("billing", parent="shipments"))
         outcomes = (
             rows.select(F.lit(table).alias("table_name"), "shipment_id", "outcome")
             for table, rows in zip(BOOKING_TABLES, (bookings, bills))
@@ -101,24 +113,28 @@ class OperationalStore:
     def _run(self, load: str, kind: str, decide: Callable[[], DataFrame]) -> DataFrame:
         """Store the verdicts unless an earlier try did, apply them, and return them."""
         self._finish_stopped_loads()
-        verdicts = f"{self._loads}/{load}/{kind}"
-        if not filesystem.is_committed(self.spark, verdicts):
-            decide().write.parquet(verdicts, "overwrite")
+        if not self._is_decided(load, kind):
+            replace_parquet(decide(), self._verdicts(load, kind))
             self._apply(load, kind, resuming=False)
-        return self.spark.read.parquet(verdicts)
+        return self.spark.read.parquet(self._verdicts(load, kind))
 
     def _finish_stopped_loads(self) -> None:
-        for load in filesystem.subfolders(self.spark, self._loads):
-            for kind in _TARGETS:
-                decided = filesystem.is_committed(self.spark, f"{self._loads}/{load}/{kind}")
-                if decided and not filesystem.is_committed(self.spark, self._applied(load, kind)):
-                    self._apply(load, kind, resuming=True)
+        for load, kind in product(filesystem.subfolders(self.spark, self._loads), _TARGETS):
+            applied = filesystem.is_committed(self.spark, self._applied(load, kind))
+            if not applied and self._is_decided(load, kind):
+                self._apply(load, kind, resuming=True)
+
+    def _verdicts(self, load: str, kind: str) -> str:
+        return f"{self._loads}/{load}/{kind}"
+
+    def _is_decided(self, load: str, kind: str) -> bool:
+        return filesystem.is_committed(self.spark, self._verdicts(load, kind))
 
     def _applied(self, load: str, kind: str) -> str:
         return f"{self._loads}/{load}/applied/{kind}"
 
     def _apply(self, load: str, kind: str, resuming: bool) -> None:
-        accepted = admission.accepted(self.spark.read.parquet(f"{self._loads}/{load}/{kind}"))
+        accepted = admission.accepted(self.spark.read.parquet(self._verdicts(load, kind)))
         for table in _TARGETS[kind]:
             rows = accepted
             if resuming:

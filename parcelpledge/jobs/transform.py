@@ -41,12 +41,12 @@ def run_transform(
         )
 
     def store_scan_outputs() -> None:
-        checked = cleaning.Checked(scans, "event_id", shipments)
-        attempts = delivery.all_attempts(checked.clean(), *delivery.SCAN_DETAILS)
+        checked = cleaning.check_scans(scans, shipments)
+        attempts = checked.clean(delivery.all_attempts(scans, *delivery.SCAN_DETAILS))
         store(
             quarantine_scan_events=checked.quarantine,
             first_attempts=partial(delivery.first_attempts, attempts),
-            actual_deliveries=partial(delivery.actual_deliveries, attempts),
+            actual_deliveries=partial(delivery.actual_deliveries, checked),
         )
 
     run_together(spark, [store_booking_outputs, store_scan_outputs])

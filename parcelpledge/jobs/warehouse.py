@@ -9,7 +9,7 @@ from parcelpledge.jobs.zones import Zones
 from parcelpledge.schemas import BOOKING_TABLES, TABLES
 from parcelpledge.session import run_together
 from parcelpledge.sources.csv_files import export_csv, read_csv, write_csv
-from parcelpledge.sources.tables import read_table, write_table
+from parcelpledge.sources.tables import read_table, read_written, write_table
 
 
 def run_sync(
@@ -36,9 +36,6 @@ def run_sync(
 
 def run_unload(spark: SparkSession, root: str, source: str | None = None) -> None:
     """Replace the raw zone's CSV folders with the warehouse tables, or those in ``source``."""
-    zones = Zones(root)
-
-    def export(table: str) -> None:
-        export_csv(read_table(spark, source or zones.warehouse, table), zones.raw(table))
-
-    run_together(spark, (partial(export, table) for table in BOOKING_TABLES))
+    zones, read = Zones(root), read_table if source else read_written
+    tables = {name: read(spark, source or zones.warehouse, name) for name in BOOKING_TABLES}
+    run_together(spark, (partial(export_csv, tables[name], zones.raw(name)) for name in tables))

@@ -68,6 +68,10 @@ class Zones:
         """A published report or forecast, as Parquet."""
         return f"{self.root}/gold/{name}"
 
+    def model(self, name: str, version: str) -> str:
+        """One trained version of a model."""
+        return f"{self.root}/models/{name}/{version}"
+
     def preview(self, table: str) -> str:
         """The first rows of a table, small enough to open by hand."""
         return f"{self.root}/previews/{table}"

@@ -128,12 +128,17 @@ def profile(tables: Mapping[str, DataFrame], distinct: bool = True) -> DataFrame
 
 
 def shipment_counts(outputs: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows and the distinct shipments of each named output."""
-    return _stack(
-        rows.agg(
-            F.lit(name).alias("output_name"),
-            F.count("*").alias("row_count"),
+    """The rows and the distinct shipments of each named output, also of an empty one."""
+    labels = _stack(
+        rows.select(F.lit(name).alias("output_name"), "shipment_id", F.lit(True).alias("is_row"))
+        for name, rows in outputs.items()
+    )
+    names = labels.sparkSession.tvf.explode(F.lit(list(outputs))).toDF("output_name")
+    return (
+        _stack([labels, names])
+        .groupBy("output_name")
+        .agg(
+            F.count("is_row").alias("row_count"),
             F.count_distinct("shipment_id").alias("shipment_count"),
         )
-        for name, rows in outputs.items()
     )

@@ -57,9 +57,17 @@ class Checked:
         faults = {ORPHANED: F.col("is_orphan"), DUPLICATE: F.col("is_copy")}
         return _with_reasons(marked, faults).drop("is_orphan", "is_copy")
 
-    def clean(self) -> DataFrame:
-        """The rows that pass both checks."""
-        return self.repeated.without(self.unbooked.without(self.rows))
+    def clean(self, selection: DataFrame) -> DataFrame:
+        """The rows of ``selection``, a part of the checked table, that pass both checks.
+
+        Select first: the optimizer doesn't move a later filter below a salted join.
+        """
+        return self.unbooked.without(self.repeated.without(selection))
+
+
+def check_scans(scans: DataFrame, shipments: DataFrame) -> Checked:
+    """Run both key checks on the scans."""
+    return Checked(scans, "event_id", shipments)
 
 
 def quarantine_shipments(shipments: DataFrame) -> DataFrame:
@@ -76,7 +84,7 @@ def quarantine_billing(billing: DataFrame, shipments: DataFrame) -> DataFrame:
 
 def quarantine_scans(scans: DataFrame, shipments: DataFrame) -> DataFrame:
     """Scans of unknown shipments, and scans that share their event id."""
-    return Checked(scans, "event_id", shipments).quarantine()
+    return check_scans(scans, shipments).quarantine()
 
 
 def clean_shipments(shipments: DataFrame) -> DataFrame:
@@ -93,7 +101,7 @@ def clean_billing(billing: DataFrame, shipments: DataFrame) -> DataFrame:
 
 def clean_scans(scans: DataFrame, shipments: DataFrame) -> DataFrame:
     """Scans of known shipments, without any copy of a repeated event id."""
-    return Checked(scans, "event_id", shipments).clean()
+    return check_scans(scans, shipments).clean(scans)
 
 
 def _earliest_copies(scans: DataFrame) -> DataFrame:
@@ -126,5 +134,4 @@ class KeptScans(Checked):
         return self._chosen(lambda rows: keys.matching(rows, labels, "shipment_id"))
 
     def _chosen(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        clean = self.repeated.without(self.unbooked.without(choose(self.rows)))
-        return clean.unionByName(choose(self.first_copies))
+        return self.clean(choose(self.rows)).unionByName(choose(self.first_copies))

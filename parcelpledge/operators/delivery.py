@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from parcelpledge.functions.ordering import nulls_last
 from parcelpledge.functions.scans import fda_score, is_attempt, scan_time, succeeded
 from parcelpledge.operators import keys
-from parcelpledge.operators.cleaning import clean_scans
+from parcelpledge.operators.cleaning import Checked
 from parcelpledge.operators.skew import number_within
 from parcelpledge.schemas import FIRST_ATTEMPTS, SCAN_EVENTS
 
@@ -91,17 +91,17 @@ def first_attempts(attempts: DataFrame) -> DataFrame:
     )
 
 
-def actual_deliveries(attempts: DataFrame) -> DataFrame:
-    """The date of every successful attempt; null if its time is unreadable."""
-    return attempts.where(succeeded()).select(
+def actual_deliveries(checked: Checked) -> DataFrame:
+    """The date of every successful attempt among the clean scans; null without a readable time."""
+    return checked.clean(all_attempts(checked.rows).where(succeeded())).select(
         "shipment_id", F.to_date("attempt_time").alias("actual_delivery_date")
     )
 
 
-def attempt_sequence(scans: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Each booked shipment's attempts, numbered by time instead of by the courier's own count."""
-    attempts = all_attempts(clean_scans(scans, shipments), "attempt_number")
-    order = [*ATTEMPT_ORDER, "attempt_number"]
-    return number_within(attempts, "shipment_id", order, "attempt_seq", sample_from=scans).select(
+def attempt_sequence(checked: Checked) -> DataFrame:
+    """Each shipment's clean attempts, numbered by time instead of by the courier's own count."""
+    attempts = checked.clean(all_attempts(checked.rows, "attempt_number"))
+    order, hot = [*ATTEMPT_ORDER, "attempt_number"], checked.unbooked.hot
+    return number_within(attempts, "shipment_id", order, "attempt_seq", hot).select(
         "shipment_id", "attempt_seq", "event_id", "attempt_time", "attempt_number", "attempt_result"
     )

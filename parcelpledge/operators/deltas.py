@@ -22,8 +22,7 @@ class Inputs(NamedTuple):
 
 
 def _all_scans(history: Sequence[Inputs]) -> DataFrame:
-    scans = reduce(DataFrame.unionByName, (inputs.scan_events for inputs in history))
-    return scans.drop("carrier_hub", "ingestion_date", "attempt_number")
+    return reduce(DataFrame.unionByName, (inputs.scan_events for inputs in history))
 
 
 def affected_shipments(earlier: Sequence[Inputs], new: Inputs) -> DataFrame:
@@ -63,7 +62,9 @@ def final_rows_for(ids: DataFrame, history: Sequence[Inputs]) -> DataFrame:
     scans = _all_scans(history)
     own = lookup(scans.where(is_attempt()), ids, "shipment_id", "left_semi")
     own = materialize(delivery.all_attempts(own), "affected_attempts")
-    sightings = keys.matching(scans.select("event_id"), own, "event_id")
+    # Attempts without an id match nothing, but are counted so that a flood of them is spread.
+    anonymous = own.where(F.isnull("event_id")).select("event_id")
+    sightings = keys.matching(scans.select("event_id"), own, "event_id").union(anonymous)
     return liability.final_from_attempts(
         _latest_statement([inputs.shipments for inputs in history], ids),
         _latest_statement([inputs.billing for inputs in history], ids),

@@ -8,7 +8,7 @@ list is small enough to broadcast, and go through a salted join beyond.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,18 +18,28 @@ from parcelpledge.operators import skew
 from parcelpledge.sources.scratch import materialize
 
 
-@dataclass(frozen=True)
 class KeyList:
-    """The keys of a table that failed a check. It applies to any selection of that table's rows."""
+    """The keys of a table that ``failed`` a check. It applies to any selection of the table's rows.
 
-    key: str
-    counts: DataFrame
-    """The failed keys other than null, each with the ``count`` of its rows."""
+    ``counts`` has all the table's keys with their row ``count``. The failed and the heavy ones are
+    stored, so they are computed once and their real size decides whether they are broadcast.
+    """
+
+    def __init__(self, counts: DataFrame, key: str, failed: Column, includes_null: bool = False):
+        self.key, self.includes_null = key, includes_null
+        judged = counts.select(key, "count", (failed & F.isnotnull(key)).alias("failed"))
+        self._notable = materialize(judged.where(F.col("failed") | skew.is_heavy()), "key_findings")
+        self._fits_broadcast = skew.keys_fit_broadcast(self._notable, key)
 
-    hot: Sequence
-    """The table's heaviest keys, failed or not, which a shuffled join has to spread."""
+    @property
+    def counts(self) -> DataFrame:
+        """The failed keys other than null, each with the ``count`` of its rows."""
+        return self._notable.where("failed").drop("failed")
 
-    includes_null: bool
+    @cached_property
+    def hot(self) -> list:
+        """The table's heaviest keys, failed or not."""
+        return skew.heaviest(self._notable, self.key)
 
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the flag ``name``: whether the row's key is listed."""
@@ -50,25 +60,15 @@ class KeyList:
         return self._join(rows, "left_anti")
 
     def _join(self, rows: DataFrame, how: str, *added: Column) -> DataFrame:
-        return skew.salted_join(rows, self.counts.select(self.key, *added), self.key, how, self.hot)
-
-
-def list_keys(counts: DataFrame, key: str, failed: Column, includes_null: bool = False) -> KeyList:
-    """List the ``failed`` keys of ``counts``, which has a table's keys with their row ``count``.
-
-    The list is stored, so it is computed once and its real size decides whether it is broadcast.
-    """
-    judged = counts.select(key, "count", failed.alias("failed"))
-    notable = materialize(judged.where(F.col("failed") | skew.is_heavy()), f"{key}_findings")
-    listed = notable.where(F.col("failed") & F.isnotnull(key)).drop("failed")
-    if skew.is_small(notable):
-        return KeyList(key, F.broadcast(listed), [], includes_null)
-    return KeyList(key, listed, skew.heaviest(notable, key), includes_null)
+        listed = self.counts.select(self.key, *added)
+        if self._fits_broadcast:
+            return skew.salted_join(rows, F.broadcast(listed), self.key, how, hot=[])
+        return skew.salted_join(rows, listed, self.key, how, self.hot)
 
 
 def repeated_keys(rows: DataFrame, key: str) -> KeyList:
     """The values of ``key`` that occur more than once."""
-    return list_keys(rows.groupBy(key).count(), key, F.col("count") > 1)
+    return KeyList(rows.groupBy(key).count(), key, F.col("count") > 1)
 
 
 def orphaned_keys(rows: DataFrame, parents: DataFrame, key: str) -> KeyList:
@@ -77,7 +77,7 @@ def orphaned_keys(rows: DataFrame, parents: DataFrame, key: str) -> KeyList:
     counts = both.groupBy(key).agg(
         F.count_if(~F.col("is_parent")).alias("count"), F.bool_or("is_parent").alias("has_parent")
     )
-    return list_keys(counts, key, ~F.col("has_parent"), includes_null=True)
+    return KeyList(counts, key, ~F.col("has_parent"), includes_null=True)
 
 
 def find_duplicates(rows: DataFrame, key: str) -> DataFrame:

@@ -7,8 +7,9 @@ from parcelpledge.functions.scans import fda_score, is_attempt, scan_time, succe
 from parcelpledge.operators import keys
 from parcelpledge.operators.cleaning import KeptScans
 from parcelpledge.operators.liability import latest_booking
-from parcelpledge.operators.skew import hot_keys, lookup, salted_join
+from parcelpledge.operators.skew import lookup, salted_join
 from parcelpledge.schemas import SCAN_EVENTS
+from parcelpledge.sources.scratch import materialize
 
 FUTURE, UNREADABLE, PRE_BOOKING = "future", "unreadable", "pre_booking"
 
@@ -69,26 +70,29 @@ def timestamp_anomalies(kept: KeptScans) -> DataFrame:
         F.lit(None).cast("timestamp").alias("booking_timestamp"),
         F.when(scan_time().isNull(), UNREADABLE).otherwise(FUTURE).alias("anomaly_reason"),
     )
-    return implausible.distinct().unionByName(_scans_before_booking(kept.rows, kept.shipments))
+    return implausible.distinct().unionByName(_scans_before_booking(kept))
 
 
-def _scans_before_booking(scans: DataFrame, shipments: DataFrame) -> DataFrame:
+def _scans_before_booking(kept: KeptScans) -> DataFrame:
     """Each distinct scan with each booking time of its label that it precedes.
 
-    A label can be booked repeatedly. Comparing with its last booking first clears nearly all scans
-    in a one-to-one join, so only scans that will be reported meet the individual bookings.
+    A label can be booked any number of times, so scans aren't paired with all its bookings. They
+    are compared with its last booking, which clears nearly all of them, and then with the last of
+    each day. They meet single bookings only on days that are sure to give a finding.
     """
-    bookings = shipments.select("shipment_id", "booking_timestamp").distinct()
-    last = shipments.groupBy("shipment_id").agg(F.max("booking_timestamp").alias("last_booking"))
-    hot = hot_keys(scans, "shipment_id")
-    early = (
-        salted_join(scans.withColumn("time", scan_time()), last, "shipment_id", "inner", hot)
-        .where(F.col("time") < F.col("last_booking"))
-        .select(*SCAN_EVENTS.names, "time")
-        .distinct()
-    )
-    return (
-        salted_join(early, bookings, "shipment_id", "inner", hot)
-        .where(F.col("time") < F.col("booking_timestamp"))
-        .select(*SCAN_EVENTS.names, "booking_timestamp", F.lit(PRE_BOOKING).alias("anomaly_reason"))
+    label, hot = "shipment_id", kept.unbooked.hot
+    last = F.max("booking_timestamp").alias("booking_timestamp")
+
+    def preceding(scans: DataFrame, bookings: DataFrame, *same: str) -> DataFrame:
+        pairs = salted_join(scans.drop("booking_timestamp"), bookings, label, "inner", hot, *same)
+        return pairs.where(F.col("time") < F.col("booking_timestamp"))
+
+    timed = kept.rows.withColumn("time", scan_time())
+    early = preceding(timed, kept.shipments.groupBy(label).agg(last)).distinct()
+    early = materialize(early, "early_scans")
+    bookings = keys.matching(kept.shipments.select(label, "booking_timestamp"), early, label)
+    bookings = bookings.distinct().withColumn("day", F.to_date("booking_timestamp"))
+    by_day = preceding(early, bookings.groupBy(label, "day").agg(last))
+    return preceding(by_day, bookings, "day").select(
+        *SCAN_EVENTS.names, "booking_timestamp", F.lit(PRE_BOOKING).alias("anomaly_reason")
     )

@@ -18,11 +18,30 @@ HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 SAMPLE_FRACTION = 0.002
 
+# The most memory that a broadcast list of keys may take, and what each key takes beyond its text.
+KEY_LIST_BYTES = 128 * 1024**2
+_BYTES_PER_ENTRY = 64
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within the session's broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= _broadcast_threshold(rows)
+
+
+def keys_fit_broadcast(keys: DataFrame, key: str) -> bool:
+    """Whether a stored list of keys may be broadcast; never if the session has turned that off.
+
+    Such a list saves shuffling the largest table, so one that isn't plainly small is measured.
+    """
+    if _broadcast_threshold(keys) < 0:
+        return False
+    size = F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_ENTRY)
+    return is_small(keys) or (keys.agg(size).first()[0] or 0) <= KEY_LIST_BYTES
 
 
 def is_heavy() -> Column:
@@ -54,7 +73,7 @@ def is_among(key: str, values: Sequence) -> Column:
 
 
 def salted_join(
-    rows: DataFrame, partners: DataFrame, key: str, how: str, hot: Sequence
+    rows: DataFrame, partners: DataFrame, key: str, how: str, hot: Sequence, *more_keys: str
 ) -> DataFrame:
     """Join on ``key``, sending the rows of each hot key to many tasks and its partners to all.
 
@@ -66,9 +85,9 @@ def salted_join(
         spread = F.when(is_among(key, hot), salts).otherwise(1)
         salted = rows.withColumn("salt", F.spark_partition_id() % spread)
         copied = partners.withColumn("salt", F.explode(F.sequence(F.lit(0), spread - 1)))
-        joined = salted.join(copied, [key, "salt"], how).drop("salt")
+        joined = salted.join(copied, [key, *more_keys, "salt"], how).drop("salt")
     else:
-        joined = rows.join(partners, key, how)
+        joined = rows.join(partners, [key, *more_keys], how)
     own = rows.columns
     return joined.select(*own, *(name for name in joined.columns if name not in own))
 
@@ -107,32 +126,31 @@ def fan_out(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 
 def number_within(
-    rows: DataFrame,
-    key: str,
-    order: Sequence[str],
-    name: str,
-    sample_from: DataFrame | None = None,
+    rows: DataFrame, key: str, order: Sequence[str], name: str, hot: Sequence
 ) -> DataFrame:
     """Add ``name``: each row's place from 1 among those of its key, by ``order``, nulls last.
 
-    With hot keys the rows are first cut into sorted slices of similar size. Each slice is numbered
-    on its own, and then shifted by the key's rows in earlier slices.
+    The rows of ``hot`` keys are first cut into sorted slices of similar size. Each slice is
+    numbered on its own, and then shifted by the key's rows in earlier slices.
     """
     ordering = [F.asc_nulls_last(column) for column in order]
-    if not hot_keys(rows if sample_from is None else sample_from, key):
-        place = F.row_number().over(Window.partitionBy(key).orderBy(*ordering))
-        return rows.withColumn(name, place.cast("long"))
+
+    def place(*group: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*group).orderBy(*ordering)).cast("long")
+
+    if not hot:
+        return rows.withColumn(name, place(key))
 
     # The input partition comes last in the range key so that identical rows are split too.
-    ranged = rows.withColumn("origin", F.spark_partition_id())
+    ranged = rows.where(is_among(key, hot)).withColumn("origin", F.spark_partition_id())
     ranged = ranged.repartitionByRange(F.col(key), *ordering, F.col("origin")).drop("origin")
     sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()), "sorted_slices")
-    place = F.row_number().over(Window.partitionBy(key, "slice").orderBy(*ordering))
     shift = F.when(F.col(key).eqNullSafe(F.col("opening_key")), F.col("rows_before"))
     return (
-        sliced.withColumn(name, place)
+        sliced.withColumn(name, place(key, "slice"))
         .join(F.broadcast(_slice_shifts(sliced, key)), "slice", "left")
         .select(*rows.columns, (F.col(name) + F.coalesce(shift, F.lit(0))).alias(name))
+        .union(rows.where(~is_among(key, hot)).withColumn(name, place(key)))
     )
 
 

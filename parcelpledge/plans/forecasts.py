@@ -27,14 +27,6 @@ def _holdout(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     return forecasts.select(*frame.SERIES, "period", "actual", "prediction", ERROR)
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.series_records(series.tier_series(fact(spark, data_dir)))
-
-
-def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(series.context_windows(_records(spark, data_dir)), "series_windows")
-
-
 def _report(title: str, scores: DataFrame) -> None:
     """Log a handful of score rows: one per grain or model."""
     for row in scores.collect():
@@ -119,12 +111,13 @@ def liability_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_series_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each tier's gap-free monthly series as JSON lines, and return the records."""
-    return export_series(_records(spark, data_dir), new_folder(spark, "series"))
+    records = series.series_records(series.tier_series(fact(spark, data_dir)))
+    return export_series(records, new_folder(spark, "series"))
 
 
 def global_quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deciles for each tier's last twelve months from one saved, shared model. Logs its scores."""
-    windows = _windows(spark, data_dir)
+    windows = series.tier_windows(fact(spark, data_dir))
     model = QuantileModel.fit(windows, new_folder(spark, "quantile_model"))
     forecasts = model.predict(windows.where("held_out"))
     _report("Quantile model", decile_scores(forecasts))
@@ -133,4 +126,4 @@ def global_quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neural_forecast_category_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out errors of a recurrent forecaster trained with and without knowing the tier."""
-    return recurrent.category_trial(_windows(spark, data_dir))
+    return recurrent.category_trial(series.tier_windows(fact(spark, data_dir)))

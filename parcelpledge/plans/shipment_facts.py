@@ -19,13 +19,12 @@ def first_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actual_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date of every successful attempt among the clean scans."""
-    scans = cleaning.clean_scans(*scans_and_shipments(spark, data_dir))
-    return delivery.actual_deliveries(delivery.all_attempts(scans))
+    return delivery.actual_deliveries(cleaning.check_scans(*scans_and_shipments(spark, data_dir)))
 
 
 def attempt_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shipment's attempts, numbered in time order."""
-    return delivery.attempt_sequence(*scans_and_shipments(spark, data_dir))
+    return delivery.attempt_sequence(cleaning.check_scans(*scans_and_shipments(spark, data_dir)))
 
 
 def final_shipments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,5 +10,6 @@ FROM (
     UNION ALL SELECT 'monthly_tier', count(*) FROM $gold_monthly_tier
     UNION ALL SELECT 'liability_correlations', count(*) FROM $liability_correlations
     UNION ALL SELECT 'forecast_scorecard', 12
+    UNION ALL SELECT 'credit_forecast', count(*) FROM $forecast_quarter_rollup WHERE model = 'naive'
     UNION ALL SELECT 'next_quarter_liability', count(*) FROM $next_quarter_liability
 )

@@ -4,6 +4,13 @@ from pyspark.sql import SparkSession
 
 _COMMIT_MARKER = "_SUCCESS"
 
+# Writer options that ask for the marker, which some platforms turn off by default.
+WITH_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
+class Unfinished(RuntimeError):
+    """A job's input is missing, or the job that writes it was stopped."""
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -27,6 +34,13 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{_COMMIT_MARKER}")
 
 
+def committed(spark: SparkSession, folder: str) -> str:
+    """The folder, if its write has ended. Spark would read a stopped one as an empty table."""
+    if not is_committed(spark, folder):
+        raise Unfinished(f"{folder} is missing or incomplete; run the job that writes it.")
+    return folder
+
+
 def mark_committed(spark: SparkSession, folder: str) -> None:
     """Record that the work which the folder stands for is complete."""
     filesystem, location = _resolve(spark, f"{folder}/{_COMMIT_MARKER}")

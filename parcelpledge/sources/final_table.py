@@ -5,19 +5,21 @@ from pyspark.sql import functions as F
 
 from parcelpledge.schemas import FINAL_SHIPMENTS
 from parcelpledge.session import use_utc
-from parcelpledge.sources.tables import replace_partitioned
+from parcelpledge.sources.filesystem import committed
+from parcelpledge.sources.tables import replace_parquet
 
 PARTITION = "booking_year"
 
 
 def write_final(final: DataFrame, path: str) -> None:
     """Replace the whole table, also years that no longer have any rows."""
-    replace_partitioned(final.withColumn(PARTITION, F.year("booking_timestamp")), path, PARTITION)
+    replace_parquet(final.withColumn(PARTITION, F.year("booking_timestamp")), path, PARTITION)
 
 
 def read_final(spark: SparkSession, path: str) -> DataFrame:
     """The stored table's twenty columns."""
-    return use_utc(spark).read.schema(FINAL_SHIPMENTS).parquet(path).drop(PARTITION)
+    reader = use_utc(spark).read.schema(FINAL_SHIPMENTS)
+    return reader.parquet(committed(spark, path)).drop(PARTITION)
 
 
 def register_final(spark: SparkSession, path: str, table: str) -> None:
@@ -26,11 +28,11 @@ def register_final(spark: SparkSession, path: str, table: str) -> None:
     The entry is external, so replacing it touches no files. Filters on ``booking_year`` skip the
     folders of other years.
     """
+    location = committed(spark, path).replace("\\", "\\\\").replace("'", "\\'")
     if spark.catalog.tableExists(table):
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} is not an external table, so it will not be replaced.")
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": table})
-    location = path.replace("\\", "\\\\").replace("'", "\\'")
     use_utc(spark).sql(
         f"CREATE TABLE IDENTIFIER(:name) ({FINAL_SHIPMENTS.toDDL()}, {PARTITION} INT) "
         f"USING parquet PARTITIONED BY ({PARTITION}) LOCATION '{location}'",

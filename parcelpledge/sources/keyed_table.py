@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from parcelpledge.schemas import LONG, TEXT, struct
 from parcelpledge.session import use_utc
 from parcelpledge.sources import filesystem
-from parcelpledge.sources.tables import no_rows
+from parcelpledge.sources.tables import no_rows, replace_parquet
 
 INSERT, UPDATE, UPSERT, DELETE = "insert", "update", "upsert", "delete"
 
@@ -127,7 +127,7 @@ class KeyedTable:
         return reader.parquet(*(self._folder(kind, version) for version in versions))
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(kind, version))
+        replace_parquet(rows, self._folder(kind, version))
 
 
 def changes_between(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

@@ -30,15 +30,22 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def read_written(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read what ``write_table`` stored, and fail unless that write ran to its end."""
+    filesystem.committed(spark, table_path(folder, name))
+    return read_table(spark, folder, name)
+
+
 def write_table(rows: DataFrame, folder: str, name: str, mode: str = "overwrite") -> None:
     """Store the declared columns of a table, in their declared order."""
-    rows.select(*TABLES[name].names).write.mode(mode).parquet(table_path(folder, name))
+    writer = rows.select(*TABLES[name].names).write.options(**filesystem.WITH_MARKER)
+    writer.parquet(table_path(folder, name), mode)
 
 
-def replace_partitioned(rows: DataFrame, path: str, column: str) -> None:
-    """Replace a Parquet table with a folder per ``column`` value, also folders that get no rows."""
-    writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "static")
-    writer.parquet(path, "overwrite")
+def replace_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace a whole Parquet folder, also its partitions that get no rows."""
+    writer = rows.write.options(partitionOverwriteMode="static", **filesystem.WITH_MARKER)
+    writer.partitionBy(*partition_by).parquet(path, "overwrite")
 
 
 def stream_table(

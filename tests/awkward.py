@@ -29,7 +29,10 @@ _ODD_TIMES = [
     *("2023-05-01T10:00:00Z", "2023-05-01T10:00:00.1234567", "2023-05-01T10:00:00\n", "", None),
     *("1970-01-01T00:00:00", "2031-07-01T12:00:00.5"),
 ]
-_ODD_FIELDS = ["", "True", "1e2", "$5", " 1.5", "+1.005", "-2.675", "2023-13-01", "1" * 12, "x" * 60]
+_ODD_FIELDS = [
+    *("", "True", "1e2", "$5", " 1.5", "+1.005", "-2.675", "2023-13-01"),
+    *("1" * 12, "x" * 60),
+]
 _ODD_LINES = ["", "  ", "{}", "[1]", "not json", '{"event_id": "cut', "{'event_id': 'x'}", "{},{}"]
 
 
@@ -157,6 +160,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     scans = _with_copies(random, scans) + stuck * 200
     fed = [scan for each in new + stored[100:130] for scan in _scans(random, each, 2)]
 
+    rates = [rows.rate("GROUND", 3), rows.rate("EXPRESS", 2), rows.rate("SAME_DAY", 0, 15)]
     tables = {
         "shipments": shipments,
         "billing": billing,
@@ -165,7 +169,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "billing_csv": _csv_lines(random, "billing", [b for n in new for b in _bills(random, n)]),
         "scan_feed": _feed(random, _with_copies(random, fed) + random.sample(scans, 40)),
         "booking_requests": _requests(random),
-        "rate_card": [rows.rate("GROUND", 3), rows.rate("EXPRESS", 2), rows.rate("SAME_DAY", 0, 15)],
+        "rate_card": rates,
         "fuel_index": [
             {"index_month": date(year, month, 1), "fuel_surcharge_pct": Decimal(month + 90) / 1000}
             for year in (2021, 2022, 2023)

@@ -15,7 +15,9 @@ from pyspark.sql.types import StructType
 from parcelpledge.schemas import TABLES
 
 # Two days before, the last moment of, and two days after the promise of a default booking.
-EARLY, LAST_MOMENT, LATE = "2024-03-05T10:00:00", "2024-03-07T23:59:59.999999", "2024-03-09T08:00:00"
+EARLY = "2024-03-05T10:00:00"
+LAST_MOMENT = "2024-03-07T23:59:59.999999"
+LATE = "2024-03-09T08:00:00"
 
 
 def booking(label: str, **changes) -> dict:
@@ -40,8 +42,12 @@ def request(number: int, label: str | None, **changes) -> dict:
 
 def bill(label: str, total: str | None = "20.01", **changes) -> dict:
     """A bill of the day of a default booking."""
-    amount = total and Decimal(total)
-    return {"shipment_id": label, "invoice_date": date(2024, 3, 4), "total_billed": amount, **changes}
+    return {
+        "shipment_id": label,
+        "invoice_date": date(2024, 3, 4),
+        "total_billed": total and Decimal(total),
+        **changes,
+    }
 
 
 def scan(event_id: str | None, label: str | None, time: str | None = EARLY, **changes) -> dict:
@@ -64,7 +70,8 @@ def attempt(
     **changes,
 ) -> dict:
     """A delivery attempt."""
-    return scan(event_id, label, time, event_type="DELIVERY_ATTEMPT", attempt_result=result) | changes
+    at_the_door = scan(event_id, label, time, event_type="DELIVERY_ATTEMPT", attempt_result=result)
+    return at_the_door | changes
 
 
 def rate(tier: str, transit_days: int, cutoff_hour: int | None = None, **changes) -> dict:

@@ -62,7 +62,8 @@ def test_a_copy_conflicts_when_it_has_no_exact_twin(spark):
 
 def test_times_are_judged_strictly_against_the_bookings(spark):
     first, last = datetime(2024, 3, 1), datetime(2024, 3, 2)
-    shipments = table(spark, "shipments", [booking("A", booking_timestamp=t) for t in (first, last)])
+    bookings = [booking("A", booking_timestamp=time) for time in (first, last)]
+    shipments = table(spark, "shipments", bookings)
     rows = [
         scan("on the dot", "A", "2024-03-02T00:00:00"),
         scan("after", "A", "2024-03-02T00:00:00.000001"),

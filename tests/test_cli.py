@@ -24,6 +24,7 @@ def test_a_day_of_jobs_leads_from_booking_requests_to_reports(spark, sample_dir,
         ["backfill-scans", root, sample_dir],
         ["register", root, "--table", "daily_final"],
         ["gold", root],
+        ["train", root, "first"],
         ["export", root],
     ]
     for command in commands:
@@ -34,6 +35,8 @@ def test_a_day_of_jobs_leads_from_booking_requests_to_reports(spark, sample_dir,
     assert not final.join(requested, ["shipment_id", "booking_timestamp"]).isEmpty()
     assert final.where("is_breached IS NOT NULL").count() > final.count() / 2
     assert not spark.read.parquet(zones.gold("next_quarter_liability")).isEmpty()
+    assert spark.read.parquet(zones.gold("category_trial")).count() == 2
+    assert Path(zones.model("breach_risk", "first")).is_dir()
     assert any(Path(zones.series("train")).glob("*.json"))
 
 

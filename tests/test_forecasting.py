@@ -50,11 +50,6 @@ def frame_of(final):
     return materialize(forecast_frame(final, F.lit(datetime(2024, 1, 2))), "frame")
 
 
-def windows_of(final):
-    records = series.series_records(series.tier_series(final))
-    return materialize(series.context_windows(records), "windows")
-
-
 def summed_loss(rows: pd.DataFrame, prediction: str) -> float:
     miss, share = rows["actual"] - rows[prediction], rows["decile"] / 10
     return np.maximum(share * miss, (share - 1) * miss).sum()
@@ -125,6 +120,12 @@ def test_finance_gets_the_figures_of_the_best_of_four_models(spark, tables, requ
     assert figures[evaluation.ERROR].mean() == pytest.approx(min(errors.values()))
 
 
+def test_finance_gets_the_simplest_model_when_none_can_be_scored(spark):
+    without_credit = frame_of(made_up_final(spark, {"steady": range(MONTHS)}, held_out_factor=0))
+    figures = evaluation.select_for_finance(without_credit, evaluation.BASELINES).figures
+    assert_same_rows(figures.select("model", "mape"), [("naive", None)] * 4)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "large_sample_dir", "awkward_dir"])
 def test_the_deciles_rise_and_beat_last_years_values(spark, tables, request):
     data_dir = request.getfixturevalue(tables)
@@ -148,7 +149,7 @@ def test_the_deciles_rise_and_beat_last_years_values(spark, tables, request):
 def test_the_quantile_model_is_saved_and_never_sees_the_held_out_year(spark, root):
     results = []
     for factor in (1, 3):
-        windows = windows_of(made_up_final(spark, held_out_factor=factor))
+        windows = series.tier_windows(made_up_final(spark, held_out_factor=factor))
         model = QuantileModel.fit(windows, f"{root}/{factor}")
         assert QuantileModel.load(spark, f"{root}/{factor}") == model != QuantileModel()
         results.append(model.predict(windows.where("held_out")).drop("actual"))
@@ -157,7 +158,7 @@ def test_the_quantile_model_is_saved_and_never_sees_the_held_out_year(spark, roo
 
 @pytest.mark.parametrize(("months", "windows"), [(35, 0), (36, 2)])
 def test_shared_models_need_two_years_before_the_held_out_one(spark, months, windows):
-    assert windows_of(made_up_final(spark, {"short": range(months)})).count() == windows
+    assert series.tier_windows(made_up_final(spark, {"short": range(months)})).count() == windows
 
 
 def test_decile_scores(spark):
@@ -181,7 +182,7 @@ def test_the_networks_gradient_matches_finite_differences():
 
 
 def test_both_recurrent_variants_learn_growth_and_season(spark):
-    windows = windows_of(made_up_final(spark, dict.fromkeys("abcd", range(MONTHS))))
+    windows = series.tier_windows(made_up_final(spark, dict.fromkeys("abcd", range(MONTHS))))
     held_out = windows.where("held_out").toPandas()
     future, year_before = np.stack(held_out["future"]), np.stack(held_out["context"])
     naive_loss = np.abs(future - year_before).sum() / future.sum()

@@ -57,7 +57,8 @@ def test_a_bad_reading_scores_neither_success_nor_failure(spark):
 
 
 def test_credits_that_cancel_sum_to_exactly_zero(spark):
-    credits = table(spark, struct(credit=DOUBLE), ({"credit": c} for c in (0.1, 0.205, -0.305, None)))
+    rows = [{"credit": credit} for credit in (0.1, 0.205, -0.305, None)]
+    credits = table(spark, struct(credit=DOUBLE), rows)
     assert credits.agg(money.total("credit")).first()[0] == 0.0
     assert credits.limit(0).agg(money.total("credit")).first()[0] == 0.0
 
@@ -67,5 +68,8 @@ def test_calendar_labels(spark):
         names = (periods.QUARTER.label(day), periods.MONTH.label(day), periods.weekday_name(day))
         return F.concat_ws(" ", *names)
 
-    expected = {date(2024, 12, 30): "2024Q4 2024-12 Monday", date(2021, 1, 3): "2021Q1 2021-01 Sunday"}
+    expected = {
+        date(2024, 12, 30): "2024Q4 2024-12 Monday",
+        date(2021, 1, 3): "2021Q1 2021-01 Sunday",
+    }
     assert applied(spark, labels, expected, DATE) == expected

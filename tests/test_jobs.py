@@ -12,6 +12,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelpledge.jobs import exports, extract, full_run, operational, silver, warehouse
 from parcelpledge.jobs.merge import MergedFinal, OutOfOrder
@@ -21,8 +22,9 @@ from parcelpledge.jobs.zones import Zones
 from parcelpledge.operators.deltas import Inputs
 from parcelpledge.plans.specs import spec_sql
 from parcelpledge.schemas import BILLING, BOOKING_TABLES, SHIPMENTS, SOURCE_TABLES
+from parcelpledge.sources.filesystem import Unfinished
 from parcelpledge.sources.final_table import read_final
-from parcelpledge.sources.tables import read_table, read_tables
+from parcelpledge.sources.tables import read_table, write_table
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import (
     EARLY,
@@ -138,6 +140,17 @@ def test_bookings_survive_the_way_through_the_warehouse_to_the_typed_zone(spark,
         assert_same_rows(extract.read_typed(spark, root, name), read_table(spark, fresh, name))
 
 
+def test_a_half_written_table_is_never_passed_on_as_an_empty_one(spark, raw_root):
+    folder, bills = Zones(raw_root).warehouse, table(spark, "billing", [bill("A")])
+    write_table(table(spark, "shipments", [booking("A")]), folder, "shipments")
+    failing = bills.distinct().withColumn("shipment_id", F.raise_error("disk lost").cast("string"))
+    with pytest.raises(Exception, match="disk lost"):
+        write_table(failing, folder, "billing")
+    with pytest.raises(Unfinished):
+        warehouse.run_unload(spark, raw_root)
+    assert len(csv_records(Zones(raw_root).raw("billing"))) == 3
+
+
 def test_a_stopped_history_import_is_finished_without_doubling_rows(spark, root, tmp_path):
     store, long = OperationalStore(spark, root), "L" * 21
     store.create_from(add_files(tmp_path / "old", shipments=[booking("OLD")], billing=[]))

@@ -91,13 +91,14 @@ def test_fan_out_gives_each_row_once_and_an_unmatched_key_once(rows, prices):
     assert_same_rows(skew.fan_out(prices, rows, "key").select("key", "value", "price"), expected)
 
 
-def test_numbering_runs_from_one_without_gaps_in_every_key(rows):
+@pytest.mark.parametrize("hot", [[], ["hot"], ["hot", None, "absent", *_OTHERS]], ids=len)
+def test_numbering_runs_from_one_without_gaps_in_every_key(rows, hot):
     expected = [
         (key, value, place)
         for key in {key for key, _ in ROWS}
         for place, value in enumerate(sorted((v for k, v in ROWS if k == key), key=nulls_last), 1)
     ]
-    assert_same_rows(skew.number_within(rows, "key", ["value"], "place"), expected)
+    assert_same_rows(skew.number_within(rows, "key", ["value"], "place", hot), expected)
 
 
 def test_hot_keys_are_found_null_included(big_spark):
@@ -109,6 +110,14 @@ def test_a_key_check_also_spreads_hot_keys_that_pass_it(big_spark):
     assert set(orphaned.hot) == {"hot", None}
 
 
+def test_a_key_list_is_broadcast_only_within_its_measured_limit(spark, monkeypatch):
+    listed = spark.range(2_000_000).where("id < 10").select(F.lit("x" * 36).alias("key"))
+    assert not skew.is_small(listed)
+    for limit, fits in {1_000: True, 999: False}.items():
+        monkeypatch.setattr(skew, "KEY_LIST_BYTES", limit)
+        assert skew.keys_fit_broadcast(listed, "key") == fits
+
+
 def test_identical_rows_of_a_hot_key_are_spread_over_tasks(big_spark):
     hot = big_spark.range(0, 6_400, numPartitions=16).select(F.lit("hot").alias("key"))
     joined = skew.lookup(hot, pairs(big_spark, PRICES.items()), "key")

@@ -41,7 +41,9 @@ SHIPMENTS = [booking(label, is_guaranteed=GUARANTEES.get(label, True)) for label
     booking("booked twice", promised_delivery_date=NINTH),
     booking("impossible", promised_delivery_date=date(2024, 3, 3)),
 ]
-BILLING = [bill(label) for label in [*EXPECTED, "billed twice", "booked twice"] if label != "unbilled"]
+BILLING = [
+    bill(label) for label in [*EXPECTED, "billed twice", "booked twice"] if label != "unbilled"
+]
 DELIVERED_LATE = ["late", *GUARANTEES, "unbilled", "billed twice", "second try", "misread"]
 SCANS = [
     *(attempt(f"to {label}", label, LATE) for label in [*DELIVERED_LATE, "booked twice"]),
@@ -97,7 +99,7 @@ def test_policies_differ_only_for_a_shipment_delivered_twice(tables, policy, del
         cleaning.clean_shipments(shipments),
         cleaning.clean_billing(billing, shipments),
         delivery.first_attempts(attempts),
-        delivery.actual_deliveries(attempts),
+        delivery.actual_deliveries(cleaning.check_scans(scans, shipments)),
         policy,
     )
     expected = [(label, *row) for label, row in EXPECTED.items() if label != "delivered twice"]

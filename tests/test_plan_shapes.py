@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from parcelpledge.plans import finance, inputs, operations, quality
+from parcelpledge.plans import finance, inputs, operations, quality, shipment_facts
 
 
 @pytest.fixture
@@ -47,6 +47,12 @@ def test_many_faulty_keys_are_joined_with_a_salt_instead(big_spark, sample_dir,
     assert re.search(r"hashpartitioning\(shipment_id#\d+, salt", plan)
 
 
+def test_filters_still_reach_the_files_below_a_salted_join(big_spark, sample_dir, plan_of):
+    plan = plan_of(shipment_facts.actual_deliveries(big_spark, sample_dir))
+    assert "salt" in plan
+    assert "EqualTo(attempt_result,SUCCESS)" in plan
+
+
 def test_subtotals_are_cubed_from_counts_rather_than_shipments(spark, sample_dir, plan_of):
     tree = plan_of(operations.ops_fda_subtotals(spark, sample_dir))
     assert re.search(r"Expand \(\d+\)\s+\+- HashAggregate", tree)

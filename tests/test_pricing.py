@@ -24,7 +24,8 @@ def test_the_promise_moves_a_day_from_the_cutoff_hour_on(spark):
     promised = pricing.with_promise(
         table(spark, "booking_requests", rows), table(spark, "rate_card", CARD)
     )
-    assert by_key(promised, "request_id", "promised_delivery_date") == dict(enumerate(asked.values()))
+    expected = dict(enumerate(asked.values()))
+    assert by_key(promised, "request_id", "promised_delivery_date") == expected
 
 
 def test_list_prices(spark):

@@ -59,7 +59,7 @@ def results(request):
 
     items = (item for item in request.session.items if item.module is request.module)
     selected = [item.callspec.params["case"] for item in items]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         case: pool.submit(run, case.query, *map(request.getfixturevalue, case[1:]))
         for case in selected

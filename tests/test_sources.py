@@ -41,7 +41,8 @@ def test_an_export_keeps_all_text_but_writes_empty_text_as_null(spark, root, har
     csv_files.export_csv(hard_bookings, root)
     fields = csv_files.read_csv_fields(spark, root, SHIPMENTS, multi_line=True)
     expected = [(text or None,) * 2 + (flag,) for text in HARD_TEXTS for flag in ("t", "f", None)]
-    assert_same_rows(fields.select("shipment_id", "region", "is_guaranteed"), [*expected, [None] * 3])
+    exported = fields.select("shipment_id", "region", "is_guaranteed")
+    assert_same_rows(exported, [*expected, [None] * 3])
 
 
 def test_an_export_is_spelled_like_a_database_dump(spark, root):
@@ -93,7 +94,8 @@ def test_a_keyed_table_follows_its_changes_across_a_compaction(spark, root):
     for version, state in enumerate(states, start=1):
         stored.apply(changes_between(stored.read(), counts(spark, **state), "key"), version)
         assert by_key(stored.read(), "key", "count") == state
-    assert_same_rows(stored.changes(1), [("update", "a", 2), ("delete", "b", 1), ("insert", "c", None)])
+    first_changes = [("update", "a", 2), ("delete", "b", 1), ("insert", "c", None)]
+    assert_same_rows(stored.changes(1), first_changes)
     assert_same_rows(stored.changes(2), [("insert", "b", 5)])
     assert_same_rows(stored.read(only=counts(spark, b=0, c=0)), [("b", 6)])
     expired = [folder.removeprefix(root) for folder in stored.superseded()]
