@@ -100,6 +100,15 @@ def tier_windows(final: DataFrame) -> DataFrame:
     return materialize(context_windows(series_records(tier_series(final))), "series_windows")
 
 
+def outlook_windows(final: DataFrame) -> DataFrame:
+    """Like ``tier_windows``, but the held-out year is the unknown one from the running month on."""
+    records = series_records(tier_series(final))
+    complete = F.slice("target", 1, F.size("target") - 1)
+    unknown = F.array_repeat(F.lit(None).cast("double"), HORIZON)
+    extended = records.withColumn("target", F.concat(complete, unknown))
+    return materialize(context_windows(extended), "outlook_windows")
+
+
 def array_mean(values: Column) -> Column:
     """The mean of a non-empty array of doubles."""
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value) / F.size(values)

@@ -42,10 +42,9 @@ def run_transform(
 
     def store_scan_outputs() -> None:
         checked = cleaning.check_scans(scans, shipments)
-        attempts = checked.clean(delivery.all_attempts(scans, *delivery.SCAN_DETAILS))
         store(
             quarantine_scan_events=checked.quarantine,
-            first_attempts=partial(delivery.first_attempts, attempts),
+            first_attempts=partial(delivery.first_attempts, checked),
             actual_deliveries=partial(delivery.actual_deliveries, checked),
         )
 

@@ -51,6 +51,11 @@ class Checked:
             ],
         )
 
+    @property
+    def busy_labels(self) -> list:
+        """The labels with too many rows for one task."""
+        return self.unbooked.hot
+
     def quarantine(self) -> DataFrame:
         """The rows that fail a check, once for each reason."""
         marked = self.unbooked.mark(self.repeated.mark(self.rows, "is_copy"), "is_orphan")

@@ -16,11 +16,6 @@ ATTEMPT_ORDER = ("attempt_time", "event_id", "attempt_result")
 # What is known of a shipment's attempts once they are summarised.
 SUMMARY = ("first_attempt", "successes", "delivered_at")
 
-# The scan columns that an attempt carries only on request.
-SCAN_DETAILS = tuple(
-    name for name in SCAN_EVENTS.names if name not in ("shipment_id", *ATTEMPT_ORDER)
-)
-
 
 def all_attempts(scans: DataFrame, *details: str) -> DataFrame:
     """Every delivery attempt among ``scans``, which may be a stream, with its parsed time."""
@@ -76,14 +71,16 @@ def first_attempt_measures() -> dict[str, Column]:
     }
 
 
-def first_attempts(attempts: DataFrame) -> DataFrame:
-    """The whole first scan among each shipment's attempts, with its score.
+def first_attempts(checked: Checked) -> DataFrame:
+    """The whole first scan among each shipment's clean attempts, with its score.
 
-    ``attempts`` must carry ``SCAN_DETAILS``. A later attempt never replaces a bad first reading.
+    A later attempt never replaces a bad first reading.
     """
-    first = F.min(nulls_last(*ATTEMPT_ORDER, *SCAN_DETAILS)).alias("first_attempt")
+    details = [name for name in SCAN_EVENTS.names if name not in ("shipment_id", *ATTEMPT_ORDER)]
+    first = F.min(nulls_last(*ATTEMPT_ORDER, *details)).alias("first_attempt")
     return (
-        attempts.groupBy("shipment_id")
+        checked.clean(all_attempts(checked.rows, *details))
+        .groupBy("shipment_id")
         .agg(first)
         .withColumns({"attempt_seq": F.lit(1), **first_attempt_measures()})
         .select("*", "first_attempt.*")
@@ -101,7 +98,7 @@ def actual_deliveries(checked: Checked) -> DataFrame:
 def attempt_sequence(checked: Checked) -> DataFrame:
     """Each shipment's clean attempts, numbered by time instead of by the courier's own count."""
     attempts = checked.clean(all_attempts(checked.rows, "attempt_number"))
-    order, hot = [*ATTEMPT_ORDER, "attempt_number"], checked.unbooked.hot
+    order, hot = [*ATTEMPT_ORDER, "attempt_number"], checked.busy_labels
     return number_within(attempts, "shipment_id", order, "attempt_seq", hot).select(
         "shipment_id", "attempt_seq", "event_id", "attempt_time", "attempt_number", "attempt_result"
     )

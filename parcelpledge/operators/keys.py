@@ -60,6 +60,7 @@ class KeyList:
         return self._join(rows, "left_anti")
 
     def _join(self, rows: DataFrame, how: str, *added: Column) -> DataFrame:
+        """Broadcast the list if it fits; otherwise shuffle, with the heavy keys spread."""
         listed = self.counts.select(self.key, *added)
         if self._fits_broadcast:
             return skew.salted_join(rows, F.broadcast(listed), self.key, how, hot=[])

@@ -80,7 +80,7 @@ def _scans_before_booking(kept: KeptScans) -> DataFrame:
     are compared with its last booking, which clears nearly all of them, and then with the last of
     each day. They meet single bookings only on days that are sure to give a finding.
     """
-    label, hot = "shipment_id", kept.unbooked.hot
+    label, hot = "shipment_id", kept.busy_labels
     last = F.max("booking_timestamp").alias("booking_timestamp")
 
     def preceding(scans: DataFrame, bookings: DataFrame, *same: str) -> DataFrame:

@@ -118,11 +118,17 @@ def lookup(
 
 
 def fan_out(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Left-join a ``table`` that has one row per key with all its possibly skewed ``rows``."""
+    """Left-join a ``table`` that has one row per key with all its possibly skewed ``rows``.
+
+    The rows of hot keys stay where they are, and receive their at most ``MAX_HOT_KEYS`` partners.
+    Unlike a salt, this lets the rest of the table keep its partitioning.
+    """
     hot = [value for value in hot_keys(rows, key) if value is not None]
-    joined = salted_join(rows.withColumn("matched", F.lit(True)), table, key, "right", hot)
-    # A hot key has rows by definition, so its unmatched copies are only unused salts.
-    return joined.where(F.isnotnull("matched") | ~is_among(key, hot)).drop("matched")
+    if not hot:
+        return table.join(rows, key, "left")
+    is_hot, is_cold = F.col(key).isin(hot), ~is_among(key, hot)
+    spread = F.broadcast(table.where(is_hot)).join(rows.where(is_hot), key)
+    return table.where(is_cold).join(rows.where(is_cold), key, "left").union(spread)
 
 
 def number_within(

@@ -124,6 +124,13 @@ def global_quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts
 
 
+def coming_year_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range of each tier's monthly credit in the year ahead, for setting a reserve."""
+    windows = series.outlook_windows(fact(spark, data_dir))
+    model = QuantileModel.fit(windows, new_folder(spark, "quantile_model"))
+    return model.predict(windows.where("held_out")).drop("actual")
+
+
 def neural_forecast_category_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out errors of a recurrent forecaster trained with and without knowing the tier."""
     return recurrent.category_trial(series.tier_windows(fact(spark, data_dir)))

@@ -29,6 +29,11 @@ def scans_and_shipments(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "scan_events", "shipments")
 
 
+def checked_scans(spark: SparkSession, data_dir: str) -> cleaning.Checked:
+    """The scans with their repeated event ids and unbooked labels."""
+    return cleaning.check_scans(*scans_and_shipments(spark, data_dir))
+
+
 def kept_scans(spark: SparkSession, data_dir: str) -> cleaning.KeptScans:
     """The scans of booked shipments, one copy per event id."""
     return cleaning.KeptScans(*scans_and_shipments(spark, data_dir))

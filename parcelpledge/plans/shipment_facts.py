@@ -4,27 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelpledge.jobs.load import replace_final
 from parcelpledge.jobs.silver import run_silver
-from parcelpledge.operators import cleaning, delivery, keys, policies
-from parcelpledge.plans.inputs import fact, scans_and_shipments, source_tables
+from parcelpledge.operators import delivery, policies
+from parcelpledge.plans.inputs import checked_scans, fact, source_tables
 from parcelpledge.sources.scratch import new_folder
 
 
 def first_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shipment's first delivery attempt, and whether it succeeded, failed or was misread."""
-    scans, shipments = scans_and_shipments(spark, data_dir)
-    firsts = delivery.first_attempts(delivery.trusted_attempts(scans, *delivery.SCAN_DETAILS))
-    booked = keys.distinct_keys(shipments, "shipment_id")
-    return firsts.join(booked, "shipment_id", "left_semi").select(*firsts.columns)
+    return delivery.first_attempts(checked_scans(spark, data_dir))
 
 
 def actual_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date of every successful attempt among the clean scans."""
-    return delivery.actual_deliveries(cleaning.check_scans(*scans_and_shipments(spark, data_dir)))
+    return delivery.actual_deliveries(checked_scans(spark, data_dir))
 
 
 def attempt_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shipment's attempts, numbered in time order."""
-    return delivery.attempt_sequence(cleaning.check_scans(*scans_and_shipments(spark, data_dir)))
+    return delivery.attempt_sequence(checked_scans(spark, data_dir))
 
 
 def final_shipments(spark: SparkSession, data_dir: str) -> DataFrame:

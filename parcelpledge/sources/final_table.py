@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelpledge.schemas import FINAL_SHIPMENTS
 from parcelpledge.session import use_utc
-from parcelpledge.sources.filesystem import committed
+from parcelpledge.sources.filesystem import committed, qualified
 from parcelpledge.sources.tables import replace_parquet
 
 PARTITION = "booking_year"
@@ -28,11 +28,10 @@ def register_final(spark: SparkSession, path: str, table: str) -> None:
     The entry is external, so replacing it touches no files. Filters on ``booking_year`` skip the
     folders of other years.
     """
-    location = committed(spark, path).replace("\\", "\\\\").replace("'", "\\'")
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} is not an external table, so it will not be replaced.")
-        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": table})
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} is not an external table, so it will not be replaced.")
+    location = qualified(spark, committed(spark, path)).replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": table})
     use_utc(spark).sql(
         f"CREATE TABLE IDENTIFIER(:name) ({FINAL_SHIPMENTS.toDDL()}, {PARTITION} INT) "
         f"USING parquet PARTITIONED BY ({PARTITION}) LOCATION '{location}'",

@@ -156,6 +156,21 @@ def test_the_quantile_model_is_saved_and_never_sees_the_held_out_year(spark, roo
     assert_same_rows(*results)
 
 
+def test_the_outlook_is_what_the_holdout_would_have_been_a_year_earlier(spark, root):
+    tiers = dict.fromkeys("ab", range(MONTHS))
+    year_ago = made_up_final(spark, tiers, held_out_factor=0).where("booking_timestamp < '2023-02'")
+    cuts = {
+        "holdout": series.tier_windows(made_up_final(spark, tiers)),
+        "outlook": series.outlook_windows(year_ago),
+    }
+    holdout, outlook = (
+        QuantileModel.fit(windows, f"{root}/{name}").predict(windows.where("held_out"))
+        for name, windows in cuts.items()
+    )
+    assert outlook.count() == 2 * 12 * 9
+    assert_same_rows(outlook.drop("actual"), holdout.drop("actual"))
+
+
 @pytest.mark.parametrize(("months", "windows"), [(35, 0), (36, 2)])
 def test_shared_models_need_two_years_before_the_held_out_one(spark, months, windows):
     assert series.tier_windows(made_up_final(spark, {"short": range(months)})).count() == windows

@@ -94,12 +94,12 @@ def test_quarantined_bookings_have_no_row(fact):
 )
 def test_policies_differ_only_for_a_shipment_delivered_twice(tables, policy, delivered_twice):
     shipments, billing, scans = tables
-    attempts = delivery.trusted_attempts(scans, *delivery.SCAN_DETAILS)
+    checked = cleaning.check_scans(scans, shipments)
     final = liability.assemble_final(
         cleaning.clean_shipments(shipments),
         cleaning.clean_billing(billing, shipments),
-        delivery.first_attempts(attempts),
-        delivery.actual_deliveries(cleaning.check_scans(scans, shipments)),
+        delivery.first_attempts(checked),
+        delivery.actual_deliveries(checked),
         policy,
     )
     expected = [(label, *row) for label, row in EXPECTED.items() if label != "delivered twice"]

@@ -1,5 +1,6 @@
 """Files, the catalog, keyed tables and working storage."""
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -72,6 +73,13 @@ def test_registering_again_shows_the_replaced_table(spark, root):
     assert_same_rows(publish(2024, 4.0), [("GROUND", 4.0)])
 
 
+def test_a_relative_path_is_registered_where_it_was_written(spark, root):
+    path = os.path.relpath(f"{root}/with space")
+    final_table.write_final(table(spark, FINAL_SHIPMENTS, [booking("A")]), path)
+    final_table.register_final(spark, path, "relative")
+    assert spark.table("relative").count() == 1
+
+
 def test_registering_never_drops_a_managed_table(spark, root):
     spark.range(3).write.saveAsTable("managed")
     with pytest.raises(ValueError, match="not an external table"):
