@@ -55,6 +55,8 @@ _ARGUMENTS = {
     "history": {"help": "a folder that holds scan_events.parquet"},
     "number": {"type": int, "help": "the delivery's number, from 1"},
     "delivery": {"help": "a folder with the delivery's shipments, billing and scan_events"},
+    "--complete-months": {"action": "store_true", "help": "leave out the running month"},
+    "--holdout": {"type": int, "default": 0, "help": "months to leave out of the train files"},
     "version": {"help": "a new name to save the models under"},
     "job": {"choices": list(STREAMS)},
     "folder": {"help": "where the job keeps its output and checkpoint"},
@@ -128,13 +130,16 @@ def train(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_training(spark, args.root, args.version)
 
 
-@_takes("root", "--source")
+@_takes("root", "--source", "--complete-months", "--holdout")
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write previews of the tables, and the liability series for an outside forecaster."""
     tables = dict(zip(SOURCE_TABLES, read_sources(spark, args.root, args.source, *SOURCE_TABLES)))
     final = read_final(spark, Zones(args.root).final)
     exports.write_previews(spark, args.root, {**tables, "final_shipments": final})
-    exports.export_series(series.series_records(series.tier_series(final)), args.root)
+    records = series.series_records(series.tier_series(final))
+    if args.complete_months:
+        records = series.complete_months(records)
+    exports.export_series(records, args.root, args.holdout)
 
 
 @_takes("root", "source")

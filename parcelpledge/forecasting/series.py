@@ -67,10 +67,16 @@ def series_records(series: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("month", "actual")))["actual"].alias("target"),
         F.min(F.when(~F.col("is_gap"), F.col("month"))).alias("launched"),
     )
+    # All records share their start, so this window holds one row per tier.
     code = F.row_number().over(Window.partitionBy("start").orderBy("launched", "service_tier")) - 1
     return records.withColumn("cat", F.array(code)).drop("launched")
 
 
+def complete_months(records: DataFrame) -> DataFrame:
+    """``series_records`` without their last month, which is still running and so looks too low."""
+    return records.withColumn("target", F.slice("target", 1, F.size("target") - 1))
+
+
 def context_windows(records: DataFrame) -> DataFrame:
     """Cut each record into ``context`` months and the ``future`` months that follow them.
 
@@ -102,10 +108,9 @@ def tier_windows(final: DataFrame) -> DataFrame:
 
 def outlook_windows(final: DataFrame) -> DataFrame:
     """Like ``tier_windows``, but the held-out year is the unknown one from the running month on."""
-    records = series_records(tier_series(final))
-    complete = F.slice("target", 1, F.size("target") - 1)
+    records = complete_months(series_records(tier_series(final)))
     unknown = F.array_repeat(F.lit(None).cast("double"), HORIZON)
-    extended = records.withColumn("target", F.concat(complete, unknown))
+    extended = records.withColumn("target", F.concat("target", unknown))
     return materialize(context_windows(extended), "outlook_windows")
 
 

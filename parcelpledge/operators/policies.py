@@ -1,6 +1,6 @@
 """What the choice between cleaning rules does to the figures."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelpledge.functions.money import from_units, in_units
@@ -20,56 +20,48 @@ def compare_success_policies(
     """Rows, deliveries, breaches and credit per tier under each ``SuccessPolicy``.
 
     All three come from one pass. Successes are first counted per shipment and day, so a label
-    brings at most one entry per calendar day however often it was delivered.
+    brings at most one row per calendar day however often it was delivered. A policy then only says
+    how many ``rows`` such a day stands for, and how many of them carry a ``believed`` delivery.
     """
     delivery_days = (
-        delivery.trusted_attempts(scans)
-        .where(succeeded())
-        .groupBy("shipment_id", F.to_date("attempt_time").alias("day"))
+        keys.repeated_keys(scans, "event_id")
+        .without(delivery.all_attempts(scans).where(succeeded()))
+        .groupBy("shipment_id", F.to_date("attempt_time").alias("actual_delivery_date"))
         .agg(F.count("*").alias("times"))
-        .groupBy("shipment_id")
-        .agg(
-            F.sum("times").alias("successes"),
-            F.min("day").alias("first_day"),
-            F.collect_list(F.struct("day", "times")).alias("days"),
-        )
+    )
+    bookings = _billed_bookings(shipments, billing).dropna(subset="service_tier")
+    days = liability.calculate_is_breached(bookings.join(delivery_days, "shipment_id", "left"))
+    by_date = Window.partitionBy("shipment_id").orderBy(F.asc_nulls_last("actual_delivery_date"))
+    days = liability.calculate_credit_liability(days).withColumns(
+        {
+            "times": F.coalesce("times", F.lit(1)),
+            "is_first": F.row_number().over(by_date) == 1,
+            "is_last": F.isnull(F.lead("times").over(by_date)),
+        }
     )
 
-    def version(policy: SuccessPolicy, day: Column, times: Column) -> Column:
+    times, is_first = F.col("times"), F.col("is_first")
+    weights = {
+        SuccessPolicy.QUARANTINE: (is_first, is_first & F.col("is_last") & (times == 1)),
+        SuccessPolicy.FIRST: (is_first, is_first),
+        SuccessPolicy.FANOUT: (times, times),
+    }
+
+    def figures(policy: SuccessPolicy) -> Column:
+        rows, believed = (weight.cast("long") for weight in weights[policy])
+        delivered = F.when(F.isnotnull("actual_delivery_date"), believed).otherwise(0)
+        credit = in_units(F.col("credit_liability")) * believed
         return F.struct(
             F.lit(policy.value).alias("policy"),
-            day.alias("actual_delivery_date"),
-            times.cast("long").alias("times"),
+            "service_tier",
+            F.sum(rows).alias("row_count"),
+            F.sum(delivered).alias("delivered_rows"),
+            F.sum(F.when(F.col("is_breached"), believed).otherwise(0)).alias("breached_rows"),
+            from_units(F.sum(credit)).alias("total_credit_liability"),
         )
 
-    once, first_day = F.lit(1), F.col("first_day")
-    fanned = F.transform("days", lambda each: version(SuccessPolicy.FANOUT, each.day, each.times))
-    versions = F.concat(
-        F.array(
-            version(SuccessPolicy.QUARANTINE, F.when(F.col("successes") == 1, first_day), once),
-            version(SuccessPolicy.FIRST, first_day, once),
-        ),
-        F.coalesce(fanned, F.array(version(SuccessPolicy.FANOUT, first_day, once))),
-    )
-    bookings = _billed_bookings(shipments, billing).dropna(subset="service_tier")
-    rows = bookings.join(delivery_days, "shipment_id", "left").select(
-        *bookings.columns, F.inline(versions)
-    )
-
-    def rows_with(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("times")).otherwise(0))
-
-    credit = from_units(F.sum(in_units(F.col("credit_liability")) * F.col("times")))
-    return (
-        liability.calculate_credit_liability(liability.calculate_is_breached(rows))
-        .groupBy("policy", "service_tier")
-        .agg(
-            F.sum("times").alias("row_count"),
-            rows_with(F.isnotnull("actual_delivery_date")).alias("delivered_rows"),
-            rows_with(F.col("is_breached")).alias("breached_rows"),
-            credit.alias("total_credit_liability"),
-        )
-    )
+    per_tier = days.groupBy("service_tier").agg(F.array(*map(figures, weights)).alias("policies"))
+    return per_tier.select(F.inline("policies"))
 
 
 def duplicate_policy_impact(

@@ -25,7 +25,7 @@ def test_a_day_of_jobs_leads_from_booking_requests_to_reports(spark, sample_dir,
         ["register", root, "--table", "daily_final"],
         ["gold", root],
         ["train", root, "first"],
-        ["export", root],
+        ["export", root, "--complete-months", "--holdout", "12"],
     ]
     for command in commands:
         assert main(command) == 0, command
@@ -37,7 +37,8 @@ def test_a_day_of_jobs_leads_from_booking_requests_to_reports(spark, sample_dir,
     assert not spark.read.parquet(zones.gold("next_quarter_liability")).isEmpty()
     assert spark.read.parquet(zones.gold("category_trial")).count() == 2
     assert Path(zones.model("breach_risk", "first")).is_dir()
-    assert any(Path(zones.series("train")).glob("*.json"))
+    train, test = (spark.read.json(zones.series(split)).first() for split in ("train", "test"))
+    assert len(test.target) - len(train.target) == 12
 
 
 def test_a_query_is_shown_or_written_whole(spark, sample_dir, root, capsys):
