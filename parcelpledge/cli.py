@@ -15,7 +15,7 @@ from parcelpledge.jobs import exports, full_run, warehouse
 from parcelpledge.jobs.extract import extract_report, read_sources, run_extract
 from parcelpledge.jobs.gold import run_gold, run_training
 from parcelpledge.jobs.load import run_load
-from parcelpledge.jobs.merge import MergedFinal, OutOfOrder
+from parcelpledge.jobs.merge import MergedFinal
 from parcelpledge.jobs.operational import OperationalStore
 from parcelpledge.jobs.scan_history import backfill_scan_history
 from parcelpledge.jobs.silver import run_silver
@@ -28,6 +28,7 @@ from parcelpledge.schemas import SOURCE_TABLES
 from parcelpledge.session import build_session
 from parcelpledge.sources.filesystem import Unfinished
 from parcelpledge.sources.final_table import read_final, register_final, tier_liability
+from parcelpledge.sources.keyed_table import OutOfOrder
 from parcelpledge.sources.tables import read_table, read_tables
 from parcelpledge.streaming.catalog import STREAMS
 
@@ -37,6 +38,15 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 _SHOWN_ROWS = 40
 
+# Failures whose message tells the operator enough, so they are reported without a traceback.
+_EXPLAINED_FAILURES = (
+    full_run.StageFailed,
+    OutOfOrder,
+    Unfinished,
+    FileExistsError,
+    AnalysisException,
+)
+
 _ARGUMENTS = {
     "root": {"help": "the storage root"},
     "source": {"help": "a folder of <table>.parquet inputs"},
@@ -241,7 +251,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         if (result := args.command(spark, args)) is not None:
             result.show(_SHOWN_ROWS, truncate=40)
-    except (full_run.StageFailed, OutOfOrder, Unfinished, AnalysisException) as error:
+    except _EXPLAINED_FAILURES as error:
         log.error("%s %s", error, error.__cause__ or "")
         return 1
     return 0

@@ -16,10 +16,6 @@ from parcelpledge.sources.scratch import materialize
 from parcelpledge.sources.tables import read_tables, write_table
 
 
-class OutOfOrder(ValueError):
-    """A delivery was offered before the one that is next."""
-
-
 @dataclass(frozen=True)
 class MergedFinal:
     """The final table of some opening tables, plus the deliveries merged since.
@@ -44,10 +40,7 @@ class MergedFinal:
         Deliveries are numbered from 1. The changes are the last thing written, so a stopped merge
         has had no effect, and retrying a finished one only returns its changes again.
         """
-        following = max(self.table.version, 0) + 1
-        if not 1 <= number <= following:
-            raise OutOfOrder(f"Delivery {following} is next, not {number}.")
-        if number == following:
+        if self.table.awaits(number):
             self._store(number, delivery)
             self.table.apply(self._changes(number), number)
         return self.table.changes(number)

@@ -46,12 +46,22 @@ class OperationalStore:
         return read_table(self.spark, self._folder, table)
 
     def create_from(self, source: str) -> None:
-        """Start the store as a copy of the two tables in folder ``source``; fails if it exists."""
+        """Start the store as a copy of the two tables in folder ``source``.
+
+        This finishes a copy that was stopped, but never replaces a completely written table.
+        """
+        missing = [
+            table
+            for table in BOOKING_TABLES
+            if not filesystem.is_committed(self.spark, table_path(self._folder, table))
+        ]
+        if not missing:
+            raise FileExistsError(f"{self._folder} already holds the operational tables.")
 
         def copy(table: str) -> None:
-            write_table(read_table(self.spark, source, table), self._folder, table, "error")
+            write_table(read_table(self.spark, source, table), self._folder, table)
 
-        run_together(self.spark, (partial(copy, table) for table in BOOKING_TABLES))
+        run_together(self.spark, (partial(copy, table) for table in missing))
 
     def import_history(self, load: str, shipment_files: str, billing_files: str) -> DataFrame:
         """Import two folders of CSV exports, and return the outcome of each readable row.

@@ -22,7 +22,7 @@ def run_sync(
     staged, and every step replaces its output, so the job can be repeated after a stop.
     """
     zones = Zones(root)
-    snapshot = snapshot or partial(read_table, spark, zones.operational)
+    snapshot = snapshot or partial(read_written, spark, zones.operational)
 
     def stage(table: str) -> None:
         write_csv(snapshot(table).select(*TABLES[table].names), zones.staging(table))

@@ -2,7 +2,7 @@
 
 Test labels, failed reads and stuck scanners put a large share of all scans under a single id.
 Adaptive execution splits such a key only when a join's inputs come straight from their shuffles.
-Here one input is nearly always an aggregate, so the heavy keys are found and spread explicitly.
+Here one input is often an aggregate, so the heavy keys are found and spread explicitly.
 """
 
 from collections.abc import Sequence

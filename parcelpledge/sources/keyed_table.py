@@ -4,12 +4,14 @@ Rewriting a large table for every micro-batch would cost far more than the batch
 each batch writes only its changed rows, to a folder named by its version, and reading lays these
 over the latest full snapshot. Every so often they are folded into a new snapshot.
 
-A version counts once its write has committed, so a stop at any moment leaves the previous state,
-and writing a version again changes nothing. There must be one writer at a time.
+Changes are numbered from 1 without gaps. A version counts once its write has committed, so a stop
+at any moment leaves the previous state, and writing a version again changes nothing. There must be
+one writer at a time.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,10 @@ INSERT, UPDATE, UPSERT, DELETE = "insert", "update", "upsert", "delete"
 _SNAPSHOTS, _CHANGES = "snapshots", "changes"
 
 
+class OutOfOrder(ValueError):
+    """Changes were offered under a number that isn't the next one."""
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """The table under ``path``, whose ``keys`` are its first columns and never null."""
@@ -40,6 +46,13 @@ class KeyedTable:
         """The latest committed version, or -1 before the first."""
         return max([self._snapshot_version(), *self._pending_versions()])
 
+    def awaits(self, version: int) -> bool:
+        """True for the next version, false for one that is already stored; others are refused."""
+        following = max(self.version, 0) + 1
+        if not 1 <= version <= following:
+            raise OutOfOrder(f"{self.path} takes number {following} next, not {version}.")
+        return version == following
+
     def create(self, rows: DataFrame) -> None:
         """Store ``rows`` as version 0, unless the table already has a state."""
         if self.version < 0:
@@ -47,7 +60,7 @@ class KeyedTable:
 
     def apply(self, changes: DataFrame, version: int) -> None:
         """Commit ``changes``: at most one row per key, with ``change_type`` beside the columns."""
-        if version <= self.version:
+        if not self.awaits(version):
             return
         self._write(changes.select("change_type", *self.schema.names), _CHANGES, version)
         if len(self._pending_versions()) >= self.compact_after:
@@ -115,9 +128,9 @@ class KeyedTable:
         return next((each for each in newest_first if self._is_committed(_SNAPSHOTS, each)), -1)
 
     def _pending_versions(self) -> list[int]:
-        base = self._snapshot_version()
-        later = (version for version in self._versions(_CHANGES) if version > base)
-        return [version for version in later if self._is_committed(_CHANGES, version)]
+        """Counted up from the snapshot: a listing would get slower with every batch ever run."""
+        later = count(max(self._snapshot_version(), 0) + 1)
+        return list(takewhile(lambda version: self._is_committed(_CHANGES, version), later))
 
     def _read(self, kind: str, versions: Sequence[int]) -> DataFrame:
         schema = struct(*self.schema, change_type=TEXT, version=LONG)

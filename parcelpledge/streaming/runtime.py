@@ -76,7 +76,7 @@ def start_maintaining(
 
     def once(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if version > table.version:
+        if table.awaits(version):
             (handle or table.upsert)(batch, version)
         else:
             # The table has this batch already, but Spark rebuilds its state only by running it.

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelpledge.jobs import exports, extract, full_run, operational, silver, warehouse
-from parcelpledge.jobs.merge import MergedFinal, OutOfOrder
+from parcelpledge.jobs.merge import MergedFinal
 from parcelpledge.jobs.operational import OperationalStore
 from parcelpledge.jobs.scan_history import backfill_scan_history
 from parcelpledge.jobs.zones import Zones
@@ -24,6 +24,7 @@ from parcelpledge.plans.specs import spec_sql
 from parcelpledge.schemas import BILLING, BOOKING_TABLES, SHIPMENTS, SOURCE_TABLES
 from parcelpledge.sources.filesystem import Unfinished
 from parcelpledge.sources.final_table import read_final
+from parcelpledge.sources.keyed_table import OutOfOrder
 from parcelpledge.sources.tables import read_table, write_table
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import (
@@ -151,6 +152,20 @@ def test_a_half_written_table_is_never_passed_on_as_an_empty_one(spark, raw_root
     assert len(csv_records(Zones(raw_root).raw("billing"))) == 3
 
 
+def test_a_stopped_seeding_is_finished_but_a_store_is_never_replaced(spark, root, tmp_path):
+    store = OperationalStore(spark, root)
+    source = add_files(tmp_path / "old", shipments=[booking("A")], billing=[bill("A")])
+    write_table(table(spark, "shipments", [booking("KEPT")]), Zones(root).operational, "shipments")
+    Path(Zones(root).operational, "billing.parquet", "_temporary").mkdir(parents=True)
+    with pytest.raises(Unfinished):
+        warehouse.run_sync(spark, root)
+
+    store.create_from(source)
+    assert (labels_of(store, "shipments"), labels_of(store, "billing")) == (["KEPT"], ["A"])
+    with pytest.raises(FileExistsError):
+        store.create_from(source)
+
+
 def test_a_stopped_history_import_is_finished_without_doubling_rows(spark, root, tmp_path):
     store, long = OperationalStore(spark, root), "L" * 21
     store.create_from(add_files(tmp_path / "old", shipments=[booking("OLD")], billing=[]))
