@@ -1,5 +1,6 @@
 """The command line, driven the way a scheduler would."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from parcelpledge.plans.catalog import QUERIES
 from parcelpledge.plans.specs import spec_sql
 from parcelpledge.sources.tables import read_table
 from tests.compare import assert_matches_sql
+from tests.rows import EARLY, LATE, add_files, add_text, attempt, bill, booking
 
 
 def test_a_day_of_jobs_leads_from_booking_requests_to_reports(spark, sample_dir, root):
@@ -41,6 +43,30 @@ def test_a_day_of_jobs_leads_from_booking_requests_to_reports(spark, sample_dir,
     assert len(test.target) - len(train.target) == 12
 
 
+def test_single_stages_imports_and_merges(spark, root, tmp_path, capsys):
+    zones = Zones(root)
+    old = add_files(tmp_path / "old", shipments=[booking("A")], billing=[bill("A")])
+    new = add_files(tmp_path / "new", shipments=[booking("B")], billing=[], scan_events=[])
+    deliveries = (json.dumps(attempt(time, "A", time)) for time in (EARLY, LATE))
+    add_text(f"{zones.raw('scan_events')}/feed", *deliveries)
+    shown = {
+        ("unload", root, "--source", old): "",
+        ("extract", root, "--multi-line"): "null_count",
+        ("transform", root): "actual_deliveries",
+        ("load", root, "--policy", "fanout"): "",
+        ("silver", root): "",
+        ("import-history", root, "old", zones.raw("shipments"), zones.raw("billing")): "inserted",
+        ("merge", root, "1", new): "insert",
+    }
+    for command, word in shown.items():
+        assert main(command) == 0, command
+        assert word in capsys.readouterr().out
+
+    assert spark.read.parquet(zones.final).count() == 2
+    assert spark.read.csv(zones.silver("double_delivered_scans"), header=True).count() == 2
+    assert main(["merge", root, "3", new]) == 1
+
+
 def test_a_query_is_shown_or_written_whole(spark, sample_dir, root, capsys):
     assert main(["query", "constraint_audit", sample_dir]) == 0
     assert "foreign_key" in capsys.readouterr().out
