@@ -12,26 +12,27 @@ class Unfinished(RuntimeError):
     """A job's input is missing, or the job that writes it was stopped."""
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's handles on the path's file system and on the path itself."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of a path. The catalog would take a relative one to lie in its own folder."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.isFile(location)
 
 
@@ -49,13 +50,13 @@ def committed(spark: SparkSession, folder: str) -> str:
 
 def mark_committed(spark: SparkSession, folder: str) -> None:
     """Record that the work which the folder stands for is complete."""
-    filesystem, location = _resolve(spark, f"{folder}/{_COMMIT_MARKER}")
+    filesystem, location = resolve(spark, f"{folder}/{_COMMIT_MARKER}")
     filesystem.create(location).close()
 
 
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folders directly inside ``folder``, sorted; none if it is absent."""
-    filesystem, location = _resolve(spark, folder)
+    filesystem, location = resolve(spark, folder)
     if not filesystem.exists(location):
         return []
     entries = filesystem.listStatus(location)

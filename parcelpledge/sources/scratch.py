@@ -3,11 +3,22 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelpledge.sources.filesystem import resolve
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that ``materialize`` made in this process: by table, and for the current job.
+# Nothing else is ever removed.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_job_folders: ContextVar[list[str]] = ContextVar("job_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint directory.
@@ -42,4 +53,31 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _folders[table] = path
+    _job_folders.get([]).append(path)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        _remove(table.sparkSession, _folders.pop(table))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables materialized within the block at its end, so its outputs must be stored."""
+    folders: list[str] = []
+    outer = _job_folders.set(folders)
+    try:
+        yield
+    finally:
+        _job_folders.reset(outer)
+        for folder in folders:
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    filesystem, location = resolve(spark, own_folder)
+    filesystem.delete(location, True)
