@@ -1,10 +1,12 @@
 """A quality classifier that asks which kind of text compresses a document better.
 
 One Zstandard dictionary is trained on good text and one on bad. A document is compressed with each,
-and its *margin* is (bad size - good size) / (bad size + good size). Documents are compressed in
-short pieces, because over a long stretch a text's own history would take the dictionary's place.
+and its *margin* is (bad size - good size) / own size. Documents are compressed in short pieces,
+because over a long stretch a text's own history would take the dictionary's place.
+
 Platt scaling, fitted on labelled documents that the dictionaries haven't seen, turns the margin
-into the probability of being good.
+into the probability of being good. It works on the margin's percentile: blatant junk lies so far
+out that a line through the margins themselves would be too flat where the two kinds meet.
 """
 
 import math
@@ -12,6 +14,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,8 +25,13 @@ from parcelpledge.sources.scratch import release
 PIECE_BYTES = 512
 _LEVEL = 1
 
-# A text of this many bytes gets half of its margin's effect on the score.
-_HALF_TRUST_BYTES = 32
+# A few bytes prove little, so each text is judged as if it had this many more of typical text.
+_TYPICAL_BYTES = 48
+
+_PERCENTILES = np.linspace(0, 1, 51)
+
+# Keeps the line finite when the margins separate the labelled sample perfectly.
+_RIDGE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -36,37 +44,45 @@ class Training:
 
     docs_per_label: int = 6_000
     pieces_per_label: int = 8_000
-    dictionary_bytes: int = 64 * 1024
+    dictionary_bytes: int = 32 * 1024
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The two dictionaries, and the log odds of good text: overall, and as a line in the margin."""
+    """The two dictionaries, the share of good text, and the calibration if there is one.
+
+    That is the margin at each of some percentiles, and the log odds as a line in the percentile.
+    """
 
     bad_dictionary: bytes
     good_dictionary: bytes
-    prior: float
+    good_share: float
+    margins: tuple[float, ...] = ()
     intercept: float = 0.0
     slope: float = 0.0
 
-    def margin(self, text_col: str) -> Column:
-        """From -1 to 1, how much better the good dictionary compresses the whole text."""
-        return per_text(self._margins, text_col, "double")
-
     def score(self, text_col: str) -> Column:
         """The probability that the text is good. An empty or null text gets the share of good."""
-        evidence = _trust(text_col) * (self.intercept + self.slope * self.margin(text_col))
-        return 1 / (1 + F.exp(-(self.prior + evidence)))
+        if not self.margins:
+            return F.lit(self.good_share)
+        return per_text(self._scores, text_col, "double")
 
-    def _margins(self, texts: pa.Array) -> pa.Array:
+    def savings(self, texts: pa.Array) -> pa.Array:
+        """How many bytes smaller the good dictionary makes each whole text than the bad one."""
         compressors = [_compressor(self.bad_dictionary), _compressor(self.good_dictionary)]
-        margins = []
+        savings = []
         for text in texts.cast(pa.large_binary()).to_pylist():
             step = math.ceil(len(text) / max(1, round(len(text) / PIECE_BYTES))) or 1
             pieces = [text[start : start + step] for start in range(0, len(text), step)]
             bad, good = (sum(map(len, map(each.compress, pieces))) for each in compressors)
-            margins.append((bad - good) / (bad + good or 1))
-        return pa.array(margins, pa.float64())
+            savings.append(bad - good)
+        return pa.array(savings, pa.int64())
+
+    def _scores(self, texts: pa.Array) -> pa.Array:
+        sizes = pc.binary_length(texts).to_numpy()
+        margins = _margins(self.savings(texts).to_numpy(), sizes, np.median(self.margins))
+        odds = self.intercept + self.slope * np.interp(margins, self.margins, _PERCENTILES)
+        return pa.array(np.where(sizes > 0, _logistic(odds), self.good_share))
 
 
 def train_quality_model(
@@ -91,9 +107,10 @@ def train_quality_model(
     bad, good = (_choose(known, label, training.docs_per_label) for label in (0, 1))
     sample = store(texts.join(F.broadcast(bad.union(good)), "id").distinct(), "labelled_sample")
     dictionaries = [_dictionary(sample.where("NOT calibrates"), kind, training) for kind in (0, 1)]
-    model = QualityModel(*dictionaries, prior=math.log((counts[1] + 1) / (counts[0] + 1)))
+    model = QualityModel(*dictionaries, good_share=(counts[1] + 1) / (counts[0] + counts[1] + 2))
 
-    points = sample.where("calibrates").select("label", _trust("text"), model.margin("text"))
+    measures = [per_text(model.savings, "text", "long"), F.octet_length("text")]
+    points = sample.where("calibrates AND text != ''").select("label", *measures)
     model = _calibrated(model, np.reshape(sorted(points.collect()), (-1, 3)), counts)
     release(known, sample)
     return model
@@ -111,9 +128,12 @@ def keep_good(
     return docs.where(model.score(text_col) >= least_score)
 
 
-def _trust(text_col: str) -> Column:
-    size = F.octet_length(whole_text(text_col))
-    return size / (size + F.lit(float(_HALF_TRUST_BYTES)))
+def _margins(savings: np.ndarray, sizes: np.ndarray, typical: float) -> np.ndarray:
+    return (savings + _TYPICAL_BYTES * typical) / (sizes + _TYPICAL_BYTES)
+
+
+def _logistic(odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -odds))
 
 
 def _choose(known: DataFrame, label: int, count: int) -> DataFrame:
@@ -129,11 +149,9 @@ def _dictionary(sample: DataFrame, label: int, training: Training) -> bytes:
     data = F.col("text").cast("binary")
     starts = F.sequence(F.lit(1), F.octet_length(data), F.lit(PIECE_BYTES))
     shuffled = F.array_sort(F.transform(starts, lambda at: F.array(F.hash("id", at), at)))
-    pieces = (
-        sample.where((F.col("label") == label) & (F.col("text") != ""))
-        .select(F.posexplode(F.transform(shuffled, lambda at: F.substring(data, at[1], PIECE_BYTES))))
-        .orderBy("pos", F.xxhash64("col"))
-    )
+    in_turn = F.posexplode(F.transform(shuffled, lambda at: F.substring(data, at[1], PIECE_BYTES)))
+    own = sample.where((F.col("label") == label) & (F.col("text") != ""))
+    pieces = own.select(in_turn).orderBy("pos", F.xxhash64("col"))
     samples = [bytes(row.col) for row in pieces.take(training.pieces_per_label)]
     try:
         size = training.dictionary_bytes
@@ -150,22 +168,24 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 def _calibrated(model: QualityModel, points: np.ndarray, counts: dict) -> QualityModel:
     """Platt scaling by damped Newton steps, with each label weighted back to its true share."""
-    labels, trust, margins = points[:, 0].astype(int), points[:, 1], points[:, 2]
+    labels, savings, sizes = points.T.astype(int)
     seen = np.bincount(labels, minlength=2)
     if not seen.all():
         return model
-    weights = (np.array([counts[0], counts[1]]) / seen / sum(counts.values()))[labels]
-    targets = np.array([1 / (seen[0] + 2), (seen[1] + 1) / (seen[1] + 2)])[labels]
-    features = np.column_stack([trust, trust * margins])
+    margins = _margins(savings, sizes, np.median(savings / sizes))
+    knots = np.quantile(margins, _PERCENTILES)
+    features = np.column_stack([np.ones(len(labels)), np.interp(margins, knots, _PERCENTILES)])
+    weights = (np.array([counts[0], counts[1]]) / sum(counts.values()) * len(labels) / seen)[labels]
 
     def loss(line: np.ndarray) -> float:
-        odds = model.prior + features @ line
-        return weights @ (np.logaddexp(0, odds) - targets * odds)
+        odds = features @ line
+        return weights @ (np.logaddexp(0, odds) - labels * odds) + _RIDGE * line @ line / 2
 
     line = np.zeros(2)
     for _ in range(50):
-        scores = 0.5 + 0.5 * np.tanh((model.prior + features @ line) / 2)
-        curvature = (features.T * weights * scores * (1 - scores)) @ features + 1e-12 * np.eye(2)
-        step = np.linalg.solve(curvature, features.T @ (weights * (targets - scores)))
-        line = min((line + step / 4**halving for halving in range(6)), key=loss)
-    return replace(model, intercept=float(line[0]), slope=float(line[1]))
+        scores = _logistic(features @ line)
+        curvature = (features.T * weights * scores * (1 - scores)) @ features + _RIDGE * np.eye(2)
+        step = np.linalg.solve(curvature, features.T @ (weights * (labels - scores)) - _RIDGE * line)
+        line = min((line + step / 4**cut for cut in range(6)), key=loss)
+    intercept, slope = line.tolist()
+    return replace(model, margins=tuple(knots.tolist()), intercept=intercept, slope=slope)
