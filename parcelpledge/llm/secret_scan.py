@@ -25,7 +25,7 @@ PLACEHOLDER = "[REDACTED]"
 # A string is random below this many characters per token. One of a single case without digits may
 # be a rare word, and has to fall lower.
 MIXED_RATIO = 1.9
-LETTERS_RATIO = 1.5
+LETTERS_RATIO = 1.8
 
 # Secrets by form: a pattern, whose last group is the secret, and the secret's least length.
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
