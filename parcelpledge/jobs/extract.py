@@ -68,7 +68,7 @@ def read_sources(
 def run_extract(spark: SparkSession, root: str, multi_line: bool = False) -> None:
     """Replace the typed tables, and the side outputs of unreadable text, from the raw zone.
 
-    Set ``multi_line`` if quoted CSV fields can contain line breaks.
+    Set ``multi_line`` if CSV files from outside can have line breaks in quoted fields.
     """
     zones = Zones(root)
     parsed = {

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from parcelpledge.functions.parsing import parse_field
 from parcelpledge.operators.json_objects import UNREADABLE, explode_objects
-from parcelpledge.schemas import REQUIRED_COLUMNS, SCAN_EVENTS, TABLES, as_text
-from parcelpledge.sources.csv_files import DIALECT
+from parcelpledge.schemas import REQUIRED_COLUMNS, SCAN_EVENTS, TABLES
+from parcelpledge.sources.csv_files import split_lines
 
 PART = "part"
 RECORDS, SET_ASIDE = "records", "unreadable"
@@ -40,10 +40,7 @@ def parse_fields(fields: DataFrame, table: str) -> DataFrame:
 
 def parse_csv_lines(lines: DataFrame, table: str) -> DataFrame:
     """Parse a table of numbered CSV lines, skipping each file's header."""
-    fields = F.from_csv("line_text", as_text(TABLES[table]).simpleString(), DIALECT)
-    # As a generator the split runs once per line; as a projection, later filters would redo it.
-    split = lines.where(F.col("line_no") != 1).select(F.inline(F.array(fields)), "*")
-    return parse_fields(split, table)
+    return parse_fields(split_lines(lines.where(F.col("line_no") != 1), TABLES[table]), table)
 
 
 def parse_scan_lines(lines: DataFrame) -> DataFrame:

@@ -33,6 +33,9 @@ _PLAIN_VALUES = {pa.string(): r'"[^"\\{\x00-\x1f]*"', pa.int32(): r"0|-?[1-9][0-
 # The columns of the rows found in some lines, unreadable text last, and each row's line number.
 _Found = tuple[list[pa.Array], np.ndarray]
 
+# So few lines are decoded one by one rather than halved again.
+_FEW_LINES = 32
+
 
 def explode_objects(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
     """One row per top-level object in column ``text``, with the line's other columns.
@@ -58,12 +61,20 @@ def decode_lines(lines: pa.Array, fields: pa.Schema) -> Iterator[_Found]:
     """The rows of the plain lines, and then those of all other lines."""
     plain = pc.match_substring_regex(lines, _plain_line(fields)).fill_null(False)
     plain = plain.to_numpy(zero_copy_only=False)
+    yield from _decode_plain(lines, np.flatnonzero(plain), fields)
+    yield _decode_each(lines, np.flatnonzero(~plain), fields)
+
+
+def _decode_plain(lines: pa.Array, numbers: np.ndarray, fields: pa.Schema) -> Iterator[_Found]:
+    """Arrow refuses an object that names a field twice, so such lines are isolated by halving."""
     try:
-        yield _decode_together(lines, np.flatnonzero(plain), fields)
+        yield _decode_together(lines, numbers, fields)
     except pa.ArrowInvalid:
-        # There are no plain lines, or an object names a field twice, which Arrow refuses.
-        plain = np.zeros_like(plain)
-    yield _decode_each(lines, np.flatnonzero(~plain), fields)
+        if len(numbers) <= _FEW_LINES:
+            yield _decode_each(lines, numbers, fields)
+        else:
+            for half in np.array_split(numbers, 2):
+                yield from _decode_plain(lines, half, fields)
 
 
 def _plain_line(fields: pa.Schema) -> str:

@@ -1,19 +1,25 @@
 """Folders of header CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from parcelpledge.functions.parsing import format_flag
 from parcelpledge.schemas import TEXT, as_text
 from parcelpledge.session import use_utc
+from parcelpledge.sources import filesystem
 from parcelpledge.sources.scratch import unique_name
 
 # Standard CSV: an inner quote is doubled, and white space belongs to the value.
-DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 _FILE_FORMAT = {
-    **DIALECT,
+    **_DIALECT,
     "header": "true",
     "lineSep": "\n",
     "dateFormat": "yyyy-MM-dd",
@@ -24,6 +30,12 @@ _FILE_FORMAT = {
 # A file whose records may span lines is read by a single task, so none may grow large.
 _RECORDS_PER_FILE = 1_000_000
 
+# Left in an export's folder: its files are well quoted, so their records may safely span lines.
+_WELL_QUOTED = "_well_quoted"
+
+_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPEN_QUOTE}"|(?!"))[^,]*+'
+
 
 def write_csv(rows: DataFrame, folder: str, **options: str) -> None:
     """Replace the folder with files that ``read_csv`` restores exactly.
@@ -46,24 +58,73 @@ def export_csv(rows: DataFrame, folder: str) -> None:
     flags = [field.name for field in rows.schema if isinstance(field.dataType, BooleanType)]
     spelled = rows.withColumns({name: format_flag(F.col(name)) for name in flags})
     write_csv(spelled, folder, emptyValue="")
+    filesystem.mark_committed(rows.sparkSession, f"{folder}/{_WELL_QUOTED}")
+
+
+def split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Put the leading fields of ``line_text`` before the other columns, as text; empty is null.
+
+    Any number of surplus fields is ignored. A line that ends inside a quoted field is part of a
+    torn record, so none of its fields is given.
+    """
+    line, width = F.col("line_text"), len(schema)
+    leading = F.regexp_extract(line, rf"\A{_FIELD}(?:,{_FIELD}){{0,{width - 1}}}", 0)
+    pieces = (
+        F.when(~line.contains('"'), F.split(line, ",", width + 1))
+        .when(line.rlike(rf"\A(?:{_FIELD},){{0,{width - 1}}}{_OPEN_QUOTE}\z"), F.array())
+        .otherwise(F.regexp_extract_all(F.concat(F.lit(","), leading), F.lit(f",({_FIELD})")))
+    )
+    # As a generator the split runs once per line; as a projection, later filters would redo it.
+    split = lines.select(F.explode(F.array(pieces)).alias("pieces"), "*")
+    fields = [_unquoted(F.get("pieces", at)).alias(name) for at, name in enumerate(schema.names)]
+    return split.select(F.inline(F.array(F.struct(*fields))), *lines.columns)
 
 
 def read_csv_fields(
     spark: SparkSession, folder: str, schema: StructType, multi_line: bool = False
 ) -> DataFrame:
-    """The fields of untrusted exports as text, with ``line_text`` and ``file_name``.
+    """The fields of all files under a folder as text, with ``line_text`` and ``file_name``.
 
-    Missing fields are null and surplus ones are ignored. By default a record is a line, which lets
-    Spark split large files and confines a stray quote to its own line. Set ``multi_line`` for
-    exports whose text contains line breaks.
+    Missing fields are null and surplus ones are ignored. The records of ``export_csv`` may contain
+    line breaks. In any other file a record is a line, which lets Spark split the file and confines
+    a stray quote to its own line. ``multi_line`` vouches that all files are well quoted.
     """
+    if multi_line:
+        return _read_records(spark, folder, schema, F.lit(True))
+    if not filesystem.is_committed(spark, f"{folder}/{_WELL_QUOTED}"):
+        return _read_lines(spark, folder, schema, F.lit(True))
+    is_exported = F.col("_metadata.file_name").like("part-%.csv")
+    exported = _read_records(spark, folder, schema, is_exported)
+    return exported.union(_read_lines(spark, folder, schema, ~is_exported))
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(field.like('"%"'), inner).otherwise(field), F.lit(""))
+
+
+def _read_lines(spark: SparkSession, folder: str, schema: StructType, files: Column) -> DataFrame:
+    """Every line as it stands, blank ones too, but for those that spell the header."""
+    text = use_utc(spark).read.text(folder, lineSep="\n", recursiveFileLookup=True).where(files)
+    lines = text.select(
+        F.when(text.value.endswith("\r"), F.left("value", F.length("value") - 1))
+        .otherwise(text.value)
+        .alias("line_text"),
+        F.col("_metadata.file_path").alias("file_name"),
+    )
+    headers = [",".join(f"{quote}{name}{quote}" for name in schema.names) for quote in ("", '"')]
+    return split_lines(lines.where(~F.col("line_text").isin(headers)), schema)
+
+
+def _read_records(spark: SparkSession, folder: str, schema: StructType, files: Column) -> DataFrame:
     fields = (
         use_utc(spark)
         .read.schema(as_text(schema).add("misshapen_line", TEXT))
-        .options(**DIALECT, columnNameOfCorruptRecord="misshapen_line")
-        .csv(folder, header=True, multiLine=multi_line, recursiveFileLookup=True)
+        .options(**_DIALECT, columnNameOfCorruptRecord="misshapen_line")
+        .csv(folder, header=True, multiLine=True, recursiveFileLookup=True)
+        .where(files)
     )
-    line = F.coalesce("misshapen_line", F.to_csv(F.struct(*schema.names), DIALECT))
+    line = F.coalesce("misshapen_line", F.to_csv(F.struct(*schema.names), _DIALECT))
     return fields.select(
         *schema.names, line.alias("line_text"), F.col("_metadata.file_path").alias("file_name")
     )

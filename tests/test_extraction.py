@@ -53,6 +53,22 @@ def test_booking_lines_are_typed_or_set_aside(spark):
     assert set_aside[8] == "D,2024-03-04 09:30:00,2024-02-30"
 
 
+def test_any_number_of_surplus_fields_is_ignored_and_a_torn_record_is_set_aside(spark):
+    start = "2024-03-04 09:30:00,2024-03-07"
+    wide = [f"{label},{start},North" + "," * 100_000 for label in ("A", '"B"')]
+    parsed = parse_csv(spark, "shipments", "header", *wide, f'C,{start},"North')
+    regions = by_key(extraction.records(parsed, "shipments"), "shipment_id", "region")
+    assert regions == {"A": "North", "B": "North"}
+    assert extraction.set_aside(parsed, "shipments").first().unreadable_text == f'C,{start},"North'
+
+
+def test_a_repeated_field_leaves_the_other_lines_of_its_batch_alone(spark):
+    lines = [json.dumps({"event_id": str(number)}) for number in range(2_000)]
+    lines[700] = '{"event_id": "first", "event_id": "700"}'
+    scans = extraction.records(parse_feed(spark, *lines), "scan_events", "line_id")
+    assert by_key(scans, "line_id", "event_id") == {number: str(number) for number in range(2_000)}
+
+
 def test_bill_lines_keep_repeats_and_their_stated_total(spark):
     line = " A ,2024-03-04,10,0.12345,$1.23,-0.005,99"
     bills = extraction.records(parse_csv(spark, "billing", "header", line, line), "billing")
