@@ -12,7 +12,7 @@ from parcelpledge.operators.cleaning import KeptScans
 from parcelpledge.schemas import FINAL_SHIPMENTS, SOURCE_TABLES
 from parcelpledge.session import run_together
 from parcelpledge.sources.csv_files import read_csv, write_csv
-from parcelpledge.sources.scratch import materialize
+from parcelpledge.sources.scratch import materialize, working_tables
 
 log = logging.getLogger(__name__)
 
@@ -34,24 +34,30 @@ def run_silver(spark: SparkSession, root: str, source: str | None = None) -> Dat
 
     Reads the root's typed zone, or the tables in folder ``source``.
     """
-    zones = Zones(root)
-    shipments, billing, scans = read_sources(spark, root, source, *SOURCE_TABLES)
-    kept = KeptScans(scans, shipments)
+    with working_tables(spark):
+        _save_outputs(spark, root, *read_sources(spark, root, source, *SOURCE_TABLES))
+    return read_csv(spark, Zones(root).silver("final_shipments"), FINAL_SHIPMENTS)
+
+
+def _save_outputs(
+    spark: SparkSession, root: str, shipments: DataFrame, billing: DataFrame, scans: DataFrame
+) -> None:
+    kept = scan_review.for_all_reviews(scans, shipments)
+    _warn_of_conflicts(kept)
     recipes = {
         "final_shipments": lambda: liability.silver_shipments(kept, billing),
         "quarantined_bills": lambda: (
             cleaning.quarantine_billing(billing, shipments).drop("quarantine_reason").distinct()
         ),
-        "orphaned_scans": lambda: kept.unbooked.only(scans),
+        "orphaned_scans": kept.orphans,
         "duplicate_scans": lambda: scan_review.duplicate_scans(kept),
         "invalid_attempts": lambda: scan_review.invalid_attempts(kept),
-        "zero_scan_shipments": lambda: scan_review.zero_scan_shipments(shipments, scans),
+        "zero_scan_shipments": lambda: kept.unseen,
         "timestamp_anomalies": lambda: scan_review.timestamp_anomalies(kept),
     }
 
     def save(name: str) -> None:
-        write_csv(recipes[name](), zones.silver(name))
+        write_csv(recipes[name](), Zones(root).silver(name))
 
-    reviews = [partial(save_double_delivered, kept, root), partial(_warn_of_conflicts, kept)]
-    run_together(spark, [*reviews, *(partial(save, name) for name in recipes)])
-    return read_csv(spark, zones.silver("final_shipments"), FINAL_SHIPMENTS)
+    saves = [partial(save, name) for name in recipes]
+    run_together(spark, [partial(save_double_delivered, kept, root), *saves])

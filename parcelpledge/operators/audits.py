@@ -10,6 +10,9 @@ from parcelpledge.operators import cleaning, scan_review
 from parcelpledge.operators.sketches import distinct_sketch
 from parcelpledge.schemas import REQUIRED_COLUMNS
 
+# Sketches are first merged in this many groups, so that no task gets those of all the others.
+_MERGE_GROUPS = 1_000
+
 
 def _stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), frames)
@@ -74,10 +77,9 @@ def quality_summary(shipments: DataFrame, billing: DataFrame, scans: DataFrame)
     labels = _label_tallies(
         (shipments, {"bookings": F.lit(True), "bad_dates": cleaning.promised_before_booking()}),
         (billing, {"bills": F.lit(True)}),
-        (scans, {"scans": F.lit(True)}),
     )
     unbooked = F.isnull("shipment_id") | (F.col("bookings") == 0)
-    kept = cleaning.KeptScans(scans, shipments)
+    kept = scan_review.for_all_reviews(scans, shipments)
     versions = scan_review.scan_versions(kept)
     reason = F.col("anomaly_reason")
     return _stack(
@@ -88,9 +90,9 @@ def quality_summary(shipments: DataFrame, billing: DataFrame, scans: DataFrame)
                 bad_date_shipments=_sum_if("bad_dates", F.lit(True)),
                 orphaned_billing=_sum_if("bills", unbooked),
                 duplicate_billing=_sum_if("bills", F.col("bills") > 1),
-                orphaned_scans=_sum_if("scans", unbooked),
-                zero_scan_shipments=F.count_if(~unbooked & (F.col("scans") == 0)),
             ),
+            _findings(kept.orphans(), orphaned_scans=F.count("*")),
+            _findings(kept.unseen, zero_scan_shipments=F.count("*")),
             _findings(kept.repeated.counts, duplicate_scans=_sum_if("count", F.lit(True))),
             _findings(versions, conflicting_scans=F.count_if("is_conflicting")),
             _findings(
@@ -108,23 +110,26 @@ def quality_summary(shipments: DataFrame, billing: DataFrame, scans: DataFrame)
 def profile(tables: Mapping[str, DataFrame], distinct: bool = True) -> DataFrame:
     """Per column of each named table, in one pass: shape, nulls and estimated distinct values."""
 
-    def describe(table: str, rows: DataFrame, name: str) -> Column:
-        facts = [
-            F.lit(table).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.lit(len(rows.columns)).alias("column_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
-        ]
-        if distinct:
-            facts.append(F.hll_sketch_estimate(distinct_sketch(name)).alias("approx_distinct"))
-        return F.struct(*facts)
-
-    summaries = (
-        rows.agg(F.array(*(describe(table, rows, name) for name in rows.columns)).alias("columns"))
-        for table, rows in tables.items()
-    )
-    return _stack(summaries).select(F.inline("columns"))
+    def describe(table: str, rows: DataFrame) -> DataFrame:
+        tallies, columns = [F.count("*").alias("rows")], []
+        for name in rows.columns:
+            tallies.append(F.count_if(F.isnull(name)).alias(f"{name}_nulls"))
+            facts = [
+                F.lit(table).alias("table_name"),
+                F.lit(name).alias("column_name"),
+                F.zeroifnull(F.sum("rows")).alias("row_count"),
+                F.lit(len(rows.columns)).alias("column_count"),
+                F.zeroifnull(F.sum(f"{name}_nulls")).alias("null_count"),
+            ]
+            if distinct:
+                tallies.append(distinct_sketch(name).alias(f"{name}_sketch"))
+                merged = F.hll_union_agg(f"{name}_sketch")
+                facts.append(F.hll_sketch_estimate(merged).alias("approx_distinct"))
+            columns.append(F.struct(*facts))
+        grouped = rows.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group")
+        return grouped.agg(*tallies).agg(F.array(*columns).alias("columns"))
+
+    return _stack(describe(*each) for each in tables.items()).select(F.inline("columns"))
 
 
 def shipment_counts(outputs: Mapping[str, DataFrame]) -> DataFrame:

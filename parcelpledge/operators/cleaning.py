@@ -5,13 +5,13 @@ not orphans, and a row that fails two checks is listed once for each.
 """
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelpledge.functions.scans import scan_time
 from parcelpledge.operators import keys
-from parcelpledge.session import run_together
 from parcelpledge.sources.scratch import materialize
 
 # Quarantine reasons, as the people who work through the quarantines know them.
@@ -19,6 +19,8 @@ DUPLICATE = "duplicate"
 ORPHANED = "orphaned"
 BAD_PROMISE = "incorrect delivery date"
 
+Selection = Callable[[DataFrame], DataFrame]
+
 
 def promised_before_booking() -> Column:
     """Whether a booking promises delivery on a day before it was made."""
@@ -38,36 +40,58 @@ def _with_reasons(rows: DataFrame, faults: dict[str, Column]) -> DataFrame:
 class Checked:
     """Bills or scans, with the keys that repeat and the labels that were never booked.
 
-    Both lists are made once, side by side, for everything that is derived from them.
+    The lists are made in one pass, for everything that is derived from them. ``unseen`` has the
+    booked labels without any row.
     """
 
     def __init__(self, rows: DataFrame, key: str, shipments: DataFrame):
-        self.rows, self.shipments = rows, shipments
-        self.repeated, self.unbooked = run_together(
-            rows.sparkSession,
-            [
-                lambda: keys.repeated_keys(rows, key),
-                lambda: keys.orphaned_keys(rows, shipments, "shipment_id"),
-            ],
+        self.all_rows, self.rows, self.shipments = rows, rows, shipments
+        self.repeated, self.unbooked, self.unseen = keys.check_keys(
+            rows, key, shipments, "shipment_id"
         )
+        self._stored: DataFrame | None = None
 
     @property
-    def busy_labels(self) -> list:
+    def busy_labels(self) -> dict:
         """The labels with too many rows for one task."""
         return self.unbooked.hot
 
+    def narrow(self, wanted: Column, prepare: Selection = lambda rows: rows) -> None:
+        """Store the faulty and the ``wanted`` rows with their verdicts, and go on with those alone.
+
+        A job with several outputs then reads and joins the whole table only once more. ``prepare``
+        can add columns that ``wanted`` needs.
+        """
+        marked = prepare(self._marked()).where(F.col("is_copy") | F.col("is_orphan") | wanted)
+        columns = self.rows.columns
+        self._stored = materialize(marked.select(*columns, "is_copy", "is_orphan"), "checked_rows")
+        self.rows = self._stored.select(*columns)
+
     def quarantine(self) -> DataFrame:
         """The rows that fail a check, once for each reason."""
-        marked = self.unbooked.mark(self.repeated.mark(self.rows, "is_copy"), "is_orphan")
         faults = {ORPHANED: F.col("is_orphan"), DUPLICATE: F.col("is_copy")}
-        return _with_reasons(marked, faults).drop("is_orphan", "is_copy")
+        return _with_reasons(self._marked(), faults).drop("is_orphan", "is_copy")
 
-    def clean(self, selection: DataFrame) -> DataFrame:
-        """The rows of ``selection``, a part of the checked table, that pass both checks.
+    def clean(self, choose: Selection = lambda rows: rows) -> DataFrame:
+        """The chosen rows that pass both checks.
 
-        Select first: the optimizer doesn't move a later filter below a salted join.
+        They are chosen first, as the optimizer doesn't move a later filter below a salted join.
         """
-        return self.unbooked.without(self.repeated.without(selection))
+        if self._stored:
+            return choose(self._stored_where("NOT is_copy AND NOT is_orphan"))
+        return self.unbooked.without(self.repeated.without(choose(self.rows)))
+
+    def orphans(self) -> DataFrame:
+        """The rows of labels that were never booked."""
+        return self._stored_where("is_orphan") if self._stored else self.unbooked.only(self.rows)
+
+    def _marked(self) -> DataFrame:
+        if self._stored:
+            return self._stored
+        return self.unbooked.mark(self.repeated.mark(self.rows, "is_copy"), "is_orphan")
+
+    def _stored_where(self, verdict: str) -> DataFrame:
+        return self._stored.where(verdict).select(*self.rows.columns)
 
 
 def check_scans(scans: DataFrame, shipments: DataFrame) -> Checked:
@@ -106,7 +130,7 @@ def clean_billing(billing: DataFrame, shipments: DataFrame) -> DataFrame:
 
 def clean_scans(scans: DataFrame, shipments: DataFrame) -> DataFrame:
     """Scans of known shipments, without any copy of a repeated event id."""
-    return check_scans(scans, shipments).clean(scans)
+    return check_scans(scans, shipments).clean()
 
 
 def _earliest_copies(scans: DataFrame) -> DataFrame:
@@ -127,16 +151,25 @@ class KeptScans(Checked):
 
     def __init__(self, scans: DataFrame, shipments: DataFrame):
         super().__init__(scans, "event_id", shipments)
-        self.copies = materialize(self.unbooked.without(self.repeated.only(scans)), "scan_copies")
-        self.first_copies = _earliest_copies(self.copies)
+
+    @cached_property
+    def copies(self) -> DataFrame:
+        """The scans of booked labels whose event id repeats among all scans."""
+        if self._stored:
+            return materialize(self._stored_where("is_copy AND NOT is_orphan"), "scan_copies")
+        return materialize(self.unbooked.without(self.repeated.only(self.rows)), "scan_copies")
+
+    @property
+    def first_copies(self) -> DataFrame:
+        """The earliest of each event id's ``copies``."""
+        return _earliest_copies(self.copies)
 
     def where(self, condition: Column) -> DataFrame:
         """The kept scans that meet a condition."""
-        return self._chosen(lambda rows: rows.where(condition))
+        sole = self.clean(lambda rows: rows.where(condition))
+        return sole.unionByName(self.first_copies.where(condition))
 
     def of_shipments(self, labels: DataFrame) -> DataFrame:
-        """All kept scans of the shipments in ``labels``."""
-        return self._chosen(lambda rows: keys.matching(rows, labels, "shipment_id"))
-
-    def _chosen(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return self.clean(choose(self.rows)).unionByName(choose(self.first_copies))
+        """All kept scans of the booked shipments in ``labels``, also after ``narrow``."""
+        sole = self.repeated.without(keys.matching(self.all_rows, labels, "shipment_id"))
+        return sole.unionByName(keys.matching(self.first_copies, labels, "shipment_id"))

@@ -79,7 +79,7 @@ def first_attempts(checked: Checked) -> DataFrame:
     details = [name for name in SCAN_EVENTS.names if name not in ("shipment_id", *ATTEMPT_ORDER)]
     first = F.min(nulls_last(*ATTEMPT_ORDER, *details)).alias("first_attempt")
     return (
-        checked.clean(all_attempts(checked.rows, *details))
+        checked.clean(lambda scans: all_attempts(scans, *details))
         .groupBy("shipment_id")
         .agg(first)
         .withColumns({"attempt_seq": F.lit(1), **first_attempt_measures()})
@@ -90,14 +90,14 @@ def first_attempts(checked: Checked) -> DataFrame:
 
 def actual_deliveries(checked: Checked) -> DataFrame:
     """The date of every successful attempt among the clean scans; null without a readable time."""
-    return checked.clean(all_attempts(checked.rows).where(succeeded())).select(
+    return checked.clean(lambda scans: all_attempts(scans).where(succeeded())).select(
         "shipment_id", F.to_date("attempt_time").alias("actual_delivery_date")
     )
 
 
 def attempt_sequence(checked: Checked) -> DataFrame:
     """Each shipment's clean attempts, numbered by time instead of by the courier's own count."""
-    attempts = checked.clean(all_attempts(checked.rows, "attempt_number"))
+    attempts = checked.clean(lambda scans: all_attempts(scans, "attempt_number"))
     order, hot = [*ATTEMPT_ORDER, "attempt_number"], checked.busy_labels
     return number_within(attempts, "shipment_id", order, "attempt_seq", hot).select(
         "shipment_id", "attempt_seq", "event_id", "attempt_time", "attempt_number", "attempt_result"

@@ -21,15 +21,17 @@ from parcelpledge.sources.scratch import materialize
 class KeyList:
     """The keys of a table that ``failed`` a check. It applies to any selection of the table's rows.
 
-    ``counts`` has all the table's keys with their row ``count``. The failed and the heavy ones are
-    stored, so they are computed once and their real size decides whether they are broadcast.
+    ``notable`` has the failed and the heavy keys with their row ``count``. It must be stored, so
+    that it is computed once and its real size decides whether it is broadcast.
     """
 
-    def __init__(self, counts: DataFrame, key: str, failed: Column, includes_null: bool = False):
+    def __init__(self, notable: DataFrame, key: str, failed: Column, includes_null: bool = False):
         self.key, self.includes_null = key, includes_null
-        judged = counts.select(key, "count", (failed & F.isnotnull(key)).alias("failed"))
-        self._notable = materialize(judged.where(F.col("failed") | skew.is_heavy()), "key_findings")
-        self._fits_broadcast = skew.keys_fit_broadcast(self._notable, key)
+        self._notable = notable.select(key, "count", (failed & F.isnotnull(key)).alias("failed"))
+
+    @cached_property
+    def _fits_broadcast(self) -> bool:
+        return skew.keys_fit_broadcast(self.counts, self.key)
 
     @property
     def counts(self) -> DataFrame:
@@ -37,8 +39,8 @@ class KeyList:
         return self._notable.where("failed").drop("failed")
 
     @cached_property
-    def hot(self) -> list:
-        """The table's heaviest keys, failed or not."""
+    def hot(self) -> dict:
+        """The rows of the table's heaviest keys, failed or not."""
         return skew.heaviest(self._notable, self.key)
 
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
@@ -63,22 +65,53 @@ class KeyList:
         """Broadcast the list if it fits; otherwise shuffle, with the heavy keys spread."""
         listed = self.counts.select(self.key, *added)
         if self._fits_broadcast:
-            return skew.salted_join(rows, F.broadcast(listed), self.key, how, hot=[])
+            return skew.salted_join(rows, F.broadcast(listed), self.key, how, hot={})
         return skew.salted_join(rows, listed, self.key, how, self.hot)
 
 
+def _stored_list(counts: DataFrame, key: str, failed: Column, includes_null: bool) -> KeyList:
+    notable = materialize(counts.where(failed | skew.is_heavy()), "key_findings")
+    return KeyList(notable, key, failed, includes_null)
+
+
+def _beside_parents(keyed: DataFrame, parents: DataFrame) -> DataFrame:
+    """For each distinct row of both: its ``count`` in the first, and whether it ``has_parent``."""
+    both = keyed.withColumn("is_parent", F.lit(False)).union(parents.select("*", F.lit(True)))
+    return both.groupBy(*keyed.columns).agg(
+        F.count_if(~F.col("is_parent")).alias("count"), F.bool_or("is_parent").alias("has_parent")
+    )
+
+
 def repeated_keys(rows: DataFrame, key: str) -> KeyList:
     """The values of ``key`` that occur more than once."""
-    return KeyList(rows.groupBy(key).count(), key, F.col("count") > 1)
+    return _stored_list(rows.groupBy(key).count(), key, F.col("count") > 1, includes_null=False)
 
 
 def orphaned_keys(rows: DataFrame, parents: DataFrame, key: str) -> KeyList:
     """The values of ``key`` that are on no row of ``parents``, null included."""
-    both = rows.select(key, F.lit(False).alias("is_parent")).union(parents.select(key, F.lit(True)))
-    counts = both.groupBy(key).agg(
-        F.count_if(~F.col("is_parent")).alias("count"), F.bool_or("is_parent").alias("has_parent")
+    counts = _beside_parents(rows.select(key), parents.select(key))
+    return _stored_list(counts, key, ~F.col("has_parent"), includes_null=True)
+
+
+def check_keys(
+    rows: DataFrame, key: str, parents: DataFrame, parent_key: str
+) -> tuple[KeyList, KeyList, DataFrame]:
+    """``repeated_keys``, ``orphaned_keys`` and the parents' keys without rows, in a single pass.
+
+    The two keys must be of one type.
+    """
+    both = rows.select(F.posexplode(F.array(key, parent_key)).alias("check", "key"))
+    counts = _beside_parents(both, parents.select(F.lit(1), parent_key))
+    is_own = F.col("check") == 0
+    repeats, is_orphan, is_childless = F.col("count") > 1, ~F.col("has_parent"), F.col("count") == 0
+    failed = F.when(is_own, repeats).otherwise(is_orphan | is_childless)
+    notable = materialize(counts.where(failed | skew.is_heavy()), "key_findings")
+    of_parents = notable.where(~is_own).withColumnRenamed("key", parent_key)
+    return (
+        KeyList(notable.where(is_own).withColumnRenamed("key", key), key, repeats),
+        KeyList(of_parents, parent_key, is_orphan, includes_null=True),
+        of_parents.where(is_childless).select(parent_key).dropna(),
     )
-    return KeyList(counts, key, ~F.col("has_parent"), includes_null=True)
 
 
 def find_duplicates(rows: DataFrame, key: str) -> DataFrame:

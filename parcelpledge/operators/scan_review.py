@@ -1,19 +1,30 @@
 """Findings about scans that someone should look into. None of them removes a scan."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelpledge.functions.scans import fda_score, is_attempt, scan_time, succeeded
 from parcelpledge.operators import keys
 from parcelpledge.operators.cleaning import KeptScans
 from parcelpledge.operators.liability import latest_booking
-from parcelpledge.operators.skew import lookup, salted_join
+from parcelpledge.operators.skew import grid_join, lookup, salted_join
 from parcelpledge.schemas import SCAN_EVENTS
 from parcelpledge.sources.scratch import materialize
 
 FUTURE, UNREADABLE, PRE_BOOKING = "future", "unreadable", "pre_booking"
 
 
+def for_all_reviews(scans: DataFrame, shipments: DataFrame) -> KeptScans:
+    """``KeptScans`` narrowed to the scans that any finding here can be about.
+
+    Those are the faulty scans, the attempts, and the scans with an odd time.
+    """
+    kept = KeptScans(scans, shipments)
+    wanted = is_attempt() | _is_implausible(kept) | _is_early()
+    kept.narrow(wanted, lambda rows: _with_last_booking(kept, rows))
+    return kept
+
+
 def duplicate_scans(kept: KeptScans) -> DataFrame:
     """The scans whose event id still repeats once orphans are dropped."""
     return keys.find_duplicates(kept.copies, "event_id")
@@ -64,8 +75,7 @@ def timestamp_anomalies(kept: KeptScans) -> DataFrame:
     "Future" is after the latest booking. The first two reasons are checked on the kept scans, the
     third on every copy.
     """
-    plausible = (scan_time() <= latest_booking(kept.shipments)).eqNullSafe(True)
-    implausible = kept.where(F.isnotnull("event_timestamp") & ~plausible).select(
+    implausible = kept.where(_is_implausible(kept)).select(
         *SCAN_EVENTS.names,
         F.lit(None).cast("timestamp").alias("booking_timestamp"),
         F.when(scan_time().isNull(), UNREADABLE).otherwise(FUTURE).alias("anomaly_reason"),
@@ -73,6 +83,24 @@ def timestamp_anomalies(kept: KeptScans) -> DataFrame:
     return implausible.distinct().unionByName(_scans_before_booking(kept))
 
 
+def _is_implausible(kept: KeptScans) -> Column:
+    plausible = (scan_time() <= latest_booking(kept.shipments)).eqNullSafe(True)
+    return F.isnotnull("event_timestamp") & ~plausible
+
+
+def _is_early() -> Column:
+    return scan_time() < F.col("booking_timestamp")
+
+
+def _last_booking(bookings: DataFrame, *per: str) -> DataFrame:
+    return bookings.groupBy(*per).agg(F.max("booking_timestamp").alias("booking_timestamp"))
+
+
+def _with_last_booking(kept: KeptScans, scans: DataFrame) -> DataFrame:
+    last = _last_booking(kept.shipments, "shipment_id")
+    return salted_join(scans, last, "shipment_id", "left", kept.busy_labels)
+
+
 def _scans_before_booking(kept: KeptScans) -> DataFrame:
     """Each distinct scan with each booking time of its label that it precedes.
 
@@ -80,19 +108,17 @@ def _scans_before_booking(kept: KeptScans) -> DataFrame:
     are compared with its last booking, which clears nearly all of them, and then with the last of
     each day. They meet single bookings only on days that are sure to give a finding.
     """
-    label, hot = "shipment_id", kept.busy_labels
-    last = F.max("booking_timestamp").alias("booking_timestamp")
+    label = "shipment_id"
 
     def preceding(scans: DataFrame, bookings: DataFrame, *same: str) -> DataFrame:
-        pairs = salted_join(scans.drop("booking_timestamp"), bookings, label, "inner", hot, *same)
-        return pairs.where(F.col("time") < F.col("booking_timestamp"))
+        return grid_join(scans.drop("booking_timestamp"), bookings, same).where(_is_early())
 
-    timed = kept.rows.withColumn("time", scan_time())
-    early = preceding(timed, kept.shipments.groupBy(label).agg(last)).distinct()
+    early = _with_last_booking(kept, kept.rows).where(_is_early()).distinct()
     early = materialize(early, "early_scans")
     bookings = keys.matching(kept.shipments.select(label, "booking_timestamp"), early, label)
     bookings = bookings.distinct().withColumn("day", F.to_date("booking_timestamp"))
-    by_day = preceding(early, bookings.groupBy(label, "day").agg(last))
-    return preceding(by_day, bookings, "day").select(
+    bookings = materialize(bookings, "later_bookings")
+    by_day = materialize(preceding(early, _last_booking(bookings, label, "day"), label), "by_day")
+    return preceding(by_day, bookings, label, "day").select(
         *SCAN_EVENTS.names, "booking_timestamp", F.lit(PRE_BOOKING).alias("anomaly_reason")
     )

@@ -5,10 +5,12 @@ Adaptive execution splits such a key only when a join's inputs come straight fro
 Here one input is often an aggregate, so the heavy keys are found and spread explicitly.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from parcelpledge.sources.scratch import materialize
 
@@ -49,49 +51,83 @@ def is_heavy() -> Column:
     return F.col("count") >= HOT_KEY_ROWS
 
 
-def heaviest(counts: DataFrame, key: str) -> list:
-    """The hot values of ``key``, null included, from a table of keys and their row ``count``.
+def heaviest(counts: DataFrame, key: str) -> dict:
+    """The rows of each hot value of ``key``, null included, from a table of keys and ``count``.
 
     They decide only how work is spread, never which rows come out.
     """
     ranked = counts.where(is_heavy()).orderBy(F.desc("count"))
-    return [row[key] for row in ranked.take(MAX_HOT_KEYS)]
+    return {row[key]: row["count"] for row in ranked.take(MAX_HOT_KEYS)}
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
+def hot_keys(rows: DataFrame, key: str) -> dict:
     """``heaviest`` for rows that haven't been counted, estimated from a sample of their keys."""
     if is_small(rows):
-        return []
+        return {}
     sampled = rows.select(key).sample(SAMPLE_FRACTION, seed=0)
     return heaviest(sampled.groupBy(key).agg((F.count("*") / SAMPLE_FRACTION).alias("count")), key)
 
 
-def is_among(key: str, values: Sequence) -> Column:
+def is_among(key: str, values: Collection) -> Column:
     """Whether the key is one of ``values``, which may hold null. Never null itself."""
     listed = F.col(key).isin([value for value in values if value is not None])
     return F.when(F.isnull(key), F.lit(None in values)).otherwise(listed)
 
 
-def salted_join(
-    rows: DataFrame, partners: DataFrame, key: str, how: str, hot: Sequence, *more_keys: str
-) -> DataFrame:
-    """Join on ``key``, sending the rows of each hot key to many tasks and its partners to all.
+def salted_join(rows: DataFrame, partners: DataFrame, key: str, how: str, hot: Mapping) -> DataFrame:
+    """Join on ``key``, sending each ``hot`` key's rows to many tasks and its one partner to all.
 
-    The salt is the row's input partition. That splits even identical rows, and a retried task
-    gives its rows the same salt again. The columns of ``rows`` come first, in their own order.
+    A key gets as many salts as its own number of rows calls for. The salt is the row's input
+    partition. That splits even identical rows, and a retried task gives its rows the same salt
+    again. The columns of ``rows`` come first, in their own order.
     """
     if hot:
-        salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        spread = F.when(is_among(key, hot), salts).otherwise(1)
+        salts = {value: math.ceil(count / HOT_KEY_ROWS) for value, count in hot.items()}
+        without_key = salts.pop(None, 1)
+        values = F.lit(list(salts)).cast(ArrayType(rows.schema[key].dataType))
+        of_key = F.map_from_arrays(values, F.lit(list(salts.values())))[F.col(key)]
+        spread = F.when(F.isnull(key), without_key).when(is_among(key, salts), of_key).otherwise(1)
         salted = rows.withColumn("salt", F.spark_partition_id() % spread)
         copied = partners.withColumn("salt", F.explode(F.sequence(F.lit(0), spread - 1)))
-        joined = salted.join(copied, [key, *more_keys, "salt"], how).drop("salt")
+        joined = salted.join(copied, [key, "salt"], how).drop("salt")
     else:
-        joined = rows.join(partners, [key, *more_keys], how)
+        joined = rows.join(partners, key, how)
     own = rows.columns
     return joined.select(*own, *(name for name in joined.columns if name not in own))
 
 
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join two stored tables of distinct rows, in either of which a key may be heavy.
+
+    Each side of a heavy key is cut into as many parts as its measured rows call for, and every part
+    of one side meets every part of the other in a task of its own.
+    """
+    # Heavy keys are listed by a hash, which bounds their size. A collision only cuts more finely.
+    key = F.xxhash64(*keys).alias("key_hash")
+    sides = left.select(key, F.lit(0).alias("side")).union(right.select(key, F.lit(1)))
+    parts = F.array(*(F.ceil(F.count_if(F.col("side") == side) / HOT_KEY_ROWS) for side in (0, 1)))
+    grids = sides.groupBy("key_hash").agg(parts.alias("parts")).where("parts[0] * parts[1] > 1")
+    if is_small(left) and is_small(right) or (grids := materialize(grids, "grids")).isEmpty():
+        return left.join(right, list(keys))
+    if keys_fit_broadcast(grids, "key_hash"):
+        grids = F.broadcast(grids)
+
+    def in_cells(rows: DataFrame, side: int) -> DataFrame:
+        own, other = (F.coalesce(F.col("parts")[at], F.lit(1)) for at in (side, 1 - side))
+        return (
+            rows.select("*", key)
+            .join(grids, "key_hash", "left")
+            .select(
+                *rows.columns,
+                F.pmod(F.xxhash64(*rows.columns), own).alias(f"part_{side}"),
+                F.explode(F.sequence(F.lit(0), other - 1)).alias(f"part_{1 - side}"),
+            )
+        )
+
+    cell = ["part_0", "part_1"]
+    return in_cells(left, 0).join(in_cells(right, 1), [*keys, *cell]).drop(*cell)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -107,7 +143,7 @@ def lookup(
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. When ``rows`` is costly to
     compute, pass the stored table it comes from as ``sample_from`` to look for hot keys there.
     """
-    hot = []
+    hot = {}
     if is_small(table):
         table = F.broadcast(table)
     elif is_small(rows):
@@ -132,7 +168,7 @@ def fan_out(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 
 def number_within(
-    rows: DataFrame, key: str, order: Sequence[str], name: str, hot: Sequence
+    rows: DataFrame, key: str, order: Sequence[str], name: str, hot: Collection
 ) -> DataFrame:
     """Add ``name``: each row's place from 1 among those of its key, by ``order``, nulls last.
 
