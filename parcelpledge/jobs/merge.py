@@ -1,19 +1,31 @@
-"""Keep the final table current by merging deliveries into it instead of rebuilding it."""
+"""Keep the final table current by merging deliveries into it instead of rebuilding it.
+
+Beside the final table lies all that a later delivery can need of the earlier ones:
+
+- ``events``: every event id, with the attempt that it first reported and whether it has repeated;
+- ``ledger``: the attempts that stand, as ``operators.deltas`` describes;
+- ``labels``: every label's only booking, its only bill and its attempt summary.
+
+All four are bucketed by their key. A delivery is shuffled to them, never the other way round, and
+the old scans and earlier deliveries aren't read again.
+"""
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcelpledge.jobs.extract import read_sources
 from parcelpledge.jobs.zones import Zones
-from parcelpledge.operators import deltas, liability
+from parcelpledge.operators import cleaning, delivery, deltas, liability
 from parcelpledge.operators.deltas import Inputs
-from parcelpledge.schemas import FINAL_SHIPMENTS, SOURCE_TABLES
+from parcelpledge.schemas import BOOKING_TABLES, FINAL_SHIPMENTS, SOURCE_TABLES, TABLES
 from parcelpledge.session import run_together
 from parcelpledge.sources.keyed_table import KeyedTable, changes_between
-from parcelpledge.sources.scratch import materialize
-from parcelpledge.sources.tables import read_tables, write_table
+from parcelpledge.sources.scratch import materialize, working_tables
+from parcelpledge.sources.tables import no_rows, read_tables, write_table
 
 
 @dataclass(frozen=True)
@@ -21,49 +33,140 @@ class MergedFinal:
     """The final table of some opening tables, plus the deliveries merged since.
 
     The opening tables are those in folder ``source`` or, without one, the root's typed zone. They
-    must stay unchanged; everything that arrives later is kept apart under ``root``.
+    are read once, with the first delivery. Later bookings and bills replace earlier ones with the
+    same id, while scans accumulate.
     """
 
     spark: SparkSession
     root: str
     source: str | None = None
 
-    @property
+    @cached_property
     def table(self) -> KeyedTable:
         """The stored table. Its version is the number of the last delivery merged."""
-        path = Zones(self.root).merged_final
-        return KeyedTable(self.spark, path, FINAL_SHIPMENTS, ["shipment_id"])
+        return self._keyed("final", FINAL_SHIPMENTS)
+
+    def open(self) -> None:
+        """Build the final table and its state from the opening tables, unless that is done."""
+        if self.table.version >= 0:
+            return
+        opening = Inputs(*read_sources(self.spark, self.root, self.source, *SOURCE_TABLES))
+        self._events.create(_event_ids(opening.scan_events))
+        entries = deltas.entries(self._events.read(), opening.scan_events)
+
+        def open_labels() -> None:
+            self._labels.create(_opening_labels(opening, entries))
+
+        ledger = partial(self._ledger.create, deltas.ledger_changes(entries, 0))
+        run_together(self.spark, [open_labels, ledger])
+        self.table.create(_final_rows(self._labels.read()))
 
     def merge(self, number: int, delivery: Inputs) -> DataFrame:
         """Apply a delivery and return the inserts, updates and deletes that it caused.
 
-        Deliveries are numbered from 1. The changes are the last thing written, so a stopped merge
-        has had no effect, and retrying a finished one only returns its changes again.
+        Deliveries are numbered from 1. Retrying a stopped merge finishes it with the rows that it
+        had stored, and retrying a finished one only returns its changes again.
         """
-        if self.table.awaits(number):
-            self._store(number, delivery)
-            self.table.apply(self._changes(number), number)
+        if self._labels.awaits(number):
+            folder = Zones(self.root).delivery(number)
+            if self._events.awaits(number):
+                tables = delivery._asdict().items()
+                writes = [partial(write_table, rows, folder, name) for name, rows in tables]
+                run_together(self.spark, [self.open, *writes])
+            with working_tables(self.spark):
+                self._apply(Inputs(*read_tables(self.spark, folder, *SOURCE_TABLES)), number)
         return self.table.changes(number)
 
-    def _opening_inputs(self) -> Inputs:
-        return Inputs(*read_sources(self.spark, self.root, self.source, *SOURCE_TABLES))
+    def _apply(self, new: Inputs, number: int) -> None:
+        """Commit table by table. Each step needs only its own old rows and the steps before it."""
+        known = self._events.read(only=new.scan_events)
+        self._events.upsert(_changed_ids(_event_ids(new.scan_events), known), number)
+        entries = deltas.entries(self._events.changes(number), new.scan_events)
+        entries = materialize(entries, "ledger_entries")
+
+        named = (rows.select("shipment_id") for rows in (new.shipments, new.billing, entries))
+        labels = reduce(DataFrame.union, named).dropna().distinct()
+        steps = [
+            lambda: materialize(self._labels.read(only=labels), "labels_before"),
+            lambda: self._ledger.apply(deltas.ledger_changes(entries, number), number),
+        ]
+        before, _ = run_together(self.spark, steps)
+        restated = _restated(labels.join(before, "shipment_id", "left"), new)
+        after = materialize(deltas.fold_in(restated, entries, self._ledger), "labels_after")
+
+        changes = changes_between(_final_rows(before), _final_rows(after), "shipment_id")
+        self.table.apply(changes, number)
+        self._labels.upsert(after, number)
+
+    @cached_property
+    def _events(self) -> KeyedTable:
+        return self._keyed("events", _event_ids(self._nothing.scan_events).schema)
+
+    @cached_property
+    def _labels(self) -> KeyedTable:
+        attempts = delivery.all_attempts(self._nothing.scan_events)
+        return self._keyed("labels", _opening_labels(self._nothing, attempts).schema)
+
+    @cached_property
+    def _ledger(self) -> KeyedTable:
+        return deltas.ledger_table(self.spark, Zones(self.root).merged("ledger"))
+
+    @cached_property
+    def _nothing(self) -> Inputs:
+        return Inputs._make(no_rows(self.spark, TABLES[name]) for name in SOURCE_TABLES)
+
+    def _keyed(self, name: str, schema: StructType) -> KeyedTable:
+        key = schema.names[:1]
+        return KeyedTable(self.spark, Zones(self.root).merged(name), schema, key, bucket_by=key)
+
+
+def _event_ids(scans: DataFrame) -> DataFrame:
+    """Each event id, whether it is ``withdrawn`` for repeating, and otherwise its ``attempt``."""
+    repeats = F.count("*") > 1
+    attempt = F.when(~repeats, F.any_value("attempt")).alias("attempt")
+    return deltas.sightings(scans).groupBy("event_id").agg(attempt, repeats.alias("withdrawn"))
+
+
+def _changed_ids(new: DataFrame, known: DataFrame) -> DataFrame:
+    """The ids seen for the first time, and those that now repeat with the attempt they had."""
+    before = known.select("event_id", F.struct("attempt", "withdrawn").alias("before"))
+    both = new.join(before, "event_id", "left").where(~F.col("before.withdrawn").eqNullSafe(True))
+    is_known = F.isnotnull("before")
+    return both.select(
+        "event_id",
+        F.when(is_known, F.col("before.attempt")).otherwise(F.col("attempt")).alias("attempt"),
+        (is_known | F.col("withdrawn")).alias("withdrawn"),
+    )
+
+
+def _statements(rows: DataFrame, name: str) -> DataFrame:
+    """Each label that the rows mention, with its row as the struct ``name`` if it has only one."""
+    row = F.any_value(F.struct(*(column for column in rows.columns if column != "shipment_id")))
+    sole = F.when(F.count("*") == 1, row).alias(name)
+    return rows.where(F.isnotnull("shipment_id")).groupBy("shipment_id").agg(sole)
+
+
+def _opening_labels(opening: Inputs, attempts: DataFrame) -> DataFrame:
+    parts = [_statements(getattr(opening, table), table) for table in BOOKING_TABLES]
+    parts.append(delivery.summarise_attempts(attempts))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    values = (F.any_value(name, True).alias(name) for name in stacked.columns[1:])
+    return stacked.groupBy("shipment_id").agg(*values)
 
-    def _delivery(self, number: int) -> Inputs:
-        return Inputs(*read_tables(self.spark, Zones(self.root).delivery(number), *SOURCE_TABLES))
 
-    def _store(self, number: int, delivery: Inputs) -> None:
-        """Keep the delivery's rows, and build the table itself if this is the first one."""
-        folder = Zones(self.root).delivery(number)
-        tables = delivery._asdict().items()
-        writes = [partial(write_table, rows, folder, name) for name, rows in tables]
-        run_together(self.spark, [self._open, *writes])
+def _restated(labels: DataFrame, new: Inputs) -> DataFrame:
+    """Replace the booking and the bill of each label for which the delivery has any."""
+    for table in BOOKING_TABLES:
+        stated = _statements(getattr(new, table), "stated").withColumn("is_stated", F.lit(True))
+        latest = F.when(F.col("is_stated"), F.col("stated")).otherwise(F.col(table))
+        labels = labels.join(stated, "shipment_id", "left").withColumn(table, latest)
+        labels = labels.drop("stated", "is_stated")
+    return labels
 
-    def _open(self) -> None:
-        if self.table.version < 0:
-            self.table.create(liability.final_shipments(*self._opening_inputs()))
 
-    def _changes(self, number: int) -> DataFrame:
-        history = [self._opening_inputs(), *map(self._delivery, range(1, number + 1))]
-        affected = materialize(deltas.affected_shipments(history[:-1], history[-1]), "affected")
-        new = deltas.final_rows_for(affected, history)
-        return changes_between(self.table.read(only=affected), new, "shipment_id")
+def _final_rows(labels: DataFrame) -> DataFrame:
+    """The shipment fact of the labels that have a clean booking."""
+    flat = labels.where(F.isnotnull("shipments")).select("*", "shipments.*", "billing.*")
+    clean = flat.where(~cleaning.promised_before_booking().eqNullSafe(True))
+    assessed = liability.calculate_credit_liability(liability.with_outcome(clean))
+    return assessed.select(*FINAL_SHIPMENTS.names)

@@ -38,9 +38,13 @@ class Zones:
         return f"{self.root}/final"
 
     @property
-    def merged_final(self) -> str:
-        """The shipment fact as kept current by merging deliveries."""
-        return f"{self.root}/merged/final"
+    def final_as_of(self) -> str:
+        """The latest booking, clean or not, of the data that the shipment fact was built from."""
+        return f"{self.root}/final_as_of"
+
+    def merged(self, name: str) -> str:
+        """The ``final`` table as kept current by merging deliveries, or the state behind it."""
+        return f"{self.root}/merged/{name}"
 
     def delivery(self, number: int) -> str:
         """The typed rows of one merged delivery."""

@@ -1,16 +1,28 @@
-"""Work out the part of the shipment fact that a new delivery of rows can change."""
+"""Keep each shipment's attempt summary current as scans arrive, without regrouping old scans.
+
+New scans become *entries*: attempts that begin to count, and attempts that are ``withdrawn`` because
+their event id has been seen again. Entries are folded into the stored summaries. Only a shipment
+that loses its first attempt or its earliest success is recounted, from a ledger of the attempts
+that stand. A busy test label therefore doesn't drag its history through every batch.
+"""
 
-from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from parcelpledge.functions.scans import is_attempt
-from parcelpledge.operators import delivery, keys, liability
-from parcelpledge.operators.skew import lookup
+from pyspark.sql.types import StructType
+
+from parcelpledge.functions.ordering import nulls_last
+from parcelpledge.functions.scans import is_attempt, scan_time, succeeded
+from parcelpledge.operators import delivery
+from parcelpledge.operators.delivery import ATTEMPT_ORDER, SUMMARY
+from parcelpledge.schemas import INT, SCAN_EVENTS, TEXT, struct
+from parcelpledge.sources.keyed_table import DELETE, UPSERT, KeyedTable
 from parcelpledge.sources.scratch import materialize
+from parcelpledge.sources.tables import no_rows
+
+# The ledger spreads every label's attempts over this many buckets, so a hot label fills none.
+LEDGER_SLICES = 256
 
 
 class Inputs(NamedTuple):
@@ -21,52 +33,87 @@ class Inputs(NamedTuple):
     scan_events: DataFrame
 
 
-def _all_scans(history: Sequence[Inputs]) -> DataFrame:
-    return reduce(DataFrame.unionByName, (inputs.scan_events for inputs in history))
+def no_attempts(spark: SparkSession) -> DataFrame:
+    """An attempt summary without rows."""
+    return delivery.summarise_attempts(delivery.all_attempts(no_rows(spark, SCAN_EVENTS)))
+
+
+def summary_schema(spark: SparkSession) -> StructType:
+    """The columns of an attempt summary."""
+    return no_attempts(spark).select(*SUMMARY).schema.toNullable()
+
+
+def ledger_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The attempts that stand, each as the summary that it alone would give."""
+    schema = struct(*struct(shipment_id=TEXT, slice=INT, entry=TEXT), *summary_schema(spark))
+    return KeyedTable(spark, path, schema, schema.names[:3], bucket_by=schema.names[:2])
+
 
+def sightings(scans: DataFrame) -> DataFrame:
+    """Each scan's ``event_id``, if it has one, with the ``attempt`` that it reports, if any."""
+    details = F.struct("shipment_id", scan_time().alias("attempt_time"), "attempt_result")
+    attempt = F.when(is_attempt(), details).alias("attempt")
+    return scans.where(F.isnotnull("event_id")).select("event_id", attempt)
 
-def affected_shipments(earlier: Sequence[Inputs], new: Inputs) -> DataFrame:
-    """The distinct shipment ids whose row the new delivery can change.
 
-    Besides those it books, bills or attempts, these are the shipments of earlier attempts whose
-    event id it repeats: a repeat withdraws the attempt, whichever shipment it names itself.
+def entries(changed_ids: DataFrame, scans: DataFrame) -> DataFrame:
+    """The entries for event ids whose ``attempt`` starts to count or is ``withdrawn``.
+
+    The attempts without an id among the new ``scans`` are added; those always count.
     """
-    attempts = _all_scans(earlier).where(is_attempt()).select("event_id", "shipment_id")
-    withdrawn = keys.matching(attempts, new.scan_events, "event_id")
-    named = (new.shipments, new.billing, new.scan_events.where(is_attempt()), withdrawn)
-    ids = reduce(DataFrame.union, (rows.select("shipment_id") for rows in named))
-    return keys.distinct_keys(ids, "shipment_id")
-
-
-def _latest_statement(versions: Sequence[DataFrame], ids: DataFrame) -> DataFrame:
-    """Each id's row in the last version that mentions it, if it has only one there."""
-    numbered = (rows.withColumn("version", F.lit(place)) for place, rows in enumerate(versions))
-    stated = lookup(reduce(DataFrame.unionByName, numbered), ids, "shipment_id", "left_semi")
-    row = F.any_value(F.struct(*(name for name in versions[0].columns if name != "shipment_id")))
+    identified = changed_ids.where(F.isnotnull("attempt"))
+    anonymous = delivery.all_attempts(scans.where(F.isnull("event_id")))
     return (
-        stated.groupBy("shipment_id", "version")
-        .agg(F.when(F.count("*") == 1, row).alias("row"))
-        .groupBy("shipment_id")
-        .agg(F.max_by("row", "version").alias("row"))
-        .dropna(subset="row")
-        .select("shipment_id", "row.*")
+        identified.select("event_id", "attempt.*", "withdrawn")
+        .unionByName(anonymous.withColumn("withdrawn", F.lit(False)))
+        .where(F.isnotnull("shipment_id"))
     )
 
 
-def final_rows_for(ids: DataFrame, history: Sequence[Inputs]) -> DataFrame:
-    """The fact rows of the distinct shipment ``ids`` after all of ``history``, oldest first.
-
-    Later bookings and bills replace earlier ones with the same id, while scans accumulate. Only
-    these shipments' attempts, and the scans that share an event id with them, are regrouped.
-    """
-    scans = _all_scans(history)
-    own = lookup(scans.where(is_attempt()), ids, "shipment_id", "left_semi")
-    own = materialize(delivery.all_attempts(own), "affected_attempts")
-    # Attempts without an id match nothing, but are counted so that a flood of them is spread.
-    anonymous = own.where(F.isnull("event_id")).select("event_id")
-    sightings = keys.matching(scans.select("event_id"), own, "event_id").union(anonymous)
-    return liability.final_from_attempts(
-        _latest_statement([inputs.shipments for inputs in history], ids),
-        _latest_statement([inputs.billing for inputs in history], ids),
-        keys.repeated_keys(sightings, "event_id").without(own),
+def ledger_changes(entries: DataFrame, version: int) -> DataFrame:
+    """What entries change in the ledger. A label's attempts without an id share one row."""
+    identified = entries.where(F.isnotnull("event_id")).select(
+        "shipment_id",
+        nulls_last(*ATTEMPT_ORDER).alias("first_attempt"),
+        succeeded().eqNullSafe(True).cast("long").alias("successes"),
+        F.when(succeeded(), F.col("attempt_time")).alias("delivered_at"),
+        F.concat(F.lit("event "), "event_id").alias("entry"),
+        F.when(F.col("withdrawn"), DELETE).otherwise(UPSERT).alias("change_type"),
+    )
+    anonymous = delivery.summarise_attempts(entries.where(F.isnull("event_id")))
+    marks = {"entry": F.lit(f"batch {version}"), "change_type": F.lit(UPSERT)}
+    changes = identified.unionByName(anonymous.withColumns(marks))
+    return changes.withColumn("slice", F.pmod(F.hash("entry"), LEDGER_SLICES))
+
+
+def fold_in(rows: DataFrame, entries: DataFrame, ledger: KeyedTable) -> DataFrame:
+    """Bring the summaries on ``rows`` up to date with entries that the ``ledger`` already has."""
+    gained = delivery.packed_summary(entries.where("NOT withdrawn"), "gained")
+    rows = rows.join(gained, "shipment_id", "left").withColumns(delivery.merged_summary("gained"))
+    if entries.where("withdrawn").isEmpty():
+        return rows.drop("gained")
+
+    lost = delivery.packed_summary(entries.where("withdrawn"), "lost")
+    rests_on = [F.col(f"lost.{name}") <= F.col(name) for name in ("first_attempt", "delivered_at")]
+    revised = {
+        "successes": F.col("successes") - F.zeroifnull("lost.successes"),
+        "is_stale": (rests_on[0] | rests_on[1]).eqNullSafe(True),
+    }
+    rows = rows.join(lost, "shipment_id", "left").withColumns(revised).drop("gained", "lost")
+    rows = materialize(rows, "revised_summaries")
+    stale = rows.where("is_stale").drop(*SUMMARY)
+    recounted = stale.join(_recount(stale, ledger), "shipment_id", "left")
+    return rows.where("NOT is_stale").unionByName(recounted).drop("is_stale")
+
+
+def _recount(labels: DataFrame, ledger: KeyedTable) -> DataFrame:
+    every_slice = F.explode(F.sequence(F.lit(0), F.lit(LEDGER_SLICES - 1))).alias("slice")
+    return (
+        ledger.read(only=labels.select("shipment_id", every_slice))
+        .groupBy("shipment_id")
+        .agg(
+            F.min("first_attempt").alias("first_attempt"),
+            F.sum("successes").alias("successes"),
+            F.min("delivered_at").alias("delivered_at"),
+        )
     )

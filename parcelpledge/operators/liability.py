@@ -71,12 +71,7 @@ def final_shipments(shipments: DataFrame, billing: DataFrame, scans: DataFrame)
     Once the repeated event ids are listed, attempts, bookings and bills are each reduced to one row
     per shipment, and the joins reuse those three pre-aggregated shuffles.
     """
-    return final_from_attempts(shipments, billing, delivery.trusted_attempts(scans))
-
-
-def final_from_attempts(shipments: DataFrame, billing: DataFrame, attempts: DataFrame) -> DataFrame:
-    """``final_shipments`` for a caller that has already chosen the attempts that count."""
-    outcomes = outcomes_from_summary(shipments, delivery.summarise_attempts(attempts))
+    outcomes = shipment_outcomes(shipments, scans)
     return calculate_credit_liability(with_bill(outcomes, billing)).select(*FINAL_SHIPMENTS.names)
 
 
@@ -117,9 +112,14 @@ def assemble_final(
     return calculate_credit_liability(calculate_is_breached(rows)).select(*FINAL_SHIPMENTS.names)
 
 
+def latest_booking_row(shipments: DataFrame) -> DataFrame:
+    """One row with the latest ``booking_timestamp``, for storing."""
+    return shipments.agg(F.max("booking_timestamp").alias("booking_timestamp"))
+
+
 def latest_booking(shipments: DataFrame) -> Column:
     """The data's own "now": its latest booking time, as a scalar subquery.
 
     Reports use it instead of the clock, so that a rerun gives the same answer on any day.
     """
-    return shipments.agg(F.max("booking_timestamp")).scalar()
+    return latest_booking_row(shipments).scalar()

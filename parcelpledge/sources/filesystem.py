@@ -24,6 +24,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def sql_location(spark: SparkSession, path: str) -> str:
+    """The full URI as an SQL string, for the one clause that takes no parameter."""
+    escaped = qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     filesystem, location = resolve(spark, path)

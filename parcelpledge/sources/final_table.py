@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelpledge.schemas import FINAL_SHIPMENTS
 from parcelpledge.session import use_utc
-from parcelpledge.sources.filesystem import committed, qualified
+from parcelpledge.sources.filesystem import committed, sql_location
 from parcelpledge.sources.tables import replace_parquet
 
 PARTITION = "booking_year"
@@ -30,11 +30,11 @@ def register_final(spark: SparkSession, path: str, table: str) -> None:
     """
     if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
         raise ValueError(f"{table} is not an external table, so it will not be replaced.")
-    location = qualified(spark, committed(spark, path)).replace("\\", "\\\\").replace("'", "\\'")
+    location = sql_location(spark, committed(spark, path))
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": table})
     use_utc(spark).sql(
         f"CREATE TABLE IDENTIFIER(:name) ({FINAL_SHIPMENTS.toDDL()}, {PARTITION} INT) "
-        f"USING parquet PARTITIONED BY ({PARTITION}) LOCATION '{location}'",
+        f"USING parquet PARTITIONED BY ({PARTITION}) LOCATION {location}",
         {"name": table},
     )
     spark.catalog.recoverPartitions(table)

@@ -7,6 +7,8 @@ over the latest full snapshot. Every so often they are folded into a new snapsho
 Changes are numbered from 1 without gaps. A version counts once its write has committed, so a stop
 at any moment leaves the previous state, and writing a version again changes nothing. There must be
 one writer at a time.
+
+A table in which batches look up their keys is bucketed, so that only the batch is ever shuffled.
 """
 
 from collections.abc import Sequence
@@ -19,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from parcelpledge.schemas import LONG, TEXT, struct
 from parcelpledge.session import use_utc
-from parcelpledge.sources import filesystem
+from parcelpledge.sources import buckets, filesystem
 from parcelpledge.sources.tables import no_rows, replace_parquet
 
 INSERT, UPDATE, UPSERT, DELETE = "insert", "update", "upsert", "delete"
@@ -33,12 +35,17 @@ class OutOfOrder(ValueError):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table under ``path``, whose ``keys`` are its first columns and never null."""
+    """The table under ``path``, whose ``keys`` are its first columns and never null.
+
+    ``bucket_by`` names those of them that lookups give. The table keeps as many buckets as the
+    session had shuffle partitions when it was first written.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
+    bucket_by: Sequence[str] = ()
     compact_after: int = 64
 
     @property
@@ -72,33 +79,24 @@ class KeyedTable:
 
     def changes(self, version: int) -> DataFrame:
         """What one version changed."""
-        return self._read(_CHANGES, [version]).select("change_type", *self.schema.names)
+        return self._read((_CHANGES, version)).select("change_type", *self.schema.names)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or of the keys that occur in ``only``.
-
-        Other keys are dropped as the files are read, so looking up a batch doesn't shuffle them.
-        """
-        base, pending = self._snapshot_version(), self._pending_versions()
-        snapshot = self._read(_SNAPSHOTS, [base] if base >= 0 else []).select(*self.schema.names)
-        latest = self._read(_CHANGES, pending)
+        """The current rows: all, or those whose ``bucket_by`` columns occur in ``only``."""
+        base = self._snapshot_version()
+        snapshot = [(_SNAPSHOTS, base)] if base >= 0 else []
+        pending = [(_CHANGES, version) for version in self._pending_versions()]
+        rows = self._read(*snapshot, *pending)
         if only is not None:
-            wanted = only.select(*self.keys).distinct()
-            snapshot = snapshot.join(wanted, wanted.columns, "left_semi")
-            latest = latest.join(wanted, wanted.columns, "left_semi")
-        if not pending:
-            return snapshot
-        if len(pending) > 1:
-            values = [name for name in latest.columns if name not in self.keys]
+            rows = buckets.look_up(rows, only, self.bucket_by or self.keys)
+        if len(snapshot + pending) > 1:
+            values = [name for name in rows.columns if name not in self.keys]
             newest = F.max_by(F.struct(*values), "version").alias("row")
-            latest = latest.groupBy(*self.keys).agg(newest).select(*self.keys, "row.*")
-        changed = latest.where(F.col("change_type") != DELETE).select(*self.schema.names)
-        if base < 0:
-            return changed
-        return changed.unionByName(snapshot.join(latest, list(self.keys), "left_anti"))
+            rows = rows.groupBy(*self.keys).agg(newest).select(*self.keys, "row.*")
+        return rows.where(~F.col("change_type").eqNullSafe(DELETE)).select(*self.schema.names)
 
     def compact(self) -> str:
-        """Fold all changes into a snapshot and return its folder, which is plain Parquet."""
+        """Fold all changes into a snapshot and return its folder of plain Parquet files."""
         if pending := self._pending_versions():
             self._write(self.read(), _SNAPSHOTS, pending[-1])
         return self._folder(_SNAPSHOTS, self._snapshot_version())
@@ -132,15 +130,30 @@ class KeyedTable:
         later = count(max(self._snapshot_version(), 0) + 1)
         return list(takewhile(lambda version: self._is_committed(_CHANGES, version), later))
 
-    def _read(self, kind: str, versions: Sequence[int]) -> DataFrame:
+    def _bucket_count(self) -> int:
+        """Fixed by the first write, as the name of an empty folder."""
+        folder = f"{self.path}/buckets"
+        if not filesystem.subfolders(self.spark, folder):
+            filesystem.mark_committed(self.spark, f"{folder}/{buckets.default_count(self.spark)}")
+        return int(filesystem.subfolders(self.spark, folder)[0])
+
+    def _read(self, *parts: tuple[str, int]) -> DataFrame:
+        """Some snapshots and changes as one scan, however many they are."""
         schema = struct(*self.schema, change_type=TEXT, version=LONG)
-        if not versions:
+        if not parts:
             return no_rows(self.spark, schema)
-        reader = use_utc(self.spark).read.schema(schema).option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*(self._folder(kind, version) for version in versions))
+        names = ",".join(self._folder(*part).removeprefix(f"{self.path}/") for part in parts)
+        pattern = f"{self.path}/{{{names}}}"
+        if self.bucket_by:
+            return buckets.read(self.spark, pattern, schema, self.bucket_by, self._bucket_count())
+        return use_utc(self.spark).read.schema(schema).parquet(pattern)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        replace_parquet(rows, self._folder(kind, version))
+        rows = rows.withColumn("version", F.lit(version).cast(LONG))
+        if self.bucket_by:
+            buckets.write(rows, self._folder(kind, version), self.bucket_by, self._bucket_count())
+        else:
+            replace_parquet(rows, self._folder(kind, version))
 
 
 def changes_between(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

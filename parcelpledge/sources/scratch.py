@@ -14,7 +14,7 @@ from parcelpledge.sources.filesystem import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The folders that ``materialize`` made in this process: by table, and for the current job.
+# The working folders that this process has made: by table, and for the current job.
 # Nothing else is ever removed.
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _job_folders: ContextVar[list[str]] = ContextVar("job_folders")
@@ -46,16 +46,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/parcelpledge/{application}/{unique_name(label)}"
 
 
+def new_working_folder(spark: SparkSession, label: str) -> str:
+    """A ``new_folder`` that goes when the surrounding ``working_tables`` block ends."""
+    path = new_folder(spark, label)
+    _job_folders.get([]).append(path)
+    return path
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table and continue from that table.
 
     Later steps can read it repeatedly, survive lost executors, and see its real size.
     """
-    path = new_folder(rows.sparkSession, label)
+    path = new_working_folder(rows.sparkSession, label)
     rows.write.parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _folders[table] = path
-    _job_folders.get([]).append(path)
     return table
 
 

@@ -8,6 +8,7 @@ from parcelpledge.functions.money import credit_for
 from parcelpledge.functions.scans import succeeded
 from parcelpledge.operators import cleaning, delivery, liability
 from parcelpledge.schemas import DATE, DOUBLE, INT, TEXT, struct
+from parcelpledge.sources import buckets
 from parcelpledge.sources.keyed_table import KeyedTable, changes_between
 from parcelpledge.sources.scratch import materialize
 from parcelpledge.streaming import runtime
@@ -22,7 +23,7 @@ def alert_table(spark: SparkSession, folder: str) -> KeyedTable:
         days_late=INT,
         credit_liability=DOUBLE,
     )
-    return KeyedTable(spark, folder, schema, ["shipment_id"])
+    return KeyedTable(spark, folder, schema, ["shipment_id"], bucket_by=["shipment_id"])
 
 
 def _guarantees(shipments: DataFrame, billing: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def start_alerts(
     A batch stores only real changes, so a repeated scan or a restart never repeats an alert.
     """
     table = alert_table(scans.sparkSession, folder)
-    guarantees = materialize(_guarantees(shipments, billing), "guarantees")
+    guarantees = buckets.materialize(_guarantees(shipments, billing), "guarantees", ["shipment_id"])
     deliveries = (
         delivery.all_attempts(scans)
         .where(succeeded() & F.isnotnull("shipment_id"))
@@ -50,9 +51,9 @@ def start_alerts(
     )
 
     def revise(batch: DataFrame, version: int) -> None:
-        delivered = runtime.log_batch(table.spark, batch, f"{folder}/deliveries", version)
+        delivered = materialize(batch, "deliveries")
         due = (
-            delivered.join(guarantees, "shipment_id")
+            guarantees.join(delivered.hint("shuffle_hash"), "shipment_id")
             .withColumn("days_late", F.date_diff("delivery_date", "promised_delivery_date"))
             .where(F.col("days_late") > 0)
         )

@@ -1,34 +1,26 @@
 """Keep the shipment fact current from the scan stream.
 
-Spark's state remembers every event id, and turns the scans into a ledger of attempts that start or
-stop counting. Each stored row carries its attempt summary, so a new attempt is simply folded in.
-Only when a shipment loses its first attempt or a success is it recounted from the ledger; a busy
-test label therefore doesn't drag its history through every batch.
+Spark's state remembers every event id, and turns the scans into the entries that
+``operators.deltas`` describes. Each stored row carries its attempt summary for those to be folded
+into. The table and its ledger are bucketed, so a batch shuffles only its own rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from parcelpledge.functions.scans import is_attempt, scan_time
-from parcelpledge.operators import delivery, keys, liability
+from parcelpledge.operators import deltas, liability
 from parcelpledge.operators.delivery import SUMMARY
-from parcelpledge.operators.skew import lookup, salted_join
-from parcelpledge.schemas import FINAL_SHIPMENTS, SCAN_EVENTS, struct
-from parcelpledge.session import cached
+from parcelpledge.schemas import FINAL_SHIPMENTS, struct
 from parcelpledge.sources.keyed_table import KeyedTable
-from parcelpledge.sources.tables import no_rows
+from parcelpledge.sources.scratch import materialize
 from parcelpledge.streaming import runtime
 
 
-def _no_attempts(spark: SparkSession) -> DataFrame:
-    return delivery.summarise_attempts(delivery.all_attempts(no_rows(spark, SCAN_EVENTS)))
-
-
 def refreshed_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored rows: the fact's columns followed by the attempt summary."""
-    schema = struct(*FINAL_SHIPMENTS, *_no_attempts(spark).select(*SUMMARY).schema.toNullable())
-    return KeyedTable(spark, folder, schema, ["shipment_id"])
+    schema = struct(*FINAL_SHIPMENTS, *deltas.summary_schema(spark))
+    return KeyedTable(spark, folder, schema, ["shipment_id"], bucket_by=["shipment_id"])
 
 
 def read_refreshed(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,52 +31,25 @@ def read_refreshed(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_entries(scans: DataFrame) -> DataFrame:
     """The attempts that begin to count with a batch, and those it makes ``withdrawn``.
 
-    Only an event id's very first scan can ever have counted, so the state keeps that one. Within a
-    stream ``current_timestamp`` is the batch's recorded start, which a replay keeps.
+    Only an event id's very first scan can ever have counted, so the state keeps that one. It is
+    withdrawn once: by the batch that brings the second scan, unless that also brought the first.
     """
-    details = F.struct("shipment_id", scan_time().alias("attempt_time"), "attempt_result")
-    attempt = F.when(is_attempt(), details).alias("attempt")
-    sightings = (
-        scans.where(F.isnotnull("event_id"))
-        .select("event_id", F.current_timestamp().alias("seen_at"), attempt)
+    seen = (
+        deltas.sightings(scans)
+        .withColumn("batch", runtime.batch_number())
         .groupBy("event_id")
         .agg(
-            F.min(F.struct("seen_at", "attempt")).alias("first"),
-            F.max("seen_at").alias("last_seen_at"),
-            (F.count("*") > 1).alias("withdrawn"),
+            F.min(F.struct("batch", "attempt")).alias("first"),
+            F.max("batch").alias("last_batch"),
+            F.sum("batch").alias("batch_sum"),
+            F.count("*").alias("copies"),
         )
     )
-    never_counted = F.col("withdrawn") & (F.col("first.seen_at") == F.col("last_seen_at"))
-    identified = sightings.where(F.isnotnull("first.attempt") & ~never_counted)
-    anonymous = delivery.all_attempts(scans.where(F.isnull("event_id")))
-    return identified.select("event_id", "first.attempt.*", "withdrawn").unionByName(
-        anonymous.withColumn("withdrawn", F.lit(False))
-    )
-
-
-def _fold_in(table: KeyedTable, entries: DataFrame) -> DataFrame:
-    """The stored rows that ``entries`` touch, with new attempts added to their summaries.
-
-    ``is_stale`` marks a summary that rests on an attempt that has been withdrawn.
-    """
-    gained = delivery.packed_summary(entries.where(~F.col("withdrawn")), "gained")
-    lost = delivery.packed_summary(entries.where("withdrawn"), "lost")
-    stale = (F.col("lost.successes") > 0) | (F.col("lost.first_attempt") <= F.col("first_attempt"))
-    return (
-        table.read(only=entries)
-        .join(gained, "shipment_id", "left")
-        .join(lost, "shipment_id", "left")
-        .withColumns({"is_stale": stale.eqNullSafe(True), **delivery.merged_summary("gained")})
-        .drop("gained", "lost")
-    )
-
-
-def _recount(stale: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Replace these rows' summaries by those of their attempts that were never withdrawn."""
-    history = lookup(ledger, stale.select("shipment_id"), "shipment_id", "left_semi")
-    withdrawn = keys.distinct_keys(history.where("withdrawn"), "event_id")
-    standing = salted_join(history, withdrawn, "event_id", "left_anti", hot=[None])
-    return stale.drop(*SUMMARY).join(delivery.summarise_attempts(standing), "shipment_id", "left")
+    first, last, repeats = F.col("first.batch"), F.col("last_batch"), F.col("copies") - 1
+    all_repeats_are_new = (first < last) & (F.col("batch_sum") == first + repeats * last)
+    changed = seen.where((repeats == 0) | all_repeats_are_new)
+    changed = changed.select("event_id", "first.attempt", (repeats > 0).alias("withdrawn"))
+    return deltas.entries(changed, scans)
 
 
 def start_refreshing(
@@ -92,25 +57,15 @@ def start_refreshing(
 ) -> StreamingQuery:
     """Start with every clean booking undelivered, then upsert the shipments that scans affect."""
     spark = scans.sparkSession
-    table, ledger = refreshed_table(spark, folder), f"{folder}/ledger"
-    undelivered = liability.outcomes_from_summary(shipments, _no_attempts(spark))
+    table, ledger = refreshed_table(spark, folder), deltas.ledger_table(spark, f"{folder}/ledger")
+    undelivered = liability.outcomes_from_summary(shipments, deltas.no_attempts(spark))
     table.create(liability.calculate_credit_liability(liability.with_bill(undelivered, billing)))
 
-    def upsert(summarised: DataFrame, version: int) -> None:
+    def refresh(batch: DataFrame, version: int) -> None:
+        entries = materialize(batch, "ledger_entries")
+        ledger.apply(deltas.ledger_changes(entries, version), version)
+        summarised = deltas.fold_in(table.read(only=entries), entries, ledger)
         assessed = liability.calculate_credit_liability(liability.with_outcome(summarised))
         table.upsert(assessed, version)
 
-    def refresh(batch: DataFrame, version: int) -> None:
-        entries = runtime.log_batch(spark, batch, ledger, version)
-        touched = _fold_in(table, entries)
-        if entries.where("withdrawn").isEmpty():
-            upsert(touched, version)
-            return
-        with cached(touched):
-            rows, stale = touched.where(~F.col("is_stale")), touched.where("is_stale")
-            if stale.count():
-                history = runtime.read_output(spark, ledger, entries.schema)
-                rows = rows.unionByName(_recount(stale, history))
-            upsert(rows, version)
-
     return runtime.start_maintaining(ledger_entries(scans), table, live, refresh)

@@ -12,6 +12,7 @@ from parcelpledge.operators import extraction, keys
 from parcelpledge.operators.extraction import PART, RECORDS
 from parcelpledge.operators.skew import lookup
 from parcelpledge.schemas import DATE, INT, LONG, SCAN_EVENTS, TEXT, struct
+from parcelpledge.sources import buckets
 from parcelpledge.sources.scratch import materialize
 from parcelpledge.streaming import runtime
 
@@ -98,12 +99,17 @@ def read_deduplicated(spark: SparkSession, folder: str, part: str = RECORDS) ->
 def start_routing(
     scans: DataFrame, shipments: DataFrame, folder: str, live: bool = False
 ) -> StreamingQuery:
-    """Append scans to ``route=valid`` or, if not booked at the start, to ``route=orphaned``."""
-    booked = materialize(keys.distinct_keys(shipments, "shipment_id"), "booked_labels")
-    routes = booked.withColumn("route", F.lit(VALID))
+    """Append scans to ``route=valid`` or, if not booked at the start, to ``route=orphaned``.
+
+    A batch first finds which of its own labels are booked, so the booked ones are never shuffled.
+    """
+    label = ["shipment_id"]
+    booked = buckets.materialize(keys.distinct_keys(shipments, *label), "booked_labels", label)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        routed = lookup(batch, routes, "shipment_id").fillna({"route": ORPHANED})
+        known = materialize(buckets.look_up(booked, batch, label), "known_labels")
+        routes = known.withColumn("route", F.lit(VALID))
+        routed = lookup(batch, routes, *label).fillna({"route": ORPHANED})
         runtime.write_batch(routed, folder, batch_id, "route")
 
     return runtime.start_batches(scans, folder, live, store)

@@ -12,16 +12,21 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from parcelpledge.session import use_utc
+from parcelpledge.session import send_with_tasks, use_utc
 from parcelpledge.sources import filesystem
 from parcelpledge.sources.keyed_table import KeyedTable
+from parcelpledge.sources.scratch import working_tables
 from parcelpledge.sources.tables import no_rows
 
+send_with_tasks(__name__)
+
 LIVE_INTERVAL = "60 seconds"
 
 _STATE_SETTINGS = {
@@ -65,7 +70,12 @@ def start_appending(rows: DataFrame, folder: str, live: bool, *partition_by: str
 
 def start_batches(rows: DataFrame, folder: str, live: bool, handle: BatchHandler) -> StreamingQuery:
     """Give each micro-batch's new or changed rows to ``handle``, which must tolerate a replay."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(handle)
+
+    def tidily(batch: DataFrame, batch_id: int) -> None:
+        with working_tables(batch.sparkSession):
+            handle(batch, batch_id)
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(tidily)
     return _start(rows, writer, folder, live)
 
 
@@ -87,9 +97,6 @@ def start_maintaining(
 
 def write_batch(rows: DataFrame, folder: str, batch_id: int, *partition_by: str) -> None:
     """Append one batch to a Parquet folder in such a way that its replay replaces it."""
-    if not partition_by:
-        rows.write.parquet(f"{folder}/batch={batch_id}", "overwrite")
-        return
     writer = rows.withColumn("batch", F.lit(batch_id)).write.partitionBy(*partition_by, "batch")
     writer.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite")
 
@@ -101,7 +108,13 @@ def read_output(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     return use_utc(spark).read.schema(schema).parquet(folder).select(*schema.names)
 
 
-def log_batch(spark: SparkSession, batch: DataFrame, folder: str, batch_id: int) -> DataFrame:
-    """Append a stateful batch to a log and continue from there, so that it is computed once."""
-    write_batch(batch, folder, batch_id)
-    return read_output(spark, f"{folder}/batch={batch_id}", batch.schema)
+def batch_number() -> Column:
+    """The number of the micro-batch that a row arrives in. Unlike a clock, it never goes back.
+
+    Spark has no function for it, but tells it to every task.
+    """
+
+    def number(rows: pa.Array) -> pa.Array:
+        return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))
+
+    return F.arrow_udf(number, "long")(F.lit(True))

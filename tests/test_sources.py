@@ -8,17 +8,18 @@ from unittest.mock import Mock
 import pytest
 
 from parcelpledge.schemas import FINAL_SHIPMENTS, INT, SHIPMENTS, TEXT, struct
+from parcelpledge.session import run_together
 from parcelpledge.sources import csv_files, final_table, jdbc, scratch
 from parcelpledge.sources.keyed_table import KeyedTable, changes_between
 from parcelpledge.sources.tables import read_table
 from tests.compare import assert_same_rows
-from tests.rows import add_files, booking, by_key, table
+from tests.rows import add_files, add_text, booking, by_key, table
 
 # Made up to hit every special case of CSV quoting.
 HARD_TEXTS = [
     *(None, "", " ", " padded ", "\t", "a,b", '"', '""', 'say "hi"', '",', "\\", '\\"', "\\N"),
     *("one\ntwo", "one\r\ntwo", "one\rtwo", "end\r", "\n", "#note", "null", "NULL", "\x00", "﻿x"),
-    *("Zoë", "Zoë", "\U0001f4e6", " ", "long " * 20_000, "shipment_id"),
+    *("Zoë", "Zoë", "\U0001f4e6", " ", "long " * 20_000, "shipment_id", 'a\x00"b'),
 ]
 
 
@@ -40,12 +41,25 @@ def test_staged_csv_restores_every_value(spark, root, hard_bookings):
 
 def test_an_export_keeps_all_text_but_writes_empty_text_as_null(spark, root, hard_bookings):
     csv_files.export_csv(hard_bookings, root)
-    fields = csv_files.read_csv_fields(spark, root, SHIPMENTS, multi_line=True)
+    fields = csv_files.read_csv_fields(spark, root, SHIPMENTS)
     expected = [(text or None,) * 2 + (flag,) for text in HARD_TEXTS for flag in ("t", "f", None)]
     exported = fields.select("shipment_id", "region", "is_guaranteed")
     assert_same_rows(exported, [*expected, [None] * 3])
 
 
+def test_outside_lines_are_read_one_by_one_even_beside_an_export(spark, root):
+    csv_files.export_csv(table(spark, "shipments", [booking("A", region="North\nEast")]), root)
+    # Deliberately damaged lines: a torn record, a blank one and two with far too many fields.
+    torn = ['B,2024-03-04 09:30:00,2024-03-07,"North', 'East",,GROUND,t,2.5']
+    wide = [f"C,,,{region},,,," + ",x" * 100_000 for region in ("plain", '"one\rtwo"')]
+    add_text(f"{root}/outside.csv", ",".join(SHIPMENTS.names), *torn, "", *wide, '"D",,,end\r')
+    fields = csv_files.read_csv_fields(spark, root, SHIPMENTS)
+    expected = [("A", "North\nEast"), (None, None), ('East"', "t"), (None, None), ("C", "plain")]
+    expected += [("C", "one\rtwo"), ("D", "end")]
+    assert_same_rows(fields.select("shipment_id", "region"), expected)
+    assert_same_rows(fields.where("shipment_id IS NULL").select("line_text"), [[torn[0]], [""]])
+
+
 def test_an_export_is_spelled_like_a_database_dump(spark, root):
     csv_files.export_csv(table(spark, "shipments", [booking("A", region="")]).coalesce(1), root)
     (file,) = Path(root).glob("*.csv")
@@ -94,8 +108,9 @@ def counts(spark, **values):
     return table(spark, COUNTS, ({"key": key, "count": count} for key, count in values.items()))
 
 
-def test_a_keyed_table_follows_its_changes_across_a_compaction(spark, root):
-    stored = KeyedTable(spark, root, COUNTS, ["key"], compact_after=3)
+@pytest.mark.parametrize("bucket_by", [[], ["key"]])
+def test_a_keyed_table_follows_its_changes_across_a_compaction(spark, root, bucket_by):
+    stored = KeyedTable(spark, root, COUNTS, ["key"], bucket_by, compact_after=3)
     assert stored.read().count() == 0
     stored.create(counts(spark, a=1, b=1))
     states = [{"a": 2, "c": None}, {"a": 2, "b": 5, "c": None}, {"b": 6}, {"a": 9, "b": 6}]
@@ -108,7 +123,7 @@ def test_a_keyed_table_follows_its_changes_across_a_compaction(spark, root):
     assert_same_rows(stored.read(only=counts(spark, b=0, c=0)), [("b", 6)])
     expired = [folder.removeprefix(root) for folder in stored.superseded()]
     assert expired == ["/snapshots/version=0", "/changes/version=1", "/changes/version=2"]
-    assert_same_rows(spark.read.parquet(stored.compact()), states[-1].items())
+    assert_same_rows(spark.read.parquet(stored.compact()).drop("version"), states[-1].items())
 
 
 def test_a_keyed_table_ignores_a_repeated_or_unfinished_version(spark, root):
@@ -128,6 +143,29 @@ def test_working_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert_same_rows(stored, [("a", 1)])
 
 
+def test_a_bucketed_table_keeps_its_buckets_in_a_session_with_other_partitions(spark, root):
+    KeyedTable(spark, root, COUNTS, ["key"], ["key"]).create(counts(spark, a=1, b=1, c=1, d=1))
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "7")
+    stored = KeyedTable(other, root, COUNTS, ["key"], ["key"])
+    stored.upsert(counts(other, b=2, c=2), 1)
+    assert by_key(stored.read(only=counts(other, a=0, c=0, e=0)), "key", "count") == {"a": 1, "c": 2}
+
+
+def test_a_job_removes_its_own_working_tables_and_no_others(spark):
+    def folder_of(rows) -> Path:
+        return Path(rows.inputFiles()[0].removeprefix("file:")).parent
+
+    earlier = scratch.materialize(counts(spark, a=1), "earlier")
+    with scratch.working_tables(spark):
+        [own] = run_together(spark, [lambda: scratch.materialize(earlier, "own")])
+    assert folder_of(earlier).exists() and not folder_of(own).exists()
+    with pytest.raises(KeyError):
+        scratch.release(spark.read.parquet(str(folder_of(earlier))))
+    scratch.release(earlier)
+    assert not folder_of(earlier).exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = Mock()

@@ -8,6 +8,7 @@ import pytest
 
 from parcelpledge.jobs.extract import raw_scan_lines
 from parcelpledge.jobs.zones import Zones
+from parcelpledge.operators import deltas
 from parcelpledge.plans.specs import spec_sql
 from parcelpledge.sources.tables import read_table, stream_table
 from parcelpledge.streaming import alerts, final_refresh, ingest
@@ -152,3 +153,25 @@ def test_later_scans_undo_earlier_results_and_touch_only_their_shipments(any_spa
     }
     table = final_refresh.refreshed_table(any_spark, feed.folder)
     assert set(by_key(table.changes(table.version), "shipment_id", "fda")) == set(labels[:3])
+
+
+def test_an_attempt_is_withdrawn_once_even_if_the_clock_goes_back(spark, tmp_path):
+    feed = Feed(spark, "refresh", tmp_path, shipments=[booking("A")], billing=[])
+    feed.deliver(scan_events=[attempt("1", "A", EARLY), attempt("2", "A", LATE)])
+
+    # Replaying the batch under a start time far ahead makes all later batches seem earlier.
+    feed.forget_last_commit()
+    offsets = Path(feed.folder, "_checkpoint", "offsets")
+    ahead = (offsets / "0").read_text().replace('"batchTimestampMs":1', '"batchTimestampMs":3')
+    (offsets / "0").write_text(ahead)
+    (offsets / ".0.crc").unlink()
+
+    for _ in range(2):
+        feed.deliver(scan_events=[scan("2", "ELSEWHERE")])
+        assert by_key(feed.stored(), "shipment_id", "is_breached") == {"A": False}
+    feed.deliver(scan_events=[attempt("3", "A", LATE)])
+    assert by_key(feed.stored(), "shipment_id", "is_breached") == {"A": None}
+
+    ledger = deltas.ledger_table(spark, f"{feed.folder}/ledger")
+    standing = spark.read.parquet(ledger.compact()).select("entry")
+    assert_same_rows(standing, [("event 1",), ("event 3",)])
