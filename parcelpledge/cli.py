@@ -2,10 +2,13 @@
 
 import argparse
 import inspect
+import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +29,11 @@ from parcelpledge.operators.liability import SuccessPolicy
 from parcelpledge.plans.catalog import QUERIES
 from parcelpledge.schemas import SOURCE_TABLES
 from parcelpledge.session import build_session
+from parcelpledge.sources import jdbc
 from parcelpledge.sources.filesystem import Unfinished
 from parcelpledge.sources.final_table import read_final, register_final, tier_liability
 from parcelpledge.sources.keyed_table import OutOfOrder
+from parcelpledge.sources.scratch import working_tables
 from parcelpledge.sources.tables import read_table, read_tables
 from parcelpledge.streaming.catalog import STREAMS
 
@@ -51,7 +56,15 @@ _ARGUMENTS = {
     "root": {"help": "the storage root"},
     "source": {"help": "a folder of <table>.parquet inputs"},
     "--source": {"help": "read this folder of <table>.parquet inputs instead of the root's own"},
-    "--multi-line": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
+    "--multi-line": {"action": "store_true", "help": "outside CSV has line breaks within quotes"},
+    "--jdbc-url": {"help": "read the operational tables from this database"},
+    "--jdbc-options": {"type": Path, "help": "a JSON file of JDBC options, such as the login"},
+    "--connections": {"type": int, "default": 16, "help": "per table (default: %(default)s)"},
+    "--since": {
+        "type": date.fromisoformat,
+        "default": date(2010, 1, 1),
+        "help": "about the first booking day; it only balances the connections",
+    },
     "--policy": {
         "choices": [policy.value for policy in SuccessPolicy],
         "default": SuccessPolicy.QUARANTINE,
@@ -158,11 +171,12 @@ def seed(spark: SparkSession, args: Namespace) -> None:
     OperationalStore(spark, args.root).create_from(args.source)
 
 
-@_takes("root", "name", "shipment_files", "billing_files")
+@_takes("root", "name", "shipment_files", "billing_files", "--multi-line")
 def import_history(spark: SparkSession, args: Namespace) -> DataFrame:
     """Import historical CSV files into the operational tables."""
     store = OperationalStore(spark, args.root)
-    outcomes = store.import_history(args.name, args.shipment_files, args.billing_files)
+    files = args.shipment_files, args.billing_files
+    outcomes = store.import_history(args.name, *files, args.multi_line)
     return outcomes.groupBy("table_name", "outcome").count()
 
 
@@ -174,10 +188,20 @@ def intake(spark: SparkSession, args: Namespace) -> DataFrame:
     return outcomes.groupBy("outcome").count()
 
 
-@_takes("root", "--source")
+@_takes("root", "--source", "--jdbc-url", "--jdbc-options", "--connections", "--since")
 def sync(spark: SparkSession, args: Namespace) -> None:
-    """Refresh the warehouse from the operational tables."""
+    """Refresh the warehouse from the operational tables, a folder or a database."""
     snapshot = partial(read_table, spark, args.source) if args.source else None
+    if args.jdbc_url:
+        snapshot = partial(
+            jdbc.read_snapshot,
+            spark,
+            args.jdbc_url,
+            first=args.since,
+            last=date.today(),
+            connections=args.connections,
+            properties=args.jdbc_options and json.loads(args.jdbc_options.read_text()),
+        )
     warehouse.run_sync(spark, args.root, snapshot)
 
 
@@ -187,11 +211,12 @@ def unload(spark: SparkSession, args: Namespace) -> None:
     warehouse.run_unload(spark, args.root, args.source)
 
 
-@_takes("root", "history", "--source")
+@_takes("root", "history", "--source", "--policy")
 def backfill_scans(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Add the scan history to the raw zone and rebuild the final table."""
+    """Add the scan history to the raw zone, rebuild, and publish the gain per quarter."""
     history = read_table(spark, args.history, "scan_events")
-    return backfill_scan_history(spark, args.root, history, args.source).orderBy("quarter")
+    gain = backfill_scan_history(spark, args.root, history, args.source, args.policy)
+    return gain.orderBy("quarter", ascending=False)
 
 
 @_takes("root", "number", "delivery", "--source")
@@ -249,8 +274,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("parcelpledge").setLevel(logging.INFO)
     spark = build_session(args.master, dict(each.partition("=")[::2] for each in args.conf))
     try:
-        if (result := args.command(spark, args)) is not None:
-            result.show(_SHOWN_ROWS, truncate=40)
+        with working_tables(spark):
+            if (result := args.command(spark, args)) is not None:
+                result.show(_SHOWN_ROWS, truncate=40)
     except _EXPLAINED_FAILURES as error:
         log.error("%s %s", error, error.__cause__ or "")
         return 1

@@ -21,6 +21,9 @@ DECILES = tuple(range(1, 10))
 _SEASONAL_WEIGHTS = (0.0, 0.2, 0.4, 0.6, 0.8, 1.0)
 _SIZE_EXPONENTS = (0.5, 1.0)
 
+# A perfectly regular past is no guarantee: deciles lie at least this share of the size apart.
+_LEAST_STEP = 0.001
+
 
 def pinball_loss(actual: Column, prediction: Column, decile: Column) -> Column:
     """The loss that is smallest in expectation when ``prediction`` is the true decile."""
@@ -28,6 +31,11 @@ def pinball_loss(actual: Column, prediction: Column, decile: Column) -> Column:
     return F.greatest(miss * decile / 10, miss * (decile - 10) / 10)
 
 
+def floored(prediction: Column) -> Column:
+    """The prediction, but at least 0 for a series whose past has never been below that."""
+    return F.greatest(prediction, F.when(F.col("lowest") >= 0, 0.0))
+
+
 def _future_months(windows: DataFrame) -> DataFrame:
     """One row per month to predict, with what its window's context says about it."""
     return windows.withColumn("level", array_mean(F.col("context"))).select(
@@ -35,6 +43,7 @@ def _future_months(windows: DataFrame) -> DataFrame:
         "first_month",
         "level",
         "scale",
+        "lowest",
         F.posexplode(F.arrays_zip("context", "future")).alias("step", "pair"),
         F.col("pair.context").alias("year_before"),
         F.col("pair.future").alias("actual"),
@@ -98,6 +107,8 @@ class QuantileModel:
     def predict(self, windows: DataFrame) -> DataFrame:
         """The deciles of every future month of the windows, beside its actual value."""
         spread = F.pow("scale", self.size_exponent) * F.col("offset")
+        learned = floored(_expected(F.lit(self.seasonal_weight)) + spread)
+        least_spread = (F.col("place") - len(DECILES) // 2) * _LEAST_STEP * F.col("scale")
         return (
             _future_months(windows)
             .select("*", F.posexplode(F.lit(list(self.offsets))).alias("place", "offset"))
@@ -106,7 +117,7 @@ class QuantileModel:
                 MONTH.label(F.add_months("first_month", "step")).alias("period"),
                 (F.col("place") + 1).alias("decile"),
                 "actual",
-                (_expected(F.lit(self.seasonal_weight)) + spread).alias("prediction"),
+                floored(learned + least_spread).alias("prediction"),
             )
         )
 

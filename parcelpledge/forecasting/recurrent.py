@@ -1,8 +1,8 @@
 """Does knowing the tier help a recurrent forecaster? Train one with it and one without.
 
-Training is data-parallel. Spark cuts the series into windows and deals them into shards of bounded
-size. Each shard's task improves the current weights for a few epochs, Spark averages the results,
-and the next pass starts from that average. Only the weights ever leave the executors.
+Training is data-parallel. Spark cuts the series into windows and deals them into shards. Each
+shard's task improves the current weights for a few epochs, Spark averages the results, and the next
+pass starts from that average. Only the weights, 32 for each tier, ever leave the executors.
 """
 
 import math
@@ -10,10 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelpledge.forecasting.quantiles import DECILES, decile_scores
+from parcelpledge.forecasting.quantiles import DECILES, decile_scores, floored
 from parcelpledge.forecasting.recurrent_cell import Batch, Network
 from parcelpledge.forecasting.series import CONTEXT, HORIZON
 from parcelpledge.functions.periods import MONTH
@@ -24,18 +24,19 @@ send_with_tasks(__name__)
 PLAIN, WITH_TIER = "without_category", "with_category"
 
 _COVARIATES = 4
-_WINDOWS_PER_SHARD = 2_048
-_MIN_SHARDS = 4
-# Beyond this many tiers, codes share category weights, which bounds the model's size.
-_CATEGORY_SLOTS = 1_024
 
 Weights = dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Training:
-    """How both variants are trained and sampled."""
+    """How both variants are trained and sampled.
 
+    So many ``shards`` are trained apart and averaged, which shapes the model, so their number never
+    changes by itself. A task holds a shard: choose more once there are over a million windows.
+    """
+
+    shards: int = 4
     epochs: int = 100
     epochs_per_pass: int = 20
     batch_size: int = 64
@@ -57,7 +58,7 @@ def _examples(windows: DataFrame) -> DataFrame:
         year_before = F.coalesce(F.get("context", step - 12) / unit, F.lit(1.0))
         return F.array(F.sin(angle), F.cos(angle), F.log1p("scale") / 10, year_before - 1)
 
-    category = F.when(F.col("variant") == PLAIN, 0).otherwise(F.col("code") % _CATEGORY_SLOTS)
+    category = F.when(F.col("variant") == PLAIN, 0).otherwise(F.col("code"))
     steps = F.lit(list(range(CONTEXT + HORIZON)))
     return (
         windows.withColumn("variant", F.explode(F.lit([PLAIN, WITH_TIER])))
@@ -112,18 +113,16 @@ def _training_pass(shards: DataFrame, weights: Weights, done: int, plan: Trainin
 def train(windows: DataFrame, plan: Training = Training()) -> Weights:
     """Both variants' weights, learned from the windows that aren't held out."""
     usable = windows.where(~F.col("held_out") & (F.col("scale") > 0))
-    count = usable.count()
-    slots = min((windows.agg(F.max("code")).first()[0] or 0) + 1, _CATEGORY_SLOTS)
+    tiers = (windows.agg(F.max("code")).first()[0] or 0) + 1
     weights = {
         variant: Network.initial(_COVARIATES, categories, plan.seed).weights
-        for variant, categories in ((PLAIN, 1), (WITH_TIER, slots))
+        for variant, categories in ((PLAIN, 1), (WITH_TIER, tiers))
     }
-    if not count:
+    if usable.isEmpty():
         return weights
-    shard_count = max(_MIN_SHARDS, math.ceil(count / _WINDOWS_PER_SHARD))
-    shard = F.pmod(F.hash("code", "first_month"), shard_count)
+    shard = F.pmod(F.hash("code", "first_month"), plan.shards)
     dealt = _examples(usable).withColumn("shard", shard)
-    with cached(dealt.repartition(len(weights) * shard_count, "variant", "shard")) as shards:
+    with cached(dealt.repartition(len(weights) * plan.shards, "variant", "shard")) as shards:
         for done in range(0, plan.epochs, plan.epochs_per_pass):
             weights = _training_pass(shards, weights, done, plan)
     return weights
@@ -154,13 +153,38 @@ def predict(windows: DataFrame, weights: Weights, plan: Training = Training()) -
             MONTH.label(F.add_months("first_month", step)).alias("period"),
             (decile + 1).alias("decile"),
             F.get("future", step).alias("actual"),
-            "prediction",
+            floored(F.col("prediction")).alias("prediction"),
         )
     )
 
 
-def category_trial(windows: DataFrame, plan: Training = Training()) -> DataFrame:
-    """Each variant's errors on the held-out year; no rows if the series are too short."""
-    forecasts = predict(windows.where("held_out"), train(windows, plan), plan)
+def save(spark: SparkSession, weights: Weights, path: str) -> None:
+    """Store both variants' weights in a new model folder."""
+    rows = [(variant, values.tolist()) for variant, values in weights.items()]
+    table = spark.createDataFrame(rows, "variant string, weights array<double>")
+    table.coalesce(1).write.parquet(f"{path}/weights")
+
+
+def load(spark: SparkSession, path: str) -> Weights:
+    """The weights that ``save`` stored."""
+    rows = spark.read.parquet(f"{path}/weights").collect()
+    return {row.variant: np.array(row.weights) for row in rows}
+
+
+def fit_and_test(windows: DataFrame, path: str, plan: Training = Training()) -> DataFrame:
+    """Train, and return the deciles of the held-out year; no rows if the series are too short.
+
+    The new folder ``path`` gets the ``weights``, the ``tiers`` with their codes and the ``deciles``.
+    """
+    spark = windows.sparkSession
+    save(spark, train(windows, plan), path)
+    windows.select("service_tier", "code").distinct().write.parquet(f"{path}/tiers")
+    forecasts = predict(windows.where("held_out"), load(spark, path), plan)
+    forecasts.write.parquet(f"{path}/deciles")
+    return spark.read.schema(forecasts.schema).parquet(f"{path}/deciles")
+
+
+def category_trial(forecasts: DataFrame) -> DataFrame:
+    """Each variant's errors on the deciles of ``fit_and_test``, with the better one marked."""
     both = Window.orderBy("mean_weighted_quantile_loss", F.col("variant") == WITH_TIER)
     return decile_scores(forecasts, "variant").withColumn("is_best", F.row_number().over(both) == 1)

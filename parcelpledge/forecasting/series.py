@@ -97,6 +97,7 @@ def context_windows(records: DataFrame) -> DataFrame:
             F.slice("target", F.col("origin") - CONTEXT + 1, CONTEXT).alias("context"),
             F.slice("target", F.col("origin") + 1, HORIZON).alias("future"),
             _scale(F.slice("target", 1, F.col("origin"))).alias("scale"),
+            F.array_min(F.slice("target", 1, F.col("origin"))).alias("lowest"),
         )
     )
 

@@ -13,10 +13,10 @@ from parcelpledge.forecasting import evaluation, features, outlook, recurrent, s
 from parcelpledge.forecasting.frame import forecast_frame
 from parcelpledge.forecasting.quantiles import QuantileModel, decile_scores
 from parcelpledge.functions.periods import MONTH, QUARTER
+from parcelpledge.jobs.load import final_as_of
 from parcelpledge.jobs.zones import Zones
 from parcelpledge.models import breach_risk, fda_effects
 from parcelpledge.operators import finance_reports, ops_reports
-from parcelpledge.operators.liability import latest_booking
 from parcelpledge.session import run_together
 from parcelpledge.sources.final_table import read_final
 from parcelpledge.sources.tables import replace_parquet
@@ -37,7 +37,7 @@ def _publish(spark: SparkSession, root: str, **recipes: Callable[[], DataFrame])
 def run_gold(spark: SparkSession, root: str) -> DataFrame:
     """Publish the Operations reports and the Finance forecasts, and count their rows."""
     final = read_final(spark, Zones(root).final)
-    as_of = latest_booking(final)
+    as_of = final_as_of(spark, root)
     frame = forecast_frame(final, as_of)
     months = frame.where(F.col("grain") == MONTH.name)
     lagged = features.lagged_rates(final, as_of)
@@ -59,20 +59,22 @@ def run_gold(spark: SparkSession, root: str) -> DataFrame:
 def run_training(spark: SparkSession, root: str, version: str) -> DataFrame:
     """Fit the learned models, publish their predictions and errors, and count those rows.
 
-    The quantile and breach-risk models are saved under ``version``, which must be new.
+    The quantile, recurrent and breach-risk models are saved under ``version``, which must be new.
     """
     zones = Zones(root)
     final = read_final(spark, zones.final)
     windows = series.tier_windows(final)
     quantiles = QuantileModel.fit(windows, zones.model("liability_quantiles", version))
     deciles = quantiles.predict(windows.where("held_out"))
-    risk_model = zones.model("breach_risk", version)
+    recurrent_deciles = recurrent.fit_and_test(windows, zones.model("liability_network", version))
+    as_of, risk_model = final_as_of(spark, root), zones.model("breach_risk", version)
     return _publish(
         spark,
         root,
         liability_deciles=lambda: deciles,
         liability_decile_scores=lambda: decile_scores(deciles),
-        category_trial=lambda: recurrent.category_trial(windows),
+        recurrent_deciles=lambda: recurrent_deciles,
+        category_trial=lambda: recurrent.category_trial(recurrent_deciles),
         fda_effects=lambda: fda_effects.fitted_segments(final),
-        breach_risk=lambda: breach_risk.score_latest_year(final, latest_booking(final), risk_model),
+        breach_risk=lambda: breach_risk.score_latest_year(final, as_of, risk_model),
     )

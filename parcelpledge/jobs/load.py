@@ -1,24 +1,49 @@
 """Load: store the shipment fact."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
 
-from parcelpledge.jobs.transform import LOAD_INPUTS
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from parcelpledge.jobs.transform import LATEST_BOOKING, LOAD_INPUTS
 from parcelpledge.jobs.zones import Zones
-from parcelpledge.operators.liability import SuccessPolicy, assemble_final
+from parcelpledge.operators import liability
+from parcelpledge.operators.liability import SuccessPolicy
+from parcelpledge.session import run_together, use_utc
+from parcelpledge.sources.filesystem import committed
 from parcelpledge.sources.final_table import read_final, write_final
-from parcelpledge.sources.tables import read_written
+from parcelpledge.sources.tables import read_written, replace_parquet, table_path
+
+
+def _read_latest_booking(spark: SparkSession, path: str) -> DataFrame:
+    reader = use_utc(spark).read.schema("booking_timestamp timestamp")
+    return reader.parquet(committed(spark, path))
+
+
+def replace_final(final: DataFrame, bookings: DataFrame, root: str) -> DataFrame:
+    """Replace the root's final table and return it as stored.
 
+    The latest of the uncleaned ``bookings`` is stored with it, as that one may be in quarantine.
+    """
+    spark, zones = final.sparkSession, Zones(root)
+    as_of = partial(replace_parquet, liability.latest_booking_row(bookings), zones.final_as_of)
+    run_together(spark, [partial(write_final, final, zones.final), as_of])
+    return read_final(spark, zones.final)
 
-def replace_final(final: DataFrame, root: str) -> DataFrame:
-    """Replace the root's final table and return it as stored."""
-    path = Zones(root).final
-    write_final(final, path)
-    return read_final(final.sparkSession, path)
+
+def final_as_of(spark: SparkSession, root: str) -> Column:
+    """What reports on the root's final table take as the present."""
+    return liability.latest_booking(_read_latest_booking(spark, Zones(root).final_as_of))
+
+
+def assemble_stored(spark: SparkSession, root: str, policy: SuccessPolicy) -> DataFrame:
+    """The shipment fact that the four stored transform outputs give."""
+    inputs = (read_written(spark, Zones(root).transformed, name) for name in LOAD_INPUTS)
+    return liability.assemble_final(*inputs, policy)
 
 
 def run_load(
     spark: SparkSession, root: str, policy: SuccessPolicy = SuccessPolicy.QUARANTINE
 ) -> DataFrame:
     """Join the four stored transform outputs into the final table, and return it as stored."""
-    inputs = (read_written(spark, Zones(root).transformed, name) for name in LOAD_INPUTS)
-    return replace_final(assemble_final(*inputs, policy), root)
+    latest = _read_latest_booking(spark, table_path(Zones(root).transformed, LATEST_BOOKING))
+    return replace_final(assemble_stored(spark, root, policy), latest, root)

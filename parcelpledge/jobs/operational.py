@@ -2,13 +2,13 @@
 
 A load first stores its verdict on every candidate row, refused ones included, and only then
 appends the accepted rows. Whatever was stopped in between is finished before the next load is
-decided, so no row is doubled and no booking stays without its bill. Run one load at a time.
+decided or a snapshot is taken, so no row is doubled and no booking is passed on without its bill.
+Run one load or snapshot at a time.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from parcelpledge.sources import filesystem
 from parcelpledge.sources.tables import (
     no_rows,
     read_table,
+    read_written,
     replace_parquet,
     table_path,
     write_table,
@@ -45,6 +46,11 @@ class OperationalStore:
             return no_rows(self.spark, TABLES[table])
         return read_table(self.spark, self._folder, table)
 
+    def snapshot(self) -> Callable[[str], DataFrame]:
+        """Finish any stopped load, and return a reader of the then consistent tables by name."""
+        self._finish_stopped_loads()
+        return partial(read_written, self.spark, self._folder)
+
     def create_from(self, source: str) -> None:
         """Start the store as a copy of the two tables in folder ``source``.
 
@@ -63,7 +69,9 @@ class OperationalStore:
 
         run_together(self.spark, (partial(copy, table) for table in missing))
 
-    def import_history(self, load: str, shipment_files: str, billing_files: str) -> DataFrame:
+    def import_history(
+        self, load: str, shipment_files: str, billing_files: str, multi_line: bool = False
+    ) -> DataFrame:
         """Import two folders of CSV exports, and return the outcome of each readable row.
 
         ``load`` names the import. Running it again inserts nothing and gives the same outcomes.
@@ -72,18 +80,22 @@ class OperationalStore:
         folder = f"{self._loads}/{load}"
 
         def extract(table: str, files: str) -> None:
-            if not self._is_decided(load, table):
-                store_parsed(parse_csv_folder(self.spark, files, table), table, folder)
+            store_parsed(parse_csv_folder(self.spark, files, table, multi_line), table, folder)
 
-        def decide(table: str, parent: str | None = None) -> DataFrame:
+        def judge(table: str, parents: DataFrame | None = None) -> DataFrame:
             candidates = read_typed(self.spark, folder, table)
-            parents = self.read(parent) if parent else None
             return admission.decide_import(candidates, self.read(table), parents)
 
-        exports = zip(BOOKING_TABLES, (shipment_files, billing_files))
-        run_together(self.spark, (partial(extract, *export) for export in exports))
-        bookings = self._run(load, "shipments", lambda: decide("shipments"))
-        bills = self._run(load, "billing", lambda: decide("billing", parent="shipments"))
+        def decide_bookings() -> DataFrame:
+            exports = zip(BOOKING_TABLES, (shipment_files, billing_files))
+            run_together(self.spark, (partial(extract, *export) for export in exports))
+            return judge("shipments")
+
+        def decide_bills() -> DataFrame:
+            booked = (self.read("shipments"), self._accepted(load, "shipments"))
+            return judge("billing", DataFrame.union(*(rows.select("shipment_id") for rows in booked)))
+
+        bookings, bills = self._run(load, shipments=decide_bookings, billing=decide_bills)
         outcomes = (
             rows.select(F.lit(table).alias("table_name"), "shipment_id", "outcome")
             for table, rows in zip(BOOKING_TABLES, (bookings, bills))
@@ -105,7 +117,8 @@ class OperationalStore:
 
         inserted = F.col("outcome") == admission.INSERTED
         stored = ("promised_delivery_date", "total_billed")
-        return self._run(load, "requests", decide).select(
+        [verdicts] = self._run(load, requests=decide)
+        return verdicts.select(
             "request_id",
             "shipment_id",
             "outcome",
@@ -120,31 +133,39 @@ class OperationalStore:
     def _loads(self) -> str:
         return f"{self._folder}/loads"
 
-    def _run(self, load: str, kind: str, decide: Callable[[], DataFrame]) -> DataFrame:
-        """Store the verdicts unless an earlier try did, apply them, and return them."""
+    def _run(self, load: str, **deciders: Callable[[], DataFrame]) -> list[DataFrame]:
+        """Store all the load's verdicts unless an earlier try did, apply them, and return them."""
         self._finish_stopped_loads()
-        if not self._is_decided(load, kind):
-            replace_parquet(decide(), self._verdicts(load, kind))
-            self._apply(load, kind, resuming=False)
-        return self.spark.read.parquet(self._verdicts(load, kind))
+        if not all(self._is_decided(load, kind) for kind in deciders):
+            for kind, decide in deciders.items():
+                replace_parquet(decide(), self._verdicts(load, kind))
+            for kind in deciders:
+                self._apply(load, kind, resuming=False)
+        return [self.spark.read.parquet(self._verdicts(load, kind)) for kind in deciders]
 
     def _finish_stopped_loads(self) -> None:
-        for load, kind in product(filesystem.subfolders(self.spark, self._loads), _TARGETS):
-            applied = filesystem.is_committed(self.spark, self._applied(load, kind))
-            if not applied and self._is_decided(load, kind):
-                self._apply(load, kind, resuming=True)
+        for load in filesystem.subfolders(self.spark, self._loads):
+            for kind in _TARGETS:
+                applied = filesystem.is_committed(self.spark, self._applied(load, kind))
+                if not applied and self._is_decided(load, kind):
+                    self._apply(load, kind, resuming=True)
 
     def _verdicts(self, load: str, kind: str) -> str:
         return f"{self._loads}/{load}/{kind}"
 
     def _is_decided(self, load: str, kind: str) -> bool:
-        return filesystem.is_committed(self.spark, self._verdicts(load, kind))
+        """An import's bookings count as decided only together with its bills."""
+        last = "billing" if kind == "shipments" else kind
+        return filesystem.is_committed(self.spark, self._verdicts(load, last))
+
+    def _accepted(self, load: str, kind: str) -> DataFrame:
+        return admission.accepted(self.spark.read.parquet(self._verdicts(load, kind)))
 
     def _applied(self, load: str, kind: str) -> str:
         return f"{self._loads}/{load}/applied/{kind}"
 
     def _apply(self, load: str, kind: str, resuming: bool) -> None:
-        accepted = admission.accepted(self.spark.read.parquet(self._verdicts(load, kind)))
+        accepted = self._accepted(load, kind)
         for table in _TARGETS[kind]:
             rows = accepted
             if resuming:

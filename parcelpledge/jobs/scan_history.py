@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from parcelpledge.functions.money import total
 from parcelpledge.functions.periods import QUARTER
 from parcelpledge.jobs.extract import raw_scan_lines, read_sources, read_typed, store_parsed
-from parcelpledge.jobs.load import replace_final
+from parcelpledge.jobs.load import assemble_stored, run_load
+from parcelpledge.jobs.transform import transform_tables
 from parcelpledge.jobs.zones import Zones
 from parcelpledge.operators import extraction, liability
+from parcelpledge.operators.liability import SuccessPolicy
 from parcelpledge.schemas import BOOKING_TABLES, SCAN_EVENTS
 from parcelpledge.sources.json_files import write_json_lines
+from parcelpledge.sources.scratch import working_tables
+from parcelpledge.sources.tables import replace_parquet
+
+REPORT = "scan_backfill_gain"
 
 
 def _by_quarter(final: DataFrame, when: str) -> DataFrame:
@@ -22,12 +28,18 @@ def _by_quarter(final: DataFrame, when: str) -> DataFrame:
 
 
 def backfill_scan_history(
-    spark: SparkSession, root: str, history: DataFrame, source: str | None = None
+    spark: SparkSession,
+    root: str,
+    history: DataFrame,
+    source: str | None = None,
+    policy: SuccessPolicy = SuccessPolicy.QUARANTINE,
 ) -> DataFrame:
     """Put ``history`` into the raw zone, rebuild from there, and show the gain per quarter.
 
     Bookings and bills come from the root's typed zone, or from folder ``source``. The history has
-    a folder of its own that is replaced, so repeating the backfill adds it only once.
+    a folder of its own that is replaced, so repeating the backfill adds it only once. The rebuild
+    runs the transform and the load, so all zones agree afterwards. The report is published in the
+    gold zone; whatever the ``policy``, it counts each shipment once, by the default rule.
     """
     zones = Zones(root)
     write_json_lines(history.select(*SCAN_EVENTS.names), zones.scan_history)
@@ -36,8 +48,18 @@ def backfill_scan_history(
     store_parsed(extraction.parse_scan_lines(raw_scan_lines(spark, root)), "scan_events", root)
     scans = read_typed(spark, root, "scan_events", "file_name")
     is_history = F.col("file_name").contains(f"{zones.scan_history.removeprefix(root)}/")
-    before = liability.final_shipments(shipments, billing, scans.where(~is_history))
-    after = replace_final(liability.final_shipments(shipments, billing, scans), root)
+    transform_tables(root, shipments, billing, scans.drop("file_name"))
+    after = run_load(spark, root, policy)
+    if policy != SuccessPolicy.QUARANTINE:
+        after = assemble_stored(spark, root, SuccessPolicy.QUARANTINE)
+
+    with working_tables(spark):
+        gain = _gain(liability.final_shipments(shipments, billing, scans.where(~is_history)), after)
+        replace_parquet(gain, zones.gold(REPORT))
+    return spark.read.schema(gain.schema).parquet(zones.gold(REPORT))
+
+
+def _gain(before: DataFrame, after: DataFrame) -> DataFrame:
     return (
         _by_quarter(before, "before")
         .join(_by_quarter(after, "after"), ["quarter", "total_shipments"])

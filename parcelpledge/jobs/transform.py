@@ -5,26 +5,40 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelpledge.functions.scans import is_attempt
 from parcelpledge.jobs.extract import read_sources
 from parcelpledge.jobs.zones import Zones
-from parcelpledge.operators import audits, cleaning, delivery
+from parcelpledge.operators import audits, cleaning, delivery, liability
 from parcelpledge.schemas import SOURCE_TABLES
 from parcelpledge.session import run_together
-from parcelpledge.sources.tables import read_table, write_table
+from parcelpledge.sources.scratch import working_tables
+from parcelpledge.sources.tables import read_table, replace_parquet, table_path, write_table
 
 QUARANTINES = ("quarantine_shipments", "quarantine_billing", "quarantine_scan_events")
 LOAD_INPUTS = ("clean_shipments", "clean_billing", "first_attempts", "actual_deliveries")
 OUTPUTS = (*QUARANTINES, *LOAD_INPUTS)
+LATEST_BOOKING = "latest_booking"
 
 
 def run_transform(
     spark: SparkSession, root: str, source: str | None = None, outputs: Sequence[str] = OUTPUTS
 ) -> None:
-    """Replace the ``outputs``, reading the root's typed zone or the tables in folder ``source``.
+    """Replace the ``outputs``, reading the root's typed zone or the tables in folder ``source``."""
+    transform_tables(root, *read_sources(spark, root, source, *SOURCE_TABLES), outputs)
 
-    Event ids and labels are checked once for all three outputs that come from scans.
+
+def transform_tables(
+    root: str,
+    shipments: DataFrame,
+    billing: DataFrame,
+    scans: DataFrame,
+    outputs: Sequence[str] = OUTPUTS,
+) -> None:
+    """Replace the ``outputs``, and note the latest booking, which reports take as the present.
+
+    The scans are read twice: for their keys, and for the attempts and faulty rows.
     """
-    shipments, billing, scans = read_sources(spark, root, source, *SOURCE_TABLES)
+    spark = scans.sparkSession
 
     def store(**recipes: Callable[[], DataFrame]) -> None:
         def write(name: str) -> None:
@@ -42,13 +56,20 @@ def run_transform(
 
     def store_scan_outputs() -> None:
         checked = cleaning.check_scans(scans, shipments)
+        if "quarantine_scan_events" in outputs:
+            checked.narrow(is_attempt())
         store(
             quarantine_scan_events=checked.quarantine,
             first_attempts=partial(delivery.first_attempts, checked),
             actual_deliveries=partial(delivery.actual_deliveries, checked),
         )
 
-    run_together(spark, [store_booking_outputs, store_scan_outputs])
+    def store_latest_booking() -> None:
+        path = table_path(Zones(root).transformed, LATEST_BOOKING)
+        replace_parquet(liability.latest_booking_row(shipments), path)
+
+    with working_tables(spark):
+        run_together(spark, [store_booking_outputs, store_scan_outputs, store_latest_booking])
 
 
 def transform_report(spark: SparkSession, root: str) -> DataFrame:

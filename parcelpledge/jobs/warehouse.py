@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelpledge.jobs.operational import OperationalStore
 from parcelpledge.jobs.zones import Zones
 from parcelpledge.schemas import BOOKING_TABLES, TABLES
 from parcelpledge.session import run_together
@@ -22,7 +23,7 @@ def run_sync(
     staged, and every step replaces its output, so the job can be repeated after a stop.
     """
     zones = Zones(root)
-    snapshot = snapshot or partial(read_written, spark, zones.operational)
+    snapshot = snapshot or OperationalStore(spark, root).snapshot()
 
     def stage(table: str) -> None:
         write_csv(snapshot(table).select(*TABLES[table].names), zones.staging(table))

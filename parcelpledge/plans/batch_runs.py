@@ -47,7 +47,7 @@ def load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the final table, publish all reports and forecasts from it, and count their rows."""
     root = new_folder(spark, "gold")
-    load.replace_final(fact(spark, data_dir), root)
+    load.replace_final(fact(spark, data_dir), read_table(spark, data_dir, "shipments"), root)
     return gold.run_gold(spark, root)
 
 
@@ -62,9 +62,7 @@ def warehouse_unload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export shipments and billing to the raw zone, and return the field texts in the files."""
     root = new_folder(spark, "unload")
     warehouse.run_unload(spark, root, source=data_dir)
-    return _both_tables(
-        lambda table: read_csv_fields(spark, Zones(root).raw(table), TABLES[table], multi_line=True)
-    )
+    return _both_tables(lambda table: read_csv_fields(spark, Zones(root).raw(table), TABLES[table]))
 
 
 def booking_intake(spark: SparkSession, data_dir: str) -> DataFrame:

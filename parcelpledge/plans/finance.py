@@ -1,5 +1,7 @@
 """Answers for Finance: credit owed and at risk, promises, prices and their audits."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelpledge.forecasting import series
@@ -8,13 +10,15 @@ from parcelpledge.operators import finance_reports, pricing
 from parcelpledge.plans.inputs import as_of, fact, outcomes, source_tables
 from parcelpledge.schemas import BILLING, BOOKING_TABLES
 from parcelpledge.sources import final_table
-from parcelpledge.sources.scratch import new_folder, unique_name
+from parcelpledge.sources.scratch import new_folder
 from parcelpledge.sources.tables import read_table, read_tables
 
 
 def catalog_tier_liability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, register it in the catalog, and ask SQL what credit each tier owes."""
-    path, table = new_folder(spark, "final"), unique_name("final_shipments")
+    # One catalog entry for each folder of tables, which a repeated call replaces.
+    table = f"final_shipments_{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+    path = new_folder(spark, "final")
     final_table.write_final(fact(spark, data_dir), path)
     final_table.register_final(spark, path, table)
     return final_table.tier_liability(spark, table)

@@ -1,4 +1,8 @@
-"""Forecasts of credit liability. Scores that aren't part of a result are logged."""
+"""Forecasts of credit liability.
+
+Scores that aren't part of a result are logged, and stored in the gold zone of a storage ``root``,
+by default a new one in the working folder.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -12,8 +16,10 @@ from parcelpledge.forecasting.forest import forest
 from parcelpledge.forecasting.quantiles import QuantileModel, decile_scores
 from parcelpledge.functions.periods import GRAINS, MONTH, QUARTER, Grain
 from parcelpledge.jobs.exports import export_series
+from parcelpledge.jobs.zones import Zones
 from parcelpledge.plans.inputs import as_of, fact
 from parcelpledge.sources.scratch import materialize, new_folder
+from parcelpledge.sources.tables import replace_parquet
 
 log = logging.getLogger(__name__)
 
@@ -27,10 +33,13 @@ def _holdout(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     return forecasts.select(*frame.SERIES, "period", "actual", "prediction", ERROR)
 
 
-def _report(title: str, scores: DataFrame) -> None:
-    """Log a handful of score rows: one per grain or model."""
-    for row in scores.collect():
-        log.info("%s: %s", title, row.asDict())
+def _report(name: str, scores: DataFrame, root: str | None) -> None:
+    """Store and log a handful of score rows: one per grain or model."""
+    spark = scores.sparkSession
+    path = Zones(root or new_folder(spark, "scores")).gold(name)
+    replace_parquet(scores, path)
+    for row in spark.read.schema(scores.schema).parquet(path).collect():
+        log.info("%s: %s", path, row.asDict())
 
 
 def forecast_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +62,11 @@ def forecast_trend_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return _holdout(spark, data_dir, "trend_season")
 
 
-def forecast_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every period, predicted by a random forest per tier. Logs the mean test error per grain."""
+def forecast_forest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every period, predicted by a random forest per tier. Reports its test error per grain."""
     fitted = materialize(evaluation.with_error(forest(_frame(spark, data_dir))), "forest")
     tested = fitted.where(F.col("split") == frame.TEST)
-    _report("Forest test error", tested.groupBy("grain").agg(F.avg(ERROR).alias("mape")))
+    _report("forest_errors", tested.groupBy("grain").agg(F.avg(ERROR).alias("mape")), root)
     return fitted.select(*frame.SERIES, "period", "split", "actual", "prediction", ERROR)
 
 
@@ -77,10 +86,12 @@ def forecast_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.scorecard(_frame(spark, data_dir))
 
 
-def finance_credit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarterly figures by tier from the best of four monthly models. Logs each one's error."""
+def finance_credit_forecast(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Quarterly figures by tier from the best of four monthly models. Reports their errors."""
     selection = evaluation.select_for_finance(_frame(spark, data_dir, [MONTH]))
-    _report("Candidate", selection.scores)
+    _report("candidate_errors", selection.scores, root)
     return selection.figures
 
 
@@ -115,12 +126,14 @@ def forecast_series_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_series(records, new_folder(spark, "series"))
 
 
-def global_quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deciles for each tier's last twelve months from one saved, shared model. Logs its scores."""
+def global_quantile_forecast(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Deciles for each tier's last twelve months from one saved model. Reports its scores."""
     windows = series.tier_windows(fact(spark, data_dir))
     model = QuantileModel.fit(windows, new_folder(spark, "quantile_model"))
     forecasts = model.predict(windows.where("held_out"))
-    _report("Quantile model", decile_scores(forecasts))
+    _report("liability_decile_scores", decile_scores(forecasts), root)
     return forecasts
 
 
@@ -133,4 +146,5 @@ def coming_year_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neural_forecast_category_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out errors of a recurrent forecaster trained with and without knowing the tier."""
-    return recurrent.category_trial(series.tier_windows(fact(spark, data_dir)))
+    windows = series.tier_windows(fact(spark, data_dir))
+    return recurrent.category_trial(recurrent.fit_and_test(windows, new_folder(spark, "network")))

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelpledge.jobs.load import replace_final
 from parcelpledge.jobs.silver import run_silver
 from parcelpledge.operators import delivery, policies
 from parcelpledge.plans.inputs import checked_scans, fact, source_tables
+from parcelpledge.sources.final_table import read_final, write_final
 from parcelpledge.sources.scratch import new_folder
 
 
@@ -26,7 +26,9 @@ def attempt_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the shipment fact and return it: outcome, bill, breach and credit per clean booking."""
-    return replace_final(fact(spark, data_dir), new_folder(spark, "final"))
+    path = new_folder(spark, "final")
+    write_final(fact(spark, data_dir), path)
+    return read_final(spark, path)
 
 
 def silver_final_shipments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,14 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from parcelpledge.cli import main
 from parcelpledge.jobs.zones import Zones
 from parcelpledge.plans.catalog import QUERIES
 from parcelpledge.plans.specs import spec_sql
 from parcelpledge.sources.tables import read_table
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import EARLY, LATE, add_files, add_text, attempt, bill, booking
 
 
@@ -67,6 +68,30 @@ def test_single_stages_imports_and_merges(spark, root, tmp_path, capsys):
     assert main(["merge", root, "3", new]) == 1
 
 
+def test_a_sync_reads_a_database_with_the_given_login(spark, root, tmp_path, monkeypatch):
+    # The address and the login are made up. A stub answers in place of a database.
+    url, login = "jdbc:postgresql://db.example/parcels", tmp_path / "login.json"
+    login.write_text(json.dumps({"user": "reporting"}))
+    source = add_files(tmp_path / "db", shipments=[booking("A")], billing=[bill("A")])
+    tables = {name: read_table(spark, source, name) for name in ("shipments", "billing")}
+    requests = []
+
+    class Stub:
+        def options(self, **options):
+            requests.append(options)
+            self.name = options["dbtable"].split()[-2].rstrip(")")
+            return self
+
+        def load(self):
+            return tables[self.name]
+
+    monkeypatch.setattr(DataFrameReader, "format", lambda _, name: {"jdbc": Stub}[name]())
+    assert main(["sync", root, "--jdbc-url", url, "--jdbc-options", str(login)]) == 0
+    assert [(each["url"], each["user"]) for each in requests] == [(url, "reporting")] * 2
+    for name, rows in tables.items():
+        assert_same_rows(read_table(spark, Zones(root).warehouse, name), rows)
+
+
 def test_a_query_is_shown_or_written_whole(spark, sample_dir, root, capsys):
     assert main(["query", "constraint_audit", sample_dir]) == 0
     assert "foreign_key" in capsys.readouterr().out

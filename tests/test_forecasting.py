@@ -12,6 +12,7 @@ from parcelpledge.forecasting.forest import forest, grove_votes
 from parcelpledge.forecasting.frame import SERIES, forecast_frame
 from parcelpledge.forecasting.quantiles import QuantileModel, decile_scores
 from parcelpledge.forecasting.recurrent_cell import Batch, Network
+from parcelpledge.jobs.zones import Zones
 from parcelpledge.plans import forecasts
 from parcelpledge.plans.specs import spec_sql
 from parcelpledge.schemas import FINAL_SHIPMENTS
@@ -196,13 +197,17 @@ def test_the_networks_gradient_matches_finite_differences():
     np.testing.assert_allclose(gradient, differences, atol=1e-7)
 
 
-def test_both_recurrent_variants_learn_growth_and_season(spark):
+def test_both_recurrent_variants_learn_growth_and_season_and_are_saved(spark, root):
     windows = series.tier_windows(made_up_final(spark, dict.fromkeys("abcd", range(MONTHS))))
     held_out = windows.where("held_out").toPandas()
     future, year_before = np.stack(held_out["future"]), np.stack(held_out["context"])
     naive_loss = np.abs(future - year_before).sum() / future.sum()
 
-    trial = recurrent.category_trial(windows).toPandas().set_index("variant")
+    deciles = recurrent.fit_and_test(windows, root)
+    reloaded = recurrent.predict(windows.where("held_out"), recurrent.load(spark, root))
+    assert_same_rows(reloaded, deciles)
+
+    trial = recurrent.category_trial(deciles).toPandas().set_index("variant")
     losses = trial["mean_weighted_quantile_loss"]
     assert set(trial.index) == {recurrent.PLAIN, recurrent.WITH_TIER}
     assert (trial["scored_months"] == future.size).all()
@@ -214,3 +219,61 @@ def test_the_recurrent_trial_copes_with_sparse_and_negative_series(spark, awkwar
     trial = forecasts.neural_forecast_category_trial(spark, awkward_dir).toPandas()
     assert len(trial) == 2
     assert np.isfinite(trial[["mean_weighted_quantile_loss", "rmse"]]).all(axis=None)
+
+
+def windows_of(spark, *targets: list[float]):
+    rows = [(f"tier {code}", "2018-01-01", target, [code]) for code, target in enumerate(targets)]
+    schema = "service_tier string, start string, target array<double>, cat array<int>"
+    return series.context_windows(spark.createDataFrame(rows, schema))
+
+
+def test_every_tier_has_a_category_of_its_own(spark):
+    windows = windows_of(spark, *np.random.default_rng(0).random((1_025, 36)).tolist())
+    weights = recurrent.train(windows, recurrent.Training(epochs=1))
+    categories = Network(weights[recurrent.WITH_TIER], covariates=4).categories
+    assert len(np.unique(categories, axis=0)) == 1_025
+
+
+def test_an_exactly_seasonal_series_still_gets_a_spread(spark, root):
+    windows = windows_of(spark, [10.0 * month for month in range(12)] * 5)
+    for model in (QuantileModel.fit(windows, root), QuantileModel()):
+        deciles = model.predict(windows.where("held_out")).toPandas()
+        sums = deciles.groupby("decile")["prediction"].sum()
+        assert sums.is_monotonic_increasing and sums[9] > sums[1]
+
+
+def test_only_a_tier_with_a_negative_past_gets_a_negative_reserve(spark):
+    windows = windows_of(spark, [0.0, 5.0] * 18, [-1.0, 5.0] + [0.0, 5.0] * 17).where("held_out")
+    deciles = QuantileModel(offsets=tuple(np.linspace(-1, 1, 9).tolist())).predict(windows)
+    lowest = dict(deciles.groupBy("service_tier").min("prediction").collect())
+    assert lowest["tier 0"] == 0 > lowest["tier 1"]
+
+
+def test_the_coming_year_has_rising_deciles_for_every_tier(spark, large_sample_dir):
+    deciles = forecasts.coming_year_deciles(spark, large_sample_dir).toPandas()
+    history = run_sql(large_sample_dir, spec_sql("monthly_liability_gapfilled")).to_pandas()
+    lowest = history.groupby("service_tier")["total_credit_liability"].min()
+    by_month = deciles.pivot(index=["service_tier", "period"], columns="decile", values="prediction")
+    assert by_month.shape == (12 * len(lowest), 9)
+    assert deciles["period"].min() == history["period"].max()
+    assert (np.diff(by_month) >= 0).all()
+    assert (by_month.loc[lowest.index[lowest >= 0]] >= 0).all(axis=None)
+
+
+def test_the_forest_query_predicts_every_period_and_stores_its_error(spark, sample_dir, root):
+    rows = forecasts.forecast_forest(spark, sample_dir, root).toPandas()
+    periods = run_sql(sample_dir, spec_sql("forecast_frame"))
+    assert len(rows) == periods.num_rows and rows["prediction"].notna().mean() > 0.9
+    errors = rows[rows["split"] == "test"].groupby("grain")[evaluation.ERROR].mean()
+    assert_same_rows(spark.read.parquet(Zones(root).gold("forest_errors")), errors.items())
+
+
+def test_the_other_forecasts_store_their_errors(spark, sample_dir, root):
+    deciles = forecasts.global_quantile_forecast(spark, sample_dir, root)
+    stored = spark.read.parquet(Zones(root).gold("liability_decile_scores"))
+    assert_same_rows(stored, decile_scores(deciles))
+    assert stored.first().rmse > 0
+
+    forecasts.finance_credit_forecast(spark, sample_dir, root)
+    candidates = spark.read.parquet(Zones(root).gold("candidate_errors")).toPandas()
+    assert len(candidates) == 4 and (candidates["mape"] > 0).all()

@@ -14,18 +14,21 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from parcelpledge.jobs import exports, extract, full_run, operational, silver, warehouse
+from parcelpledge.jobs import exports, extract, full_run, gold, load, operational, silver, warehouse
 from parcelpledge.jobs.merge import MergedFinal
 from parcelpledge.jobs.operational import OperationalStore
 from parcelpledge.jobs.scan_history import backfill_scan_history
+from parcelpledge.jobs.transform import run_transform
 from parcelpledge.jobs.zones import Zones
 from parcelpledge.operators.deltas import Inputs
+from parcelpledge.plans.catalog import QUERIES
 from parcelpledge.plans.specs import spec_sql
 from parcelpledge.schemas import BILLING, BOOKING_TABLES, SHIPMENTS, SOURCE_TABLES
 from parcelpledge.sources.filesystem import Unfinished
 from parcelpledge.sources.final_table import read_final
-from parcelpledge.sources.keyed_table import OutOfOrder
+from parcelpledge.sources.keyed_table import KeyedTable, OutOfOrder
 from parcelpledge.sources.tables import read_table, write_table
+from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import (
     EARLY,
@@ -136,11 +139,20 @@ def test_bookings_survive_the_way_through_the_warehouse_to_the_typed_zone(spark,
         warehouse.run_sync(spark, root, partial(read_table, spark, source))
         warehouse.run_unload(spark, root)
     add_feed(root, 8)
-    extract.run_extract(spark, root, multi_line=True)
+    extract.run_extract(spark, root)
     for name in BOOKING_TABLES:
         assert_same_rows(extract.read_typed(spark, root, name), read_table(spark, fresh, name))
 
 
+@pytest.mark.parametrize("region", ["North\nEast", "North\rEast"])
+def test_a_line_break_in_a_booking_costs_no_credit(spark, root, tmp_path, region):
+    source = add_files(tmp_path / "old", shipments=[booking("A", region=region)], billing=[bill("A")])
+    warehouse.run_unload(spark, root, source)
+    add_feed(root, 8, attempt("1", "A", LATE))
+    final = full_run.run_all(spark, root, "broken_lines")
+    assert by_key(final, "shipment_id", "region", "credit_liability") == {"A": (region, 10.005)}
+
+
 def test_a_half_written_table_is_never_passed_on_as_an_empty_one(spark, raw_root):
     folder, bills = Zones(raw_root).warehouse, table(spark, "billing", [bill("A")])
     write_table(table(spark, "shipments", [booking("A")]), folder, "shipments")
@@ -190,6 +202,30 @@ def test_a_stopped_history_import_is_finished_without_doubling_rows(spark, root,
         assert labels_of(store, "shipments") == labels_of(store, "billing") == ["NEW", "OLD"]
 
 
+def test_a_sync_never_passes_on_a_new_booking_without_its_bill(spark, root, tmp_path):
+    def synced(name: str) -> list[str]:
+        return [row.shipment_id for row in read_table(spark, Zones(root).warehouse, name).collect()]
+
+    def stop_before_judging_bills(rows, path):
+        if path.endswith("billing"):
+            raise Stopped
+        replace(rows, path)
+
+    store, replace = OperationalStore(spark, root), operational.replace_parquet
+    store.create_from(add_files(tmp_path / "old", shipments=[], billing=[]))
+    files = add_exports(root, ["NEW"], ["NEW"])
+    stops = [
+        (lambda patch: patch.setattr(operational, "replace_parquet", stop_before_judging_bills), []),
+        (lambda patch: stop_after_appending(patch, "shipments"), ["NEW"]),
+    ]
+    for stop, labels in stops:
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+            stop(patch)
+            store.import_history("archive", *files)
+        warehouse.run_sync(spark, root)
+        assert synced("shipments") == synced("billing") == labels
+
+
 def test_a_booking_stopped_before_its_bill_gets_it_with_the_next_load(spark, root):
     store = OperationalStore(spark, root)
     fuel = {"index_month": date(2024, 3, 1), "fuel_surcharge_pct": Decimal("0.1")}
@@ -214,10 +250,12 @@ def test_a_booking_stopped_before_its_bill_gets_it_with_the_next_load(spark, roo
     assert labels_of(store, "shipments") == labels_of(store, "billing") == ["A", "B"]
 
 
-def test_merged_deliveries_end_where_a_rebuild_would(spark, root, tmp_path):
-    def delivery(*tables: list[dict]) -> Inputs:
-        return Inputs._make(table(spark, name, rows) for name, rows in zip(SOURCE_TABLES, tables))
+def as_delivery(spark, *tables: list[dict]) -> Inputs:
+    return Inputs._make(table(spark, name, rows) for name, rows in zip(SOURCE_TABLES, tables))
 
+
+def test_merged_deliveries_end_where_a_rebuild_would(spark, root, tmp_path):
+    delivery = partial(as_delivery, spark)
     scans = [attempt("1", "A", LATE), attempt("2", "B", LATE)]
     bookings, bills = [booking(label) for label in "ABCD"], [bill("A"), bill("B")]
     opening = add_files(tmp_path / "old", shipments=bookings, billing=bills, scan_events=scans)
@@ -243,6 +281,45 @@ def test_merged_deliveries_end_where_a_rebuild_would(spark, root, tmp_path):
     assert_matches_sql(merged.table.read().toArrow(), rebuilt, spec_sql("final_shipments"))
 
 
+def test_merges_that_stop_between_their_tables_are_finished_by_a_retry(big_spark, root, tmp_path):
+    tables, apply = awkward_tables(), KeyedTable.apply
+    scans, booked = tables["scan_events"], {name: tables[name] for name in BOOKING_TABLES}
+    merged = MergedFinal(big_spark, root, add_files(tmp_path / "a", **booked, scan_events=scans[::3]))
+    for number, last in enumerate(["events", "final"], start=1):
+
+        def apply_then_stop(self, changes, version, last=last):
+            apply(self, changes, version)
+            if self.path.endswith(last):
+                raise Stopped
+
+        delivery = as_delivery(big_spark, [], [], scans[number::3])
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(KeyedTable, "apply", apply_then_stop)
+            merged.merge(number, delivery)
+        with pytest.raises(OutOfOrder):
+            merged.merge(number + 1, delivery)
+        merged.merge(number, delivery)
+
+    whole = add_files(tmp_path / "whole", **booked, scan_events=scans)
+    assert_matches_sql(merged.table.read().toArrow(), whole, spec_sql("final_shipments"))
+
+
+def test_gold_publishes_what_the_queries_give_with_the_newest_booking_quarantined(
+    spark, root, sample_dir, tmp_path
+):
+    newest = [booking("TWICE", booking_timestamp=datetime(2026, 1, 2))] * 2
+    source = add_files(tmp_path / "tables", shipments=newest)
+    for name in SOURCE_TABLES:
+        write_table(read_table(spark, sample_dir, name), source, name, "append")
+    run_transform(spark, root, source)
+    load.run_load(spark, root)
+    gold.run_gold(spark, root)
+    queries = {"credit_forecast": "finance_credit_forecast", "quarterly_tier": "gold_quarterly_tier"}
+    for name in [*queries, "next_quarter_liability", "liability_correlations", "ops_fda_report"]:
+        published = spark.read.parquet(Zones(root).gold(name))
+        assert_same_rows(published, QUERIES[queries.get(name, name)](spark, source))
+
+
 def test_a_repeated_scan_backfill_adds_the_history_once(spark, root, tmp_path):
     source = add_files(tmp_path / "tables", shipments=map(booking, "ABC"), billing=[bill("B")])
     add_feed(root, 8, attempt("1", "A"))
@@ -250,8 +327,11 @@ def test_a_repeated_scan_backfill_adds_the_history_once(spark, root, tmp_path):
     for _ in range(2):
         gain = backfill_scan_history(spark, root, history, source)
         assert_same_rows(gain, [("2024Q1", 3, 2, 1, 0.0, 10.005)])
-    final = read_final(spark, Zones(root).final)
-    assert by_key(final, "shipment_id", "is_breached") == {"A": False, "B": True, "C": None}
+    assert_same_rows(spark.read.parquet(Zones(root).gold("scan_backfill_gain")), gain)
+
+    breaches = {"A": False, "B": True, "C": None}
+    assert by_key(read_final(spark, Zones(root).final), "shipment_id", "is_breached") == breaches
+    assert by_key(load.run_load(spark, root), "shipment_id", "is_breached") == breaches
 
 
 def test_the_analysts_job_saves_each_finding_and_warns_of_conflicts(spark, root, tmp_path, caplog):
