@@ -30,8 +30,9 @@ _TYPICAL_BYTES = 48
 
 _PERCENTILES = np.linspace(0, 1, 51)
 
-# Keeps the line finite when the margins separate the labelled sample perfectly.
-_RIDGE = 1e-3
+# Keeps the line finite when the margins separate the labelled sample perfectly. The intercept is
+# all but free, since a penalty on it would move the boundary.
+_RIDGE = np.diag([1e-9, 1e-4])
 
 
 @dataclass(frozen=True)
@@ -179,13 +180,14 @@ def _calibrated(model: QualityModel, points: np.ndarray, counts: dict) -> Qualit
 
     def loss(line: np.ndarray) -> float:
         odds = features @ line
-        return weights @ (np.logaddexp(0, odds) - labels * odds) + _RIDGE * line @ line / 2
+        return weights @ (np.logaddexp(0, odds) - labels * odds) + line @ _RIDGE @ line / 2
 
     line = np.zeros(2)
     for _ in range(50):
         scores = _logistic(features @ line)
-        curvature = (features.T * weights * scores * (1 - scores)) @ features + _RIDGE * np.eye(2)
-        step = np.linalg.solve(curvature, features.T @ (weights * (labels - scores)) - _RIDGE * line)
+        curvature = (features.T * weights * scores * (1 - scores)) @ features + _RIDGE
+        ascent = features.T @ (weights * (labels - scores)) - _RIDGE @ line
+        step = np.linalg.solve(curvature, ascent)
         line = min((line + step / 4**cut for cut in range(6)), key=loss)
     intercept, slope = line.tolist()
     return replace(model, margins=tuple(knots.tolist()), intercept=intercept, slope=slope)
