@@ -3,14 +3,14 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelpledge.sources.filesystem import resolve
+from parcelpledge.sources.filesystem import mark_committed, resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -65,6 +65,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return table
 
 
+def materialize_parts(
+    rows: DataFrame, label: str, column: str, values: Sequence[str]
+) -> list[DataFrame]:
+    """Like ``materialize``, with a table for each listed value of ``column`` to release apart."""
+    spark = rows.sparkSession
+    path, tables = new_working_folder(spark, label), []
+    rows.write.partitionBy(column).parquet(path)
+    for value in values:
+        mark_committed(spark, folder := f"{path}/{column}={value}")
+        tables.append(spark.read.schema(rows.drop(column).schema).parquet(folder))
+        _folders[tables[-1]] = folder
+    return tables
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that ``materialize`` returned, once nothing will read them again."""
     for table in tables:
