@@ -5,6 +5,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+_SCRAMBLER = np.uint64(0xD6E8FEB86659FD93)
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where rows of these lengths start when laid end to end, and then where the last one ends."""
@@ -43,10 +45,24 @@ def groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(keys[order[start]]), order[start:end]
 
 
-def factorize(values: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Where each distinct value first occurs, and for every value which of those it equals."""
-    codes = pa.array(values).dictionary_encode().indices.to_numpy().astype(np.intp)
-    return run_bounds(np.maximum.accumulate(codes))[:-1], codes
+def factorize(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One position of each distinct 64-bit hash, and for every hash which of those it equals.
+
+    All hashes claim a slot at once. Those that lose theirs to another value try again, scrambled.
+    """
+    chosen = np.empty(len(hashes), np.intp)
+    places, waiting = np.arange(len(hashes)), hashes
+    while len(waiting):
+        bits = len(waiting).bit_length() + 1
+        waiting = (waiting ^ (waiting >> 32)) * _SCRAMBLER
+        slots, claims = (waiting >> (64 - bits)).view(np.intp), np.empty(2**bits, np.int32)
+        claims[slots] = np.arange(len(waiting), dtype=np.int32)
+        winners = claims.take(slots).astype(np.intp)
+        chosen[places] = places.take(winners)
+        lost = np.flatnonzero(waiting.take(winners) != waiting)
+        places, waiting = places.take(lost), waiting.take(lost)
+    is_chosen = chosen == np.arange(len(hashes))
+    return np.flatnonzero(is_chosen), (np.cumsum(is_chosen) - 1).take(chosen)
 
 
 def find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

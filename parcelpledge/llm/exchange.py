@@ -6,7 +6,7 @@ row. Spark shuffles and groups the messages like any other rows.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,9 +47,9 @@ def unpack(payload: bytes | pa.Buffer, dtype: np.dtype) -> np.ndarray:
     return planes.T.ravel().view(dtype)
 
 
-def post(destinations: np.ndarray, rows: np.ndarray) -> pa.Table:
+def post(destinations: np.ndarray, rows: np.ndarray, header: bytes = b"") -> pa.Table:
     """The messages that take each record to its destination, in their order."""
-    packed = {destination: pack(rows[at]) for destination, at in groups(destinations)}
+    packed = {destination: header + pack(rows.take(at)) for destination, at in groups(destinations)}
     columns = [pa.array(packed.keys(), pa.int64()), pa.array(packed.values(), pa.binary())]
     return pa.table(columns, ["destination", "payload"])
 
@@ -60,6 +60,26 @@ def received(messages: pa.Table, dtype: np.dtype) -> np.ndarray:
     return np.concatenate([np.empty(0, dtype), *parts])
 
 
+def post_columns(destinations: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:
+    """``post`` for columns of non-negative integers, each sent as narrow as its values allow."""
+    widths = [np.min_scalar_type(column.max(initial=0)).itemsize for column in columns]
+    rows = np.rec.fromarrays(columns, _unsigned(widths)).view(np.ndarray)
+    return post(destinations, rows, header=bytes([len(widths), *widths]))
+
+
+def received_columns(messages: pa.Table) -> list[np.ndarray]:
+    """The columns of all these messages from ``post_columns``."""
+    parts = []
+    for payload in (each.as_py() for each in messages["payload"]):
+        rows = unpack(payload[1 + payload[0] :], _unsigned(payload[1 : 1 + payload[0]]))
+        parts.append([rows[name] for name in rows.dtype.names])
+    return [np.concatenate(column) for column in zip(*parts)]
+
+
+def _unsigned(widths: Sequence[int]) -> np.dtype:
+    return np.dtype([("", f"<u{width}") for width in widths])
+
+
 def measure(docs: DataFrame, text: Column) -> tuple[int, int]:
     """The number of documents, and into how many blocks to split their text."""
     count, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()

@@ -1,7 +1,7 @@
 """How the operators hand texts and models to tasks, and keep results between Spark jobs."""
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from parcelpledge.llm.arrays import portions
 from parcelpledge.session import configured
-from parcelpledge.sources.scratch import materialize
+from parcelpledge.sources.scratch import materialize, materialize_parts
 
 # How much text a task works on at once. A longer text is still taken whole.
 PORTION_BYTES = 4 * 1024**2
@@ -67,3 +67,9 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     """Write a working table to the shared folder, and free the shuffle files that led to it."""
     with configured(rows.sparkSession, _STORING):
         return materialize(rows, label)
+
+
+def store_parts(rows: DataFrame, label: str, column: str, values: Sequence[str]) -> list[DataFrame]:
+    """``store`` with a table of its own for each listed value of ``column``."""
+    with configured(rows.sparkSession, _STORING):
+        return materialize_parts(rows, label, column, values)

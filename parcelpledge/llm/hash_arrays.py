@@ -3,10 +3,11 @@
 A hash's high half picks a shard, and within that a slot of a few entries. A shard is an Arrow file
 with the entries' keys in sorted order and the place where each slot begins. The slot already says
 much of the hash, so a key may be just the low half; an absent hash then passes for a present one
-twice in a billion lookups. The distinct rows of counts are stored once, and entries refer to them.
+three times in a billion lookups. Entries refer to the distinct rows of counts, stored once each.
 """
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -16,8 +17,9 @@ from pyspark.sql import SparkSession
 
 from parcelpledge.llm import arrays, files
 from parcelpledge.llm.words import hash_rows
+from parcelpledge.sources import filesystem
 
-_ENTRIES_PER_SLOT = 8
+_ENTRIES_PER_SLOT = 12
 _LOW = np.uint64(2**32 - 1)
 
 
@@ -40,18 +42,18 @@ class HashArrays:
         """The shard that each hash belongs to."""
         return ((hashes >> 32) * self.shards) >> 32
 
-    def write_shard(self, hashes: np.ndarray, rows: np.ndarray) -> None:
-        """Store all the distinct ``hashes`` of one shard with their rows of counts."""
+    def write_shard(self, hashes: np.ndarray, counts: Sequence[np.ndarray]) -> None:
+        """Store all the distinct ``hashes`` of one shard with their columns of counts."""
         n_slots = len(hashes) // _ENTRIES_PER_SLOT + 1
         slots = self._slot_of(hashes, n_slots)
         order = np.argsort(hashes if self.whole_keys else slots << 32 | hashes & _LOW)
-        rows = rows[order]
-        firsts, codes = arrays.factorize(hash_rows(rows.T, len(rows)))
+        firsts, codes = arrays.factorize(hash_rows(counts, len(hashes)))
+        sizes = np.bincount(slots.view(np.int64), minlength=n_slots)
         parts = {
-            "slots": _narrow(arrays.bounds_of(np.bincount(slots.view(np.int64), minlength=n_slots))),
+            "slots": _narrow(arrays.bounds_of(sizes)),
             "keys": self._key_of(hashes[order]),
-            "codes": _narrow(codes),
-            "rows": _narrow(rows[firsts].ravel()),
+            "codes": _narrow(codes)[order],
+            "rows": _narrow(np.column_stack([column[firsts] for column in counts]).ravel()),
         }
         whole = {name: arrays.list_array(part, [0, len(part)]) for name, part in parts.items()}
         batch = pa.record_batch(whole)
@@ -59,14 +61,19 @@ class HashArrays:
             with pa.ipc.new_file(stream, batch.schema) as writer:
                 writer.write(batch)
 
+    def finish(self, spark: SparkSession) -> None:
+        """Mark the table as complete, also one without entries, and ``distribute`` it."""
+        filesystem.mark_committed(spark, self.uri)
+        self.distribute(spark)
+
     def distribute(self, spark: SparkSession) -> None:
         """Make the written table reachable for ``look_up`` in tasks."""
         if not self.in_place:
             spark.sparkContext.addFile(self.uri, recursive=True)
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
-        """The row of each hash, or zeros if the table doesn't have it."""
-        found = np.zeros((len(hashes), self.columns), np.int64)
+        """The columns of counts for the hashes, with zeros for those that the table lacks."""
+        found = np.zeros(len(hashes), f"V{8 * self.columns}")
         for shard, at in arrays.groups(self.shard_of(hashes)):
             if not (mapped := self._map(shard)):
                 continue
@@ -82,8 +89,9 @@ class HashArrays:
                 place += half * (keys.take(place + half, mode="clip") <= wanted)
                 size -= half
             hits = np.flatnonzero((size > 0) & (keys.take(place, mode="clip") == wanted))
-            found[at[hits]] = rows.reshape(-1, self.columns).take(codes[place[hits]], axis=0)
-        return found
+            own_rows = rows.reshape(-1, self.columns).take(codes[place[hits]], axis=0)
+            found.put(at[hits], own_rows.astype(np.int64).view(found.dtype))
+        return found.view(np.int64).reshape(-1, self.columns).T
 
     def _slot_of(self, hashes: np.ndarray, n_slots: int) -> np.ndarray:
         return (((hashes >> 32) * self.shards & _LOW) * n_slots) >> 32

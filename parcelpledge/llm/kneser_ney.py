@@ -17,7 +17,7 @@ marks and followed by one end token, so a null or empty text has one token.
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -27,11 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelpledge.llm import arrays, files
-from parcelpledge.llm.exchange import MESSAGES, measure, post, received
+from parcelpledge.llm.exchange import MESSAGES, measure, post_columns, received_columns
 from parcelpledge.llm.execution import (
     per_text,
     share,
     store,
+    store_parts,
     struct_array,
     text_portions,
     whole_text,
@@ -48,6 +49,10 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _START, _FIRST_WORD_ID = 1, 2
 _END_HASH = 0
 
+# From this length on, few n-grams recur within a portion of text, so all are looked up.
+_RARELY_REPEATED = 3
+
+_KINDS = ("contexts", "suffixes", "tally")
 _SUMMED = f"{MESSAGES}, kind string, tally array<long>"
 _SCORES = "struct<n_tokens: long, n_known: long, base_score: double, score: double>"
 
@@ -170,7 +175,7 @@ def _word_entries(vocabulary: HashArrays, texts: pa.Array) -> tuple[np.ndarray,
     """The id and the training count of every token, and the texts' bounds."""
     hashes, bounds = _tokens(texts)
     firsts, codes = arrays.factorize(hashes)
-    ids, counts = vocabulary.look_up(hashes[firsts]).T
+    ids, counts = vocabulary.look_up(hashes[firsts])
     return ids[codes], counts[codes], bounds
 
 
@@ -183,22 +188,19 @@ def _gram_columns(ids: np.ndarray, bounds: np.ndarray, order: int) -> list[np.nd
     return columns
 
 
-def _entry(n_keys: int, n_counts: int) -> np.dtype:
-    return np.dtype([("key", "<u8", (n_keys,)), ("counts", "<i8", (n_counts,))])
-
-
-def _summed(keys: np.ndarray, counts: np.ndarray, hashes: np.ndarray | None = None):
-    """The hashes of the distinct rows of ``keys``, and those rows with their summed counts."""
-    hashes = hash_rows(keys.T, len(keys)) if hashes is None else hashes
+def _summed(keys: Sequence[np.ndarray], counts: Sequence[np.ndarray], hashes=None) -> tuple:
+    """For columns of keys and of counts: the distinct keys' hashes, those keys, and their sums."""
+    hashes = hash_rows(keys, len(counts[0])) if hashes is None else hashes
     firsts, codes = arrays.factorize(hashes)
-    sums = np.column_stack([np.bincount(codes, column) for column in counts.T])
-    dtype = _entry(keys.shape[1], counts.shape[1])
-    return hashes[firsts], arrays.records(dtype, key=keys.take(firsts, axis=0), counts=sums)
+    sums = [np.bincount(codes, column).astype(np.int64) for column in counts]
+    return hashes[firsts], [column[firsts] for column in keys], sums
 
 
-def _post_summed(table: HashArrays, keys: np.ndarray, counts: np.ndarray, hashes=None) -> pa.Table:
-    hashes, entries = _summed(keys, counts, hashes)
-    return post(table.shard_of(hashes), entries)
+def _post_summed(table: HashArrays, keys: Sequence, counts: Sequence, hashes=None) -> pa.Table:
+    """Sum the counts of equal keys, and post them in an order that packs the first key tightly."""
+    hashes, keys, sums = _summed(keys, counts, hashes)
+    order = np.argsort(keys[0].astype(np.uint16), kind="stable") if keys else slice(None)
+    return post_columns(table.shard_of(hashes[order]), [each[order] for each in (*keys, *sums)])
 
 
 def _post_from(texts: DataFrame, work: Callable[[pa.Array], pa.Table]) -> DataFrame:
@@ -211,17 +213,12 @@ def _post_from(texts: DataFrame, work: Callable[[pa.Array], pa.Table]) -> DataFr
 
 def _post_grams(model: LanguageModel, vocabulary: HashArrays, texts: pa.Array) -> pa.Table:
     ids, _, bounds = _word_entries(vocabulary, texts)
-    grams = np.column_stack(_gram_columns(ids, bounds, model.order))
-    return _post_summed(model.grams(model.order), grams, np.ones((len(grams), 1)))
+    grams = _gram_columns(ids, bounds, model.order)
+    return _post_summed(model.grams(model.order), grams, [np.ones(len(ids))])
 
 
-def _write_table(messages: DataFrame, table: HashArrays, write: Callable, schema: str) -> DataFrame:
-    """Have ``write`` store each shard from its messages, and keep the rows that it returns."""
-    shards = messages.groupBy("destination").applyInArrow(lambda inbox: write(inbox), schema)
-    returned = store(shards, "model_counts")
-    filesystem.mark_committed(messages.sparkSession, table.uri)
-    table.distribute(messages.sparkSession)
-    return returned
+def _by_shard(messages: DataFrame, write: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    return messages.groupBy("destination").applyInArrow(lambda inbox: write(inbox), schema)
 
 
 def _count_words(texts: DataFrame, model: LanguageModel) -> LanguageModel:
@@ -230,18 +227,19 @@ def _count_words(texts: DataFrame, model: LanguageModel) -> LanguageModel:
 
     def post_words(portion: pa.Array) -> pa.Table:
         hashes, _ = _tokens(portion)
-        return _post_summed(table, hashes[:, None], np.ones((len(hashes), 1)), hashes)
+        return _post_summed(table, [hashes], [np.ones(len(hashes))], hashes)
 
     def write(inbox: pa.Table) -> pa.Table:
-        words = received(inbox, _entry(1, 1))
-        hashes, words = _summed(words["key"], words["counts"], words["key"][:, 0])
-        counts = words["counts"][:, 0]
+        hashes, counts = received_columns(inbox)
+        hashes, _, [counts] = _summed([], [counts], hashes.astype(np.uint64))
         ranks = np.argsort(np.lexsort([hashes, -counts]))
         ids = _FIRST_WORD_ID + ranks * table.shards + inbox["destination"][0].as_py()
-        table.write_shard(hashes, np.column_stack([ids, counts]))
+        table.write_shard(hashes, [ids, counts])
         return pa.table({"n_tokens": [counts.sum()], "n_words": [len(counts)]})
 
-    sizes = _write_table(_post_from(texts, post_words), table, write, "n_tokens long, n_words long")
+    shards = _by_shard(_post_from(texts, post_words), write, "n_tokens long, n_words long")
+    sizes = store(shards, "vocabulary_sizes")
+    table.finish(texts.sparkSession)
     n_tokens, n_words = sizes.agg(F.sum("n_tokens"), F.sum("n_words")).first()
     release(sizes)
     return replace(model, n_tokens=n_tokens or 0, n_words=n_words or 0)
@@ -249,40 +247,37 @@ def _count_words(texts: DataFrame, model: LanguageModel) -> LanguageModel:
 
 def _count_order(grams: DataFrame, model: LanguageModel, length: int) -> tuple[list, DataFrame]:
     """Write the tables of one order. Returns its counts of counts and the next order's messages."""
-    summed = _write_table(grams, model.grams(length), partial(_write_grams, model, length), _SUMMED)
-    tally = summed.agg(*(F.sum(F.get("tally", count)) for count in range(1, 5))).first()
+    summed = _by_shard(grams, partial(_write_grams, model, length), _SUMMED)
+    contexts, suffixes, tallies = store_parts(summed, "gram_sums", "kind", _KINDS)
+    tally = tallies.agg(*(F.sum(F.get("tally", count)) for count in range(1, 5))).first()
 
     def write_contexts(inbox: pa.Table) -> pa.Table:
-        contexts = received(inbox, _entry(length - 1, 4))
-        hashes, contexts = _summed(contexts["key"], contexts["counts"])
-        model.contexts(length).write_shard(hashes, contexts["counts"])
+        columns = received_columns(inbox)
+        hashes, _, counts = _summed(columns[:-4], columns[-4:])
+        model.contexts(length).write_shard(hashes, counts)
         return pa.table({"n_contexts": [len(hashes)]})
 
-    def messages(kind: str) -> DataFrame:
-        return summed.where(F.col("kind") == kind).select("destination", "payload")
-
-    table = model.contexts(length)
-    written = _write_table(messages("context"), table, write_contexts, "n_contexts long")
-    suffixes = store(messages("suffix"), "gram_suffixes")
-    release(summed, written)
+    written = store(_by_shard(contexts, write_contexts, "n_contexts long"), "context_sizes")
+    release(written, contexts, tallies)
+    for table in (model.grams(length), model.contexts(length)):
+        table.finish(grams.sparkSession)
     return [count or 0 for count in tally], suffixes
 
 
 def _write_grams(model: LanguageModel, length: int, inbox: pa.Table) -> pa.Table:
     """Store one shard of n-grams, and pass on what they add to their contexts and suffixes."""
-    grams = received(inbox, _entry(length, 1))
-    hashes, grams = _summed(grams["key"], grams["counts"])
-    words, counts = grams["key"], grams["counts"]
-    model.grams(length).write_shard(hashes, counts)
+    *words, counts = received_columns(inbox)
+    hashes, words, [counts] = _summed(words, [counts])
+    model.grams(length).write_shard(hashes, [counts])
 
-    of_context = np.hstack([counts, counts == 1, counts == 2, counts > 2])
-    parts = {
-        "context": _post_summed(model.contexts(length), words[:, :-1], of_context),
-        "suffix": _post_summed(model.grams(length - 1), words[:, 1:], np.ones_like(counts)),
-        "tally": pa.table({"tally": [np.bincount(counts[counts <= 4], minlength=5)]}),
-    }
-    marked = [part.append_column("kind", pa.repeat(kind, len(part))) for kind, part in parts.items()]
-    return pa.concat_tables(marked, promote_options="default")
+    of_context = [counts, counts == 1, counts == 2, counts > 2]
+    parts = [
+        _post_summed(model.contexts(length), words[:-1], of_context),
+        _post_summed(model.grams(length - 1), words[1:], [np.ones(len(counts))]),
+        pa.table({"tally": [np.bincount(counts[counts <= 4], minlength=5)]}),
+    ]
+    kinds = pa.array(np.repeat(_KINDS, [len(part) for part in parts]))
+    return pa.concat_tables(parts, promote_options="default").append_column("kind", kinds)
 
 
 class _Scorer:
@@ -307,21 +302,21 @@ class _Scorer:
 
     def _probabilities(self, columns: list[np.ndarray]) -> np.ndarray:
         """The probability of each n-gram's last word after the others."""
-        hashes = hash_rows(columns, len(columns[0]))
-        firsts, codes = arrays.factorize(hashes)
-        hashes, columns = hashes[firsts], [column[firsts] for column in columns]
+        hashes, codes = hash_rows(columns, len(columns[0])), slice(None)
+        if len(columns) < _RARELY_REPEATED:
+            firsts, codes = arrays.factorize(hashes)
+            hashes, columns = hashes[firsts], [column[firsts] for column in columns]
         if len(columns) > 1:
             result = self._probabilities(columns[1:])
         else:
             result = np.full(len(hashes), 1 / (self._model.n_words + 1))
 
-        # After a context that training never saw, the lower order decides alone.
         grams, contexts = self._orders[len(columns) - 1]
         discounts = np.array([0, *self._model.discounts[len(columns) - 1]])
-        context = contexts.look_up(hash_rows(columns[:-1], len(hashes)))
-        seen = np.flatnonzero(context[:, 0])
-        total, *classes = context[seen].T
-        count = grams.look_up(hashes[seen])[:, 0]
+        total, *classes = contexts.look_up(hash_rows(columns[:-1], len(hashes)))
+        [count] = grams.look_up(hashes)
         spare = sum(discount * size for discount, size in zip(discounts[1:], classes))
-        result[seen] = (count - discounts[np.minimum(count, 3)] + spare * result[seen]) / total
-        return result[codes]
+        mass = count - discounts[np.minimum(count, 3)] + spare * result
+
+        # After a context that training never saw, the lower order decides alone.
+        return np.divide(mass, total, out=result, where=total > 0)[codes]

@@ -189,8 +189,8 @@ def _send(length: int, n_buckets: int, block: pa.RecordBatch, counts: pa.Table)
 def _equals_an_earlier_row(text: np.ndarray, windows: np.ndarray) -> np.ndarray:
     rows = np.hstack([text, windows[:, None].view(np.uint8)])
     bounds = np.arange(len(rows) + 1) * rows.shape[1]
-    firsts, codes = arrays.factorize(arrays.binary_array(rows.ravel(), bounds))
-    return firsts[codes] < np.arange(len(rows))
+    codes = arrays.binary_array(rows.ravel(), bounds).dictionary_encode().indices.to_numpy()
+    return codes <= np.maximum.accumulate(np.append(-1, codes[:-1]))
 
 
 def _find_repeats(length: int, inbox: pa.Table) -> pa.Table:

@@ -62,8 +62,8 @@ def test_hash_arrays_hold_what_was_written_and_nothing_else(tmp_path, whole_keys
     rows = np.zeros((len(hashes), 2), np.int64)
     rows[:count] = np.column_stack([np.arange(count) % 300 + 1, np.full(count, 2**40)])
     for _, at in arrays.groups(table.shard_of(hashes[:count])):
-        table.write_shard(hashes[at], rows[at])
-    assert np.array_equal(table.look_up(hashes), rows)
+        table.write_shard(hashes[at], rows[at].T)
+    assert np.array_equal(table.look_up(hashes), rows.T)
 
 
 def test_a_missing_table_is_an_error_rather_than_empty(tmp_path):
