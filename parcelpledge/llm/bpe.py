@@ -11,7 +11,6 @@ so bytes are mapped to the Latin-1 characters with the same numbers.
 """
 
 import math
-from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -89,13 +88,14 @@ class BacktrackingEncoder:
             self._automaton.add_word(token, (len(token) - 1, rank))
         self._automaton.make_automaton()
 
-    def encode_texts(self, texts: list[str]) -> Iterator[list[int]]:
-        """The token ids of each text."""
+    def encode_texts(self, texts: list[str]) -> pa.Array:
+        """The list of token ids of each text."""
+        ids, bounds = [], [0]
         for text in texts:
-            ids = []
             for piece in self._split.findall(text):
                 ids += self.encode_piece(piece.encode().decode("latin-1"))
-            yield ids
+            bounds.append(len(ids))
+        return arrays.list_array(pa.array(ids, pa.int32()), bounds)
 
     def encode_piece(self, piece: str) -> list[int]:
         """The token ids of one piece, whose characters stand for bytes."""

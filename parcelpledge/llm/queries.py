@@ -4,10 +4,6 @@ Every query is a function of a session and a folder of corpus tables. Where an o
 whole texts or token lists, its query reports their sizes and digests.
 """
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,11 +71,11 @@ def token_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "token_records")
     docs = read_corpus_table(spark, data_dir, "documents")
     token_records.write_token_records(docs, folder, END_OF_DOCUMENT_ID)
-    return token_records.read_token_records(spark, folder).select(
+    return token_records.read_token_records(spark, folder, packed=True).select(
         "doc_id",
         "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_crc32_of_ids, "long")("ids").alias("ids_crc32"),
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 
@@ -153,9 +149,3 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-
-
-def _crc32_of_ids(lists: pa.Array) -> pa.Array:
-    ids = lists.flatten().to_numpy().astype("<u4")
-    each = np.split(ids, np.cumsum(lists.value_lengths().to_numpy())[:-1])
-    return pa.array(map(zlib.crc32, each), pa.int64())

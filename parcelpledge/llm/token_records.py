@@ -15,6 +15,7 @@ A folder holds shards in ascending id order. All integers are little-endian.
 import json
 import struct
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -23,11 +24,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from parcelpledge.llm import arrays, files
 from parcelpledge.llm.checksums import masked_crc32c
 from parcelpledge.llm.execution import PORTION_BYTES, share, text_portions, whole_text
-from parcelpledge.llm.vocabulary import DEFAULT_TOKENIZER, WordCache, vocabulary_file
+from parcelpledge.llm.vocabulary import DEFAULT_TOKENIZER, PUNCTUATION, WordCache, vocabulary_file
 from parcelpledge.sources import filesystem
 
 _HEADER = "<q?B"
@@ -77,13 +79,18 @@ def write_token_records(
 
 
 def read_token_records(
-    spark: SparkSession, folder: str, shuffle_seed: int | None = None, id_col: str = "doc_id"
+    spark: SparkSession,
+    folder: str,
+    shuffle_seed: int | None = None,
+    id_col: str = "doc_id",
+    packed: bool = False,
 ) -> DataFrame:
     """Every record's id, its ``ids`` and ``start``: the number of tokens in all records before it.
 
-    With a ``shuffle_seed`` the records come in a random order over all shards, the same for the
-    same seed. Only the index is shuffled for that, and each record is then fetched by its offset.
-    Damage to a file fails the read with ``CorruptRecord``.
+    The ids are an array or, if ``packed``, a binary of little-endian 32-bit integers. With a
+    ``shuffle_seed`` the records come in a random order over all shards, the same for the same seed.
+    Only the index is shuffled for that, and each record is then fetched by its offset. Damage to a
+    file fails the read with ``CorruptRecord``.
     """
     folder = filesystem.qualified(spark, folder)
     shards = spark.read.schema(_MANIFEST).parquet(filesystem.committed(spark, f"{folder}/manifest"))
@@ -98,14 +105,20 @@ def read_token_records(
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.portions(batch["size"].to_numpy(), PORTION_BYTES):
-                ids, tokens = _parse(_unframe(_fetch(folder, batch[part])))
-                yield pa.record_batch({"id": ids, "start": batch["start"][part], "ids": tokens})
-
-    index = placed.repartitionByRange(shards.count() or 1, "shard").mapInArrow(list_records, _INDEX)
-    if shuffle_seed is not None:
+                ids, tokens, bounds = _parse(_unframe(_fetch(folder, batch[part])))
+                lists = arrays.list_array(tokens, bounds)
+                lists = arrays.binary_array(tokens, 4 * bounds) if packed else lists
+                yield pa.record_batch({"id": ids, "start": batch["start"][part], "ids": lists})
+
+    n_tasks = shards.count() or 1
+    placed = placed.repartitionByRange(n_tasks, "shard")
+    schema = f"id long, start long, ids {'binary' if packed else 'array<int>'}"
+    if shuffle_seed is None:
+        found = placed.mapInArrow(lambda batches: fetch(list_records(batches)), schema)
+    else:
         order = F.xxhash64(F.lit(shuffle_seed), "start")
-        index = index.repartitionByRange(shards.count() or 1, order).sortWithinPartitions(order)
-    found = index.mapInArrow(fetch, "id long, start long, ids array<int>")
+        index = placed.mapInArrow(list_records, _INDEX).repartitionByRange(n_tasks, order)
+        found = index.sortWithinPartitions(order).mapInArrow(fetch, schema)
     return found.withColumnRenamed("id", id_col)
 
 
@@ -114,34 +127,54 @@ class _Encoder:
 
     def __init__(self, definition: str, specials_as_text: bool):
         self._definition, self._specials_as_text = definition, specials_as_text
-        self._tokenizer = None
-        self._cache = WordCache(self._encode) if _splits_at_spaces(json.loads(definition)) else None
+        self._loaded = self._token_bytes = None
+        is_wordwise = _splits_by_the_pattern(json.loads(definition))
+        self._cache = WordCache(self._encode_words) if is_wordwise else None
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if self._cache:
-            return self._cache.encode(texts)
-        return pa.array(self._encode(texts.to_pylist()), pa.list_(pa.int32()))
-
-    def _encode(self, texts: list[str]) -> Iterator[list[int]]:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.encode_special_tokens = self._specials_as_text
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        return (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
-
-
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether a tokenizer gives the same ids for a text as for its words one by one."""
-    splitter = definition.get("pre_tokenizer") or {}
+        return self._cache.encode(texts) if self._cache else self._encode_each(texts.to_pylist())
+
+    @property
+    def _tokenizer(self) -> Tokenizer:
+        if not self._loaded:
+            self._loaded = Tokenizer.from_str(self._definition)
+            self._loaded.encode_special_tokens = self._specials_as_text
+            self._loaded.no_truncation()
+            self._loaded.no_padding()
+            ids = self._loaded.get_vocab()
+            self._token_bytes = np.bincount(list(ids.values()), list(map(len, ids))).astype(int)
+        return self._loaded
+
+    def _encode_each(self, texts: list[str]) -> pa.Array:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return pa.array((encode([text])[0].ids for text in texts), pa.list_(pa.int32()))
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        """A call costs as much as a word, so words are joined where that makes a safe cut again."""
+        runs = [[]]
+        for word in words:
+            if runs[-1] and (word[0] != " " or runs[-1][-1][-1].isspace()):
+                runs.append([])
+            runs[-1].append(word)
+        ids = self._encode_each(["".join(run) for run in runs]).values.to_numpy()
+        word_bounds = arrays.flat_bytes(pa.array(words))[1]
+        token_bounds = arrays.bounds_of(self._token_bytes[ids])
+        return arrays.list_array(ids, np.searchsorted(token_bounds, word_bounds))
+
+
+def _splits_by_the_pattern(definition: dict) -> bool:
+    """Whether a tokenizer is plain byte-level BPE over the matches of ``SPLIT_PATTERN``."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     added = definition.get("added_tokens", [])
+    extras = [definition.get("normalizer"), splitter.get("add_prefix_space"), model.get("dropout")]
+    extras += [model.get("continuing_subword_prefix"), model.get("end_of_word_suffix")]
+    extras += [each["lstrip"] or each["rstrip"] or each["single_word"] for each in added]
+    spelled = "".join(each["content"] for each in added)
     return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
-        and not any(each["rstrip"] or any(map(str.isspace, each["content"])) for each in added)
+        (splitter.get("type"), splitter.get("use_regex", True)) == ("ByteLevel", True)
+        and not any(extras)
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and all("!" <= letter <= "~" and letter not in PUNCTUATION for letter in spelled)
     )
 
 
@@ -169,15 +202,15 @@ def _serialize(doc_id: int | None, tokens: np.ndarray) -> bytes:
     return header + tokens.astype(f"<u{width}").tobytes()
 
 
-def _parse(payloads: list[bytes]) -> tuple[pa.Array, pa.Array]:
+def _parse(payloads: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The documents' ids, and their tokens with bounds."""
     ids, tokens = [], []
     for payload in payloads:
         doc_id, has_id, width = struct.unpack_from(_HEADER, payload)
         ids.append(doc_id if has_id else None)
         tokens.append(np.frombuffer(payload, f"<u{width}", offset=struct.calcsize(_HEADER)))
-    values = np.concatenate(tokens).astype(np.int32)
     bounds = arrays.bounds_of([len(own) for own in tokens])
-    return pa.array(ids, pa.int64()), arrays.list_array(values, bounds)
+    return pa.array(ids, pa.int64()), np.concatenate(tokens).astype("<i4"), bounds
 
 
 def _frame(payloads: list[bytes]) -> list[bytes]:

@@ -2,7 +2,8 @@
 
 import base64
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,14 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # The memory that a worker spends on remembered words, and what each takes beyond its own bytes.
-CACHE_BYTES = 96 * 1024**2
+CACHE_BYTES = 64 * 1024**2
 _BYTES_PER_WORD = 130
 
+# The punctuation that is cut off the end of a word.
+PUNCTUATION = '!"#$%&()*,.:;?'
+_IS_PUNCTUATION = np.array([chr(byte) in PUNCTUATION for byte in range(256)])
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+
 
 def vocabulary_file(path: str | None, default_name: str) -> str:
     """``path``, or the default file in the folder that ``TOKENIZER_DIR`` names.
@@ -38,11 +44,12 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 class WordCache:
     """Encodes texts word by word for a tokenizer that splits by ``SPLIT_PATTERN``.
 
-    No match of that pattern runs from a visible character into white space, so a text may be cut
-    there without changing its tokens. Most of the resulting words have been seen before.
+    No match of that pattern runs from a visible character into white space, or from a letter into
+    punctuation, so a text may be cut there without changing its tokens. Most of the resulting words
+    have been seen before. A full cache keeps its older half, which has the frequent words.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]]):
+    def __init__(self, encode_words: Callable[[list[str]], pa.Array]):
         self._encode_words = encode_words
         self._known: dict[bytes, bytes] = {}
         self._size = 0
@@ -52,30 +59,46 @@ class WordCache:
         data, bounds = arrays.flat_bytes(texts)
         cuts = _word_bounds(data, bounds)
         words = arrays.binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary())
+        encoded = pa.array(self._look_up(_as_list(words.dictionary)), pa.large_binary())
         ids, id_bounds = arrays.flat_bytes(encoded.take(words.indices))
         return arrays.list_array(ids.view(np.int32), id_bounds[np.searchsorted(cuts, bounds)] // 4)
 
     def _look_up(self, words: list[bytes]) -> list[bytes]:
         if self._size > CACHE_BYTES:
-            self._known, self._size = {}, 0
-        known = self._known
-        if new := [word for word in words if word not in known]:
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._size = _size_of(self._known, self._known.values())
+        found = list(map(self._known.get, words))
+        if missing := [at for at, ids in enumerate(found) if ids is None]:
+            new = [words[at] for at in missing]
             lists = self._encode_words([word.decode() for word in new])
-            ids = pa.array(lists, pa.list_(pa.int32()))
-            packed = arrays.binary_array(ids.values.to_numpy(), 4 * np.int64(ids.offsets))
-            known.update(zip(new, packed.to_pylist()))
-            self._size += packed.nbytes + sum(map(len, new)) + _BYTES_PER_WORD * len(new)
-        return [known[word] for word in words]
+            bounds = 4 * lists.offsets.to_numpy().astype(np.int64)
+            packed = _as_list(arrays.binary_array(lists.values.to_numpy(), bounds))
+            for at, ids in zip(missing, packed):
+                found[at] = self._known[words[at]] = ids
+            self._size += _size_of(new, packed)
+        return found
+
+
+def _as_list(values: pa.Array) -> list[bytes]:
+    """Several times faster than ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def _size_of(words: Collection[bytes], encodings: Collection[bytes]) -> int:
+    return sum(map(len, words)) + sum(map(len, encodings)) + _BYTES_PER_WORD * len(words)
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and the spaces and line feeds that follow a visible character."""
+    """The ends of the texts, and places where the split pattern is sure to end a match."""
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[2:-1] = ((data[2:] == 0x20) | (data[2:] == 0x0A)) & (data[1:-1] > 0x20)
 
     # The white space beyond ASCII has one of these as its last byte but one.
     for byte in (0xC2, 0x80, 0x81, 0x9A):
         is_cut[2:-1] &= data[:-2] != byte
+
+    is_alphanumeric = _IS_ALPHANUMERIC[data]
+    opens_line = is_cut[:-2] & (data[:-1] == 0x0A) & is_alphanumeric[1:]
+    is_cut[1:-1] |= opens_line | (is_alphanumeric[:-1] & _IS_PUNCTUATION[data[1:]])
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)

@@ -4,7 +4,8 @@ import pytest
 import tiktoken
 
 from parcelpledge.llm import exchange
-from parcelpledge.llm.vocabulary import SPLIT_PATTERN, read_ranks
+from parcelpledge.llm.vocabulary import read_ranks
+from tests.llm.corpus import merging
 
 
 @pytest.fixture
@@ -20,5 +21,4 @@ def ranks() -> dict[bytes, int]:
 
 @pytest.fixture(scope="session")
 def merging_encoder(ranks) -> tiktoken.Encoding:
-    """The tiktoken library's own encoder for the default vocabulary."""
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return merging(ranks)

@@ -3,8 +3,11 @@
 import random
 import re
 
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelpledge.llm.vocabulary import SPLIT_PATTERN
+
 _SYLLABLES = "an ber cho di el fa gu hin jo ka lu mö né or pi qua ri sol tu ve".split()
 _FILLERS = "the of and to a in is".split()
 
@@ -40,7 +43,7 @@ def edited(text: str, seed: int, n_changes: int) -> str:
 
 
 def documents(spark: SparkSession, rows: list) -> DataFrame:
-    """A table of texts numbered from 0, or of (id, text) pairs, with columns that invite clashes."""
+    """Texts numbered from 0, or (id, text) pairs, as a table with columns that invite clashes."""
     pairs = [row if isinstance(row, tuple) else (at, row) for at, row in enumerate(rows)]
     docs = spark.createDataFrame(pairs, "doc_id long, text string").coalesce(3)
     extras = "id block digest root score ids spans leaks label count".split()
@@ -57,3 +60,8 @@ def word_shingles(text: str | None, width: int = 5) -> list:
     words = re.findall(r"[^\W_]+", (text or "").casefold())
     starts = range(max(1, len(words) - width + 1))
     return [tuple(words[at : at + width]) for at in starts] if words else [text or ""]
+
+
+def merging(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    """The tiktoken library's own encoder for a vocabulary."""
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

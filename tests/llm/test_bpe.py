@@ -6,21 +6,16 @@ import time
 
 import pyarrow as pa
 import pytest
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from parcelpledge.llm import bpe, vocabulary
-from parcelpledge.llm.vocabulary import SPLIT_PATTERN, WordCache, read_ranks
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from parcelpledge.llm.vocabulary import WordCache, read_ranks
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, merging, prose
 
 SPACES = "".join(chr(point) for point in range(0x3001) if chr(point).isspace())
 
 
-def merging(ranks: dict) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
 @pytest.fixture(scope="module")
 def cache(ranks) -> WordCache:
     return WordCache(bpe.BacktrackingEncoder(ranks).encode_texts)
@@ -42,7 +37,7 @@ def test_any_rank_table_gets_the_tokens_of_merging(seed):
     ranks = {token: rank for rank, token in enumerate(tokens)}
     texts = ["".join(chance.choices("aabc", k=chance.randrange(60))) for _ in range(100)]
     expected = merging(ranks).encode_ordinary_batch(texts)
-    assert list(bpe.BacktrackingEncoder(ranks).encode_texts(texts)) == expected
+    assert bpe.BacktrackingEncoder(ranks).encode_texts(texts).to_pylist() == expected
 
 
 @pytest.mark.parametrize("alphabet", ["a", "-", "etaoin"])

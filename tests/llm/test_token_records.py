@@ -18,6 +18,7 @@ from parcelpledge.sources.filesystem import Unfinished
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 TEXTS = [*ODD_TEXTS, "a  <|endoftext|> b", prose(0, 30_000), *(prose(n, n) for n in range(60))]
+TEXTS += ["".join(random.Random(n).choices("   \n\n\t\xa0aes't09.,!é東", k=300)) for n in range(40)]
 ROWS = random.Random(0).sample(list(enumerate(TEXTS)), len(TEXTS))
 
 
@@ -52,7 +53,6 @@ def test_records_come_back_in_id_order(spark, root, name):
     tokenizer = Tokenizer.from_file(path)
     ids = [tokenizer.encode(text or "", add_special_tokens=False).ids + [2] for text in TEXTS]
     starts = accumulate(map(len, ids), initial=0)
-    assert len(list(Path(root).glob("*.tfrecord"))) >= 1
     assert read_token_records(spark, root).collect() == list(zip(range(len(ids)), starts, ids))
 
 
