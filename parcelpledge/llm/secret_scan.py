@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelpledge.llm.execution import per_text, share, whole_text
+from parcelpledge.llm.execution import per_text, share
 from parcelpledge.llm.vocabulary import SPLIT_PATTERN, read_ranks
 from parcelpledge.sources.scratch import unique_name
 
@@ -72,7 +72,9 @@ def find_secrets(
     start and then as in ``KINDS``. Those of different kinds may overlap, but a random string isn't
     reported if it lies within a secret that its form gave away.
     """
-    return docs.withColumn(spans_col, _spans(docs, ranks_path, text_col))
+    scanner = share(docs.sparkSession, Scanner(read_ranks(ranks_path)))
+    spans = per_text(lambda texts: scanner.value.scan(texts), text_col, _SPANS)
+    return docs.withColumn(spans_col, spans)
 
 
 def redact_secrets(
@@ -86,33 +88,15 @@ def redact_secrets(
     Every row stays, and a text without secrets, a null one included, stays as it is. Where a text
     changes, ``length_col`` gets its new number of characters.
     """
-    spans, text = _spans(docs, ranks_path, text_col), whole_text(text_col)
-    values = F.sort_array(F.transform(spans, lambda span: F.array(span.value_start, span.end)))
-
-    def redact(done, value):
-        before = F.substring(text, done.end + 1, value[0] - done.end)
-        is_apart = (value[0] > done.end) | (done.end == 0)
-        written = F.when(is_apart, F.concat(done.text, before, F.lit(PLACEHOLDER)))
-        end = F.greatest(done.end, value[1])
-        return F.struct(written.otherwise(done.text).alias("text"), end.alias("end"))
-
-    def finish(done):
-        return F.concat(done.text, F.substr(text, done.end + 1))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
+    scanner = share(docs.sparkSession, Scanner(read_ranks(ranks_path)))
+    redacted = per_text(lambda texts: scanner.value.redact(texts), text_col, "string")
     new = unique_name("redacted")
-    redacted = F.when(F.size(spans) > 0, F.aggregate(values, nothing, redact, finish))
     changed = {text_col: F.coalesce(new, text_col)}
     if length_col:
         changed[length_col] = F.coalesce(F.length(new), length_col)
     return docs.withColumn(new, redacted).withColumns(changed).drop(new)
 
 
-def _spans(docs: DataFrame, ranks_path: str | None, text_col: str):
-    scanner = share(docs.sparkSession, Scanner(read_ranks(ranks_path)))
-    return per_text(lambda texts: scanner.value.scan(texts), text_col, _SPANS)
-
-
 class Scanner:
     """Finds the secrets in texts, under one vocabulary."""
 
@@ -133,6 +117,11 @@ class Scanner:
                 found[row].append(("random", *match.span(), match.start()))
         return pa.array([list(_in_order(spans)) for spans in found], pa.list_(_SPAN))
 
+    def redact(self, texts: pa.Array) -> pa.Array:
+        """Each text with its secrets replaced, or null if it has none."""
+        found = zip(texts, self.scan(texts).to_pylist())
+        return pa.array([_without(text, spans) for text, spans in found], pa.string())
+
     def is_random(self, candidate: str) -> bool:
         """Whether a string, less its harmless parts and its separators, tokenizes like noise."""
         parts = re.findall(r"[A-Za-z0-9]+", _HARMLESS.sub("", candidate))
@@ -157,3 +146,14 @@ def _in_order(spans: list[tuple]) -> Iterator[tuple]:
         if kind != "random" or end > reach:
             yield kind, start, end, value_start
         reach = max(reach, end)
+
+
+def _without(text: pa.Scalar, spans: list[dict]) -> str | None:
+    if not spans:
+        return None
+    whole, parts, done = text.as_py(), [], 0
+    for start, end in sorted((span["value_start"], span["end"]) for span in spans):
+        if start > done or not parts:
+            parts += [whole[done:start], PLACEHOLDER]
+        done = max(done, end)
+    return "".join([*parts, whole[done:]])
