@@ -7,6 +7,7 @@ in runs. Markup narrows the field first: what a page itself calls furniture, and
 the element of its article, is boilerplate however well it is written.
 """
 
+import re
 import string
 from bisect import bisect_left
 from collections.abc import Collection
@@ -36,6 +37,12 @@ SHORT_CHARS, LONG_CHARS = 70, 200
 LEAST_STOP_DENSITY = 0.2
 MOST_LINK_DENSITY = 0.5
 
+# The wording of short notices, and of the heading over readers' comments.
+_NOTICE = re.compile(r"©|all rights reserved|\buses? cookies|^(advertisement|sponsored)\b", re.I)
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |reader )?(comments?|kommentare|commentaires|comentarios)\W*\d*\W*|leave a reply", re.I
+)
+
 Label = Enum("Label", ["BAD", "AMBIGUOUS", "NEAR_GOOD", "GOOD"])
 
 
@@ -63,7 +70,7 @@ def main_text(html: str, stop_words: Collection[str] = STOP_WORDS) -> str:
     blocks, elements = split_page(html)
     is_open = _outside_furniture(blocks, elements)
     article = _article(blocks, elements, is_open)
-    is_marked_off = article.parent is not None
+    is_marked_off = article.is_article or _holds_paragraphs(article, blocks)
     blocks = [blocks[at] for at in range(article.first, article.end) if is_open[at]]
 
     labels = [classify(block, stop_words, is_marked_off) for block in blocks]
@@ -73,17 +80,20 @@ def main_text(html: str, stop_words: Collection[str] = STOP_WORDS) -> str:
 
 def classify(block: Block, stop_words: Collection[str], in_article: bool) -> Label:
     """The first pass: what link density, length and stop-word density say about one block."""
-    if block.link_density > MOST_LINK_DENSITY and not (in_article and block.element.tag == "h1"):
+    tag = block.element.tag
+    is_article_prose = in_article and (tag == "h1" or tag == "p" and block.text[-1] in ".!?")
+    is_notice = len(block.text) < LONG_CHARS and _NOTICE.search(block.text)
+    if (block.link_density > MOST_LINK_DENSITY or is_notice) and not is_article_prose:
         return Label.BAD
     if len(block.text) < SHORT_CHARS:
-        return Label.AMBIGUOUS if in_article or "©" not in block.text else Label.BAD
+        return Label.AMBIGUOUS
     words = block.text.lower().split()
     stops = sum(word.strip(string.punctuation) in stop_words for word in words)
     if stops >= LEAST_STOP_DENSITY * len(words):
         return Label.GOOD if len(block.text) >= LONG_CHARS else Label.NEAR_GOOD
 
     # Code, figures and other languages have no stop words either, but are set as paragraphs.
-    return Label.AMBIGUOUS if in_article or block.element.tag in PARAGRAPHS else Label.BAD
+    return Label.AMBIGUOUS if in_article or tag in PARAGRAPHS else Label.BAD
 
 
 def inherit(blocks: list[Block], labels: list[Label], in_article: bool) -> list[bool]:
@@ -113,16 +123,27 @@ def inherit(blocks: list[Block], labels: list[Label], in_article: bool) -> list[
                     kept[waiting.pop()] = True
             if label is Label.GOOD:
                 good, is_adjacent, waiting = block, True, []
-            elif good and (in_article or _are_siblings(block.element, good.element)):
+            elif good and (in_article or _belongs_with(block.element, good.element)):
                 kept[at] = True
     return kept
 
 
-def _are_siblings(one: Element, other: Element) -> bool:
-    """Whether two blocks share a parent that isn't just the page, or are its paragraphs."""
-    if one.parent is None or one.parent is not other.parent:
+def _belongs_with(element: Element, good: Element) -> bool:
+    """Whether a block is a good one's sibling below the page itself, or a paragraph beside it."""
+    parent = good.parent
+    if parent is None or not parent.first <= element.first < parent.end:
         return False
-    return one.parent.parent is not None or {one.tag, other.tag} <= PARAGRAPHS
+    if parent.parent is None:
+        return element.parent is parent and {element.tag, good.tag} <= PARAGRAPHS
+    is_listed = element.parent and element.parent.tag in ("ul", "ol", "dl", "blockquote")
+    return element.parent is parent or bool(is_listed)
+
+
+def _holds_paragraphs(element: Element, blocks: list[Block]) -> bool:
+    """Whether an element other than the page has several paragraphs as its own children."""
+    own = (block.element for block in blocks[element.first : element.end])
+    children = [each for each in own if each.parent is element and each.tag == "p"]
+    return element.parent is not None and len(children) > 1
 
 
 def _outside_furniture(blocks: list[Block], elements: list[Element]) -> list[bool]:
@@ -140,14 +161,18 @@ def _outside_furniture(blocks: list[Block], elements: list[Element]) -> list[boo
             if has_headline and element.parent.is_article:
                 changes[own[0]] -= 1
                 changes[own[0] + 1] += 1
+    for at, block in enumerate(blocks):
+        if block.element.tag in HEADINGS - {"h1"} and _COMMENTS_HEADING.fullmatch(block.text[:40]):
+            changes[at] += 1
+            changes[block.element.parent.end] -= 1
     return [depth == 0 for depth in accumulate(changes[:-1])]
 
 
 def _article(blocks: list[Block], elements: list[Element], is_open: list[bool]) -> Element:
     """The element that holds the article, or the whole page if the markup doesn't tell.
 
-    That is the smallest one around the headline that is declared as an article or has a third of
-    the other text. Failing that, it is the declared article with the most text.
+    That is the declared article around the headline, or else the one with the most text. Failing
+    that, it is the smallest element around the headline with paragraphs or a third of the text.
     """
     is_body = [own and block.element.tag != "h1" for block, own in zip(blocks, is_open)]
     chars = _unlinked_chars(blocks, is_body)
@@ -165,6 +190,7 @@ def _article(blocks: list[Block], elements: list[Element], is_open: list[bool])
     choices = [
         *(each for each in around if each.is_article and size(each)),
         *sorted(declared, key=size, reverse=True),
+        *(each for each in around[1:2] if _holds_paragraphs(each, blocks)),
         *(each for each in around if 3 * size(each) >= max(chars[-1], 1)),
     ]
     return choices[0] if choices else elements[0]

@@ -27,13 +27,15 @@ TEXT = f"Title {ONE} Short. {TWO} Bye."
         f"<header>Site</header><nav>{LINKS}</nav><article>{BODY}</article><aside>{OTHER}</aside>",
         f'<div class="cookie-notice">{OTHER}</div><div>{BODY}</div><div id="siteFooter">Us</div>',
         f"<div>{LINKS}</div><div><div>{BODY}</div><div><p>{OTHER}</p></div></div><div>© Us</div>",
+        f"<div><div>Welcome</div><div>{BODY}</div><div>{f'<p>{OTHER}' * 9}</div></div>",
+        f"<article><div>This site uses cookies</div>{BODY}<h3>2 comments</h3><p>{OTHER}</article>",
         f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>All rights reserved</table>",
         f'<main>{BODY}<section class="comments"><article><p>{OTHER}</p></article></section></main>',
-        f'<form><div class="has-sidebar">{BODY}<form>Sign up <button>now</button></form></div></form>',
+        f'<form><div class="has-sidebar">{BODY}<form>Join <button>now</button></form></div></form>',
         f"<main><article>{BODY}</article><article><h2>Next</h2><p>{OTHER}</p></article></main>",
         f"<article>{BODY.replace('<h1>Title</h1>', '<header><h1>Title</h1>By us</header>')}",
         f"<article>{BODY.replace('<p>', f'<div class=ad>{OTHER}</div><p>{LINKS}<p>')}</article>",
-        f"<title>No</title><style>p{{}}</style><script>'<p>{OTHER}</p>'</script>{BODY}<!-- <p>x -->",
+        f"<title>No</title><style>p{{}}</style><script>'<p>{OTHER}</p>'</script>{BODY}<!--<p>x-->",
         f'<div hidden><p>{OTHER}</p></div><p style="display: none">{OTHER}{BODY}<div>{LINKS}</div>',
         f"<HEAD><title>No</title><BODY></b></div>{BODY.replace('</p>', '')}<FOOTER>{OTHER}",
     ],
@@ -62,8 +64,13 @@ def test_short_blocks_inherit_from_their_neighbours(blocks, kept):
     assert main_text("".join(f"<div>{block}</div>" for block in blocks)) == " ".join(kept)
 
 
+def test_a_list_at_the_end_and_a_sentence_of_links_belong_to_the_text():
+    assert main_text(f"<div>x</div><div><p>{ONE}<ul><li>a<li>b</ul></div>y") == f"{ONE} a b"
+    assert main_text(f"<main><p>{ONE}<p>See <a>the report</a>.</main>") == f"{ONE} See the report."
+
+
 def test_references_inline_markup_and_white_space():
-    page = "<article><p> a&amp;b &lt;i&gt;\n&#233;&nbsp;<b>bo</b>ld<br>next <a href=x>y</a> &amp;lt;"
+    page = "<article><p> a&amp;b &lt;i&gt;\n&#233;&nbsp;<b>bo</b>ld<br>next <a>y</a> &amp;lt;"
     assert main_text(page) == "a&b <i> é bold next y &lt;"
 
 
@@ -72,7 +79,8 @@ def test_an_article_without_stop_words_is_still_the_article():
     assert main_text(page) == f"{KEYWORDS} 東京"
 
 
-PIECES = "<p> </p> <div> </div> <a> </a> <h1> <nav> <li> <article> </> <![ <!-- &# < > x <b/>".split()
+PIECES = "<p> </p> <div> </div> <a> </a> <h1> <nav> <li> <article> <b/> x".split()
+PIECES += "</> <![ <!-- &# < >".split()
 
 
 @given(st.lists(st.sampled_from([*PIECES, "<i class>", "<div class=ad>", ONE])).map("".join))
@@ -83,7 +91,7 @@ def test_no_markup_breaks_it(page):
 
 
 def test_odd_pages(spark):
-    pages = [None, "", "plain", "<div>" * 20_000 + ONE, f"<p>{ONE}" * 3_000, "&#" + "9" * 5_000 + ";"]
+    pages = [None, "", "plain", "<div>" * 20_000 + ONE, f"<p>{ONE}" * 3_000, f"&#{'9' * 5_000};"]
     extracted = extract_main_text(documents(spark, pages), "text", "score")
     assert by_id(extracted, "score") == ["", "", "plain", ONE, " ".join([ONE] * 3_000), "�"]
 
