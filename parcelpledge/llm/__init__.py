@@ -2,7 +2,7 @@
 
 They extract, score, de-duplicate, decontaminate, redact and tokenize whole documents. Each is a
 function from DataFrames to a DataFrame. Spark partitions and shuffles the work, and tasks handle a
-few megabytes at a time with NumPy and Arrow. The rest of the library doesn't depend on this package.
+few megabytes at a time with NumPy and Arrow. Nothing else in the library imports this package.
 """
 
 from parcelpledge.session import send_with_tasks

@@ -31,7 +31,7 @@ _FOUND = "query_id long, id long, score long"
 
 
 def quantise(vector: str, scale: int) -> Column:
-    """``floor(scale * x)`` of every component, as a double; null where no 64-bit integer is that."""
+    """``floor(scale * x)`` of every component as a double; null if that is no 64-bit integer."""
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
     return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**63, F.floor(x)))
 
@@ -41,11 +41,11 @@ def top_inner_products(
 ) -> DataFrame:
     """For each query, the ``k`` rows of another id whose integer vectors have the largest product.
 
-    Returns ``query_id``, ``rank`` from 1, the row's id and ``score``; ties go to the smaller id, and
-    a query with fewer candidates gets all of them. Vectors without an id, null or holding a null
-    take no part. Shorter vectors are padded with zeros. A repeated row counts once, and queries
-    that share an id are ranked together. A top score beyond 64 bits is reported as the nearest
-    64-bit integer.
+    Returns ``query_id``, ``rank`` from 1, the row's id and ``score``; ties go to the smaller id,
+    and a query with fewer candidates gets all of them. Vectors without an id, null or holding a
+    null take no part. Shorter vectors are padded with zeros. A repeated row counts once, and
+    queries that share an id are ranked together. A top score beyond 64 bits is reported as the
+    nearest 64-bit integer. Other columns are left out, and an empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")

@@ -139,7 +139,7 @@ class HammingIndex:
 
 
 def _weighted_items(benchmark: DataFrame, width: int) -> DataFrame:
-    """Each distinct item with its ``terms``: its shingles and the number of items that have them."""
+    """Each distinct item with its ``terms``: its shingles, and how many items have those."""
 
     def shingle_lists(texts: pa.Array) -> pa.Array:
         hashes, bounds = shingles(texts, width)

@@ -1,4 +1,4 @@
-"""Improved consistent weighted sampling (ICWS; Ioffe, 2010) and the similarity that it estimates."""
+"""Improved consistent weighted sampling (ICWS; Ioffe, 2010), the MinHash of weighted sets."""
 
 import numpy as np
 

@@ -30,7 +30,7 @@ def by_sorting(rows: list, queries: list, k: int) -> list[tuple]:
 def test_the_top_rows_are_exact_across_blocks(spark, monkeypatch, largest, width):
     monkeypatch.setattr(bitsliced_search, "BLOCK_COMPONENTS", 130 * max(width, 16))
     chance = random.Random(largest)
-    rows = [(at, [chance.randint(-largest, largest) for _ in range(width)]) for at in range(-9, 380)]
+    rows = [(at, chance.choices(range(-largest, largest + 1), k=width)) for at in range(-9, 380)]
     assert searched(spark, rows, rows[::9], 5) == by_sorting(rows, rows[::9], 5)
 
 

@@ -48,7 +48,8 @@ def test_the_index_finds_all_fingerprints_within_the_radius(radius):
     flipped = chance.permuted(np.arange(128) < chance.integers(radius + 3, size=(300, 1)), axis=1)
     wanted = stored ^ np.packbits(flipped, axis=1).view(np.uint16)
     distances = np.bitwise_count(wanted[:, None] ^ stored).sum(axis=2)
-    assert np.array_equal(HammingIndex(stored, radius).near(wanted), np.argwhere(distances <= radius))
+    found = HammingIndex(stored, radius).near(wanted)
+    assert np.array_equal(found, np.argwhere(distances <= radius))
 
 
 @pytest.mark.parametrize("part", [250, decontamination.PART_SHINGLES])

@@ -53,7 +53,8 @@ def test_groups_are_the_components_of_all_similar_pairs(spark, small_blocks, mon
     variants = [edited(template, seed, 5 - seed % 5) for seed in range(60)]
     texts = [*variants, *(edited(text, 99, 1) for text in variants[::5]), *chain[::-1]]
     texts += [*ODD_TEXTS, *ODD_TEXTS, "Two words", "two, WORDS!", *[prose(3, 40)] * 30]
-    texts += [prose(4, 5_000), edited(prose(4, 5_000), 0, 20), *(prose(n, 80) for n in range(5, 25))]
+    texts += [prose(4, 5_000), edited(prose(4, 5_000), 0, 20)]
+    texts += [prose(seed, 80) for seed in range(5, 25)]
 
     expected = by_all_pairs(texts)
     assert 3 < len(set(expected[:60])) < 57

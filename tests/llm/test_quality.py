@@ -39,7 +39,8 @@ def test_held_out_documents_are_classified_and_calibrated(spark, large_sample_di
 
 
 def test_the_whole_text_counts(spark, model):
-    texts = [prose(100, 30_000), prose(100, 300) + junk(101, 30_000), junk(101, 300) + prose(9, 30_000)]
+    texts = [prose(100, 30_000), prose(100, 300) + junk(101, 30_000)]
+    texts += [junk(101, 300) + prose(9, 30_000)]
     docs = documents(spark, texts)
     assert quality.keep_good(docs, model, 0.3).collect() == docs.where("doc_id != 1").collect()
 
