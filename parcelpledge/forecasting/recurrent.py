@@ -174,7 +174,7 @@ def load(spark: SparkSession, path: str) -> Weights:
 def fit_and_test(windows: DataFrame, path: str, plan: Training = Training()) -> DataFrame:
     """Train, and return the deciles of the held-out year; no rows if the series are too short.
 
-    The new folder ``path`` gets the ``weights``, the ``tiers`` with their codes and the ``deciles``.
+    The new folder ``path`` gets the ``weights``, the codes of the ``tiers`` and the ``deciles``.
     """
     spark = windows.sparkSession
     save(spark, train(windows, plan), path)

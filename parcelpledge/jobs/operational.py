@@ -93,7 +93,8 @@ class OperationalStore:
 
         def decide_bills() -> DataFrame:
             booked = (self.read("shipments"), self._accepted(load, "shipments"))
-            return judge("billing", DataFrame.union(*(rows.select("shipment_id") for rows in booked)))
+            labels = (rows.select("shipment_id") for rows in booked)
+            return judge("billing", DataFrame.union(*labels))
 
         bookings, bills = self._run(load, shipments=decide_bookings, billing=decide_bills)
         outcomes = (

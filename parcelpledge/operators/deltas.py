@@ -1,6 +1,6 @@
 """Keep each shipment's attempt summary current as scans arrive, without regrouping old scans.
 
-New scans become *entries*: attempts that begin to count, and attempts that are ``withdrawn`` because
+New scans become *entries*: attempts that begin to count, and those that are ``withdrawn`` because
 their event id has been seen again. Entries are folded into the stored summaries. Only a shipment
 that loses its first attempt or its earliest success is recounted, from a ledger of the attempts
 that stand. A busy test label therefore doesn't drag its history through every batch.

@@ -74,7 +74,9 @@ def is_among(key: str, values: Collection) -> Column:
     return F.when(F.isnull(key), F.lit(None in values)).otherwise(listed)
 
 
-def salted_join(rows: DataFrame, partners: DataFrame, key: str, how: str, hot: Mapping) -> DataFrame:
+def salted_join(
+    rows: DataFrame, partners: DataFrame, key: str, how: str, hot: Mapping
+) -> DataFrame:
     """Join on ``key``, sending each ``hot`` key's rows to many tasks and its one partner to all.
 
     A key gets as many salts as its own number of rows calls for. The salt is the row's input

@@ -52,7 +52,8 @@ def materialize(rows: DataFrame, label: str, keys: Sequence[str]) -> DataFrame:
 
 def look_up(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose keys occur in ``wanted``. Only those keys are shuffled, none sorted."""
-    return stored.join(wanted.select(*keys).distinct().hint("shuffle_hash"), list(keys), "left_semi")
+    distinct = wanted.select(*keys).distinct()
+    return stored.join(distinct.hint("shuffle_hash"), list(keys), "left_semi")
 
 
 @contextmanager

@@ -115,6 +115,7 @@ def batch_number() -> Column:
     """
 
     def number(rows: pa.Array) -> pa.Array:
-        return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))
+        batch_id = TaskContext.get().getLocalProperty("streaming.sql.batchId")
+        return pa.repeat(int(batch_id), len(rows))
 
     return F.arrow_udf(number, "long")(F.lit(True))

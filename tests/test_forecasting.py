@@ -253,7 +253,7 @@ def test_the_coming_year_has_rising_deciles_for_every_tier(spark, large_sample_d
     deciles = forecasts.coming_year_deciles(spark, large_sample_dir).toPandas()
     history = run_sql(large_sample_dir, spec_sql("monthly_liability_gapfilled")).to_pandas()
     lowest = history.groupby("service_tier")["total_credit_liability"].min()
-    by_month = deciles.pivot(index=["service_tier", "period"], columns="decile", values="prediction")
+    by_month = deciles.set_index(["service_tier", "period", "decile"])["prediction"].unstack()
     assert by_month.shape == (12 * len(lowest), 9)
     assert deciles["period"].min() == history["period"].max()
     assert (np.diff(by_month) >= 0).all()

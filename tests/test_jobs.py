@@ -146,8 +146,8 @@ def test_bookings_survive_the_way_through_the_warehouse_to_the_typed_zone(spark,
 
 @pytest.mark.parametrize("region", ["North\nEast", "North\rEast"])
 def test_a_line_break_in_a_booking_costs_no_credit(spark, root, tmp_path, region):
-    source = add_files(tmp_path / "old", shipments=[booking("A", region=region)], billing=[bill("A")])
-    warehouse.run_unload(spark, root, source)
+    tables = {"shipments": [booking("A", region=region)], "billing": [bill("A")]}
+    warehouse.run_unload(spark, root, add_files(tmp_path / "old", **tables))
     add_feed(root, 8, attempt("1", "A", LATE))
     final = full_run.run_all(spark, root, "broken_lines")
     assert by_key(final, "shipment_id", "region", "credit_liability") == {"A": (region, 10.005)}
@@ -206,7 +206,7 @@ def test_a_sync_never_passes_on_a_new_booking_without_its_bill(spark, root, tmp_
     def synced(name: str) -> list[str]:
         return [row.shipment_id for row in read_table(spark, Zones(root).warehouse, name).collect()]
 
-    def stop_before_judging_bills(rows, path):
+    def stop_before_the_bills(rows, path):
         if path.endswith("billing"):
             raise Stopped
         replace(rows, path)
@@ -215,7 +215,7 @@ def test_a_sync_never_passes_on_a_new_booking_without_its_bill(spark, root, tmp_
     store.create_from(add_files(tmp_path / "old", shipments=[], billing=[]))
     files = add_exports(root, ["NEW"], ["NEW"])
     stops = [
-        (lambda patch: patch.setattr(operational, "replace_parquet", stop_before_judging_bills), []),
+        (lambda patch: patch.setattr(operational, "replace_parquet", stop_before_the_bills), []),
         (lambda patch: stop_after_appending(patch, "shipments"), ["NEW"]),
     ]
     for stop, labels in stops:
@@ -284,7 +284,8 @@ def test_merged_deliveries_end_where_a_rebuild_would(spark, root, tmp_path):
 def test_merges_that_stop_between_their_tables_are_finished_by_a_retry(big_spark, root, tmp_path):
     tables, apply = awkward_tables(), KeyedTable.apply
     scans, booked = tables["scan_events"], {name: tables[name] for name in BOOKING_TABLES}
-    merged = MergedFinal(big_spark, root, add_files(tmp_path / "a", **booked, scan_events=scans[::3]))
+    opening = add_files(tmp_path / "old", **booked, scan_events=scans[::3])
+    merged = MergedFinal(big_spark, root, opening)
     for number, last in enumerate(["events", "final"], start=1):
 
         def apply_then_stop(self, changes, version, last=last):
@@ -314,7 +315,8 @@ def test_gold_publishes_what_the_queries_give_with_the_newest_booking_quarantine
     run_transform(spark, root, source)
     load.run_load(spark, root)
     gold.run_gold(spark, root)
-    queries = {"credit_forecast": "finance_credit_forecast", "quarterly_tier": "gold_quarterly_tier"}
+    queries = {"credit_forecast": "finance_credit_forecast", "monthly_tier": "gold_monthly_tier"}
+    queries["quarterly_tier"] = "gold_quarterly_tier"
     for name in [*queries, "next_quarter_liability", "liability_correlations", "ops_fda_report"]:
         published = spark.read.parquet(Zones(root).gold(name))
         assert_same_rows(published, QUERIES[queries.get(name, name)](spark, source))

@@ -149,7 +149,7 @@ def test_a_bucketed_table_keeps_its_buckets_in_a_session_with_other_partitions(s
     other.conf.set("spark.sql.shuffle.partitions", "7")
     stored = KeyedTable(other, root, COUNTS, ["key"], ["key"])
     stored.upsert(counts(other, b=2, c=2), 1)
-    assert by_key(stored.read(only=counts(other, a=0, c=0, e=0)), "key", "count") == {"a": 1, "c": 2}
+    assert_same_rows(stored.read(only=counts(other, a=0, c=0, e=0)), [("a", 1), ("c", 2)])
 
 
 def test_a_job_removes_its_own_working_tables_and_no_others(spark):

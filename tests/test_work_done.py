@@ -79,7 +79,7 @@ def test_jobs_with_many_outputs_read_the_scans_thrice_at_most(spark, events_of,
     assert 2 <= sum(f"{sample_dir}/scan_events.parquet" in path for path in paths) <= 3
 
 
-def test_a_delivery_shuffles_no_history_and_its_plan_stays_small(big_spark, events_of, root, tmp_path):
+def test_a_delivery_shuffles_no_history_and_keeps_its_plan(big_spark, events_of, root, tmp_path):
     scans = [attempt(label, label, LATE) for label in "ABCD"]
     tables = {"shipments": map(booking, "ABCD"), "billing": [], "scan_events": scans}
     opening = add_files(tmp_path / "old", **tables)

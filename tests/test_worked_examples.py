@@ -34,12 +34,14 @@ def test_credit_whose_scan_came_after_the_month_closed(ask):
     scans = [attempt(label, label, LATE, ingestion_date=day) for label, day in received.items()]
     scans.append(attempt("1", "ON-TIME", EARLY, ingestion_date="2025-01-01"))
     bills = [bill("PROMPT", "10"), bill("LATE", "30"), bill("UNREADABLE", "100"), bill("ON-TIME")]
-    result = ask("late_scan_restatement", [booking(row["shipment_id"]) for row in bills], bills, scans)
+    bookings = [booking(row["shipment_id"]) for row in bills]
+    result = ask("late_scan_restatement", bookings, bills, scans)
     assert_same_rows(result, [("2024-03", 4, 2, 5.0 + 15.0 + 50.0, 15.0)])
 
 
 def test_credit_at_risk_on_overdue_guarantees(ask):
-    today = {"booking_timestamp": datetime(2024, 3, 17), "promised_delivery_date": date(2024, 3, 17)}
+    now = datetime(2024, 3, 17)
+    today = {"booking_timestamp": now, "promised_delivery_date": now.date()}
     bookings = [booking(label) for label in ("LOST", "UNBILLED", "TWICE", "ARRIVED")]
     bookings += [booking("PLAIN", is_guaranteed=False), booking("DUE TODAY", **today)]
     bills = [bill("LOST", "30"), bill("TWICE", "8"), *map(bill, ["ARRIVED", "PLAIN", "DUE TODAY"])]
@@ -73,11 +75,15 @@ def test_hubs_with_equal_rates_share_a_rank(ask):
 
 def test_shipments_that_the_two_cleaning_rules_see_differently(ask):
     scans = [attempt("1", "SENT TWICE", LATE)] * 2 + [attempt("2", "AGREED", LATE)]
-    scans += [attempt("3", "RETRIED", EARLY, "FAILED_REFUSED")] * 2 + [attempt("4", "RETRIED", LATE)]
+    scans += [attempt("3", "RETRIED", EARLY, "FAILED_REFUSED")] * 2
+    scans += [attempt("4", "RETRIED", LATE)]
     labels, day = ["SENT TWICE", "AGREED", "RETRIED"], date(2024, 3, 9)
     assert_same_rows(
         ask("duplicate_policy_impact", map(booking, labels), map(bill, labels), scans),
-        [("SENT TWICE", None, 1, None, day, 0.0, 10.005), ("RETRIED", 1, 0, day, day, 10.005, 10.005)],
+        [
+            ("SENT TWICE", None, 1, None, day, 0.0, 10.005),
+            ("RETRIED", 1, 0, day, day, 10.005, 10.005),
+        ],
     )
 
 
@@ -86,7 +92,7 @@ def test_a_segments_trend_runs_on_through_the_held_out_year(ask):
     result = ask("segment_trend_forecast", *monthly_breaches([10, 40, 40, *[120] * 11, 0, 999]))
     periods = [f"{2022 + place // 12}-{place % 12 + 1:02}" for place in range(3, 15)]
     line = [60.0 + 15 * step for step in range(12)]
-    expected = [(period, 120.0, value, abs(120 - value) / 120) for period, value in zip(periods, line)]
+    expected = [(name, 120.0, value, abs(120 - value) / 120) for name, value in zip(periods, line)]
     expected[-1] = ("2023-03", 0.0, 225.0, None)
     assert_same_rows(result, [("North", "GROUND", "RESIDENTIAL", *row) for row in expected])
 
