@@ -17,7 +17,6 @@ from pyspark.sql import SparkSession
 
 from parcelpledge.llm import arrays, files
 from parcelpledge.llm.words import hash_rows
-from parcelpledge.sources import filesystem
 
 _ENTRIES_PER_SLOT = 12
 _LOW = np.uint64(2**32 - 1)
@@ -61,11 +60,6 @@ class HashArrays:
             with pa.ipc.new_file(stream, batch.schema) as writer:
                 writer.write(batch)
 
-    def finish(self, spark: SparkSession) -> None:
-        """Mark the table as complete, also one without entries, and ``distribute`` it."""
-        filesystem.mark_committed(spark, self.uri)
-        self.distribute(spark)
-
     def distribute(self, spark: SparkSession) -> None:
         """Make the written table reachable for ``look_up`` in tasks."""
         if not self.in_place:

@@ -221,6 +221,13 @@ def _by_shard(messages: DataFrame, write: Callable[[pa.Table], pa.Table], schema
     return messages.groupBy("destination").applyInArrow(lambda inbox: write(inbox), schema)
 
 
+def _finish(spark: SparkSession, *tables: HashArrays) -> None:
+    """Mark tables as complete, also those without entries, and let tasks reach them."""
+    for table in tables:
+        filesystem.mark_committed(spark, table.uri)
+        table.distribute(spark)
+
+
 def _count_words(texts: DataFrame, model: LanguageModel) -> LanguageModel:
     """Write the vocabulary. Frequent words get small ids, which keeps shuffled n-grams short."""
     table = model.vocabulary()
@@ -239,7 +246,7 @@ def _count_words(texts: DataFrame, model: LanguageModel) -> LanguageModel:
 
     shards = _by_shard(_post_from(texts, post_words), write, "n_tokens long, n_words long")
     sizes = store(shards, "vocabulary_sizes")
-    table.finish(texts.sparkSession)
+    _finish(texts.sparkSession, table)
     n_tokens, n_words = sizes.agg(F.sum("n_tokens"), F.sum("n_words")).first()
     release(sizes)
     return replace(model, n_tokens=n_tokens or 0, n_words=n_words or 0)
@@ -259,8 +266,7 @@ def _count_order(grams: DataFrame, model: LanguageModel, length: int) -> tuple[l
 
     written = store(_by_shard(contexts, write_contexts, "n_contexts long"), "context_sizes")
     release(written, contexts, tallies)
-    for table in (model.grams(length), model.contexts(length)):
-        table.finish(grams.sparkSession)
+    _finish(grams.sparkSession, model.grams(length), model.contexts(length))
     return [count or 0 for count in tally], suffixes
 
 

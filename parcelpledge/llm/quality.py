@@ -96,8 +96,8 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from the documents that ``labels`` marks 1 (good) or 0 (bad).
 
-    Null and other labels, ids with both labels and ids without a document are ignored, and repeated
-    rows count once. Without examples of both kinds, every text gets the smoothed share of good.
+    Null and other labels, ids with both labels and ids without a document are ignored, and each id
+    counts once. Without examples of both kinds, every text gets the smoothed share of good.
     """
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     agreed = marks.where("label IN (0, 1)").groupBy("id").agg(F.avg("label").alias("label"))
@@ -106,7 +106,8 @@ def train_quality_model(
     counts = {0: 0, 1: 0} | dict(known.groupBy("label").count().collect())
 
     bad, good = (_choose(known, label, training.docs_per_label) for label in (0, 1))
-    sample = store(texts.join(F.broadcast(bad.union(good)), "id").distinct(), "labelled_sample")
+    chosen = texts.join(F.broadcast(bad.union(good)), "id").groupBy("id", "label", "calibrates")
+    sample = store(chosen.agg(F.max("text").alias("text")), "labelled_sample")
     dictionaries = [_dictionary(sample.where("NOT calibrates"), kind, training) for kind in (0, 1)]
     model = QualityModel(*dictionaries, good_share=(counts[1] + 1) / (counts[0] + counts[1] + 2))
 

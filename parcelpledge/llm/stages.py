@@ -1,7 +1,12 @@
 """The stages that take raw documents to token ids.
 
 Each is a function of a session, the documents that the stage before kept, and the folder of corpus
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, further ones included.
+
+Texts of any length are taken whole, and no rows give no rows. A null text is judged as an empty one:
+it gets the overall share of good text as its score, is a copy of every other empty text, and has no
+tokens. Of a repeated row one stays. A row without an id is never dropped as a copy, and nulls in the
+other columns are passed on.
 """
 
 from pyspark.sql import DataFrame, SparkSession

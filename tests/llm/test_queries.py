@@ -1,8 +1,11 @@
 """The corpus queries and the pipeline on the sample tables, and on empty ones."""
 
 import hashlib
+import io
 import os
+import pickle
 import re
+import sys
 import zlib
 from itertools import accumulate, combinations
 from pathlib import Path
@@ -10,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Broadcast, cloudpickle
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -18,7 +22,7 @@ from parcelpledge.llm.execution import store
 from parcelpledge.llm.tables import SCHEMAS, read_corpus_table
 from parcelpledge.llm.vocabulary import DEFAULT_TOKENIZER
 from tests.compare import assert_same_rows
-from tests.llm.corpus import by_id, word_shingles
+from tests.llm.corpus import by_id, documents, word_shingles
 
 ASSIGNED = re.compile(r'(?i)(password|secret|token|api_?key) *[:=] *"?[\w-]{8}')
 
@@ -148,6 +152,22 @@ def test_every_pipeline_stage_takes_effect(spark, sample_dir, texts, leaking, me
     assert encoded == {key: merging_encoder.encode_ordinary(text) for key, text in redacted.items()}
 
 
+def test_odd_rows_pass_through_all_stages(spark, sample_dir, texts, leaking):
+    labels = read_corpus_table(spark, sample_dir, "labels").where("quality = 1")
+    good = [texts[doc_id] for doc_id in by_id(labels, "doc_id") if doc_id not in leaking]
+    long, other = "\n".join(good[1:]), good[0]
+    rows = [(1, None), (2, ""), (3, long), (4, other), (4, other), (None, other), (9, long.lower())]
+    nulls = ["string(NULL) AS lang", "string(NULL) AS source", "bigint(NULL) AS n_chars"]
+    docs = documents(spark, rows).selectExpr("*", *nulls, "0 AS `with.dot`", "0 AS n_tokens")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        result = store(stage(spark, docs, sample_dir), name)
+        assert result.dtypes == docs.dtypes
+        docs = result
+    encoded = corpus_pipeline.STAGES[-1][1](spark, docs, sample_dir).collect()
+    assert {row.doc_id: row.n_tokens > 0 for row in encoded} == {1: 0, 3: 1, 4: 1, None: 1}
+    assert len(encoded) == 4
+
+
 @pytest.fixture(scope="module")
 def empty_corpus(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty_corpus")
@@ -157,5 +177,21 @@ def empty_corpus(spark, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_empty_tables_give_empty_results(spark, empty_corpus, query):
-    assert query(spark, empty_corpus).collect() == []
+def test_empty_tables_give_no_rows_and_tasks_carry_their_code(spark, empty_corpus, query):
+    sent, dumps = [], cloudpickle.dumps
+
+    def record(*arguments) -> bytes:
+        sent.append(dumps(*arguments))
+        return sent[-1]
+
+    class WithoutBroadcasts(pickle.Unpickler):
+        def find_class(self, module, name):
+            return str if module == Broadcast.__module__ else super().find_class(module, name)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(cloudpickle, "dumps", record)
+        assert query(spark, empty_corpus).collect() == []
+        for module in [name for name in sys.modules if name.startswith("parcelpledge")]:
+            patch.setitem(sys.modules, module, None)
+        for payload in sent:
+            WithoutBroadcasts(io.BytesIO(payload)).load()
