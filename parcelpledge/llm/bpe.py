@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelpledge.llm import arrays
-from parcelpledge.llm.execution import PORTION_BYTES, per_text, share
+from parcelpledge.llm.execution import PORTION_BYTES, per_text, share, struct_array
 from parcelpledge.llm.vocabulary import SPLIT_PATTERN, WordCache, read_ranks
 
 # How many answers about neighbouring tokens a worker remembers.
@@ -33,7 +33,8 @@ def encode(
     """Add, or replace, ``ids_col``: the whole text's token ids by the ranks of a tiktoken file.
 
     Each match of ``SPLIT_PATTERN`` is encoded on its own, and there are no special tokens. A null
-    or empty text has no ids. Every row is encoded where it lies, without a shuffle.
+    or empty text has no ids. Every row is encoded where it lies, without a shuffle. What counts
+    as a letter follows the Unicode version of the installed ``regex`` package.
     """
     encoder = BacktrackingEncoder(read_ranks(ranks_path))
     cache = share(docs.sparkSession, WordCache(encoder.encode_texts))
@@ -48,9 +49,7 @@ def decode(
 
     It is null where the list is null or holds a null or an id that isn't in the vocabulary.
     """
-    tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}
-    spelled = [tokens.get(rank, b"") for rank in range(max(tokens) + 2)]
-    spelling = share(docs.sparkSession, pa.array(spelled, pa.large_binary()))
+    spelling = share(docs.sparkSession, _spelling(read_ranks(ranks_path)))
 
     def decode_lists(lists: pa.Array) -> pa.Array:
         parts = arrays.portions(lists.value_lengths().fill_null(0).to_numpy(), PORTION_BYTES // 4)
@@ -60,6 +59,29 @@ def decode(
     return docs.withColumn(bytes_col, F.arrow_udf(decode_lists, "binary")(ids))
 
 
+def round_trip(docs: DataFrame, ranks_path: str | None = None, text_col: str = "text") -> DataFrame:
+    """Add, or replace, ``ids`` and their ``decoded`` bytes in one step.
+
+    If a query keeps both columns of ``decode(encode(docs))``, Spark encodes each text twice.
+    """
+    ranks = read_ranks(ranks_path)
+    cache = WordCache(BacktrackingEncoder(ranks).encode_texts)
+    coders = share(docs.sparkSession, (cache, _spelling(ranks)))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        words, spelling = coders.value
+        ids = words.encode(texts)
+        return struct_array(ids=ids, decoded=_spell(ids, spelling))
+
+    both = per_text(there_and_back, text_col, "struct<ids: array<int>, decoded: binary>")
+    return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
+
+
+def _spelling(ranks: dict[bytes, int]) -> pa.Array:
+    tokens = {rank: token for token, rank in ranks.items()}
+    return pa.array([tokens.get(rank, b"") for rank in range(max(tokens) + 2)], pa.large_binary())
+
+
 def _spell(lists: pa.Array, spelling: pa.Array) -> pa.Array:
     """Join each list's tokens. Unknown ids, like the last one of ``spelling``, are empty there."""
     bounds = arrays.bounds_of(lists.value_lengths().fill_null(0).to_numpy())

@@ -142,7 +142,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of BPE tokens, with digests of their ids and of their decoding."""
-    decoded = bpe.decode(bpe.encode(read_corpus_table(spark, data_dir, "documents")))
+    decoded = bpe.round_trip(read_corpus_table(spark, data_dir, "documents"))
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
