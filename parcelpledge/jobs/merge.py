@@ -10,6 +10,7 @@ All four are bucketed by their key. A delivery is shuffled to them, never the ot
 the old scans and earlier deliveries aren't read again.
 """
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 
@@ -22,7 +23,7 @@ from parcelpledge.jobs.zones import Zones
 from parcelpledge.operators import cleaning, delivery, deltas, liability
 from parcelpledge.operators.deltas import Inputs
 from parcelpledge.schemas import BOOKING_TABLES, FINAL_SHIPMENTS, SOURCE_TABLES, TABLES
-from parcelpledge.session import run_together
+from parcelpledge.session import cached, run_together
 from parcelpledge.sources.keyed_table import KeyedTable, changes_between
 from parcelpledge.sources.scratch import materialize, working_tables
 from parcelpledge.sources.tables import no_rows, read_tables, write_table
@@ -73,17 +74,20 @@ class MergedFinal:
                 tables = delivery._asdict().items()
                 writes = [partial(write_table, rows, folder, name) for name, rows in tables]
                 run_together(self.spark, [self.open, *writes])
-            with working_tables(self.spark):
-                self._apply(Inputs(*read_tables(self.spark, folder, *SOURCE_TABLES)), number)
+            with working_tables(self.spark), ExitStack() as kept:
+                stored = map(cached, read_tables(self.spark, folder, *SOURCE_TABLES))
+                new = Inputs._make(map(kept.enter_context, stored))
+                entries = kept.enter_context(cached(self._note_events(new.scan_events, number)))
+                self._apply(new, entries, number)
         return self.table.changes(number)
 
-    def _apply(self, new: Inputs, number: int) -> None:
-        """Commit table by table. Each step needs only its own old rows and the steps before it."""
-        known = self._events.read(only=new.scan_events)
-        self._events.upsert(_changed_ids(_event_ids(new.scan_events), known), number)
-        entries = deltas.entries(self._events.changes(number), new.scan_events)
-        entries = materialize(entries, "ledger_entries")
+    def _note_events(self, scans: DataFrame, number: int) -> DataFrame:
+        """Commit the scans' event ids, and return the entries that they cause."""
+        self._events.upsert(_changed_ids(_event_ids(scans), self._events.read(only=scans)), number)
+        return deltas.entries(self._events.changes(number), scans)
 
+    def _apply(self, new: Inputs, entries: DataFrame, number: int) -> None:
+        """Commit table by table. Each step needs only its own old rows and the steps before it."""
         named = (rows.select("shipment_id") for rows in (new.shipments, new.billing, entries))
         labels = reduce(DataFrame.union, named).dropna().distinct()
         steps = [

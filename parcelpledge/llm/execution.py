@@ -37,8 +37,8 @@ def text_portions(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
 def per_text(work: Callable[[pa.Array], pa.Array], column: str, result_type: str) -> Column:
     """A column computed by ``work`` from portions of whole texts. Other columns stay in the JVM."""
 
-    def over_portions(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(portion) for portion in text_portions([texts])])
+    def over_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(work, text_portions(batches))
 
     return F.arrow_udf(over_portions, result_type)(whole_text(column))
 

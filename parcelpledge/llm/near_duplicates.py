@@ -34,6 +34,9 @@ from parcelpledge.sources.scratch import release
 TILE_SHINGLES = 600_000
 _SHINGLES_PER_DOCUMENT = 200
 
+# Comparing takes longer than reading, so tiles are cut down to this while partitions would be idle.
+_SMALL_TILE_DOCUMENTS = 64
+
 # A similarity of exactly the threshold must pass however its sums were rounded.
 _ROUNDING = 1e-9
 
@@ -119,11 +122,11 @@ def _later_members(docs: DataFrame, matching: Matching, id_col: str, text_col: s
     sketches = store(distinct.mapInArrow(sketch, _SKETCHES), "sketches")
 
     within = store(_link_within_tiles(_neighbourhoods(sketches), sketches, matching), "tiles")
-    across = _link_across_tiles(within.where("tiles > 1"), sketches, matching)
+    across = store(_link_across_tiles(within.where("tiles > 1"), sketches, matching), "links")
     copies = counted.join(sketches.select("fingerprint", F.col("id").alias("root")), "fingerprint")
     links = within.select("id", "root").union(across).union(copies.select("id", "root"))
     members = smallest_connected(links)
-    release(counted, sketches, within)
+    release(counted, sketches, within, across)
     return members
 
 
@@ -202,8 +205,14 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
     return store(banded.join(leaders, "bucket").groupBy("leader", *member).agg(led), "neighbours")
 
 
-def _tiles_for(load: Column) -> Column:
-    return F.ceil(F.sum(load) / TILE_SHINGLES)
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _tiles_for(load: Column, useful: int) -> Column:
+    """Aggregate: as many tiles as the load needs, or more small ones up to a ``useful`` number."""
+    small = F.least(F.ceil(F.count(load) / _SMALL_TILE_DOCUMENTS), F.lit(useful))
+    return F.greatest(F.ceil(F.sum(load) / TILE_SHINGLES), small)
 
 
 def _tile_among(tiles: str) -> Column:
@@ -216,7 +225,8 @@ def _with_terms(members: DataFrame, sketches: DataFrame) -> DataFrame:
 
 def _link_within_tiles(members: DataFrame, sketches: DataFrame, matching: Matching) -> DataFrame:
     """Add ``root``: the smallest id that a member is linked to in its tile, leader included."""
-    sizes = store(members.groupBy("leader").agg(_tiles_for(F.col("load")).alias("tiles")), "sizes")
+    count = _tiles_for(F.col("load"), _partitions(members)).alias("tiles")
+    sizes = store(members.groupBy("leader").agg(count), "sizes")
     everywhere = F.sequence(F.lit(0), F.col("tiles") - 1)
     tiles = F.when(F.col("id") == F.col("leader"), everywhere)
     tile = F.explode(tiles.otherwise(F.array(_tile_among("tiles"))))
@@ -236,9 +246,10 @@ def _link_across_tiles(members: DataFrame, sketches: DataFrame, matching: Matchi
     The members are tiled anew, those apart first. Two tiles of linked members need not meet.
     """
     is_apart = F.col("root") != F.col("leader")
+    useful = math.isqrt(_partitions(members))
     sizes = members.groupBy("leader").agg(
-        _tiles_for(F.when(is_apart, F.col("load"))).alias("apart"),
-        _tiles_for(F.when(~is_apart, F.col("load"))).alias("linked"),
+        _tiles_for(F.when(is_apart, F.col("load")), useful).alias("apart"),
+        _tiles_for(F.when(~is_apart, F.col("load")), useful).alias("linked"),
     )
     sized = members.join(store(sizes.where("apart > 0"), "sizes"), "leader")
     tile = F.when(is_apart, _tile_among("apart")).otherwise(F.col("apart") + _tile_among("linked"))
