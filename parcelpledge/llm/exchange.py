@@ -2,7 +2,7 @@
 
 A Spark row for each shingle or n-gram would weigh several times the text it came from. Tasks
 therefore aggregate their records first, and pack all that go to one destination into one *message*
-row. Spark shuffles and groups the messages like any other rows.
+row. Spark shuffles and groups the messages like any other rows, along a ``Route``.
 """
 
 import math
@@ -23,6 +23,9 @@ MESSAGES = "destination long, payload binary"
 BLOCK_BYTES = 8 * 1024**2
 _SMALLEST_BLOCK_BYTES = 256 * 1024
 
+# Up to this many destinations, a block's messages hold enough records to be worth their framing.
+MOST_DIRECT_DESTINATIONS = 16_384
+
 # Below this many bytes, a compression table of its own doesn't pay.
 _CODING_BYTES = 2048
 
@@ -49,6 +52,7 @@ def unpack(payload: bytes | pa.Buffer, dtype: np.dtype) -> np.ndarray:
 
 def post(destinations: np.ndarray, rows: np.ndarray, header: bytes = b"") -> pa.Table:
     """The messages that take each record to its destination, in their order."""
+    rows = np.ascontiguousarray(rows)
     packed = {destination: header + pack(rows.take(at)) for destination, at in groups(destinations)}
     columns = [pa.array(packed.keys(), pa.int64()), pa.array(packed.values(), pa.binary())]
     return pa.table(columns, ["destination", "payload"])
@@ -80,6 +84,75 @@ def _unsigned(widths: Sequence[int]) -> np.dtype:
     return np.dtype([("", f"<u{width}") for width in widths])
 
 
+@dataclass(frozen=True)
+class Route:
+    """The way from about as many senders to numbered destinations. It never changes what arrives.
+
+    With terabytes of text there are more destinations than a sender has records, and each message
+    would hold just one. Records then take a second shuffle: they go to a relay for ``span``
+    neighbouring destinations, which repacks them. There are as many relays as destinations, and
+    nobody addresses more than the square root of that number.
+    """
+
+    span: int
+
+    @classmethod
+    def to(cls, n_destinations: int) -> "Route":
+        """The cheaper way to reach so many destinations."""
+        is_direct = n_destinations <= MOST_DIRECT_DESTINATIONS
+        return cls(1 if is_direct else math.isqrt(n_destinations - 1) + 1)
+
+    def post(self, sender: int, destinations: np.ndarray, rows: np.ndarray) -> pa.Table:
+        """Messages for ``forward``. The sender's number must stay the same on a retry."""
+        if self.span == 1:
+            return post(destinations, rows)
+        addressed = records(_addressed(rows.dtype), destination=destinations, record=rows)
+        return post(self._relays(sender, destinations), addressed)
+
+    def forward(self, messages: DataFrame, dtype: np.dtype) -> DataFrame:
+        """What was posted on this route, as messages to the destinations themselves."""
+
+        def repack(inbox: pa.Table) -> pa.Table:
+            addressed = received(inbox, _addressed(dtype))
+            return post(addressed["destination"], addressed["record"])
+
+        return messages if self.span == 1 else by_destination(messages, repack)
+
+    def post_columns(self, sender: int, destinations: np.ndarray, columns: Sequence) -> pa.Table:
+        """``post`` for columns of non-negative integers."""
+        if self.span == 1:
+            return post_columns(destinations, columns)
+        return post_columns(self._relays(sender, destinations), [destinations, *columns])
+
+    def forward_columns(self, messages: DataFrame) -> DataFrame:
+        """``forward`` for the messages of ``post_columns``."""
+
+        def repack(inbox: pa.Table) -> pa.Table:
+            destinations, *columns = received_columns(inbox)
+            return post_columns(destinations, columns)
+
+        return messages if self.span == 1 else by_destination(messages, repack)
+
+    def _relays(self, sender: int, destinations: np.ndarray) -> np.ndarray:
+        return sender % self.span * self.span + destinations.astype(np.int64) // self.span
+
+
+def _addressed(dtype: np.dtype) -> np.dtype:
+    return np.dtype([("destination", "<u4"), ("record", dtype)])
+
+
+def by_destination(
+    messages: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str = MESSAGES
+) -> DataFrame:
+    """Call ``work`` with all the messages of each destination."""
+    return messages.groupBy("destination").applyInArrow(lambda inbox: work(inbox), schema)
+
+
+def address_of(inbox: pa.Table) -> int:
+    """The destination that these messages went to."""
+    return inbox["destination"][0].as_py()
+
+
 def measure(docs: DataFrame, text: Column) -> tuple[int, int]:
     """The number of documents, and into how many blocks to split their text."""
     count, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()
@@ -100,6 +173,7 @@ class Blocks:
     rows: DataFrame
     n_docs: int
     n_buckets: int
+    route: Route
 
     @classmethod
     def deal(cls, docs: DataFrame, id_col: str, text: Column) -> "Blocks":
@@ -109,7 +183,7 @@ class Blocks:
         rows = rows.withColumn("digest", F.xxhash64("text"))
         rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "digest"), F.lit(n_blocks)))
         partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(rows, n_docs, max(n_blocks, partitions))
+        return cls(rows, n_docs, max(n_blocks, partitions), Route.to(n_blocks))
 
     def deliver(
         self, messages: DataFrame, work: Callable[[pa.RecordBatch, pa.Table], pa.Table], schema: str
@@ -128,12 +202,13 @@ class Blocks:
         However frequent a key is, each block sends one record for it. Only the keys that occur in
         several blocks are answered; ``corpus_counts`` fills in the rest.
         """
-        n_buckets = self.n_buckets
+        n_buckets, route = self.n_buckets, self.route
 
         def ask(block: pa.Table) -> pa.Table:
             keys, counts = np.unique(keys_of(_in_order(block)), return_counts=True)
-            asked = records(_COUNT, key=keys, count=counts, block=block["block"][0].as_py())
-            return post(keys % n_buckets, asked)
+            number = block["block"][0].as_py()
+            asked = records(_COUNT, key=keys, count=counts, block=number)
+            return route.post(number, keys % n_buckets, asked)
 
         def answer(inbox: pa.Table) -> pa.Table:
             asked = received(inbox, _COUNT)
@@ -141,10 +216,10 @@ class Blocks:
             totals = np.bincount(codes, asked["count"])[codes]
             elsewhere = totals > asked["count"]
             answers = records(_TOTAL, key=asked["key"][elsewhere], count=totals[elsewhere])
-            return post(asked["block"][elsewhere], answers)
+            return route.post(address_of(inbox), asked["block"][elsewhere], answers)
 
-        questions = self.rows.groupBy("block").applyInArrow(ask, MESSAGES)
-        return questions.groupBy("destination").applyInArrow(answer, MESSAGES)
+        questions = route.forward(self.rows.groupBy("block").applyInArrow(ask, MESSAGES), _COUNT)
+        return route.forward(by_destination(questions, answer), _TOTAL)
 
 
 def corpus_counts(keys: np.ndarray, inbox: pa.Table) -> np.ndarray:

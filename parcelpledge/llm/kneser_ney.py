@@ -23,11 +23,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelpledge.llm import arrays, files
-from parcelpledge.llm.exchange import MESSAGES, measure, post_columns, received_columns
+from parcelpledge.llm.exchange import (
+    MESSAGES,
+    Route,
+    address_of,
+    by_destination,
+    measure,
+    received_columns,
+)
 from parcelpledge.llm.execution import (
     per_text,
     share,
@@ -109,7 +117,7 @@ def train_language_model(
     model = _count_words(texts, LanguageModel(folder, uuid.uuid4().hex, order, shards, in_place))
 
     vocabulary = share(spark, model.vocabulary())
-    grams = _post_from(texts, lambda portion: _post_grams(model, vocabulary.value, portion))
+    grams = _post_from(texts, lambda *portion: _post_grams(model, vocabulary.value, *portion))
     discounts = []
     for length in range(order, 0, -1):
         tally, suffixes = _count_order(grams, model, length)
@@ -196,29 +204,36 @@ def _summed(keys: Sequence[np.ndarray], counts: Sequence[np.ndarray], hashes=Non
     return hashes[firsts], [column[firsts] for column in keys], sums
 
 
-def _post_summed(table: HashArrays, keys: Sequence, counts: Sequence, hashes=None) -> pa.Table:
+def _post_summed(
+    sender: int, table: HashArrays, keys: Sequence, counts: Sequence, hashes=None
+) -> pa.Table:
     """Sum the counts of equal keys, and post them in an order that packs the first key tightly."""
     hashes, keys, sums = _summed(keys, counts, hashes)
     order = np.argsort(keys[0].astype(np.uint16), kind="stable") if keys else slice(None)
-    return post_columns(table.shard_of(hashes[order]), [each[order] for each in (*keys, *sums)])
+    columns = [each[order] for each in (*keys, *sums)]
+    return Route.to(table.shards).post_columns(sender, table.shard_of(hashes[order]), columns)
 
 
-def _post_from(texts: DataFrame, work: Callable[[pa.Array], pa.Table]) -> DataFrame:
+def _post_from(texts: DataFrame, work: Callable[[int, pa.Array], pa.Table]) -> DataFrame:
     def over_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in text_portions(batch["text"] for batch in batches):
-            yield from work(portion).to_batches()
+            yield from work(TaskContext.get().partitionId(), portion).to_batches()
 
     return texts.mapInArrow(over_portions, MESSAGES)
 
 
-def _post_grams(model: LanguageModel, vocabulary: HashArrays, texts: pa.Array) -> pa.Table:
+def _post_grams(
+    model: LanguageModel, vocabulary: HashArrays, sender: int, texts: pa.Array
+) -> pa.Table:
     ids, _, bounds = _word_entries(vocabulary, texts)
     grams = _gram_columns(ids, bounds, model.order)
-    return _post_summed(model.grams(model.order), grams, [np.ones(len(ids))])
+    return _post_summed(sender, model.grams(model.order), grams, [np.ones(len(ids))])
 
 
-def _by_shard(messages: DataFrame, write: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    return messages.groupBy("destination").applyInArrow(lambda inbox: write(inbox), schema)
+def _by_shard(
+    model: LanguageModel, messages: DataFrame, write: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    return by_destination(Route.to(model.shards).forward_columns(messages), write, schema)
 
 
 def _finish(spark: SparkSession, *tables: HashArrays) -> None:
@@ -232,19 +247,19 @@ def _count_words(texts: DataFrame, model: LanguageModel) -> LanguageModel:
     """Write the vocabulary. Frequent words get small ids, which keeps shuffled n-grams short."""
     table = model.vocabulary()
 
-    def post_words(portion: pa.Array) -> pa.Table:
+    def post_words(sender: int, portion: pa.Array) -> pa.Table:
         hashes, _ = _tokens(portion)
-        return _post_summed(table, [hashes], [np.ones(len(hashes))], hashes)
+        return _post_summed(sender, table, [hashes], [np.ones(len(hashes))], hashes)
 
     def write(inbox: pa.Table) -> pa.Table:
         hashes, counts = received_columns(inbox)
         hashes, _, [counts] = _summed([], [counts], hashes.astype(np.uint64))
         ranks = np.argsort(np.lexsort([hashes, -counts]))
-        ids = _FIRST_WORD_ID + ranks * table.shards + inbox["destination"][0].as_py()
+        ids = _FIRST_WORD_ID + ranks * table.shards + address_of(inbox)
         table.write_shard(hashes, [ids, counts])
         return pa.table({"n_tokens": [counts.sum()], "n_words": [len(counts)]})
 
-    shards = _by_shard(_post_from(texts, post_words), write, "n_tokens long, n_words long")
+    shards = _by_shard(model, _post_from(texts, post_words), write, "n_tokens long, n_words long")
     sizes = store(shards, "vocabulary_sizes")
     _finish(texts.sparkSession, table)
     n_tokens, n_words = sizes.agg(F.sum("n_tokens"), F.sum("n_words")).first()
@@ -254,7 +269,7 @@ def _count_words(texts: DataFrame, model: LanguageModel) -> LanguageModel:
 
 def _count_order(grams: DataFrame, model: LanguageModel, length: int) -> tuple[list, DataFrame]:
     """Write the tables of one order. Returns its counts of counts and the next order's messages."""
-    summed = _by_shard(grams, partial(_write_grams, model, length), _SUMMED)
+    summed = _by_shard(model, grams, partial(_write_grams, model, length), _SUMMED)
     contexts, suffixes, tallies = store_parts(summed, "gram_sums", "kind", _KINDS)
     tally = tallies.agg(*(F.sum(F.get("tally", count)) for count in range(1, 5))).first()
 
@@ -264,7 +279,7 @@ def _count_order(grams: DataFrame, model: LanguageModel, length: int) -> tuple[l
         model.contexts(length).write_shard(hashes, counts)
         return pa.table({"n_contexts": [len(hashes)]})
 
-    written = store(_by_shard(contexts, write_contexts, "n_contexts long"), "context_sizes")
+    written = store(_by_shard(model, contexts, write_contexts, "n_contexts long"), "context_sizes")
     release(written, contexts, tallies)
     _finish(grams.sparkSession, model.grams(length), model.contexts(length))
     return [count or 0 for count in tally], suffixes
@@ -276,10 +291,10 @@ def _write_grams(model: LanguageModel, length: int, inbox: pa.Table) -> pa.Table
     hashes, words, [counts] = _summed(words, [counts])
     model.grams(length).write_shard(hashes, [counts])
 
-    of_context = [counts, counts == 1, counts == 2, counts > 2]
+    shard, of_context = address_of(inbox), [counts, counts == 1, counts == 2, counts > 2]
     parts = [
-        _post_summed(model.contexts(length), words[:-1], of_context),
-        _post_summed(model.grams(length - 1), words[1:], [np.ones(len(counts))]),
+        _post_summed(shard, model.contexts(length), words[:-1], of_context),
+        _post_summed(shard, model.grams(length - 1), words[1:], [np.ones(len(counts))]),
         pa.table({"tally": [np.bincount(counts[counts <= 4], minlength=5)]}),
     ]
     kinds = pa.array(np.repeat(_KINDS, [len(part) for part in parts]))

@@ -27,7 +27,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelpledge.llm import arrays
-from parcelpledge.llm.exchange import MESSAGES, Blocks, corpus_counts, post, received
+from parcelpledge.llm.exchange import (
+    MESSAGES,
+    Blocks,
+    Route,
+    address_of,
+    by_destination,
+    corpus_counts,
+    received,
+)
 from parcelpledge.llm.execution import struct_array
 from parcelpledge.llm.words import GOLDEN, mix
 
@@ -61,10 +69,10 @@ def remove_repeats(
         raise ValueError("A repeated string has at least one byte.")
     blocks = Blocks.deal(docs, id_col, F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")))
     counts = blocks.count_keys(lambda block: _segments(block["text"], length)["key"])
-    sent = blocks.deliver(counts, partial(_send, length, blocks.n_buckets), MESSAGES)
-    repeated = sent.groupBy("destination").applyInArrow(
-        lambda inbox: _find_repeats(length, inbox), MESSAGES
-    )
+    route = blocks.route
+    sent = blocks.deliver(counts, partial(_send, length, route, blocks.n_buckets), MESSAGES)
+    sent = route.forward(sent, _shipped(length))
+    repeated = route.forward(by_destination(sent, partial(_find_repeats, length, route)), _STRETCH)
     return blocks.deliver(repeated, partial(_cut, length), _RESULT).withColumnRenamed("id", id_col)
 
 
@@ -147,7 +155,9 @@ def _segments(texts: pa.Array, length: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _send(length: int, n_buckets: int, block: pa.RecordBatch, counts: pa.Table) -> pa.Table:
+def _send(
+    length: int, route: Route, n_buckets: int, block: pa.RecordBatch, counts: pa.Table
+) -> pa.Table:
     """Post the segments whose key occurs again, each with its bytes, to that key's bucket."""
     segments = _segments(block["text"], length)
     occurrences = corpus_counts(segments["key"], counts)
@@ -159,6 +169,7 @@ def _send(length: int, n_buckets: int, block: pa.RecordBatch, counts: pa.Table)
     data, bounds = arrays.flat_bytes(block["text"])
     text_at = sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)
     ids = block["id"].fill_null(np.iinfo(np.int64).max).to_numpy()
+    number = block["block"][0].as_py()
 
     messages = [counts.slice(0, 0)]
     for part in arrays.portions(pieces, 4 * _STEP):
@@ -173,16 +184,16 @@ def _send(length: int, n_buckets: int, block: pa.RecordBatch, counts: pa.Table)
         text[is_copy] = 0
         sent = arrays.records(
             dtype,
-            key=np.where(is_copy, np.uint64(block["block"][0].as_py()), whole["key"]),
+            key=np.where(is_copy, np.uint64(number), whole["key"]),
             offset=offsets,
             windows=windows,
             id=ids[rows],
             digest=block["digest"].to_numpy()[rows],
-            block=block["block"][0].as_py(),
+            block=number,
             copy=is_copy,
             text=text,
         )
-        messages.append(post(sent["key"] % n_buckets, sent))
+        messages.append(route.post(number, sent["key"] % n_buckets, sent))
     return pa.concat_tables(messages)
 
 
@@ -193,7 +204,7 @@ def _equals_an_earlier_row(text: np.ndarray, windows: np.ndarray) -> np.ndarray:
     return codes <= np.maximum.accumulate(np.append(-1, codes[:-1]))
 
 
-def _find_repeats(length: int, inbox: pa.Table) -> pa.Table:
+def _find_repeats(length: int, route: Route, inbox: pa.Table) -> pa.Table:
     """Tell the blocks which windows of a bucket's segments have an LPF of ``length``."""
     segments = received(inbox, _shipped(length))
     copies = segments[list(_STRETCH.names)][segments["copy"]]
@@ -205,7 +216,7 @@ def _find_repeats(length: int, inbox: pa.Table) -> pa.Table:
     for part in arrays.portions(arrays.row_sums(segments["windows"][order], keys), _STEP // 8):
         found.append(_repeated_windows(segments[order[keys[part.start] : keys[part.stop]]], length))
     stretches = np.concatenate(found)
-    return post(stretches["block"], stretches)
+    return route.post(address_of(inbox), stretches["block"], stretches)
 
 
 def _repeated_windows(segments: np.ndarray, length: int) -> np.ndarray:

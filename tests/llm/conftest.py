@@ -14,6 +14,12 @@ def small_blocks(monkeypatch):
     monkeypatch.setattr(exchange, "BLOCK_BYTES", 4_000)
 
 
+@pytest.fixture
+def relays(small_blocks, monkeypatch):
+    """Send the messages between those blocks through relays, as for terabytes of text."""
+    monkeypatch.setattr(exchange, "MOST_DIRECT_DESTINATIONS", 1)
+
+
 @pytest.fixture(scope="session")
 def ranks() -> dict[bytes, int]:
     return read_ranks()

@@ -54,6 +54,15 @@ def test_messages_deliver_every_record(count):
         assert np.array_equal(arrived, sent[sent["key"] % 5 == destination])
 
 
+def test_messages_stay_full_and_relays_even_however_many_destinations_there_are():
+    route, keys = exchange.Route.to(1_000_000), words.mix(np.arange(200_000, dtype=np.uint64))
+    relays = [
+        set(route.post(sender, keys % 1_000_000, keys)["destination"].to_pylist())
+        for sender in (0, 1)
+    ]
+    assert [len(own) for own in relays] == [1_000, 1_000] and not relays[0] & relays[1]
+
+
 @pytest.mark.parametrize("whole_keys", [False, True])
 @pytest.mark.parametrize("count", [1, 5_000])
 def test_hash_arrays_hold_what_was_written_and_nothing_else(tmp_path, whole_keys, count):

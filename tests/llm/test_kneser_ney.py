@@ -61,8 +61,11 @@ def test_the_textbook_model_is_a_distribution(context):
     assert total == pytest.approx(1)
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_follow_the_formulas(spark, root, small_blocks, order):
+@pytest.mark.parametrize(
+    ("order", "layout"), [*((order, "small_blocks") for order in (1, 3, 4)), (2, "relays")]
+)
+def test_scores_follow_the_formulas(spark, root, order, layout, request):
+    request.getfixturevalue(layout)
     model = kneser_ney.train_language_model(documents(spark, TRAINING), root, order)
     book = Textbook(TRAINING, order)
     assert (model.n_tokens, model.n_words) == (book.words.total(), len(book.words))

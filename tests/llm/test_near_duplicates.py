@@ -61,6 +61,11 @@ def test_groups_are_the_components_of_all_similar_pairs(spark, small_blocks, mon
     assert by_id(near_duplicate_groups(documents(spark, texts)), "group_id") == expected
 
 
+def test_relays_lose_no_link(spark, relays):
+    texts = [edited(prose(seed % 8, 150), seed, seed % 5) for seed in range(40)]
+    assert by_id(near_duplicate_groups(documents(spark, texts)), "group_id") == by_all_pairs(texts)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(1, 200), prose(2, 200)
     rows = [(9, text), (4, edited(text, 0, 1)), (4, edited(text, 0, 1)), (6, other), (None, other)]

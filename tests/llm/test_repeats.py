@@ -63,6 +63,11 @@ def test_texts_full_of_overlapping_repeats(spark, small_blocks, length):
     assert removed_from(spark, rows, length) == by_remembering(rows, length)
 
 
+def test_relays_lose_no_repeat(spark, relays):
+    rows = [(at, f"{prose(at, 120)} {prose(at % 7, 60)} {prose(-at - 1, 9)}") for at in range(40)]
+    assert removed_from(spark, rows, 100) == by_remembering(rows, 100)
+
+
 def test_a_repeated_row_is_a_later_copy_and_a_null_id_comes_last(spark):
     rows = [(None, "abcd"), (5, "abcd"), (5, "abcd")]
     assert removed_from(spark, rows, 4) == [
