@@ -1,9 +1,9 @@
 """Add rows to the operational tables: historical imports and new bookings.
 
-A load first stores its verdict on every candidate row, refused ones included, and only then
-appends the accepted rows. Whatever was stopped in between is finished before the next load is
-decided or a snapshot is taken, so no row is doubled and no booking is passed on without its bill.
-Run one load or snapshot at a time.
+A load first stores its verdict on every candidate row, refused ones included. It then writes the
+accepted bookings and bills to a folder of its own, and publishes both with a single marker. A table
+is its seed and the published loads, so no reader sees half a load. One that was stopped after its
+verdicts is finished before the next is decided or a snapshot is taken. Run one load at a time.
 """
 
 from collections.abc import Callable
@@ -15,21 +15,19 @@ from pyspark.sql import functions as F
 
 from parcelpledge.jobs.extract import parse_csv_folder, read_typed, store_parsed
 from parcelpledge.jobs.zones import Zones
-from parcelpledge.operators import admission, keys
+from parcelpledge.operators import admission
 from parcelpledge.schemas import BOOKING_TABLES, TABLES
-from parcelpledge.session import run_together
+from parcelpledge.session import run_together, use_utc
 from parcelpledge.sources import filesystem
 from parcelpledge.sources.tables import (
     no_rows,
     read_table,
-    read_written,
     replace_parquet,
     table_path,
     write_table,
 )
 
-# The kinds of verdict that a load can store, in the order in which they are applied, and the
-# tables that receive each one's accepted rows.
+# The kinds of verdict that a load can store, and the tables that receive each one's accepted rows.
 _TARGETS = {"shipments": ("shipments",), "billing": ("billing",), "requests": BOOKING_TABLES}
 
 
@@ -42,14 +40,14 @@ class OperationalStore:
 
     def read(self, table: str) -> DataFrame:
         """``shipments`` or ``billing`` as stored now; empty before the first load."""
-        if not filesystem.exists(self.spark, table_path(self._folder, table)):
-            return no_rows(self.spark, TABLES[table])
-        return read_table(self.spark, self._folder, table)
+        return self._read(self._published_loads(), table)
 
     def snapshot(self) -> Callable[[str], DataFrame]:
-        """Finish any stopped load, and return a reader of the then consistent tables by name."""
+        """Finish any stopped load, and return a reader of the tables that sees no later one."""
+        if not filesystem.exists(self.spark, self._folder):
+            raise filesystem.Unfinished(f"{self._folder} is missing; seed or load it first.")
         self._finish_stopped_loads()
-        return partial(read_written, self.spark, self._folder)
+        return partial(self._read, self._published_loads())
 
     def create_from(self, source: str) -> None:
         """Start the store as a copy of the two tables in folder ``source``.
@@ -135,21 +133,34 @@ class OperationalStore:
         return f"{self._folder}/loads"
 
     def _run(self, load: str, **deciders: Callable[[], DataFrame]) -> list[DataFrame]:
-        """Store all the load's verdicts unless an earlier try did, apply them, and return them."""
+        """Store all the load's verdicts unless an earlier try did, publish and return them."""
         self._finish_stopped_loads()
         if not all(self._is_decided(load, kind) for kind in deciders):
+            if load in self._published_loads():
+                raise FileExistsError(f"{load} already names a load of another kind.")
             for kind, decide in deciders.items():
                 replace_parquet(decide(), self._verdicts(load, kind))
-            for kind in deciders:
-                self._apply(load, kind, resuming=False)
+            self._publish(load)
         return [self.spark.read.parquet(self._verdicts(load, kind)) for kind in deciders]
 
+    def _published_loads(self) -> list[str]:
+        return filesystem.subfolders(self.spark, f"{self._folder}/published")
+
+    def _read(self, loads: list[str], table: str) -> DataFrame:
+        paths = [table_path(f"{self._loads}/{load}", table) for load in loads]
+        seeds = [table_path(self._folder, name) for name in BOOKING_TABLES]
+        if any(filesystem.exists(self.spark, seed) for seed in seeds):
+            for seed in seeds:
+                filesystem.committed(self.spark, seed)
+            paths.append(table_path(self._folder, table))
+        if not paths:
+            return no_rows(self.spark, TABLES[table])
+        return use_utc(self.spark).read.schema(TABLES[table]).parquet(*paths)
+
     def _finish_stopped_loads(self) -> None:
-        for load in filesystem.subfolders(self.spark, self._loads):
-            for kind in _TARGETS:
-                applied = filesystem.is_committed(self.spark, self._applied(load, kind))
-                if not applied and self._is_decided(load, kind):
-                    self._apply(load, kind, resuming=True)
+        begun = filesystem.subfolders(self.spark, self._loads)
+        for load in sorted(set(begun) - set(self._published_loads())):
+            self._publish(load)
 
     def _verdicts(self, load: str, kind: str) -> str:
         return f"{self._loads}/{load}/{kind}"
@@ -162,14 +173,12 @@ class OperationalStore:
     def _accepted(self, load: str, kind: str) -> DataFrame:
         return admission.accepted(self.spark.read.parquet(self._verdicts(load, kind)))
 
-    def _applied(self, load: str, kind: str) -> str:
-        return f"{self._loads}/{load}/applied/{kind}"
-
-    def _apply(self, load: str, kind: str, resuming: bool) -> None:
-        accepted = self._accepted(load, kind)
-        for table in _TARGETS[kind]:
-            rows = accepted
-            if resuming:
-                rows = keys.find_orphans(accepted, self.read(table), "shipment_id")
-            write_table(rows, self._folder, table, "append")
-        filesystem.mark_committed(self.spark, self._applied(load, kind))
+    def _publish(self, load: str) -> None:
+        """Make a load's accepted rows visible in both tables at once, if it has been decided."""
+        kinds = [kind for kind in _TARGETS if self._is_decided(load, kind)]
+        if not kinds:
+            return
+        for table in BOOKING_TABLES:
+            [kind] = (kind for kind in kinds if table in _TARGETS[kind])
+            write_table(self._accepted(load, kind), f"{self._loads}/{load}", table)
+        filesystem.mark_committed(self.spark, f"{self._folder}/published/{load}")

@@ -1,4 +1,8 @@
-"""Move bookings and bills from the operational tables to the warehouse, and on to the raw zone."""
+"""Move bookings and bills from the operational tables to the warehouse, and on to the raw zone.
+
+The warehouse has two copies. A refresh fills the one that isn't being read and then switches to it
+with a single marker, so readers get both tables from one refresh, also after a stop.
+"""
 
 from collections.abc import Callable
 from functools import partial
@@ -9,8 +13,16 @@ from parcelpledge.jobs.operational import OperationalStore
 from parcelpledge.jobs.zones import Zones
 from parcelpledge.schemas import BOOKING_TABLES, TABLES
 from parcelpledge.session import run_together
+from parcelpledge.sources import filesystem
 from parcelpledge.sources.csv_files import export_csv, read_csv, write_csv
-from parcelpledge.sources.tables import read_table, read_written, write_table
+from parcelpledge.sources.tables import read_table, write_table
+
+
+def current_folder(spark: SparkSession, root: str) -> str:
+    """The folder with both tables of the last refresh that finished."""
+    if not (number := _last_refresh(spark, root)):
+        raise filesystem.Unfinished(f"{Zones(root).warehouse} has never been refreshed in full.")
+    return _copy_of(root, number)
 
 
 def run_sync(
@@ -19,24 +31,35 @@ def run_sync(
     """Refresh both warehouse tables in full, through staged CSV files.
 
     ``snapshot`` reads an operational table by name, for example with ``sources.jdbc``; by default
-    they come from the root's operational zone. The warehouse is touched only once both tables are
-    staged, and every step replaces its output, so the job can be repeated after a stop.
+    they come from the root's operational zone. Every step replaces its output, so the job can be
+    repeated after a stop.
     """
-    zones = Zones(root)
+    zones, number = Zones(root), _last_refresh(spark, root) + 1
     snapshot = snapshot or OperationalStore(spark, root).snapshot()
 
-    def stage(table: str) -> None:
+    def refresh(table: str) -> None:
         write_csv(snapshot(table).select(*TABLES[table].names), zones.staging(table))
+        staged = read_csv(spark, zones.staging(table), TABLES[table])
+        write_table(staged, _copy_of(root, number), table)
 
-    def load(table: str) -> None:
-        write_table(read_csv(spark, zones.staging(table), TABLES[table]), zones.warehouse, table)
-
-    for step in (stage, load):
-        run_together(spark, (partial(step, table) for table in BOOKING_TABLES))
+    run_together(spark, (partial(refresh, table) for table in BOOKING_TABLES))
+    filesystem.mark_committed(spark, f"{_refreshes(root)}/{number}")
 
 
 def run_unload(spark: SparkSession, root: str, source: str | None = None) -> None:
     """Replace the raw zone's CSV folders with the warehouse tables, or those in ``source``."""
-    zones, read = Zones(root), read_table if source else read_written
-    tables = {name: read(spark, source or zones.warehouse, name) for name in BOOKING_TABLES}
+    zones, folder = Zones(root), source or current_folder(spark, root)
+    tables = {name: read_table(spark, folder, name) for name in BOOKING_TABLES}
     run_together(spark, (partial(export_csv, tables[name], zones.raw(name)) for name in tables))
+
+
+def _refreshes(root: str) -> str:
+    return f"{Zones(root).warehouse}/refreshes"
+
+
+def _last_refresh(spark: SparkSession, root: str) -> int:
+    return max(map(int, filesystem.subfolders(spark, _refreshes(root))), default=0)
+
+
+def _copy_of(root: str, refresh: int) -> str:
+    return f"{Zones(root).warehouse}/copy_{refresh % 2}"

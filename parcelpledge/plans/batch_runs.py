@@ -55,7 +55,7 @@ def warehouse_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the warehouse through staged CSV files, and return both its tables."""
     root = new_folder(spark, "sync")
     warehouse.run_sync(spark, root, partial(read_table, spark, data_dir))
-    return _both_tables(partial(read_table, spark, Zones(root).warehouse))
+    return _both_tables(partial(read_table, spark, warehouse.current_folder(spark, root)))
 
 
 def warehouse_unload(spark: SparkSession, data_dir: str) -> DataFrame:

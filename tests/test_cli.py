@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from parcelpledge.cli import main
+from parcelpledge.jobs.warehouse import current_folder
 from parcelpledge.jobs.zones import Zones
 from parcelpledge.plans.catalog import QUERIES
 from parcelpledge.plans.specs import spec_sql
@@ -89,7 +90,7 @@ def test_a_sync_reads_a_database_with_the_given_login(spark, root, tmp_path, mon
     assert main(["sync", root, "--jdbc-url", url, "--jdbc-options", str(login)]) == 0
     assert [(each["url"], each["user"]) for each in requests] == [(url, "reporting")] * 2
     for name, rows in tables.items():
-        assert_same_rows(read_table(spark, Zones(root).warehouse, name), rows)
+        assert_same_rows(read_table(spark, current_folder(spark, root), name), rows)
 
 
 def test_a_query_is_shown_or_written_whole(spark, sample_dir, root, capsys):

@@ -80,11 +80,11 @@ def labels_of(store: OperationalStore, name: str) -> list[str]:
     return sorted(row.shipment_id for row in store.read(name).collect())
 
 
-def stop_after_appending(patch: pytest.MonkeyPatch, last: str) -> None:
+def stop_after_writing(patch: pytest.MonkeyPatch, last: str) -> None:
     write = operational.write_table
 
-    def write_then_stop(rows, folder, name, mode):
-        write(rows, folder, name, mode)
+    def write_then_stop(rows, folder, name):
+        write(rows, folder, name)
         if name == last:
             raise Stopped
 
@@ -154,11 +154,11 @@ def test_a_line_break_in_a_booking_costs_no_credit(spark, root, tmp_path, region
 
 
 def test_a_half_written_table_is_never_passed_on_as_an_empty_one(spark, raw_root):
-    folder, bills = Zones(raw_root).warehouse, table(spark, "billing", [bill("A")])
-    write_table(table(spark, "shipments", [booking("A")]), folder, "shipments")
+    bills = table(spark, "billing", [bill("A")])
     failing = bills.distinct().withColumn("shipment_id", F.raise_error("disk lost").cast("string"))
+    tables = {"shipments": table(spark, "shipments", [booking("A")]), "billing": failing}
     with pytest.raises(Exception, match="disk lost"):
-        write_table(failing, folder, "billing")
+        warehouse.run_sync(spark, raw_root, tables.get)
     with pytest.raises(Unfinished):
         warehouse.run_unload(spark, raw_root)
     assert len(csv_records(Zones(raw_root).raw("billing"))) == 3
@@ -183,8 +183,9 @@ def test_a_stopped_history_import_is_finished_without_doubling_rows(spark, root,
     store.create_from(add_files(tmp_path / "old", shipments=[booking("OLD")], billing=[]))
     files = add_exports(root, ["OLD", "NEW", "TWICE", "TWICE", long], ["OLD", "NEW", "TWICE"])
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        stop_after_appending(patch, "shipments")
+        stop_after_writing(patch, "shipments")
         store.import_history("archive", *files)
+    assert (labels_of(store, "shipments"), labels_of(store, "billing")) == (["OLD"], [])
 
     for _ in range(2):
         assert_same_rows(
@@ -204,7 +205,8 @@ def test_a_stopped_history_import_is_finished_without_doubling_rows(spark, root,
 
 def test_a_sync_never_passes_on_a_new_booking_without_its_bill(spark, root, tmp_path):
     def synced(name: str) -> list[str]:
-        return [row.shipment_id for row in read_table(spark, Zones(root).warehouse, name).collect()]
+        rows = read_table(spark, warehouse.current_folder(spark, root), name)
+        return [row.shipment_id for row in rows.collect()]
 
     def stop_before_the_bills(rows, path):
         if path.endswith("billing"):
@@ -216,7 +218,7 @@ def test_a_sync_never_passes_on_a_new_booking_without_its_bill(spark, root, tmp_
     files = add_exports(root, ["NEW"], ["NEW"])
     stops = [
         (lambda patch: patch.setattr(operational, "replace_parquet", stop_before_the_bills), []),
-        (lambda patch: stop_after_appending(patch, "shipments"), ["NEW"]),
+        (lambda patch: stop_after_writing(patch, "shipments"), ["NEW"]),
     ]
     for stop, labels in stops:
         with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
@@ -234,9 +236,9 @@ def test_a_booking_stopped_before_its_bill_gets_it_with_the_next_load(spark, roo
     rows = [request(1, "A"), request(1, "A"), request(2, "A"), request(3, None)]
     morning = table(spark, "booking_requests", rows)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        stop_after_appending(patch, "shipments")
+        stop_after_writing(patch, "shipments")
         store.take_bookings("morning", morning, *prices)
-    assert labels_of(store, "billing") == []
+    assert labels_of(store, "shipments") == labels_of(store, "billing") == []
 
     evening = table(spark, "booking_requests", [request(4, "A"), request(5, "B")])
     outcomes = store.take_bookings("evening", evening, *prices)
