@@ -17,23 +17,23 @@ _DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
 TRUE_TEXT, FALSE_TEXT = "t", "f"
 
 
-def _cast_if_shaped(text: Column, shape: str, kind: DataType) -> Column:
+def cast_if_shaped(text: Column, shape: str, kind: DataType) -> Column:
     return F.when(text.rlike(rf"\A{shape}\z"), text.try_cast(kind))
 
 
 def parse_timestamp(text: Column, separators: str = "T") -> Column:
     """A real ``yyyy-MM-dd``, one of ``separators``, and ``HH:mm:ss`` with up to six decimals."""
-    return _cast_if_shaped(text, f"{_DATE}[{separators}]{_CLOCK}", TimestampType())
+    return cast_if_shaped(text, f"{_DATE}[{separators}]{_CLOCK}", TimestampType())
 
 
 def parse_date(text: Column) -> Column:
     """A real date written ``yyyy-MM-dd``."""
-    return _cast_if_shaped(text, _DATE, DateType())
+    return cast_if_shaped(text, _DATE, DateType())
 
 
 def parse_decimal(text: Column, kind: DecimalType) -> Column:
     """A plain, optionally signed number that fits ``kind`` after rounding half away from zero."""
-    return _cast_if_shaped(text, _DECIMAL, kind)
+    return cast_if_shaped(text, _DECIMAL, kind)
 
 
 def parse_flag(text: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelpledge.jobs.zones import Zones
@@ -13,13 +13,16 @@ from parcelpledge.sources import csv_files, filesystem, json_files
 from parcelpledge.sources.tables import read_tables, replace_parquet
 from parcelpledge.streaming.ingest import read_landed
 
+_ORIGIN = struct(file_name=TEXT, line_no=LONG, split_start=LONG, read_order=LONG)
+
 
 def parse_csv_folder(
     spark: SparkSession, folder: str, table: str, multi_line: bool = False
 ) -> DataFrame:
     """Parse a folder of booking or billing exports, as described in ``operators.extraction``."""
     fields = csv_files.read_csv_fields(spark, folder, TABLES[table], multi_line)
-    return extraction.parse_fields(fields, table)
+    numbered = fields.withColumn("read_order", F.monotonically_increasing_id())
+    return extraction.parse_fields(numbered, table)
 
 
 def raw_scan_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -28,10 +31,10 @@ def raw_scan_lines(spark: SparkSession, root: str) -> DataFrame:
     files = zones.raw("scan_events")
     if not filesystem.exists(spark, zones.landing):
         return json_files.read_lines(spark, files)
-    origin = F.concat(F.lit(f"{zones.landing}#"), F.col("line_id").cast("string"))
-    landed = read_landed(spark, zones.landing).select("line_text", origin.alias("file_name"))
+    origin = [F.input_file_name().alias("file_name"), F.col("line_id").alias("line_no")]
+    landed = read_landed(spark, zones.landing).select("line_text", *origin)
     if filesystem.exists(spark, files):
-        return landed.unionByName(json_files.read_lines(spark, files))
+        return landed.unionByName(json_files.read_lines(spark, files), allowMissingColumns=True)
     return landed
 
 
@@ -41,7 +44,7 @@ def store_parsed(parsed: DataFrame, table: str, root: str) -> None:
 
 
 def _read_parsed(spark: SparkSession, root: str, table: str) -> DataFrame:
-    schema = struct(*TABLES[table], file_name=TEXT, line_no=LONG, unreadable_text=TEXT, part=TEXT)
+    schema = struct(*TABLES[table], *_ORIGIN, unreadable_text=TEXT, part=TEXT)
     folder = filesystem.committed(spark, Zones(root).typed(table))
     return use_utc(spark).read.schema(schema).parquet(folder)
 
@@ -52,8 +55,18 @@ def read_typed(spark: SparkSession, root: str, table: str, *extra: str) -> DataF
 
 
 def read_unreadable(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The text that was set aside when a table was extracted, and where it came from."""
-    return extraction.set_aside(_read_parsed(spark, root, table), table)
+    """The text that was set aside when a table was extracted, and where it came from.
+
+    Numbered and landed lines have a ``line_no``. Text from a CSV file has a ``record_no``: its
+    place from 1 in that file, headers not counted. Tasks read a file in splits and can't know that
+    place, so it is worked out here from the number of records in each split.
+    """
+    parsed, split = _read_parsed(spark, root, table), ["file_name", "split_start"]
+    reached = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("split_start"))
+    shifts = parsed.groupBy(*split).agg((reached - F.max("read_order")).alias("shift"))
+    place = (F.col("read_order") + F.col("shift")).alias("record_no")
+    placed = extraction.set_aside(parsed, table).join(shifts, split, "left")
+    return placed.select("file_name", "line_no", place, extraction.UNREADABLE)
 
 
 def read_sources(

@@ -3,16 +3,19 @@
 Each extraction stores its table beside a side output of the text that it set aside.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelpledge.jobs.extract import read_typed, store_parsed
+from parcelpledge.jobs.outside_csv import import_lines
 from parcelpledge.operators import extraction
 from parcelpledge.plans.inputs import parsed_lines
 from parcelpledge.schemas import SOURCE_TABLES
+from parcelpledge.session import run_together
 from parcelpledge.sources.scratch import new_folder
+from parcelpledge.sources.tables import read_table
 
 
 def _extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -46,3 +49,16 @@ def unreadable_text(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     stacked = reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), findings)
     return stacked.select("table_name", "file_name", "line_no", extraction.UNREADABLE)
+
+
+def outside_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import both tables of CSV lines with inferred types, and report what each file holds."""
+
+    def imported(table: str) -> DataFrame:
+        lines = read_table(spark, data_dir, table)
+        headers = lines.where("line_no = 1").select("file_name", F.col("line_text").alias("header"))
+        profile = import_lines(lines, headers, new_folder(spark, table))
+        return profile.select(F.lit(table).alias("table_name"), "*")
+
+    imports = (partial(imported, table) for table in ("shipment_csv", "billing_csv"))
+    return DataFrame.union(*run_together(spark, imports))

@@ -1,4 +1,4 @@
-"""Declared schemas and constraints of every stored table. No reader infers types."""
+"""Declared schemas and constraints of every stored table."""
 
 from pyspark.sql.types import (
     BooleanType,

@@ -76,14 +76,38 @@ def split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
     # As a generator the split runs once per line; as a projection, later filters would redo it.
     split = lines.select(F.explode(F.array(pieces)).alias("pieces"), "*")
-    fields = [_unquoted(F.get("pieces", at)).alias(name) for at, name in enumerate(schema.names)]
+    fields = [unquoted(F.get("pieces", at)).alias(name) for at, name in enumerate(schema.names)]
     return split.select(F.inline(F.array(F.struct(*fields))), *lines.columns)
 
 
+def split_fields(line: Column) -> Column:
+    """All fields of a line, still quoted. After an unclosed quote, the rest of it is one field."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD}|{_OPEN_QUOTE})"))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+
+
+def read_lines(spark: SparkSession, folder: str, files: Column | None = None) -> DataFrame:
+    """``line_text`` of all lines under a folder, or of its chosen ``files``, with their origin.
+
+    That is the ``file_name`` and ``split_start``, the byte at which the task's part of it begins.
+    """
+    text = use_utc(spark).read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    line = F.when(text.value.endswith("\r"), F.left("value", F.length("value") - 1))
+    chosen = text if files is None else text.where(files)
+    return chosen.select(line.otherwise(text.value).alias("line_text"), *_origin())
+
+
+def read_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and ``header``, the first line, of every file under a folder."""
+    lines = read_lines(spark, folder).where("split_start = 0")
+    numbered = lines.withColumn("read_order", F.monotonically_increasing_id())
+    return numbered.groupBy("file_name").agg(F.min_by("line_text", "read_order").alias("header"))
+
+
 def read_csv_fields(
     spark: SparkSession, folder: str, schema: StructType, multi_line: bool = False
 ) -> DataFrame:
-    """The fields of all files under a folder as text, with ``line_text`` and ``file_name``.
+    """The fields of all files under a folder as text, before the columns of ``read_lines``.
 
     Missing fields are null and surplus ones are ignored. The records of ``export_csv`` may contain
     line breaks. In any other file a record is a line, which lets Spark split the file and confines
@@ -98,20 +122,20 @@ def read_csv_fields(
     return exported.union(_read_lines(spark, folder, schema, ~is_exported))
 
 
-def _unquoted(field: Column) -> Column:
+def unquoted(field: Column) -> Column:
+    """A field's text without its CSV quoting; null if that is empty."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.nullif(F.when(field.like('"%"'), inner).otherwise(field), F.lit(""))
 
 
+def _origin() -> list[Column]:
+    source = F.col("_metadata")
+    return [source.file_path.alias("file_name"), source.file_block_start.alias("split_start")]
+
+
 def _read_lines(spark: SparkSession, folder: str, schema: StructType, files: Column) -> DataFrame:
     """Every line as it stands, blank ones too, but for those that spell the header."""
-    text = use_utc(spark).read.text(folder, lineSep="\n", recursiveFileLookup=True).where(files)
-    lines = text.select(
-        F.when(text.value.endswith("\r"), F.left("value", F.length("value") - 1))
-        .otherwise(text.value)
-        .alias("line_text"),
-        F.col("_metadata.file_path").alias("file_name"),
-    )
+    lines = read_lines(spark, folder, files)
     headers = [",".join(f"{quote}{name}{quote}" for name in schema.names) for quote in ("", '"')]
     return split_lines(lines.where(~F.col("line_text").isin(headers)), schema)
 
@@ -125,6 +149,4 @@ def _read_records(spark: SparkSession, folder: str, schema: StructType, files: C
         .where(files)
     )
     line = F.coalesce("misshapen_line", F.to_csv(F.struct(*schema.names), _DIALECT))
-    return fields.select(
-        *schema.names, line.alias("line_text"), F.col("_metadata.file_path").alias("file_name")
-    )
+    return fields.select(*schema.names, line.alias("line_text"), *_origin())
