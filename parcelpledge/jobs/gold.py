@@ -1,6 +1,6 @@
 """Gold: publish reports, forecasts and models from the stored final table.
 
-Each result reads only its own few columns of that table; no scan is looked at again.
+Each result reads only its own few columns of that table; only the ledger looks at scans again.
 """
 
 from collections.abc import Callable
@@ -13,10 +13,13 @@ from parcelpledge.forecasting import evaluation, features, outlook, recurrent, s
 from parcelpledge.forecasting.frame import forecast_frame
 from parcelpledge.forecasting.quantiles import QuantileModel, decile_scores
 from parcelpledge.functions.periods import MONTH, QUARTER
+from parcelpledge.jobs.extract import read_sources
 from parcelpledge.jobs.load import final_as_of
 from parcelpledge.jobs.zones import Zones
 from parcelpledge.models import breach_risk, fda_effects
 from parcelpledge.operators import finance_reports, ops_reports
+from parcelpledge.operators.credit_ledger import credit_ledger
+from parcelpledge.schemas import SOURCE_TABLES
 from parcelpledge.session import run_together
 from parcelpledge.sources.final_table import read_final
 from parcelpledge.sources.tables import replace_parquet
@@ -56,6 +59,14 @@ def run_gold(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def run_ledger(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
+    """Replace the credit ledger from the typed zone or folder ``source``; return it as stored."""
+    ledger = credit_ledger(*read_sources(spark, root, source, *SOURCE_TABLES))
+    path = Zones(root).gold("credit_ledger")
+    replace_parquet(ledger, path)
+    return spark.read.schema(ledger.schema).parquet(path)
+
+
 def run_training(spark: SparkSession, root: str, version: str) -> DataFrame:
     """Fit the learned models, publish their predictions and errors, and count those rows.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from parcelpledge.functions.money import credit_for, total
 from parcelpledge.functions.parsing import parse_date
 from parcelpledge.functions.periods import MONTH, QUARTER, Grain
-from parcelpledge.functions.scans import succeeded
+from parcelpledge.functions.scans import NO_ACCESS, NO_ONE_HOME, REFUSED, succeeded
 from parcelpledge.operators import delivery, liability
 
 
@@ -53,6 +53,34 @@ def unpriced_breaches(outcomes: DataFrame, billing: DataFrame) -> DataFrame:
     )
 
 
+def breach_causes(outcomes: DataFrame, billing: DataFrame) -> DataFrame:
+    """Breaches and their credit per booking quarter, tier and cause.
+
+    Either the parcel reached the door after its promised day, or a timely first attempt failed.
+    Where the first attempt shows neither, the cause is a ``bad_reading``.
+    """
+    result, promised = F.col("first_attempt.attempt_result"), F.col("promised_delivery_date")
+    cause = (
+        F.when(F.col("first_attempt_date") > promised, "late_first_attempt")
+        .when(result == NO_ONE_HOME, "no_one_home")
+        .when(result == NO_ACCESS, "no_access")
+        .when(result == REFUSED, "refused")
+        .otherwise("bad_reading")
+    )
+    billed = liability.with_bill(outcomes.where("is_breached"), billing)
+    return (
+        liability.calculate_credit_liability(billed)
+        .withColumns({"quarter": QUARTER.start("booking_timestamp"), "cause": cause})
+        .groupBy("quarter", "service_tier", "cause")
+        .agg(
+            F.count("*").alias("breaches"),
+            F.avg(F.date_diff("actual_delivery_date", promised)).alias("avg_days_late"),
+            total("credit_liability").alias("total_credit_liability"),
+        )
+        .withColumn("quarter", QUARTER.label("quarter"))
+    )
+
+
 def overdue_exposure(final: DataFrame, as_of: Column) -> DataFrame:
     """Credit at risk on guaranteed shipments past their promise without an accepted delivery."""
     return (

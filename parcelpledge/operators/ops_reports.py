@@ -1,4 +1,4 @@
-"""Reports for Operations: how often the first delivery attempt (FDA) succeeds, and where not.
+"""Reports for Operations: where the first delivery attempt (FDA) fails, and what is undelivered.
 
 ``outcomes`` is the shipment fact; its billing columns aren't used.
 """
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from parcelpledge.functions import scans
 from parcelpledge.functions.periods import QUARTER, weekday_name
+from parcelpledge.sources.scratch import materialize
 
 SEGMENT = ("region", "service_tier", "customer_type")
 
@@ -99,3 +100,38 @@ def hub_ranking(first_attempts: DataFrame) -> DataFrame:
         )
         .withColumns({"weakness_rank": weakness, "quarter": QUARTER.label("quarter")})
     )
+
+
+def daily_backlog(outcomes: DataFrame) -> DataFrame:
+    """Shipments opened, closed, still open and overdue per region, on every day of the bookings.
+
+    A shipment is open from its booking day until its delivery, and overdue from the day after its
+    promise. It is counted only on the days when that changes, however long it stays open, and
+    running sums over each region's calendar do the rest.
+    """
+    opens = F.to_date("booking_timestamp")
+    closes = F.when(F.isnotnull("actual_delivery_date"), F.greatest("actual_delivery_date", opens))
+    due = F.date_add("promised_delivery_date", 1)
+    settled = F.when(closes > due, closes).when(closes <= due, due)
+    days = {"opened": opens, "closed": closes, "due": due, "settled": settled}
+    changes = (
+        outcomes.select("region", F.posexplode(F.array(*days.values())).alias("kind", "day"))
+        .groupBy("region", F.col("day").alias("backlog_date"))
+        .agg(*(F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(days)))
+    )
+    changes = materialize(changes, "backlog_changes")
+
+    booked = changes.where("opened > 0")
+    first, last = (booked.agg(end("backlog_date")).scalar() for end in (F.min, F.max))
+    spans = booked.select("region").distinct().withColumns({"first": first, "last": last})
+    calendar = spans.select("region", F.explode(F.sequence("first", "last")).alias("backlog_date"))
+    so_far = Window.partitionBy("region").orderBy("backlog_date")
+    return (
+        changes.where(F.col("backlog_date") <= last)
+        .unionByName(calendar, allowMissingColumns=True)
+        .groupBy("region", "backlog_date")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in days))
+        .withColumn("open_shipments", F.sum(F.col("opened") - F.col("closed")).over(so_far))
+        .withColumn("overdue_shipments", F.sum(F.col("due") - F.col("settled")).over(so_far))
+        .drop("due", "settled")
+    )

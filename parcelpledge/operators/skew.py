@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from parcelpledge.functions.ordering import nulls_last
 from parcelpledge.sources.scratch import materialize
 
 # A key with this many rows is spread. Should there be more such keys than the maximum, each of the
@@ -185,10 +186,7 @@ def number_within(
     if not hot:
         return rows.withColumn(name, place(key))
 
-    # The input partition comes last in the range key so that identical rows are split too.
-    ranged = rows.where(is_among(key, hot)).withColumn("origin", F.spark_partition_id())
-    ranged = ranged.repartitionByRange(F.col(key), *ordering, F.col("origin")).drop("origin")
-    sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()), "sorted_slices")
+    sliced = _sorted_slices(rows.where(is_among(key, hot)), key, order)
     shift = F.when(F.col(key).eqNullSafe(F.col("opening_key")), F.col("rows_before"))
     return (
         sliced.withColumn(name, place(key, "slice"))
@@ -198,6 +196,37 @@ def number_within(
     )
 
 
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``previous``: the ``order`` columns of the row before among those of its key, or null."""
+    by_order = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, order))
+    return rows.withColumn("previous", F.lag(nulls_last(*order)).over(by_order))
+
+
+def with_previous_in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """``with_previous`` for the rows of at most ``MAX_HOT_KEYS`` non-null keys of any size.
+
+    They are cut into sorted slices. A key's first row in one follows its last in the slice before,
+    and those last rows, at most one for each slice and each key, are broadcast.
+    """
+    sliced = _sorted_slices(rows, key, order)
+    carried = F.lag(F.max(nulls_last(*order))).over(Window.partitionBy(key).orderBy("slice"))
+    ends = sliced.groupBy(key, "slice").agg(carried.alias("carried"))
+    return (
+        with_previous(sliced, [key, "slice"], order)
+        .join(F.broadcast(ends), [key, "slice"])
+        .select(*rows.columns, F.coalesce("previous", "carried").alias("previous"))
+    )
+
+
+def _sorted_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Store the rows with a ``slice`` that rises with the key and ``order``, nulls last."""
+    # The input partition comes last in the range key so that identical rows are split too.
+    by_range = [F.col(key), *map(F.asc_nulls_last, order), F.col("origin")]
+    ranged = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*by_range)
+    sliced = ranged.drop("origin").withColumn("slice", F.spark_partition_id())
+    return materialize(sliced, "sorted_slices")
+
+
 def _slice_shifts(sliced: DataFrame, key: str) -> DataFrame:
     """How many rows of the key that opens a slice lie in earlier slices.
 

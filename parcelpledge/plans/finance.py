@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelpledge.forecasting import series
 from parcelpledge.functions.periods import MONTH, QUARTER
+from parcelpledge.jobs.gold import run_ledger
 from parcelpledge.operators import finance_reports, pricing
 from parcelpledge.plans.inputs import as_of, fact, outcomes, source_tables
 from parcelpledge.schemas import BILLING, BOOKING_TABLES
@@ -55,6 +56,17 @@ def late_scan_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance_reports.late_scan_restatement(*source_tables(spark, data_dir))
 
 
+def breach_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breaches and their credit by cause: late at the door, or a failed first attempt."""
+    billing = read_table(spark, data_dir, "billing")
+    return finance_reports.breach_causes(outcomes(spark, data_dir), billing)
+
+
+def credit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every credit raised and reversed, on the day that the scan behind it arrived."""
+    return run_ledger(spark, new_folder(spark, "ledger"), source=data_dir)
+
+
 def promise_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery date to promise for each booking request."""
     requests, rate_card = read_tables(spark, data_dir, "booking_requests", "rate_card")

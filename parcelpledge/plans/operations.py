@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelpledge.models import breach_risk, fda_effects
-from parcelpledge.operators import ops_reports, sketches
+from parcelpledge.operators import ops_reports, routes, sketches
 from parcelpledge.plans import shipment_facts
-from parcelpledge.plans.inputs import as_of, outcomes
+from parcelpledge.plans.inputs import as_of, checked_scans, outcomes
 from parcelpledge.sources.scratch import new_folder
 from parcelpledge.sources.tables import read_table
 
@@ -40,6 +40,16 @@ def hub_first_attempt_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops_reports.hub_ranking(shipment_facts.first_attempts(spark, data_dir))
 
 
+def hub_lane_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and bad hours between two hubs, for late, timely and undelivered parcels."""
+    return routes.lane_times(routes.route_legs(checked_scans(spark, data_dir)))
+
+
+def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day and region, the parcels still undelivered and those past their promise."""
+    return ops_reports.daily_backlog(outcomes(spark, data_dir))
+
+
 def approx_hub_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct shipments per hub by month, by year and overall."""
     return sketches.hub_shipments(read_table(spark, data_dir, "scan_events"))

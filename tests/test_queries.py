@@ -21,11 +21,14 @@ SIZE_DEPENDENT = [
     "billing_rerate_audit",
     "booking_intake",
     "clean_scan_events",
+    "credit_ledger",
     "duplicate_policy_impact",
     "duplicate_scan_conflicts",
     "final_incremental_merge",
     "final_shipments",
+    "hub_lane_times",
     "load_job",
+    "outside_csv_import",
     "quality_summary",
     "quarantine_billing",
     "quarantine_scan_events",

@@ -6,7 +6,7 @@ import pytest
 
 from parcelpledge.plans.catalog import QUERIES
 from tests.compare import assert_same_rows
-from tests.rows import EARLY, LATE, add_files, attempt, bill, booking
+from tests.rows import EARLY, LATE, add_files, attempt, bill, booking, scan
 
 
 @pytest.fixture
@@ -106,3 +106,76 @@ def test_a_backtest_refits_on_the_earlier_periods_only(ask):
             ("month", "GROUND", "2022-04", 3, 50.0, 60.0, 0.2),
         ],
     )
+
+
+def test_a_breach_is_put_down_to_its_first_attempt(ask):
+    firsts = {"SLOW": ("2024-03-08T10:00:00", "FAILED_REFUSED"), "ODD": (EARLY, "?")}
+    firsts |= dict.fromkeys(["AWAY", "UNBILLED"], (EARLY, "FAILED_NO_ONE_HOME"))
+    scans = [attempt(None, label, *first) for label, first in firsts.items()]
+    scans += [attempt(None, label, LATE) for label in ("SLOW", "ODD", "AWAY")]
+    scans += [attempt(None, "UNBILLED", "2024-03-12T08:00:00"), attempt(None, "TIMELY")]
+    bills = [bill("SLOW", "10"), bill("AWAY", "30")]
+    assert_same_rows(
+        ask("breach_causes", list(map(booking, [*firsts, "TIMELY"])), bills, scans),
+        [
+            ("2024Q1", "GROUND", "late_first_attempt", 1, 2.0, 5.0),
+            ("2024Q1", "GROUND", "no_one_home", 2, 3.5, 15.0),
+            ("2024Q1", "GROUND", "bad_reading", 1, 2.0, 0.0),
+        ],
+    )
+
+
+def test_credits_are_raised_and_reversed_as_scans_arrive(ask):
+    def on(day: int) -> dict:
+        return {"ingestion_date": f"2024-03-{day}"}
+
+    scans = [
+        attempt("late", "A", LATE, **on(10)),
+        attempt("second", "A", EARLY, **on(11)),
+        scan("second", "ELSEWHERE", **on(12)),
+        scan("second", "A", **on(13)),
+        scan("late", None, **on(32)),
+        *[attempt("twins", "B", LATE, **on(10))] * 2,
+        attempt(None, "REFUND", LATE, **on(14)),
+    ]
+    bills = [bill("A", "20"), bill("B", "20"), bill("REFUND", "-3")]
+    assert_same_rows(
+        ask("credit_ledger", list(map(booking, ["A", "B", "REFUND"])), bills, scans),
+        [
+            ("A", date(2024, 3, 10), "credit", 10.0, 10.0),
+            ("A", date(2024, 3, 11), "reversal", -10.0, 0.0),
+            ("A", date(2024, 3, 12), "credit", 10.0, 10.0),
+            ("A", None, "reversal", -10.0, 0.0),
+            ("REFUND", date(2024, 3, 14), "credit", -1.5, -1.5),
+        ],
+    )
+
+
+def test_a_lanes_percentiles_are_durations_that_occurred(ask):
+    scans = [scan(None, "A", f"2024-03-05T{hour:02}:00:00") for hour in (0, 0, 1, 3, 7)]
+    scans += [scan("1", "A", "2024-03-05T07:00:00", carrier_hub="Airfield")]
+    scans += [scan("2", "A", None), scan("3", "A", carrier_hub=None), scan("4", "UNBOOKED")]
+    scans += [scan("5", "B", "2024-03-09T07:30:00"), attempt("6", "B", LATE)]
+    assert_same_rows(
+        ask("hub_lane_times", [booking("A"), booking("B")], [], scans),
+        [
+            ("Harbour", "Harbour", None, 3, 1, 1.0, 2.0),
+            ("Harbour", "Airfield", None, 1, 1, 4.0, 4.0),
+            ("Airfield", "Harbour", None, 1, 1, 0.0, 0.0),
+            ("Harbour", "Harbour", True, 1, 1, 0.5, 0.5),
+        ],
+    )
+
+
+def test_the_backlog_has_every_day_of_every_region(ask):
+    last = {"booking_timestamp": datetime(2024, 3, 9), "promised_delivery_date": date(2024, 3, 9)}
+    bookings = [*map(booking, ["LATE", "LOST", "BACKDATED"]), booking("NEW", region=None, **last)]
+    scans = [attempt("1", "LATE", LATE), attempt("2", "BACKDATED", "1970-01-01T00:00:00")]
+    north = [(3, 1, 2, 0), *[(0, 0, 2, 0)] * 3, (0, 0, 2, 2), (0, 1, 1, 1)]
+    counts = {"North": north, None: [*[(0, 0, 0, 0)] * 5, (1, 0, 1, 0)]}
+    expected = [
+        (region, date(2024, 3, day), *row)
+        for region, rows in counts.items()
+        for day, row in enumerate(rows, start=4)
+    ]
+    assert_same_rows(ask("daily_backlog", bookings, [], scans), expected)
