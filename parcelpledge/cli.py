@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelpledge.forecasting import series
 from parcelpledge.jobs import exports, full_run, warehouse
+from parcelpledge.jobs.chain import run_chain
 from parcelpledge.jobs.extract import extract_report, read_sources, run_extract
-from parcelpledge.jobs.gold import run_gold, run_training
+from parcelpledge.jobs.gold import run_gold, run_ledger, run_training
 from parcelpledge.jobs.load import run_load
 from parcelpledge.jobs.merge import MergedFinal
 from parcelpledge.jobs.operational import OperationalStore
+from parcelpledge.jobs.outside_csv import import_folder
 from parcelpledge.jobs.scan_history import backfill_scan_history
 from parcelpledge.jobs.silver import run_silver
 from parcelpledge.jobs.transform import run_transform, transform_report
@@ -75,6 +77,8 @@ _ARGUMENTS = {
     "name": {"help": "a name for this load; repeating it inserts nothing twice"},
     "shipment_files": {"help": "a folder of booking CSV files"},
     "billing_files": {"help": "a folder of billing CSV files"},
+    "files": {"help": "a folder of CSV files, each with a header"},
+    "target": {"help": "the folder for the typed records and the profile of the files"},
     "history": {"help": "a folder that holds scan_events.parquet"},
     "number": {"type": int, "help": "the delivery's number, from 1"},
     "delivery": {"help": "a folder with the delivery's shipments, billing and scan_events"},
@@ -101,6 +105,13 @@ def _takes(*arguments: str) -> Callable[[Command], Command]:
     return register
 
 
+@_takes("root", "--table")
+def chain(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run every job from the root's inbox to the registered final table."""
+    run_chain(spark, args.root, args.table)
+    return tier_liability(spark, args.table)
+
+
 @_takes("root", "--table", "--policy", "--start-at", "--multi-line")
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Extract, transform and load, and register the final table for SQL."""
@@ -147,6 +158,12 @@ def gold(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_gold(spark, args.root)
 
 
+@_takes("root", "--source")
+def ledger(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the dated ledger of credits and their reversals."""
+    return run_ledger(spark, args.root, args.source).groupBy("entry_type").count()
+
+
 @_takes("root", "version")
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit and save the learned models, and publish their predictions."""
@@ -180,6 +197,12 @@ def import_history(spark: SparkSession, args: Namespace) -> DataFrame:
     return outcomes.groupBy("table_name", "outcome").count()
 
 
+@_takes("files", "target")
+def import_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store CSV files of unknown columns as a Parquet table with inferred types."""
+    return import_folder(spark, args.files, args.target).orderBy("file_name", "position")
+
+
 @_takes("root", "name", "source")
 def intake(spark: SparkSession, args: Namespace) -> DataFrame:
     """Promise, price and insert new booking requests."""

@@ -1,6 +1,7 @@
 """The whole batch run, from raw files to a table that SQL can query."""
 
 import logging
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ log = logging.getLogger(__name__)
 
 STAGES = ("extract", "transform", "load", "register")
 
+Stages = Mapping[str, Callable[[], object]]
+
 
 class StageFailed(RuntimeError):
     """A stage of the run failed, and no later one was started."""
@@ -24,6 +27,32 @@ class StageFailed(RuntimeError):
         self.stage = stage
 
 
+def run_stages(stages: Stages) -> None:
+    """Run the named stages in order, and stop at the first that fails."""
+    for name, stage in stages.items():
+        log.info("Starting the %s stage", name)
+        try:
+            stage()
+        except Exception as error:
+            raise StageFailed(name) from error
+
+
+def raw_to_final(
+    spark: SparkSession,
+    root: str,
+    table: str,
+    policy: SuccessPolicy = SuccessPolicy.QUARANTINE,
+    multi_line: bool = False,
+) -> Stages:
+    """The ``STAGES`` from the raw zone to the registered ``table``."""
+    return {
+        "extract": lambda: run_extract(spark, root, multi_line),
+        "transform": lambda: run_transform(spark, root),
+        "load": lambda: run_load(spark, root, policy),
+        "register": lambda: register_final(spark, Zones(root).final, table),
+    }
+
+
 def run_all(
     spark: SparkSession,
     root: str,
@@ -37,17 +66,6 @@ def run_all(
     Every stage replaces its outputs from the stage before, so after a stop the run can simply be
     repeated. Passing ``StageFailed.stage`` as ``start_at`` skips the stages that had finished.
     """
-    final = Zones(root).final
-    steps = {
-        "extract": lambda: run_extract(spark, root, multi_line),
-        "transform": lambda: run_transform(spark, root),
-        "load": lambda: run_load(spark, root, policy),
-        "register": lambda: register_final(spark, final, table),
-    }
-    for stage in STAGES[STAGES.index(start_at) :]:
-        log.info("Starting %s under %s", stage, root)
-        try:
-            steps[stage]()
-        except Exception as error:
-            raise StageFailed(stage) from error
-    return read_final(spark, final)
+    stages = raw_to_final(spark, root, table, policy, multi_line)
+    run_stages({name: stages[name] for name in STAGES[STAGES.index(start_at) :]})
+    return read_final(spark, Zones(root).final)

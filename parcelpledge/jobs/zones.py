@@ -9,6 +9,11 @@ class Zones:
 
     root: str
 
+    @property
+    def inbox(self) -> str:
+        """Requests, prices, scans and old exports that wait for the whole chain."""
+        return f"{self.root}/inbox"
+
     def raw(self, table: str) -> str:
         """Delivered text: CSV for ``shipments`` and ``billing``, JSON for ``scan_events``."""
         return f"{self.root}/raw/{table}"
