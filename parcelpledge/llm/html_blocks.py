@@ -49,9 +49,16 @@ class Element:
     parent: "Element | None"
     first: int
     end: int = 0
+    classes: str = ""
     is_hidden: bool = False
     is_furniture: bool = False
     is_article: bool = False
+    outer_article: "Element | None" = None
+
+    @property
+    def kind(self) -> tuple:
+        """What siblings have in common that come from one template."""
+        return self.parent, self.tag, self.classes
 
 
 @dataclass(slots=True)
@@ -97,7 +104,8 @@ class _Splitter(HTMLParser):
         if tag in _VOID or tag in ("html", "head", "body"):
             return
 
-        element = Element(tag, self._holder, 0)
+        outer = self._holder if self._holder.tag == "article" else self._holder.outer_article
+        element = Element(tag, self._holder, 0, outer_article=outer)
         _describe(element, dict(attrs))
         element.is_hidden |= self._open[-1].is_hidden
         self._open.append(element)
@@ -143,6 +151,7 @@ def _describe(element: Element, attributes: dict) -> None:
     element.is_furniture = element.tag in _FURNITURE_TAGS
     if not attributes:
         return
+    element.classes = attributes.get("class") or ""
     role, style = ((attributes.get(name) or "").lower() for name in ("role", "style"))
     element.is_hidden |= "hidden" in attributes or "display:none" in style.replace(" ", "")
     element.is_article |= role in ("article", "main") or attributes.get("itemprop") == "articleBody"
@@ -151,7 +160,7 @@ def _describe(element: Element, attributes: dict) -> None:
     # Inside a paragraph, a class like "comment" styles a piece of the text.
     if element.tag in _BREAKING or element.parent.tag not in PARAGRAPHS:
         anchor = None if element.tag in HEADINGS else attributes.get("id")
-        for name in f"{attributes.get('class') or ''} {anchor or ''}".split():
+        for name in f"{element.classes} {anchor or ''}".split():
             words = [word.lower() for word in re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", name)]
             if words and words[0] not in _QUALIFIERS:
                 element.is_furniture |= not _FURNITURE_WORDS.isdisjoint([words[0], words[-1]])

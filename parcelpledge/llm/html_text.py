@@ -10,7 +10,8 @@ the element of its article, is boilerplate however well it is written.
 import re
 import string
 from bisect import bisect_left
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Iterator
 from enum import Enum
 from itertools import accumulate
 
@@ -131,7 +132,7 @@ def inherit(blocks: list[Block], labels: list[Label], in_article: bool) -> list[
 def _belongs_with(element: Element, good: Element) -> bool:
     """Whether a block is a good one's sibling below the page itself, or a paragraph beside it."""
     parent = good.parent
-    if parent is None or not parent.first <= element.first < parent.end:
+    if parent is None or good.tag == "td" or not parent.first <= element.first < parent.end:
         return False
     if parent.parent is None:
         return element.parent is parent and {element.tag, good.tag} <= PARAGRAPHS
@@ -154,18 +155,43 @@ def _outside_furniture(blocks: list[Block], elements: list[Element]) -> list[boo
     for element in (each for each in elements if each.is_furniture):
         own = headlines[bisect_left(headlines, element.first) :][:1]
         has_headline = bool(own) and own[0] < element.end
-        is_most = 2 * (chars[element.end] - chars[element.first]) > chars[-1]
-        if not (has_headline and is_most and element.end - element.first > 1):
+        share = (chars[element.end] - chars[element.first]) / max(chars[-1], 1)
+        wraps_page = has_headline and share > 0.5 or element.tag == "form" and share > 0.9
+        if not (wraps_page and element.end - element.first > 1):
             changes[element.first] += 1
             changes[element.end] -= 1
             if has_headline and element.parent.is_article:
                 changes[own[0]] -= 1
                 changes[own[0] + 1] += 1
+    for first, end in _comments(blocks, elements, headlines[0] if headlines else 0):
+        changes[first] += 1
+        changes[end] -= 1
+    return [depth == 0 for depth in accumulate(changes[:-1])]
+
+
+def _comments(blocks: list[Block], elements: list[Element], after: int) -> Iterator[tuple]:
+    """The ranges of blocks that hold readers' comments although no class says so.
+
+    They follow a heading that does, are articles within the article, or are like siblings that each
+    open with a linked name. Those two kinds begin ``after`` the headline.
+    """
     for at, block in enumerate(blocks):
         if block.element.tag in HEADINGS - {"h1"} and _COMMENTS_HEADING.fullmatch(block.text[:40]):
-            changes[at] += 1
-            changes[block.element.parent.end] -= 1
-    return [depth == 0 for depth in accumulate(changes[:-1])]
+            yield at, block.element.parent.end
+
+    def is_signed(element: Element) -> bool:
+        name = blocks[element.first]
+        is_name = name.link_density > 0 and len(name.text) < SHORT_CHARS
+        is_text = name.element.tag in HEADINGS or name.text[-1] in ".!?"
+        is_box = element.tag in ("div", "li") and element.end - element.first > 1
+        return is_box and is_name and not is_text
+
+    later = [each for each in elements if after < each.first < each.end]
+    signed = Counter(each.kind for each in later if is_signed(each))
+    for each in later:
+        outer = each.outer_article if each.tag == "article" else None
+        if outer and outer.first + 1 < each.first or signed[each.kind] > 1 and is_signed(each):
+            yield each.first, each.end
 
 
 def _article(blocks: list[Block], elements: list[Element], is_open: list[bool]) -> Element:
@@ -173,6 +199,7 @@ def _article(blocks: list[Block], elements: list[Element], is_open: list[bool])
 
     That is the declared article around the headline, or else the one with the most text. Failing
     that, it is the smallest element around the headline with paragraphs or a third of the text.
+    The page and its main part may have side columns, so they yield to one with most of their text.
     """
     is_body = [own and block.element.tag != "h1" for block, own in zip(blocks, is_open)]
     chars = _unlinked_chars(blocks, is_body)
@@ -180,9 +207,7 @@ def _article(blocks: list[Block], elements: list[Element], is_open: list[bool])
     def size(element: Element) -> int:
         return chars[element.end] - chars[element.first]
 
-    around = []
-    headlines = (block.element for block, own in zip(blocks, is_open) if own)
-    element = next((each for each in headlines if each.tag == "h1"), elements[0])
+    around, element = [], _headline(blocks, is_open) or elements[0]
     while element.parent:
         around.append(element)
         element = element.parent
@@ -193,7 +218,28 @@ def _article(blocks: list[Block], elements: list[Element], is_open: list[bool])
         *(each for each in around[1:2] if _holds_paragraphs(each, blocks)),
         *(each for each in around if 3 * size(each) >= max(chars[-1], 1)),
     ]
-    return choices[0] if choices else elements[0]
+    whole = choices[0] if choices else elements[0]
+    if whole.parent and whole.tag != "main":
+        return whole
+    inside = [each for each in elements if whole.first <= each.first and each.end <= whole.end]
+    kinds = Counter(each.kind for each in inside if size(each))
+    with_most = (each for each in inside if 2 * size(each) > size(whole) and kinds[each.kind] == 1)
+    paragraphs = Counter(block.element.parent for block in blocks if block.element.tag == "p")
+    columns = (each for each in with_most if paragraphs[each] > 1)
+    return next((each for each in columns if not around or each in around), whole)
+
+
+def _headline(blocks: list[Block], is_open: list[bool]) -> Element | None:
+    """The first main heading, unless it names the site: alone with a menu, over another heading."""
+    for at, block in enumerate(blocks):
+        if is_open[at] and block.element.tag == "h1":
+            end = block.element.parent.end
+            below = (blocks[other].link_density for other in range(at + 1, end))
+            tops_menu = at + 1 < end and all(links > MOST_LINK_DENSITY for links in below)
+            is_followed = end < len(blocks) and blocks[end].element.tag in HEADINGS
+            if block.element.outer_article or not (tops_menu and is_followed):
+                return block.element
+    return None
 
 
 def _unlinked_chars(blocks: list[Block], counts: list[bool]) -> list[int]:

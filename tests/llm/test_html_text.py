@@ -18,6 +18,9 @@ MEDIUM = "It is one of the few sentences in this test that is neither very long
 LINKS = '<a href="/">Home</a> | <a href="/news">News and more</a>'
 KEYWORDS = "cheap flights hotels deals casino bonus poker loans insurance credit cards offers"
 BODY = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><p>{TWO}</p><p>Bye.</p>"
+PLAIN_BODY = BODY.replace("h1>", "h2>")
+SIDE = f"<div class=b><p>{OTHER}</p></div>"
+SIGNED = f"<div><a>A reader</a><p>{OTHER}</p></div>" * 4
 TEXT = f"Title {ONE} Short. {TWO} Bye."
 
 
@@ -38,6 +41,14 @@ TEXT = f"Title {ONE} Short. {TWO} Bye."
         f"<title>No</title><style>p{{}}</style><script>'<p>{OTHER}</p>'</script>{BODY}<!--<p>x-->",
         f'<div hidden><p>{OTHER}</p></div><p style="display: none">{OTHER}{BODY}<div>{LINKS}</div>',
         f"<HEAD><title>No</title><BODY></b></div>{BODY.replace('</p>', '')}<FOOTER>{OTHER}",
+        f"<div>{LINKS}</div>{SIDE}<div class=a>{PLAIN_BODY}</div>",
+        f"<div><div><h1>Site</h1>{LINKS}</div><div class=a>{PLAIN_BODY}</div>{SIDE}</div>",
+        f"<main><div class=a>{BODY}</div>{SIDE}</main>",
+        f"<main><div><h1>Title</h1><p>{ONE}<p>Short.<p>{TWO}</div><div><p>Bye.</div></main>",
+        f"<article>{BODY}{SIGNED}</article>",
+        f"<article>{BODY}<section><article><p>{OTHER}</p></article></section></article>",
+        f"<form><div>{LINKS}</div><div>{PLAIN_BODY}</div></form>",
+        f"<table><tr><td>{LINKS}<td><h2>Title</h2>{ONE}<br>Short.<br>{TWO}<br>Bye.<td>Buy</table>",
     ],
 )
 def test_the_article_and_nothing_else(page):
