@@ -18,6 +18,9 @@ from parcelpledge.functions.periods import weekday_name
 from parcelpledge.operators.ops_reports import SEGMENT
 from parcelpledge.sources.scratch import materialize
 
+# The labels and at most sixteen sums for each segment reach the driver, so their number is checked.
+MAX_SEGMENTS = 500_000
+
 _MAX_STEPS = 100
 _TOLERANCE = 1e-6
 
@@ -95,7 +98,10 @@ def _derivatives(segments: DataFrame, coefficients: np.ndarray) -> _Derivatives:
 
 def fitted_segments(outcomes: DataFrame) -> DataFrame:
     """Observed and fitted FDA rate per region, tier, customer type and weekday of the attempt."""
-    segments, size = _with_terms(materialize(_segments(outcomes), "fda_segments"))
+    segments = materialize(_segments(outcomes), "fda_segments")
+    if (count := segments.count()) > MAX_SEGMENTS:
+        raise ValueError(f"{count} segments are too many to fit; tidy the regions and tiers first.")
+    segments, size = _with_terms(segments)
     coefficients = np.zeros(size)
     for _ in range(_MAX_STEPS):
         step = _derivatives(segments, coefficients).newton_step()

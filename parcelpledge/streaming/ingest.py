@@ -67,12 +67,17 @@ def first_arrivals(scans: DataFrame, remember_for: str | None = None) -> DataFra
     bounds the state at the price of letting later copies through.
 
     Streaming deduplication combines nothing before its shuffle, so a stuck scanner's copies would
-    all go to one task. Each Arrow batch therefore passes on only one row per id.
+    all go to one task. Each Arrow batch therefore passes on only one row per id, and none for the
+    ids of the batch before it.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passed = None
         for batch in batches:
-            yield batch.take(pc.index_in(batch["event_id"].unique(), batch["event_id"]))
+            ids = batch["event_id"].unique()
+            new = ids if passed is None else ids.filter(pc.invert(pc.is_in(ids, passed)))
+            yield batch.take(pc.index_in(new, batch["event_id"]))
+            passed = ids
 
     rows = scans.where(F.isnotnull("event_id")).mapInArrow(thin, scans.schema)
     if not remember_for:

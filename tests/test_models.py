@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from parcelpledge.models import breach_risk
+from parcelpledge.models import breach_risk, fda_effects
 from parcelpledge.plans import inputs, operations
 from parcelpledge.plans.specs import spec_sql
 from parcelpledge.schemas import FINAL_SHIPMENTS
@@ -79,3 +79,9 @@ def test_breach_risk_without_both_outcomes_to_learn_from(spark, root, history, e
     outcomes, as_of = table(spark, FINAL_SHIPMENTS, [old, new]), F.lit(new["booking_timestamp"])
     scored = breach_risk.score_latest_year(outcomes, as_of, root)
     assert by_key(scored, "shipment_id", "breach_probability") == {"NEW": expected}
+
+
+def test_too_many_segments_are_refused_before_they_are_collected(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(fda_effects, "MAX_SEGMENTS", 5)
+    with pytest.raises(ValueError, match="too many"):
+        fda_effects.fitted_segments(inputs.outcomes(spark, sample_dir))

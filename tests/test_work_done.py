@@ -11,10 +11,12 @@ import pytest
 from parcelpledge.jobs.merge import MergedFinal
 from parcelpledge.operators import skew
 from parcelpledge.operators.deltas import Inputs
+from parcelpledge.operators.ranks import values_at_places
 from parcelpledge.plans.catalog import QUERIES
 from parcelpledge.schemas import SOURCE_TABLES
 from parcelpledge.session import configured
 from parcelpledge.streaming.catalog import STREAMS
+from parcelpledge.streaming.ingest import first_arrivals
 from tests.rows import LATE, add_files, attempt, bill, booking, scan, table
 
 _STORED = re.compile(r"snapshots/version|/guarantees_|/booked_labels_")
@@ -128,3 +130,24 @@ def test_a_key_that_is_heavy_on_either_side_is_spread(big_spark):
         joined = skew.grid_join(*sides, ["key"]).selectExpr("spark_partition_id() AS task")
         loads = [row["count"] for row in joined.groupBy("task").count().collect()]
         assert sum(loads) == 400 and max(loads) < 250
+
+
+def test_a_stuck_scanner_costs_one_row_per_task(spark, events_of):
+    scans = spark.range(0, 1_000, numPartitions=1)
+    scans = scans.selectExpr("if(id % 2 = 0, 'stuck', string(id)) AS event_id")
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        events = events_of(spark, first_arrivals(scans).collect)
+    stage = next(each for each in events if each["Event"] == "SparkListenerStageCompleted")
+    figures = stage["Stage Info"]["Accumulables"]
+    rows = {each["Value"] for each in figures if each["Name"] == "number of output rows"}
+    assert rows == {"1000", "501"}
+
+
+def test_a_percentile_of_a_large_group_shuffles_counts_and_not_rows(spark, events_of):
+    rows = spark.range(0, 50_000, numPartitions=2).selectExpr("'A' AS key", "id << 30 AS value")
+    sought = spark.range(1).selectExpr("'A' AS key", "45000L AS place")
+
+    def find() -> None:
+        assert values_at_places(rows, sought, "key", "value").collect() == [("A", 44_999 << 30)]
+
+    assert shuffled_rows(events_of(spark, find)) < 2_500
