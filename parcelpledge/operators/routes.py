@@ -1,6 +1,6 @@
 """Parcels' routes from hub to hub, and where along them the time goes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelpledge.functions.scans import scan_time
@@ -17,11 +17,6 @@ _TENTHS = {"median_hours": 5, "p90_hours": 9}
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-def _stops(scans: DataFrame) -> DataFrame:
-    stops = scans.select("shipment_id", scan_time().alias("time"), "event_id", "carrier_hub")
-    return stops.dropna(subset=["time", "carrier_hub"])
-
-
 def route_legs(checked: Checked) -> DataFrame:
     """A row for every two successive clean scans, with a time and a hub, of a clean booking.
 
@@ -33,12 +28,16 @@ def route_legs(checked: Checked) -> DataFrame:
     outcomes = liability.outcomes_from_summary(checked.shipments, summary)
     verdicts = materialize(outcomes.select("shipment_id", "is_breached"), "breach_verdicts")
 
-    stops = checked.repeated.without(_stops(checked.rows))
+    def stops(of_labels: Column) -> DataFrame:
+        scans = checked.rows.where(of_labels).withColumn("time", scan_time())
+        located = scans.select("shipment_id", *_STOP_ORDER).dropna(subset=["time", "carrier_hub"])
+        return checked.repeated.without(located)
+
     is_busy = skew.is_among("shipment_id", checked.busy_labels)
-    ordinary = stops.where(~is_busy).join(verdicts, "shipment_id")
+    ordinary = stops(~is_busy).join(verdicts, "shipment_id")
     paired = skew.with_previous(ordinary, ["shipment_id"], _STOP_ORDER)
     if checked.busy_labels:
-        busy = stops.join(F.broadcast(verdicts.where(is_busy)), "shipment_id")
+        busy = stops(is_busy).join(F.broadcast(verdicts.where(is_busy)), "shipment_id")
         paired = paired.unionByName(skew.with_previous_in_slices(busy, "shipment_id", _STOP_ORDER))
     return paired.where(F.isnotnull("previous")).select(
         "shipment_id",
