@@ -1,13 +1,17 @@
 """Read-only tables from 64-bit hashes to rows of counts, kept as sorted arrays and memory-mapped.
 
-A hash's high half picks a shard, and within that a slot of a few entries. A shard is an Arrow file
-with the entries' keys in sorted order and the place where each slot begins. The slot already says
-much of the hash, so a key may be just the low half; an absent hash then passes for a present one
-three times in a billion lookups. Entries refer to the distinct rows of counts, stored once each.
+A hash's high half picks a shard, and within that a slot of a few entries. An Arrow file has the
+entries' keys in sorted order and the place where each slot begins. The slot already says much of
+the hash, so a key may be just the low half; an absent hash then passes for a present one three
+times in a billion lookups. Entries refer to the distinct rows of counts, stored once in each shard.
+
+A shard is as much as one task can sum. Every file costs each lookup a step and each worker a
+mapping, so the shards of a large table are joined into fewer files.
 """
 
+import math
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -18,16 +22,26 @@ from pyspark.sql import SparkSession
 from parcelpledge.llm import arrays, files
 from parcelpledge.llm.words import hash_rows
 
+# Shards are joined once there are more than so many, but no more to a file than a task can hold.
+FEW_FILES = 256
+_MOST_SHARDS_PER_FILE = 32
+
 _ENTRIES_PER_SLOT = 12
 _LOW = np.uint64(2**32 - 1)
 
 
+def shards_per_file(shards: int) -> int:
+    """How many neighbouring shards of a table to keep in one file."""
+    return min(math.ceil(shards / FEW_FILES), _MOST_SHARDS_PER_FILE)
+
+
 @dataclass
 class HashArrays:
     """A table with ``columns`` counts per hash, whose shards lie in the folder ``uri``.
 
     With ``whole_keys`` it stores all 64 bits. With ``in_place`` workers map the shared files, which
     takes a mounted file system. Otherwise Spark copies the folder to each executor's disk once.
+    With several shards ``per_file``, they wait in the working folder ``pieces`` to be joined.
     """
 
     uri: str
@@ -35,6 +49,8 @@ class HashArrays:
     columns: int
     whole_keys: bool = False
     in_place: bool = True
+    per_file: int = 1
+    pieces: str = ""
     _mapped: dict = field(default_factory=dict, repr=False, compare=False)
 
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
@@ -48,17 +64,25 @@ class HashArrays:
         order = np.argsort(hashes if self.whole_keys else slots << 32 | hashes & _LOW)
         firsts, codes = arrays.factorize(hash_rows(counts, len(hashes)))
         sizes = np.bincount(slots.view(np.int64), minlength=n_slots)
-        parts = {
-            "slots": _narrow(arrays.bounds_of(sizes)),
-            "keys": self._key_of(hashes[order]),
-            "codes": _narrow(codes)[order],
-            "rows": _narrow(np.column_stack([column[firsts] for column in counts]).ravel()),
-        }
-        whole = {name: arrays.list_array(part, [0, len(part)]) for name, part in parts.items()}
-        batch = pa.record_batch(whole)
-        with files.publishing(f"{self.uri}/{self.shard_of(hashes[:1])[0]}.arrow") as stream:
-            with pa.ipc.new_file(stream, batch.schema) as writer:
-                writer.write(batch)
+        rows = _narrow(np.column_stack([column[firsts] for column in counts]))
+        shard = sizes, self._key_of(hashes[order]), _narrow(codes)[order], rows
+        folder = self.uri if self.per_file == 1 else self.pieces
+        _write(f"{folder}/{self.shard_of(hashes[:1])[0]}.arrow", [shard])
+
+    def join_shards(self, spark: SparkSession) -> None:
+        """Once all shards are written, make the table's files from them, each in its own task."""
+
+        def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for number in batch["id"].to_pylist():
+                    own = range(number * self.per_file, (number + 1) * self.per_file)
+                    _write(f"{self.uri}/{number}.arrow", [self._piece(shard) for shard in own])
+                yield batch
+
+        if self.per_file > 1:
+            n_files = math.ceil(self.shards / self.per_file)
+            joined = spark.range(n_files, numPartitions=n_files).mapInArrow(join, "id long")
+            joined.write.format("noop").mode("append").save()
 
     def distribute(self, spark: SparkSession) -> None:
         """Make the written table reachable for ``look_up`` in tasks."""
@@ -68,12 +92,14 @@ class HashArrays:
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The columns of counts for the hashes, with zeros for those that the table lacks."""
         found = np.zeros(len(hashes), f"V{8 * self.columns}")
-        for shard, at in arrays.groups(self.shard_of(hashes)):
-            if not (mapped := self._map(shard)):
+        shards = self.shard_of(hashes).view(np.int64)
+        for number, at in arrays.groups(shards // self.per_file):
+            if not (mapped := self._map(number)):
                 continue
-            slots, keys, codes, rows = mapped
-            own = hashes[at]
-            slot, wanted = self._slot_of(own, len(slots) - 1).view(np.int64), self._key_of(own)
+            first_slots, first_rows, slots, keys, codes, rows = mapped
+            own, shard = hashes[at], shards[at] - number * self.per_file
+            n_slots, wanted = np.diff(first_slots).view(np.uint64)[shard], self._key_of(own)
+            slot = first_slots[shard] + self._slot_of(own, n_slots).view(np.int64)
 
             # A binary search in all the slots at once, for the last key that isn't larger.
             place = slots[slot].astype(np.intp)
@@ -83,27 +109,58 @@ class HashArrays:
                 place += half * (keys.take(place + half, mode="clip") <= wanted)
                 size -= half
             hits = np.flatnonzero((size > 0) & (keys.take(place, mode="clip") == wanted))
-            own_rows = rows.reshape(-1, self.columns).take(codes[place[hits]], axis=0)
+            row = first_rows[shard[hits]] + codes[place[hits]]
+            own_rows = rows.reshape(-1, self.columns).take(row, axis=0)
             found.put(at[hits], own_rows.astype(np.int64).view(found.dtype))
         return found.view(np.int64).reshape(-1, self.columns).T
 
-    def _slot_of(self, hashes: np.ndarray, n_slots: int) -> np.ndarray:
+    def _slot_of(self, hashes: np.ndarray, n_slots: int | np.ndarray) -> np.ndarray:
         return (((hashes >> 32) * self.shards & _LOW) * n_slots) >> 32
 
     def _key_of(self, hashes: np.ndarray) -> np.ndarray:
         return hashes if self.whole_keys else hashes.astype(np.uint32)
 
-    def _map(self, shard: int) -> list[np.ndarray]:
-        """A shard's arrays, backed by its file; none for a shard that got no entries."""
-        if shard not in self._mapped:
+    def _piece(self, shard: int) -> tuple[np.ndarray, ...]:
+        """A waiting shard's slot sizes, keys, codes and rows; an empty slot if it has none."""
+        try:
+            with files.open_file(f"{self.pieces}/{shard}.arrow") as source:
+                *_, slots, keys, codes, rows = _read(source)
+        except FileNotFoundError:
+            slots, keys, codes, rows = (np.zeros(size, np.uint8) for size in (2, 0, 0, 0))
+        return np.diff(slots), keys, codes, rows.reshape(-1, self.columns)
+
+    def _map(self, number: int) -> list[np.ndarray]:
+        """The arrays of a file, backed by it; none if its shards got no entries."""
+        if number not in self._mapped:
             copy = SparkFiles.get(os.path.basename(self.uri)) if not self.in_place else None
-            folder = copy or files.mounted_path(self.uri)
-            self._mapped[shard] = []
-            if os.path.exists(path := f"{folder}/{shard}.arrow") or not os.path.isdir(folder):
+            folder, parts = copy or files.mounted_path(self.uri), []
+            if os.path.exists(path := f"{folder}/{number}.arrow") or not os.path.isdir(folder):
                 with pa.memory_map(path) as source:
-                    batch = pa.ipc.open_file(source).get_batch(0)
-                self._mapped[shard] = [column.values.to_numpy() for column in batch.columns]
-        return self._mapped[shard]
+                    parts = _read(source)
+            self._mapped[number] = parts
+        return self._mapped[number]
+
+
+def _write(uri: str, shards: Sequence[tuple[np.ndarray, ...]]) -> None:
+    sizes, keys, codes, rows = zip(*shards)
+    if not any(map(len, keys)):
+        return
+    parts = {
+        "first_slots": arrays.bounds_of([len(own) for own in sizes]),
+        "first_rows": arrays.bounds_of([len(own) for own in rows]),
+        "slots": _narrow(arrays.bounds_of(np.concatenate(sizes))),
+        "keys": np.concatenate(keys),
+        "codes": np.concatenate(codes),
+        "rows": np.concatenate(rows).ravel(),
+    }
+    whole = {name: arrays.list_array(part, [0, len(part)]) for name, part in parts.items()}
+    batch = pa.record_batch(whole)
+    with files.publishing(uri) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
+        writer.write(batch)
+
+
+def _read(source: pa.NativeFile) -> list[np.ndarray]:
+    return [column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns]
 
 
 def _narrow(values: np.ndarray) -> np.ndarray:

@@ -45,10 +45,10 @@ from parcelpledge.llm.execution import (
     text_portions,
     whole_text,
 )
-from parcelpledge.llm.hash_arrays import HashArrays
+from parcelpledge.llm.hash_arrays import HashArrays, shards_per_file
 from parcelpledge.llm.words import blank_separated_words, hash_rows
 from parcelpledge.sources import filesystem
-from parcelpledge.sources.scratch import release
+from parcelpledge.sources.scratch import new_working_folder, release, working_tables
 
 # The discounts of an order that has too few n-grams to estimate its own.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -74,6 +74,8 @@ class LanguageModel:
     order: int
     shards: int
     in_place: bool
+    shards_per_file: int = 1
+    working_folder: str = ""
     n_tokens: int = 0
     n_words: int = 0
     discounts: tuple = ()
@@ -92,7 +94,8 @@ class LanguageModel:
 
     def _table(self, kind: str, columns: int) -> HashArrays:
         uri = f"{self.folder}/{kind}-{self.name}"
-        return HashArrays(uri, self.shards, columns, in_place=self.in_place)
+        layout = dict(per_file=self.shards_per_file, pieces=f"{self.working_folder}/{kind}")
+        return HashArrays(uri, self.shards, columns, in_place=self.in_place, **layout)
 
 
 def train_language_model(
@@ -114,20 +117,11 @@ def train_language_model(
     texts = docs.select(whole_text(text_col).alias("text"))
     in_place = bool(files.mounted_path(folder)) and not copy_to_executors
     shards = measure(texts, F.col("text"))[1]
-    model = _count_words(texts, LanguageModel(folder, uuid.uuid4().hex, order, shards, in_place))
-
-    vocabulary = share(spark, model.vocabulary())
-    grams = _post_from(texts, lambda *portion: _post_grams(model, vocabulary.value, *portion))
-    discounts = []
-    for length in range(order, 0, -1):
-        tally, suffixes = _count_order(grams, model, length)
-        discounts.insert(0, estimate_discounts(*tally))
-        if length < order:
-            release(grams)
-        grams = suffixes
-    release(grams)
-
-    model = replace(model, discounts=tuple(discounts))
+    model = LanguageModel(folder, uuid.uuid4().hex, order, shards, in_place)
+    with working_tables(spark):
+        working = filesystem.qualified(spark, new_working_folder(spark, "model_shards"))
+        model = replace(model, shards_per_file=shards_per_file(shards), working_folder=working)
+        model = replace(_count_all(texts, model), working_folder="")
     with files.publishing(f"{folder}/model.json") as stream:
         stream.write(json.dumps(asdict(model)).encode())
     return model
@@ -239,10 +233,27 @@ def _by_shard(
 def _finish(spark: SparkSession, *tables: HashArrays) -> None:
     """Mark tables as complete, also those without entries, and let tasks reach them."""
     for table in tables:
+        table.join_shards(spark)
         filesystem.mark_committed(spark, table.uri)
         table.distribute(spark)
 
 
+def _count_all(texts: DataFrame, model: LanguageModel) -> LanguageModel:
+    """Write the vocabulary and the tables of every order, and add the figures that they give."""
+    model = _count_words(texts, model)
+    vocabulary = share(texts.sparkSession, model.vocabulary())
+    grams = _post_from(texts, lambda *portion: _post_grams(model, vocabulary.value, *portion))
+    discounts = []
+    for length in range(model.order, 0, -1):
+        tally, suffixes = _count_order(grams, model, length)
+        discounts.insert(0, estimate_discounts(*tally))
+        if length < model.order:
+            release(grams)
+        grams = suffixes
+    release(grams)
+    return replace(model, discounts=tuple(discounts))
+
+
 def _count_words(texts: DataFrame, model: LanguageModel) -> LanguageModel:
     """Write the vocabulary. Frequent words get small ids, which keeps shuffled n-grams short."""
     table = model.vocabulary()

@@ -65,19 +65,24 @@ def test_messages_stay_full_and_relays_even_however_many_destinations_there_are(
 
 @pytest.mark.parametrize("whole_keys", [False, True])
 @pytest.mark.parametrize("count", [1, 5_000])
-def test_hash_arrays_hold_what_was_written_and_nothing_else(tmp_path, whole_keys, count):
-    table = HashArrays(f"file:{tmp_path}/with space", shards=7, columns=2, whole_keys=whole_keys)
+@pytest.mark.parametrize("per_file", [1, 3])
+def test_hash_arrays_hold_what_was_written_and_no_more(spark, root, whole_keys, count, per_file):
+    layout = dict(whole_keys=whole_keys, per_file=per_file, pieces=f"file:{root}/pieces")
+    table = HashArrays(f"file:{root}/with space", shards=7, columns=2, **layout)
     hashes = words.mix(np.arange(20_000, dtype=np.uint64))
     rows = np.zeros((len(hashes), 2), np.int64)
     rows[:count] = np.column_stack([np.arange(count) % 300 + 1, np.full(count, 2**40)])
     for _, at in arrays.groups(table.shard_of(hashes[:count])):
         table.write_shard(hashes[at], rows[at].T)
+    table.join_shards(spark)
     assert np.array_equal(table.look_up(hashes), rows.T)
 
 
 def test_a_missing_table_is_an_error_rather_than_empty(tmp_path):
-    with pytest.raises(FileNotFoundError):
-        HashArrays(f"file:{tmp_path}/gone", 1, 1).look_up(np.zeros(1, np.uint64))
+    table = HashArrays(f"file:{tmp_path}/gone", 1, 1)
+    for _ in range(2):
+        with pytest.raises(FileNotFoundError):
+            table.look_up(np.zeros(1, np.uint64))
 
 
 def test_components_of_a_long_path_a_star_and_odd_links(spark):

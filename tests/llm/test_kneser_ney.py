@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from parcelpledge.llm import kneser_ney
+from parcelpledge.llm import hash_arrays, kneser_ney
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 TRAINING = [*ODD_TEXTS, *(prose(seed % 45, 120) for seed in range(50)), *[prose(7, 30)] * 2]
@@ -61,8 +61,13 @@ def test_the_textbook_model_is_a_distribution(context):
     assert total == pytest.approx(1)
 
 
+@pytest.fixture
+def as_if_huge(relays, monkeypatch):
+    monkeypatch.setattr(hash_arrays, "FEW_FILES", 4)
+
+
 @pytest.mark.parametrize(
-    ("order", "layout"), [*((order, "small_blocks") for order in (1, 3, 4)), (2, "relays")]
+    ("order", "layout"), [*((order, "small_blocks") for order in (1, 3, 4)), (2, "as_if_huge")]
 )
 def test_scores_follow_the_formulas(spark, root, order, layout, request):
     request.getfixturevalue(layout)
