@@ -3,17 +3,18 @@
 The first pass judges each block by itself. Running text is long, rich in stop words and poor in
 links; menus and tag lists are the opposite. Short blocks say too little either way, so the second
 pass lets them inherit from the nearest decided blocks, since main text and boilerplate both come
-in runs. Markup narrows the field first: what a page itself calls furniture, and what lies outside
-the element of its article, is boilerplate however well it is written.
+in runs. What a page itself calls furniture is boilerplate however well it is written; both passes
+run over all its other blocks. Where the article seems to lie is a hint to them: it speaks for the
+doubtful blocks inside, and against a teaser or a lone boxed paragraph beside it.
 """
 
 import re
 import string
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator
 from enum import Enum
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -70,21 +71,28 @@ def main_text(html: str, stop_words: Collection[str] = STOP_WORDS) -> str:
     """The main text of one page."""
     blocks, elements = split_page(html)
     is_open = _outside_furniture(blocks, elements)
-    article = _article(blocks, elements, is_open)
+    is_text = [own and not _is_links_or_notice(block) for block, own in zip(blocks, is_open)]
+    article = _article(blocks, elements, is_open, is_text)
+    parts = _further_parts(article, blocks, is_text)
     is_marked_off = article.is_article or _holds_paragraphs(article, blocks)
-    blocks = [blocks[at] for at in range(article.first, article.end) if is_open[at]]
-
-    labels = [classify(block, stop_words, is_marked_off) for block in blocks]
-    kept = inherit(blocks, labels, is_marked_off)
-    return " ".join(block.text for block, is_kept in zip(blocks, kept) if is_kept)
+    in_article = _inside([article, *parts] if is_marked_off else parts, blocks)
+    story = [_headline(blocks, is_open) or article, article, *parts]
+    is_aside = _inside(_side_notes(story, blocks, elements, is_text), blocks)
+
+    places = list(compress(range(len(blocks)), is_open))
+    labels = [
+        Label.BAD if is_aside[at] else classify(blocks[at], stop_words, in_article[at])
+        for at in places
+    ]
+    kept = inherit([blocks[at] for at in places], labels, [in_article[at] for at in places])
+    return " ".join(blocks[at].text for at in compress(places, kept))
 
 
 def classify(block: Block, stop_words: Collection[str], in_article: bool) -> Label:
     """The first pass: what link density, length and stop-word density say about one block."""
     tag = block.element.tag
     is_article_prose = in_article and (tag == "h1" or tag == "p" and block.text[-1] in ".!?")
-    is_notice = len(block.text) < LONG_CHARS and _NOTICE.search(block.text)
-    if (block.link_density > MOST_LINK_DENSITY or is_notice) and not is_article_prose:
+    if _is_links_or_notice(block) and not is_article_prose:
         return Label.BAD
     if len(block.text) < SHORT_CHARS:
         return Label.AMBIGUOUS
@@ -97,7 +105,7 @@ def classify(block: Block, stop_words: Collection[str], in_article: bool) -> Lab
     return Label.AMBIGUOUS if in_article or tag in PARAGRAPHS else Label.BAD
 
 
-def inherit(blocks: list[Block], labels: list[Label], in_article: bool) -> list[bool]:
+def inherit(blocks: list[Block], labels: list[Label], in_article: list[bool]) -> list[bool]:
     """The second pass: which blocks to keep, given the nearest decided block on either side.
 
     Between two good blocks everything stays. Next to one, a block stays if it is nearly good or
@@ -124,11 +132,25 @@ def inherit(blocks: list[Block], labels: list[Label], in_article: bool) -> list[
                     kept[waiting.pop()] = True
             if label is Label.GOOD:
                 good, is_adjacent, waiting = block, True, []
-            elif good and (in_article or _belongs_with(block.element, good.element)):
+            elif good and (in_article[at] or _belongs_with(block.element, good.element)):
                 kept[at] = True
     return kept
 
 
+def _is_links_or_notice(block: Block) -> bool:
+    is_notice = len(block.text) < LONG_CHARS and _NOTICE.search(block.text)
+    return block.link_density > MOST_LINK_DENSITY or bool(is_notice)
+
+
+def _inside(elements: list[Element], blocks: list[Block]) -> list[bool]:
+    """Which blocks lie in any of these elements."""
+    changes = [0] * (len(blocks) + 1)
+    for element in elements:
+        changes[element.first] += 1
+        changes[element.end] -= 1
+    return [depth > 0 for depth in accumulate(changes[:-1])]
+
+
 def _belongs_with(element: Element, good: Element) -> bool:
     """Whether a block is a good one's sibling below the page itself, or a paragraph beside it."""
     parent = good.parent
@@ -194,10 +216,12 @@ def _comments(blocks: list[Block], elements: list[Element], after: int) -> Itera
             yield each.first, each.end
 
 
-def _article(blocks: list[Block], elements: list[Element], is_open: list[bool]) -> Element:
-    """The element that holds the article, or the whole page if the markup doesn't tell.
+def _article(
+    blocks: list[Block], elements: list[Element], is_open: list[bool], is_text: list[bool]
+) -> Element:
+    """The element in which the article seems to lie, or the page if the markup doesn't tell.
 
-    That is the declared article around the headline, or else the one with the most text. Failing
+    That is the declared article around the headline, or else one with most of the text. Failing
     that, it is the smallest element around the headline with paragraphs or a third of the text.
     The page and its main part may have side columns, so they yield to one with most of their text.
     """
@@ -211,10 +235,10 @@ def _article(blocks: list[Block], elements: list[Element], is_open: list[bool])
     while element.parent:
         around.append(element)
         element = element.parent
-    declared = [each for each in reversed(elements) if each.is_article and size(each)]
+    declared = [each for each in reversed(elements) if each.is_article]
     choices = [
         *(each for each in around if each.is_article and size(each)),
-        *sorted(declared, key=size, reverse=True),
+        *sorted((each for each in declared if 2 * size(each) > chars[-1]), key=size, reverse=True),
         *(each for each in around[1:2] if _holds_paragraphs(each, blocks)),
         *(each for each in around if 3 * size(each) >= max(chars[-1], 1)),
     ]
@@ -222,13 +246,64 @@ def _article(blocks: list[Block], elements: list[Element], is_open: list[bool])
     if whole.parent and whole.tag != "main":
         return whole
     inside = [each for each in elements if whole.first <= each.first and each.end <= whole.end]
-    kinds = Counter(each.kind for each in inside if size(each))
+    own = _unlinked_chars(blocks, is_text)
+    kinds = Counter(each.kind for each in inside if size(each) and own[each.first] < own[each.end])
     with_most = (each for each in inside if 2 * size(each) > size(whole) and kinds[each.kind] == 1)
     paragraphs = Counter(block.element.parent for block in blocks if block.element.tag == "p")
     columns = (each for each in with_most if paragraphs[each] > 1)
     return next((each for each in columns if not around or each in around), whole)
 
 
+def _further_parts(article: Element, blocks: list[Block], is_text: list[bool]) -> list[Element]:
+    """Where the story may go on: elements with several paragraphs, or one if like the article."""
+    paragraphs = defaultdict(set)
+    for block in compress(blocks, is_text):
+        if block.element.tag == "p" and (len(block.text) >= SHORT_CHARS or block.text[-1] in ".!?"):
+            paragraphs[block.element.parent].add(block.text)
+
+    def resumes(element: Element) -> bool:
+        is_alike = element.kind == article.kind and not element.is_article
+        return is_alike and element.first > article.end
+
+    found = (each for each, own in paragraphs.items() if len(own) > 1 or resumes(each))
+    return [each for each in found if each.parent]
+
+
+def _side_notes(
+    story: list[Element], blocks: list[Block], elements: list[Element], is_text: list[bool]
+) -> list[Element]:
+    """The boxes with a single paragraph that are articles of their own or directly abut the story.
+
+    The story reaches from its headline to its last part, and has to hold most of the page's text,
+    in which a repeated block counts once.
+    """
+    first, end = min(each.first for each in story), max(each.end for each in story)
+
+    def texts(start: int, stop: int) -> set[tuple[str, str]]:
+        own = compress(blocks[start:stop], is_text[start:stop])
+        return {(each.element.tag, each.text) for each in own if each.element.tag not in HEADINGS}
+
+    def size(start: int, stop: int) -> int:
+        return sum(len(text) for _, text in texts(start, stop))
+
+    if 2 * size(first, end) <= size(0, len(blocks)):
+        return []
+
+    # An element without text, such as a banner or a picture, interrupts the story too.
+    gaps = {(each.parent, each.first) for each in elements if each.first == each.end}
+
+    def is_beside(box: Element) -> bool:
+        if box.first < end and first < box.end or box.tag in PARAGRAPHS:
+            return False
+        edge = end if box.first >= end else first
+        abuts = edge in (box.first, box.end) and (box.parent, edge) not in gaps
+        is_outermost = box.parent.first < end and first < box.parent.end
+        return abuts and is_outermost or box.tag == "article" and not box.outer_article
+
+    boxes = filter(is_beside, elements[1:])
+    return [box for box in boxes if [tag for tag, _ in texts(box.first, box.end)] == ["p"]]
+
+
 def _headline(blocks: list[Block], is_open: list[bool]) -> Element | None:
     """The first main heading, unless it names the site: alone with a menu, over another heading."""
     for at, block in enumerate(blocks):

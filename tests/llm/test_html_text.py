@@ -22,6 +22,7 @@ PLAIN_BODY = BODY.replace("h1>", "h2>")
 SIDE = f"<div class=b><p>{OTHER}</p></div>"
 SIGNED = f"<div><a>A reader</a><p>{OTHER}</p></div>" * 4
 TEXT = f"Title {ONE} Short. {TWO} Bye."
+STORY = [prose(seed, 70) for seed in range(10, 30)]
 
 
 @pytest.mark.parametrize(
@@ -55,6 +56,43 @@ def test_the_article_and_nothing_else(page):
     assert main_text(page) == TEXT
 
 
+def paragraphs(texts: list[str]) -> str:
+    return "".join(f"<p>{text}</p>" for text in texts)
+
+
+@pytest.mark.parametrize("tag", ["div", "article"])
+@pytest.mark.parametrize("story", [STORY, STORY[:1], [f"{KEYWORDS} {at}" for at in range(5)]])
+def test_a_body_apart_from_its_headline_is_kept(tag, story):
+    head = f"<{tag}><h1>T</h1><p>By A. Writer</p><p>3 May</p></{tag}>"
+    page = f"{head}<div>{paragraphs(story)}</div>"
+    assert main_text(page) == " ".join(["T By A. Writer 3 May", *story])
+
+
+@pytest.mark.parametrize("cut", [2, 10, 19])
+@pytest.mark.parametrize("rest", ["<div>", "<div class=more>"])
+@pytest.mark.parametrize(
+    "advert", [f"<div class=ad>{OTHER}</div>", "<div>Advertisement</div>", "<div><img></div>"]
+)
+def test_a_story_goes_on_after_an_advert(advert, rest, cut):
+    start = f"<div><h1>T</h1>{paragraphs(STORY[:cut])}</div>"
+    page = f"{start}{advert}{rest}{paragraphs(STORY[cut:])}</div><div>{LINKS}</div>"
+    assert main_text(page) == " ".join(["T", *STORY])
+
+
+@pytest.mark.parametrize("between", ["", f"<div>{LINKS}</div>"])
+def test_a_second_part_of_short_paragraphs_is_kept(between):
+    page = f"<div>{BODY}</div>{between}<div>{paragraphs([MEDIUM, 'The end.'])}</div>"
+    assert main_text(page) == f"{TEXT} {MEDIUM} The end."
+
+
+@pytest.mark.parametrize("body", [BODY, PLAIN_BODY])
+@pytest.mark.parametrize("summary", ["Read on.", MEDIUM, OTHER])
+def test_a_teaser_does_not_replace_the_story(body, summary):
+    teaser = f"<article><h2>Next</h2><p>{summary}</p></article>"
+    assert main_text(f"<div>{body}</div>{teaser}") == TEXT
+    assert main_text(f"{teaser}<div>{LINKS}</div><div>{body}</div>") == TEXT
+
+
 def test_the_first_pass_judges_blocks_alone():
     page = "".join(f"<div>{text}</div>" for text in (ONE, MEDIUM, "Short.", LINKS, KEYWORDS))
     labels = [classify(block, STOP_WORDS, False).name for block in split_page(page)[0]]
