@@ -44,6 +44,8 @@ _NOTICE = re.compile(r"©|all rights reserved|\buses? cookies|^(advertisement|sp
 _COMMENTS_HEADING = re.compile(
     r"(\d+ |reader )?(comments?|kommentare|commentaires|comentarios)\W*\d*\W*|leave a reply", re.I
 )
+_SENTENCE_END = re.compile(r"""[.!?…]["'”“’»)]*(\s|$)|[。！？।؟]""")
+_NOT_LATIN = re.compile(r"[^\x00-\u024f]")
 
 Label = Enum("Label", ["BAD", "AMBIGUOUS", "NEAR_GOOD", "GOOD"])
 
@@ -76,15 +78,17 @@ def main_text(html: str, stop_words: Collection[str] = STOP_WORDS) -> str:
     parts = _further_parts(article, blocks, is_text)
     is_marked_off = article.is_article or _holds_paragraphs(article, blocks)
     in_article = _inside([article, *parts] if is_marked_off else parts, blocks)
+    is_prose = _set_as_prose(in_article, [article, *parts], blocks, elements)
     story = [_headline(blocks, is_open) or article, article, *parts]
     is_aside = _inside(_side_notes(story, blocks, elements, is_text), blocks)
 
     places = list(compress(range(len(blocks)), is_open))
     labels = [
-        Label.BAD if is_aside[at] else classify(blocks[at], stop_words, in_article[at])
+        Label.BAD if is_aside[at] else classify(blocks[at], stop_words, is_prose[at])
         for at in places
     ]
-    kept = inherit([blocks[at] for at in places], labels, [in_article[at] for at in places])
+    hints = ([hint[at] for at in places] for hint in (in_article, is_prose))
+    kept = inherit([blocks[at] for at in places], labels, *hints)
     return " ".join(blocks[at].text for at in compress(places, kept))
 
 
@@ -105,12 +109,17 @@ def classify(block: Block, stop_words: Collection[str], in_article: bool) -> Lab
     return Label.AMBIGUOUS if in_article or tag in PARAGRAPHS else Label.BAD
 
 
-def inherit(blocks: list[Block], labels: list[Label], in_article: list[bool]) -> list[bool]:
+def inherit(
+    blocks: list[Block], labels: list[Label], in_article: list[bool], is_prose: list[bool]
+) -> list[bool]:
     """The second pass: which blocks to keep, given the nearest decided block on either side.
 
     Between two good blocks everything stays. Next to one, a block stays if it is nearly good or
     lies before such a block as seen from the good one, if it heads the good one, or if both belong
     to one element. The page's ends count as bad. Without any good block, the likeliest is taken.
+
+    In the article, its prose and its nearly good blocks count as good, and one such neighbour is
+    enough. Any other block between two bad ones goes.
     """
     undecided = [at for at, label in enumerate(labels) if label not in (Label.GOOD, Label.BAD)]
     if undecided and Label.GOOD not in labels:
@@ -119,12 +128,13 @@ def inherit(blocks: list[Block], labels: list[Label], in_article: list[bool]) ->
 
     kept = [label is Label.GOOD for label in labels]
     for order in (range(len(blocks)), range(len(blocks))[::-1]):
-        good, is_adjacent, waiting = None, False, []
+        good, is_adjacent, follows_text, waiting = None, False, False, []
         for at in order:
             block, label = blocks[at], labels[at]
             if label is Label.BAD:
-                is_adjacent, waiting = False, []
+                is_adjacent, follows_text, waiting = False, False, []
                 continue
+            follows_text |= is_prose[at] or label is not Label.AMBIGUOUS
             waiting.append(at)
             heads_it = order.step < 0 and block.element.tag in HEADINGS
             if is_adjacent and (label is not Label.AMBIGUOUS or heads_it):
@@ -132,7 +142,9 @@ def inherit(blocks: list[Block], labels: list[Label], in_article: list[bool]) ->
                     kept[waiting.pop()] = True
             if label is Label.GOOD:
                 good, is_adjacent, waiting = block, True, []
-            elif good and (in_article[at] or _belongs_with(block.element, good.element)):
+            elif in_article[at]:
+                kept[at] |= follows_text
+            elif good and _belongs_with(block.element, good.element):
                 kept[at] = True
     return kept
 
@@ -269,6 +281,31 @@ def _further_parts(article: Element, blocks: list[Block], is_text: list[bool]) -
     return [each for each in found if each.parent]
 
 
+def _set_as_prose(
+    in_article: list[bool], parts: list[Element], blocks: list[Block], elements: list[Element]
+) -> list[bool]:
+    """Which of the article's blocks are text even without stop words or good neighbours.
+
+    Those are its paragraphs, lists, cells and bare text, and any block with a sentence's end or
+    in a script for which stop words between spaces say nothing.
+    """
+    in_paragraph = _inside([each for each in elements if each.tag in PARAGRAPHS], blocks)
+    holders = set(parts)
+
+    def is_prose(block: Block) -> bool:
+        is_set = block.element in holders or block.element.tag in ("td", "th")
+        return is_set or bool(_SENTENCE_END.search(block.text)) or _is_other_script(block.text)
+
+    return [
+        inside and (is_set or is_prose(block))
+        for block, inside, is_set in zip(blocks, in_article, in_paragraph)
+    ]
+
+
+def _is_other_script(text: str) -> bool:
+    return len(text) >= SHORT_CHARS and 2 * len(_NOT_LATIN.findall(text)) > len(text)
+
+
 def _side_notes(
     story: list[Element], blocks: list[Block], elements: list[Element], is_text: list[bool]
 ) -> list[Element]:

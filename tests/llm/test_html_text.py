@@ -22,6 +22,7 @@ PLAIN_BODY = BODY.replace("h1>", "h2>")
 SIDE = f"<div class=b><p>{OTHER}</p></div>"
 SIGNED = f"<div><a>A reader</a><p>{OTHER}</p></div>" * 4
 TEXT = f"Title {ONE} Short. {TWO} Bye."
+FOREIGN = ["Tämä on suomea. " * 5 + "Loppu", "東京" * 40]
 STORY = [prose(seed, 70) for seed in range(10, 30)]
 
 
@@ -113,6 +114,25 @@ def test_short_blocks_inherit_from_their_neighbours(blocks, kept):
     assert main_text("".join(f"<div>{block}</div>" for block in blocks)) == " ".join(kept)
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+@pytest.mark.parametrize(
+    ("blocks", "kept"),
+    [
+        ([KEYWORDS], []),
+        ([LINKS, "Share this", LINKS], []),
+        (["Photo by us", LINKS], ["Photo by us"]),
+        ([LINKS, MEDIUM, LINKS], [MEDIUM]),
+        ([LINKS, "<p>Short</p>", LINKS], ["Short"]),
+        ([f"<pre><div>{KEYWORDS}</div></pre>", f"<table><td>{KEYWORDS}</table>"], [KEYWORDS] * 2),
+        (FOREIGN, FOREIGN),
+    ],
+)
+def test_stop_words_and_neighbours_judge_loose_blocks_in_the_article(tag, blocks, kept):
+    loose = "".join(f"<div>{block}</div>" for block in blocks)
+    page = f"<{tag}>{BODY}{loose}<p>{OTHER}</p></{tag}>"
+    assert main_text(page) == " ".join([TEXT, *kept, OTHER])
+
+
 def test_a_list_at_the_end_and_a_sentence_of_links_belong_to_the_text():
     assert main_text(f"<div>x</div><div><p>{ONE}<ul><li>a<li>b</ul></div>y") == f"{ONE} a b"
     assert main_text(f"<main><p>{ONE}<p>See <a>the report</a>.</main>") == f"{ONE} See the report."
