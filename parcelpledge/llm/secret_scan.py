@@ -8,6 +8,7 @@ no secrets, so their known forms are excluded first.
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,6 +28,12 @@ PLACEHOLDER = "[REDACTED]"
 MIXED_RATIO = 1.9
 LETTERS_RATIO = 1.8
 
+# From this many characters per token on, a run of letters is an ordinary word.
+WORD_RATIO = 3
+
+# In fewer letters than these, a rare word can tokenize as badly as noise, but has more vowels.
+_TELLING_LETTERS = 20
+
 # Secrets by form: a pattern, whose last group is the secret, and the secret's least length.
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
 _FORMS = {
@@ -35,8 +42,13 @@ _FORMS = {
     "hex": (r"([0-9a-f]{32,})", 32),
 }
 
-# The strings that are tested: 20 or more characters of either Base64 alphabet.
-_CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
+# The strings that are tested: 16 or more characters of either Base64 alphabet.
+_LEAST_CHARS = 16
+_CANDIDATE = rf"[A-Za-z0-9+/_-]{{{_LEAST_CHARS},}}={{0,2}}"
+
+# What lies between a candidate's separators, and the spelling of an ordinary word there.
+_PART = re.compile(r"[A-Za-z0-9]+=*")
+_WORD = re.compile(r"[A-Za-z][a-z]{2,}|[A-Z]{3,}")
 
 # Random-looking strings that are public by nature.
 _HARMLESS = re.compile(
@@ -113,8 +125,9 @@ class Scanner:
                 if len(match[match.lastindex]) >= least:
                     found[row].append((kind, *match.span(), match.start(match.lastindex)))
         for row, match in _matches(texts, _CANDIDATE):
-            if self.is_random(match[0]):
-                found[row].append(("random", *match.span(), match.start()))
+            at = match.start()
+            for start, end in self._random_spans(match[0]):
+                found[row].append(("random", at + start, at + end, at + start))
         return pa.array([list(_in_order(spans)) for spans in found], pa.list_(_SPAN))
 
     def redact(self, texts: pa.Array) -> pa.Array:
@@ -126,12 +139,39 @@ class Scanner:
         """Whether a string, less its harmless parts and its separators, tokenizes like noise."""
         parts = re.findall(r"[A-Za-z0-9]+", _HARMLESS.sub("", candidate))
         rest = "".join(parts)
-        if len(rest) < max(16, 4 * len(parts)):
+        if len(rest) < max(_LEAST_CHARS, 4 * len(parts)):
             return False
         may_be_word = rest.isalpha() and (rest.isupper() or rest[1:].islower())
+        if may_be_word and len(candidate) < _TELLING_LETTERS and _is_rich_in_vowels(rest):
+            return False
         n_tokens = sum(len(self._encoding.encode_ordinary(part)) for part in parts)
         return len(rest) / n_tokens < (LETTERS_RATIO if may_be_word else MIXED_RATIO)
 
+    def _random_spans(self, candidate: str) -> Iterator[tuple[int, int]]:
+        """The candidate if it is random, or else such stretches between its words, or such parts.
+
+        Words in a path or a prefix would otherwise raise the ratio and hide a key beside them.
+        """
+        if self.is_random(candidate):
+            yield 0, len(candidate)
+            return
+        masked = _HARMLESS.sub(lambda match: "-" * len(match[0]), candidate)
+        for is_word, run in groupby(_PART.finditer(masked), lambda part: self._is_word(part[0])):
+            spans = [part.span() for part in run]
+            first, last = spans[0][0], spans[-1][1]
+            if not is_word and self.is_random(masked[first:last]):
+                yield first, last
+            else:
+                yield from (span for span in spans if self.is_random(masked[slice(*span)]))
+
+    def _is_word(self, part: str) -> bool:
+        is_spelled_so = bool(_WORD.fullmatch(part))
+        return is_spelled_so and len(part) >= WORD_RATIO * len(self._encoding.encode_ordinary(part))
+
+
+def _is_rich_in_vowels(letters: str) -> bool:
+    return sum(letter in "aeiou" for letter in letters.lower()) >= 0.3 * len(letters)
+
 
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():

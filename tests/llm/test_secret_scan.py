@@ -74,12 +74,29 @@ def test_random_strings_are_exposed(scanner, alphabet, length):
         "usr/lib/x86_64-linux-gnu/libssl",
         "Donaudampfschifffahrtsgesellschaft",
         "DONAUDAMPFSCHIFFFAHRTSGESELLSCHAFT",
+        "einpfauaueinchpf",
         "-" * 40,
         "a-b-c-d-e-f-g-h-i-j-k-l-m-n-o-p-q-r",
     ],
 )
 def test_digests_identifiers_and_words_are_not_random(scanner, harmless):
     assert not scanner.is_random(harmless)
+    for spans in scanner.scan(pa.array([harmless, f"account/settings/{harmless}"])).to_pylist():
+        assert "random" not in [span["kind"] for span in spans]
+
+
+@pytest.mark.parametrize("key", [RANDOM, RANDOM[:16], RANDOM[:19], f"{RANDOM[:12]}/{RANDOM[12:]}"])
+@pytest.mark.parametrize(
+    "text",
+    [
+        "é {} here",
+        "example.com/account/password/reset/confirmation/{}",
+        "production_database_administrator_account_access_key_{}",
+        "internal/{0}/account/password/reset/confirmation/production/settings/{0}/download",
+    ],
+)
+def test_short_keys_and_keys_beside_words_are_redacted(scanner, text, key):
+    assert scanner.redact(pa.array([text.format(key)])).to_pylist() == [text.format("[REDACTED]")]
 
 
 def test_spans_are_in_code_points_to_the_end_of_a_long_text(spark):
