@@ -8,6 +8,9 @@
    of eight blocks of such a fingerprint, one differs in at most an eighth of the radius.
 4. The exact weighted Jaccard similarity of window and item decides.
 
+An item shorter than a shingle has just one, of all its words. A window of as many words is either
+equal to it or shares nothing with it, so those windows are looked up by their hash.
+
 The benchmark is broadcast, so documents are checked where they lie. One that is too large for that
 is taken in parts, with a pass over the documents for each.
 """
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 
 from parcelpledge.llm import arrays
 from parcelpledge.llm.execution import per_text, share, store
-from parcelpledge.llm.words import mix, plain_words, shingles
+from parcelpledge.llm.words import mix, plain_words, shingles, short_shingles
 from parcelpledge.sources.scratch import release, unique_name
 
 # The shingles of the benchmark that one broadcast holds; it takes about 50 bytes for each.
@@ -64,7 +67,7 @@ def find_leaks(
     ``benchmark`` has an integer ``item_id`` and a ``text``. Each leak gives the ``item_id``, the
     best window's ``similarity`` and its ``first_word`` from 0, the earliest of equally good ones.
     Case and punctuation don't matter. Items that are null or have no words match nothing, repeated
-    ones count once, and one shorter than a shingle matches only a document of just its words.
+    ones count once, and one shorter than a shingle matches wherever its words stand in a row.
     A document shorter than an item is compared as a whole, and a null document is clean.
     """
     items = _weighted_items(benchmark, leakage.shingle_words)
@@ -139,7 +142,10 @@ class HammingIndex:
 
 
 def _weighted_items(benchmark: DataFrame, width: int) -> DataFrame:
-    """Each distinct item with its ``terms``: its shingles, and how many items have those."""
+    """Each distinct item with ``n_words`` and ``terms``: its shingles, and how many have those."""
+
+    def word_counts(texts: pa.Array) -> pa.Array:
+        return pa.array(np.diff(plain_words(texts)[1]))
 
     def shingle_lists(texts: pa.Array) -> pa.Array:
         hashes, bounds = shingles(texts, width)
@@ -149,10 +155,12 @@ def _weighted_items(benchmark: DataFrame, width: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     shingle = F.explode(per_text(shingle_lists, "text", "array<long>")).alias("shingle")
     key = F.xxhash64("item_id", "text").alias("item")
-    terms = store(items.select(key, "item_id", shingle), "item_shingles")
+    items = items.withColumn("n_words", per_text(word_counts, "text", "long"))
+    terms = store(items.select(key, "item_id", "n_words", shingle), "item_shingles")
     counts = store(terms.groupBy("shingle").agg(F.countDistinct("item").alias("n")), "item_counts")
     listed = F.collect_list(F.struct("shingle", "n")).alias("terms")
-    weighted = store(terms.join(counts, "shingle").groupBy("item", "item_id").agg(listed), "items")
+    by_item = terms.join(counts, "shingle").groupBy("item", "item_id", "n_words")
+    weighted = store(by_item.agg(listed), "items")
     release(terms, counts)
     return weighted
 
@@ -186,6 +194,13 @@ class _Benchmark:
         self._known, firsts = np.unique(self._hashes, return_index=True)
         self._known_weights = self._weights[firsts]
 
+        # The items that are shorter than a shingle, by their number of words and their hash.
+        self._short: dict[int, dict[int, list[int]]] = {}
+        n_words = items["n_words"].to_numpy()
+        for item in np.flatnonzero(n_words < leakage.shingle_words).tolist():
+            by_hash = self._short.setdefault(int(n_words[item]), {})
+            by_hash.setdefault(int(self._hashes[self._bounds[item]]), []).append(item)
+
     def search(self, texts: pa.Array) -> pa.Array:
         hashes, bounds = shingles(texts, self._leakage.shingle_words)
         places = np.flatnonzero(self._maybe_known[hashes.view(np.int64) % len(self._maybe_known)])
@@ -211,8 +226,25 @@ class _Benchmark:
                     is_best = similarity > best[doc].get(item, (None, 0.0))[1]
                     if is_best and similarity >= self._leakage.threshold:
                         best[doc][item] = (self._ids[item], similarity, start - bounds[doc])
+        for doc, item, first_word in self._short_matches(texts):
+            best[doc].setdefault(item, (self._ids[item], 1.0, first_word))
         return pa.array([list(leaks.values()) for leaks in best], pa.list_(_LEAK))
 
+    def _short_matches(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
+        """Text, item and first word of each copy of an item shorter than a shingle, in order."""
+        if not self._short:
+            return
+        words, bounds = plain_words(texts)
+        for count, by_hash in self._short.items():
+            hashes = short_shingles(words, count, self._leakage.shingle_words)
+            known = np.sort(np.fromiter(by_hash, np.uint64))
+            starts = np.flatnonzero(arrays.find(known, hashes)[0])
+            docs = np.searchsorted(bounds, starts, "right") - 1
+            fits = starts + count <= bounds[docs + 1]
+            for doc, start in zip(docs[fits].tolist(), starts[fits].tolist()):
+                for item in by_hash[int(hashes[start])]:
+                    yield doc, item, start - bounds[doc]
+
     def _fingerprints(self, rows: np.ndarray, size: int) -> np.ndarray:
         at = (self._bounds[rows, None] + np.arange(size)).ravel()
         starts = size * np.arange(len(rows))

@@ -72,6 +72,16 @@ def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(hashes[ranges(places[:-1], sizes)]), bounds_of(sizes)
 
 
+def short_shingles(words: np.ndarray, count: int, width: int) -> np.ndarray:
+    """For every ``count`` consecutive word hashes, the one shingle of a text of just those."""
+    hashes = np.zeros(max(0, len(words) - count + 1), np.uint64)
+    for offset in range(width):
+        hashes *= GOLDEN
+        if offset < count:
+            hashes += words[offset : offset + len(hashes)]
+    return mix(hashes)
+
+
 def _hash_words(
     data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -72,11 +72,22 @@ def test_the_radius_decides_what_is_verified(spark):
 def test_odd_items(spark):
     items = [(1, None), (2, ""), (3, "?!"), (4, "Just so"), (None, ITEMS[0]), *[(5, ITEMS[2])] * 2]
     texts = [None, "", "?!", "just so.", "it is just so and no other", ITEMS[0], ITEMS[2]]
-    expected = [[], [], [], [(4, 1.0, 0)], [], [(None, 1.0, 0)], [(5, 1.0, 0)]]
+    expected = [[], [], [], [(4, 1.0, 0)], [(4, 1.0, 2)], [(None, 1.0, 0)], [(5, 1.0, 0)]]
     assert leaks_in(spark, texts, items) == expected
     assert leaks_in(spark, texts, []) == [[]] * len(texts)
 
 
+@pytest.mark.parametrize("n_words", [1, 2, 3, 4, 5])
+def test_short_items_are_found_inside_longer_texts(spark, n_words):
+    words = "name seven yellow birds today".split()[:n_words]
+    item = " ".join(words)
+    texts = [f"{prose(1, 30)} {item.upper()}, {prose(2, 9)} {item}", f"{prose(3, 7)} {item}"]
+    texts += [f"so {item}", " ".join(["so", *words[:-1]]), f"{words[-1]} so", f"{item}x", None]
+    places = [30, 7, 1, None, 0 if n_words == 1 else None, None, None]
+    expected = [[] if at is None else [(1, 1.0, at), (2, 1.0, at)] for at in places]
+    assert leaks_in(spark, texts, [(1, item), (2, f"{item}?"), (3, ITEMS[3])]) == expected
+
+
 def test_clean_rows_stay_unchanged(spark):
     docs = documents(spark, [(1, ITEMS[4]), (1, "clean"), (None, None), (2, "clean"), (2, "clean")])
     kept = drop_contaminated(docs, benchmark(spark, list(enumerate(ITEMS))))
