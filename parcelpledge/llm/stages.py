@@ -38,6 +38,7 @@ def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's token ids in place of its text."""
+    """Each document's token ids in place of its text, and a digest of what they decode to."""
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return bpe.encode(docs).select("doc_id", "lang", "source", n_tokens, "ids")
+    digest = F.sha2("decoded", 256).alias("decoded_sha256")
+    return bpe.round_trip(docs).select("doc_id", "lang", "source", n_tokens, "ids", digest)

@@ -22,7 +22,7 @@ from parcelpledge.llm.execution import store
 from parcelpledge.llm.tables import SCHEMAS, read_corpus_table
 from parcelpledge.llm.vocabulary import DEFAULT_TOKENIZER
 from tests.compare import assert_same_rows
-from tests.llm.corpus import by_id, documents, word_shingles
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, word_shingles
 
 ASSIGNED = re.compile(r'(?i)(password|secret|token|api_?key) *[:=] *"?[\w-]{8}')
 
@@ -152,6 +152,14 @@ def test_every_pipeline_stage_takes_effect(spark, sample_dir, texts, leaking, me
     assert encoded == {key: merging_encoder.encode_ordinary(text) for key, text in redacted.items()}
 
 
+def test_the_last_stage_decodes_its_ids(spark, sample_dir, merging_encoder):
+    docs = documents(spark, ODD_TEXTS).selectExpr("*", "'en' AS lang", "'web' AS source")
+    result = corpus_pipeline.STAGES[-1][1](spark, docs, sample_dir)
+    whole = [text or "" for text in ODD_TEXTS]
+    assert by_id(result, "ids") == merging_encoder.encode_ordinary_batch(whole)
+    assert by_id(result, "decoded_sha256") == list(map(sha256, whole))
+
+
 def test_odd_rows_pass_through_all_stages(spark, sample_dir, texts, leaking):
     labels = read_corpus_table(spark, sample_dir, "labels").where("quality = 1")
     good = [texts[doc_id] for doc_id in by_id(labels, "doc_id") if doc_id not in leaking]
