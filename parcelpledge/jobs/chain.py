@@ -16,7 +16,7 @@ from parcelpledge.jobs.zones import Zones
 from parcelpledge.schemas import BOOKING_TABLES
 from parcelpledge.sources import filesystem
 from parcelpledge.sources.final_table import read_final
-from parcelpledge.sources.json_files import write_json_lines
+from parcelpledge.sources.json_files import GZIPPED, write_json_lines
 from parcelpledge.sources.tables import read_table, read_tables, stream_table, table_path
 from parcelpledge.streaming.ingest import start_landing
 
@@ -47,7 +47,8 @@ def run_chain(spark: SparkSession, root: str, table: str = "final_shipments") ->
         start_landing(lines, zones.landing).awaitTermination()
 
     def land_history() -> None:
-        write_json_lines(read_table(spark, zones.inbox, "scan_events"), zones.scan_history)
+        history = read_table(spark, zones.inbox, "scan_events")
+        write_json_lines(history, zones.scan_history, **GZIPPED)
 
     def if_there(path: str, stage: Callable[[], None]) -> Callable[[], object]:
         return lambda: filesystem.exists(spark, path) and stage()

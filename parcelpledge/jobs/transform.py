@@ -36,7 +36,8 @@ def transform_tables(
 ) -> None:
     """Replace the ``outputs``, and note the latest booking, which reports take as the present.
 
-    The scans are read twice: for their keys, and for the attempts and faulty rows.
+    The scans are read for the hashes of their ids, for their keys, and for the attempts and faulty
+    rows. The checks shuffle keys alone, and serve both a table's quarantine and its clean rows.
     """
     spark = scans.sparkSession
 
@@ -47,15 +48,21 @@ def transform_tables(
         run_together(spark, (partial(write, name) for name in recipes if name in outputs))
 
     def store_booking_outputs() -> None:
+        repeated = cleaning.repeated_labels(shipments)
         store(
-            quarantine_shipments=partial(cleaning.quarantine_shipments, shipments),
-            quarantine_billing=partial(cleaning.quarantine_billing, billing, shipments),
-            clean_shipments=partial(cleaning.clean_shipments, shipments),
-            clean_billing=partial(cleaning.clean_billing, billing, shipments),
+            quarantine_shipments=partial(cleaning.quarantine_shipments, shipments, repeated),
+            clean_shipments=partial(cleaning.clean_shipments, shipments, repeated),
+        )
+
+    def store_bill_outputs() -> None:
+        checked = cleaning.check_billing(billing, shipments)
+        store(
+            quarantine_billing=partial(cleaning.quarantine_billing, billing, shipments, checked),
+            clean_billing=partial(cleaning.clean_billing, billing, shipments, checked),
         )
 
     def store_scan_outputs() -> None:
-        checked = cleaning.check_scans(scans, shipments)
+        checked = cleaning.check_scans(scans, shipments, hash_first=True)
         if "quarantine_scan_events" in outputs:
             checked.narrow(is_attempt())
         store(
@@ -68,8 +75,9 @@ def transform_tables(
         path = table_path(Zones(root).transformed, LATEST_BOOKING)
         replace_parquet(liability.latest_booking_row(shipments), path)
 
+    steps = [store_booking_outputs, store_bill_outputs, store_scan_outputs, store_latest_booking]
     with working_tables(spark):
-        run_together(spark, [store_booking_outputs, store_scan_outputs, store_latest_booking])
+        run_together(spark, steps)
 
 
 def transform_report(spark: SparkSession, root: str) -> DataFrame:

@@ -28,7 +28,7 @@ def current_folder(spark: SparkSession, root: str) -> str:
 def run_sync(
     spark: SparkSession, root: str, snapshot: Callable[[str], DataFrame] | None = None
 ) -> None:
-    """Refresh both warehouse tables in full, through staged CSV files.
+    """Refresh both warehouse tables in full, through staged, gzipped CSV files.
 
     ``snapshot`` reads an operational table by name, for example with ``sources.jdbc``; by default
     they come from the root's operational zone. Every step replaces its output, so the job can be
@@ -38,7 +38,8 @@ def run_sync(
     snapshot = snapshot or OperationalStore(spark, root).snapshot()
 
     def refresh(table: str) -> None:
-        write_csv(snapshot(table).select(*TABLES[table].names), zones.staging(table))
+        rows = snapshot(table).select(*TABLES[table].names)
+        write_csv(rows, zones.staging(table), compression="gzip")
         staged = read_csv(spark, zones.staging(table), TABLES[table])
         write_table(staged, _copy_of(root, number), table)
 

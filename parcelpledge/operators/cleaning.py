@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from parcelpledge.functions.scans import scan_time
 from parcelpledge.operators import keys
 from parcelpledge.sources.scratch import materialize
+from parcelpledge.sources.tables import COMPACT
 
 # Quarantine reasons, as the people who work through the quarantines know them.
 DUPLICATE = "duplicate"
@@ -41,13 +42,13 @@ class Checked:
     """Bills or scans, with the keys that repeat and the labels that were never booked.
 
     The lists are made in one pass, for everything that is derived from them. ``unseen`` has the
-    booked labels without any row.
+    booked labels without any row. ``hash_first`` is as in ``keys.check_keys``.
     """
 
-    def __init__(self, rows: DataFrame, key: str, shipments: DataFrame):
+    def __init__(self, rows: DataFrame, key: str, shipments: DataFrame, hash_first: bool = False):
         self.all_rows, self.rows, self.shipments = rows, rows, shipments
         self.repeated, self.unbooked, self.unseen = keys.check_keys(
-            rows, key, shipments, "shipment_id"
+            rows, key, shipments, "shipment_id", hash_first
         )
         self._stored: DataFrame | None = None
 
@@ -64,7 +65,8 @@ class Checked:
         """
         marked = prepare(self._marked()).where(F.col("is_copy") | F.col("is_orphan") | wanted)
         columns = self.rows.columns
-        self._stored = materialize(marked.select(*columns, "is_copy", "is_orphan"), "checked_rows")
+        verdicts = marked.select(*columns, "is_copy", "is_orphan")
+        self._stored = materialize(verdicts, "checked_rows", **COMPACT)
         self.rows = self._stored.select(*columns)
 
     def quarantine(self) -> DataFrame:
@@ -94,21 +96,33 @@ class Checked:
         return self._stored.where(verdict).select(*self.rows.columns)
 
 
-def check_scans(scans: DataFrame, shipments: DataFrame) -> Checked:
+def check_scans(scans: DataFrame, shipments: DataFrame, hash_first: bool = False) -> Checked:
     """Run both key checks on the scans."""
-    return Checked(scans, "event_id", shipments)
+    return Checked(scans, "event_id", shipments, hash_first)
 
 
-def quarantine_shipments(shipments: DataFrame) -> DataFrame:
+def check_billing(billing: DataFrame, shipments: DataFrame) -> Checked:
+    """Run both key checks on the bills."""
+    return Checked(billing, "shipment_id", shipments)
+
+
+def repeated_labels(shipments: DataFrame) -> keys.KeyList:
+    """The ids that several bookings share."""
+    return keys.repeated_keys(shipments, "shipment_id")
+
+
+def quarantine_shipments(shipments: DataFrame, repeated: keys.KeyList | None = None) -> DataFrame:
     """Bookings that share their id, and bookings with an impossible promise."""
-    marked = keys.repeated_keys(shipments, "shipment_id").mark(shipments, "is_copy")
+    marked = (repeated or repeated_labels(shipments)).mark(shipments, "is_copy")
     faults = {DUPLICATE: F.col("is_copy"), BAD_PROMISE: promised_before_booking()}
     return _with_reasons(marked, faults).drop("is_copy")
 
 
-def quarantine_billing(billing: DataFrame, shipments: DataFrame) -> DataFrame:
+def quarantine_billing(
+    billing: DataFrame, shipments: DataFrame, checked: Checked | None = None
+) -> DataFrame:
     """Bills for unknown shipments, and bills that share their shipment."""
-    return Checked(billing, "shipment_id", shipments).quarantine()
+    return (checked or check_billing(billing, shipments)).quarantine()
 
 
 def quarantine_scans(scans: DataFrame, shipments: DataFrame) -> DataFrame:
@@ -116,14 +130,25 @@ def quarantine_scans(scans: DataFrame, shipments: DataFrame) -> DataFrame:
     return check_scans(scans, shipments).quarantine()
 
 
-def clean_shipments(shipments: DataFrame) -> DataFrame:
-    """Bookings whose id occurs once and whose promise is possible."""
-    sole = keys.sole_rows(shipments, "shipment_id")
+def clean_shipments(shipments: DataFrame, repeated: keys.KeyList | None = None) -> DataFrame:
+    """Bookings whose id occurs once and whose promise is possible.
+
+    They come partitioned by id, ready for a join. Given the ``repeated_labels``, they are filtered
+    where they lie instead, which is cheaper if they are only to be stored.
+    """
+    if repeated:
+        sole = repeated.without(shipments.where(F.isnotnull("shipment_id")))
+    else:
+        sole = keys.sole_rows(shipments, "shipment_id")
     return sole.where(~promised_before_booking().eqNullSafe(True))
 
 
-def clean_billing(billing: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Bills that are the only bill of a known shipment."""
+def clean_billing(
+    billing: DataFrame, shipments: DataFrame, checked: Checked | None = None
+) -> DataFrame:
+    """Bills that are the only bill of a known shipment. Once ``checked``, they aren't regrouped."""
+    if checked:
+        return checked.clean()
     booked = keys.distinct_keys(shipments, "shipment_id")
     return keys.sole_rows(billing, "shipment_id").join(booked, "shipment_id", "left_semi")
 

@@ -4,7 +4,8 @@ Keys compare exactly. A null key is never a repeat of another and never has a pa
 
 Faulty keys are rare, so a check first lists them from the key column alone, in an aggregate that
 combines before its shuffle. The wide rows are then filtered where they lie for as long as that
-list is small enough to broadcast, and go through a salted join beyond.
+list is small enough to broadcast. Beyond that, a sieve picks the rows that may be listed, and only
+those go through a salted join.
 """
 
 from collections.abc import Sequence
@@ -62,11 +63,20 @@ class KeyList:
         return self._join(rows, "left_anti")
 
     def _join(self, rows: DataFrame, how: str, *added: Column) -> DataFrame:
-        """Broadcast the list if it fits; otherwise shuffle, with the heavy keys spread."""
+        """Broadcast the list if it fits; otherwise shuffle the suspects, with heavy keys spread."""
         listed = self.counts.select(self.key, *added)
         if self._fits_broadcast:
             return skew.salted_join(rows, F.broadcast(listed), self.key, how, hot={})
-        return skew.salted_join(rows, listed, self.key, how, self.hot)
+        if not skew.may_broadcast(rows):
+            return skew.salted_join(rows, listed, self.key, how, self.hot)
+        key_hash = F.xxhash64(F.col(self.key).try_cast(rows.schema[self.key].dataType))
+        sifted = skew.Sieve(listed, key_hash).mark(rows, self.key, "is_suspect")
+        suspects = sifted.where("is_suspect").drop("is_suspect")
+        joined = skew.salted_join(suspects, listed, self.key, how, self.hot)
+        if how == "left_semi":
+            return joined
+        cleared = sifted.where("NOT is_suspect").drop("is_suspect")
+        return joined.unionByName(cleared, allowMissingColumns=True)
 
 
 def _stored_list(counts: DataFrame, key: str, failed: Column, includes_null: bool) -> KeyList:
@@ -94,13 +104,21 @@ def orphaned_keys(rows: DataFrame, parents: DataFrame, key: str) -> KeyList:
 
 
 def check_keys(
-    rows: DataFrame, key: str, parents: DataFrame, parent_key: str
+    rows: DataFrame, key: str, parents: DataFrame, parent_key: str, hash_first: bool = False
 ) -> tuple[KeyList, KeyList, DataFrame]:
     """``repeated_keys``, ``orphaned_keys`` and the parents' keys without rows, in a single pass.
 
-    The two keys must be of one type.
+    The two keys must be of one type. ``hash_first`` suits a long ``key`` that seldom repeats: one
+    more pass counts its hashes, and only the keys whose hash may repeat are shuffled in full.
     """
-    both = rows.select(F.posexplode(F.array(key, parent_key)).alias("check", "key"))
+    each_key = F.posexplode(F.array(key, parent_key)).alias("check", "key")
+    if hash_first and skew.may_broadcast(rows):
+        shared = rows.groupBy(F.xxhash64(key).alias("key_hash")).count().where("count > 1")
+        sifted = skew.Sieve(shared, F.col("key_hash")).mark(rows, key, "may_repeat")
+        both = sifted.select(each_key, "may_repeat")
+        both = both.where(F.col("may_repeat") | (F.col("check") == 1)).drop("may_repeat")
+    else:
+        both = rows.select(each_key)
     counts = _beside_parents(both, parents.select(F.lit(1), parent_key))
     is_own = F.col("check") == 0
     repeats, is_orphan, is_childless = F.col("count") > 1, ~F.col("has_parent"), F.col("count") == 0

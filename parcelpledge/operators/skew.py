@@ -7,6 +7,7 @@ Here one input is often an aggregate, so the heavy keys are found and spread exp
 
 import math
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,11 +26,20 @@ SAMPLE_FRACTION = 0.002
 KEY_LIST_BYTES = 128 * 1024**2
 _BYTES_PER_ENTRY = 64
 
+# The most rows of a sieve, and how many of a row's 64 bits each key sets.
+SIEVE_WORDS = 2**20
+_BITS_PER_KEY = 3
+
 
 def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def may_broadcast(rows: DataFrame) -> bool:
+    """Whether the session allows broadcast joins at all."""
+    return _broadcast_threshold(rows) >= 0
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within the session's broadcast threshold."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -41,12 +51,40 @@ def keys_fit_broadcast(keys: DataFrame, key: str) -> bool:
 
     Such a list saves shuffling the largest table, so one that isn't plainly small is measured.
     """
-    if _broadcast_threshold(keys) < 0:
+    if not may_broadcast(keys):
         return False
     size = F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_ENTRY)
     return is_small(keys) or (keys.agg(size).first()[0] or 0) <= KEY_LIST_BYTES
 
 
+class Sieve:
+    """A Bloom filter of keys, given by their ``xxhash64``, as a table that can always be broadcast.
+
+    It catches every row with one of the keys. Of the other rows it catches under 1% at three
+    million keys, and most at fifty million, so an exact check has to follow.
+    """
+
+    def __init__(self, keys: DataFrame, key_hash: Column):
+        word, bits = self._place(key_hash)
+        words = keys.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+        self._words = F.broadcast(materialize(words, "sieve"))
+
+    def mark(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        """Add the flag ``name``: whether the row is caught. No row is shuffled."""
+        word, bits = self._place(F.xxhash64(key))
+        caught = F.col("sieve_bits").bitwiseAND(bits).eqNullSafe(bits)
+        beside = rows.join(self._words, word == F.col("sieve_word"), "left")
+        return beside.select(*rows.columns, caught.alias(name))
+
+    @staticmethod
+    def _place(key_hash: Column) -> tuple[Column, Column]:
+        shifts = (F.shiftright(key_hash, 6 * at).bitwiseAND(63) for at in range(_BITS_PER_KEY))
+        one = F.lit(1).cast("long")
+        bits = (F.call_function("shiftleft", one, shift.cast("int")) for shift in shifts)
+        word = F.pmod(F.shiftright(key_hash, 6 * _BITS_PER_KEY), F.lit(SIEVE_WORDS))
+        return word, reduce(lambda left, right: left.bitwiseOR(right), bits)
+
+
 def is_heavy() -> Column:
     """Whether a key's row ``count`` is too much for one task."""
     return F.col("count") >= HOT_KEY_ROWS

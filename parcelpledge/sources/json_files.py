@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from parcelpledge.session import use_utc
 
+# Writer options for bulky text. A gzip file is read by a single task, so none may grow large.
+GZIPPED = {"compression": "gzip", "maxRecordsPerFile": "500000"}
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``line_text`` and ``file_name`` of every line in the folder, however deeply it is nested."""
@@ -14,6 +17,6 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def write_json_lines(rows: DataFrame, folder: str) -> None:
+def write_json_lines(rows: DataFrame, folder: str, **options: str) -> None:
     """Replace the folder with one JSON object per row and line. Null fields are left out."""
-    rows.write.mode("overwrite").json(folder)
+    rows.write.mode("overwrite").options(**options).json(folder)

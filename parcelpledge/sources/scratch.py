@@ -53,13 +53,13 @@ def new_working_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table and continue from that table.
 
     Later steps can read it repeatedly, survive lost executors, and see its real size.
     """
     path = new_working_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _folders[table] = path
     return table

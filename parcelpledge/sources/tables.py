@@ -9,6 +9,9 @@ from parcelpledge.sources import filesystem
 
 DEFAULT_BATCH_BYTES = 64 * 1024**3
 
+# Writer options. Snappy, Spark's default, can't shorten random ids; Zstandard halves them.
+COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table. The limit tells the optimizer so, and it drops the joins that involve it."""
@@ -39,13 +42,13 @@ def read_written(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_table(rows: DataFrame, folder: str, name: str, mode: str = "overwrite") -> None:
     """Store the declared columns of a table, in their declared order."""
     writer = rows.select(*TABLES[name].names).write.options(**filesystem.WITH_MARKER)
-    writer.parquet(table_path(folder, name), mode)
+    writer.options(**COMPACT).parquet(table_path(folder, name), mode)
 
 
 def replace_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace a whole Parquet folder, also its partitions that get no rows."""
     writer = rows.write.options(partitionOverwriteMode="static", **filesystem.WITH_MARKER)
-    writer.partitionBy(*partition_by).parquet(path, "overwrite")
+    writer.options(**COMPACT).partitionBy(*partition_by).parquet(path, "overwrite")
 
 
 def stream_table(

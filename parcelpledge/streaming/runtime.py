@@ -23,7 +23,7 @@ from parcelpledge.session import send_with_tasks, use_utc
 from parcelpledge.sources import filesystem
 from parcelpledge.sources.keyed_table import KeyedTable
 from parcelpledge.sources.scratch import working_tables
-from parcelpledge.sources.tables import no_rows
+from parcelpledge.sources.tables import COMPACT, no_rows
 
 send_with_tasks(__name__)
 
@@ -65,7 +65,7 @@ def _start(rows: DataFrame, writer: DataStreamWriter, folder: str, live: bool) -
 def start_appending(rows: DataFrame, folder: str, live: bool, *partition_by: str) -> StreamingQuery:
     """Append a stream to Parquet files. The sink's log hides files of unfinished batches."""
     writer = rows.writeStream.format("parquet").option("path", folder).partitionBy(*partition_by)
-    return _start(rows, writer, folder, live)
+    return _start(rows, writer.options(**COMPACT), folder, live)
 
 
 def start_batches(rows: DataFrame, folder: str, live: bool, handle: BatchHandler) -> StreamingQuery:

@@ -1,10 +1,12 @@
 """The chain from the inbox to the final table. The faulty lines are made up for the tests."""
 
+import gzip
 import json
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from parcelpledge.cli import main
@@ -84,6 +86,22 @@ def test_a_stopped_chain_shows_no_half_load_and_is_repeated_safely(spark, filled
     assert by_key(ledger, "shipment_id", "amount") == CREDITS
 
 
+def test_the_chain_compresses_its_bulky_copies(spark, filled_root):
+    zones = Zones(filled_root)
+    final = run_chain(spark, filled_root, "compressed")
+    assert by_key(final, "shipment_id", "credit_liability") == CREDITS
+
+    def lines_in(folder: str) -> list[str]:
+        texts = (gzip.decompress(file.read_bytes()) for file in Path(folder).glob("part-*"))
+        return b"".join(texts).decode().splitlines()
+
+    assert [json.loads(line)["event_id"] for line in lines_in(zones.scan_history)] == ["old"]
+    assert lines_in(zones.staging("billing"))[0] == ",".join(BILLING.names)
+    footers = map(pq.read_metadata, Path(filled_root).rglob("part-*.parquet"))
+    codecs = {each.row_group(0).column(0).compression for each in footers if each.num_rows}
+    assert codecs == {"ZSTD"}
+
+
 def test_rejected_records_keep_their_place_in_a_file_that_is_read_in_splits(spark, root):
     records = [f"torn {at}" if at % 7 == 0 else f"S{at},{BOOKED}" for at in range(1, 60)]
     add_text(f"{root}/files/a.csv", ",".join(SHIPMENTS.names), *records)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from parcelpledge.operators import keys, skew
 from parcelpledge.schemas import INT, TEXT, struct
+from parcelpledge.session import configured
 from tests.compare import assert_same_rows
 from tests.rows import table
 
@@ -55,6 +56,21 @@ def test_dropping_repeats_keeps_every_row_without_a_key(rows):
     assert_same_rows(twos, [row for row in unrepeated if row[1] == 2])
 
 
+@pytest.mark.parametrize("words", [1, skew.SIEVE_WORDS])
+def test_checks_stay_exact_however_much_a_sieve_catches(spark, monkeypatch, words):
+    monkeypatch.setattr(skew, "SIEVE_WORDS", words)
+    monkeypatch.setattr(skew, "KEY_LIST_BYTES", 0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
+    rows, parents = pairs(spark, ROWS), pairs(spark, PRICES.items(), "price")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        repeated, orphaned, _ = keys.check_keys(rows, "key", parents, "key", hash_first=True)
+        marked = [(*row, COPIES[row[0]] > 1, row[0] not in PRICES) for row in ROWS]
+        assert_same_rows(orphaned.mark(repeated.mark(rows, "is_copy"), "is_orphan"), marked)
+        assert_same_rows(repeated.only(rows), [row for row in ROWS if COPIES[row[0]] > 1])
+        assert_same_rows(repeated.without(rows), [row for row in ROWS if COPIES[row[0]] <= 1])
+        assert set(repeated.hot) == {"hot", None}
+
+
 def test_keeping_the_first_row_of_each_key(rows):
     firsts = [(key, min((v for k, v in ROWS if k == key), key=nulls_last)) for key in COPIES]
     assert_same_rows(keys.keep_first(rows, "key"), firsts + [r for r in ROWS if r[0] is None])

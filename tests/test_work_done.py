@@ -7,14 +7,18 @@ from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelpledge.jobs.merge import MergedFinal
-from parcelpledge.operators import skew
+from parcelpledge.jobs.transform import transform_tables
+from parcelpledge.jobs.zones import Zones
+from parcelpledge.operators import keys, skew
 from parcelpledge.operators.deltas import Inputs
 from parcelpledge.operators.ranks import values_at_places
 from parcelpledge.plans.catalog import QUERIES
 from parcelpledge.schemas import SOURCE_TABLES
 from parcelpledge.session import configured
+from parcelpledge.sources.tables import read_table
 from parcelpledge.streaming.catalog import STREAMS
 from parcelpledge.streaming.ingest import first_arrivals
 from tests.rows import LATE, add_files, attempt, bill, booking, scan, table
@@ -74,6 +78,11 @@ def shuffled_rows(events: list[dict]) -> int:
     return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
 
+def shuffled_bytes(events: list[dict]) -> int:
+    tasks = (each["Task Metrics"] for each in events if each["Event"] == "SparkListenerTaskEnd")
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+
 @pytest.mark.parametrize("query", ["silver_final_shipments", "quality_summary", "transform_job"])
 def test_jobs_with_many_outputs_read_the_scans_thrice_at_most(spark, events_of, sample_dir, query):
     events = events_of(spark, lambda: QUERIES[query](spark, sample_dir).collect())
@@ -81,6 +90,33 @@ def test_jobs_with_many_outputs_read_the_scans_thrice_at_most(spark, events_of,
     assert 2 <= sum(f"{sample_dir}/scan_events.parquet" in path for path in paths) <= 3
 
 
+def test_the_transform_shuffles_neither_sound_event_ids_nor_whole_bookings(spark, events_of, root):
+    count, noise = 2_000, F.sha2(F.col("id").cast("string"), 512)
+
+    def copies(name: str, row: dict, **columns):
+        rows = table(spark, name, [row]).withColumn("id", F.explode(F.lit(list(range(count)))))
+        return rows.withColumns({"shipment_id": F.col("id").cast("string"), **columns}).drop("id")
+
+    bookings, bills = copies("shipments", booking("A"), region=noise), copies("billing", bill("A"))
+    scans = copies("scan_events", scan("1", "A"), event_id=noise)
+    events = events_of(spark, partial(transform_tables, root, bookings, bills, scans))
+    assert shuffled_bytes(events) < 128 * count
+    for name in ("clean_shipments", "clean_billing"):
+        assert read_table(spark, Zones(root).transformed, name).count() == count
+
+
+def test_a_key_list_too_long_to_broadcast_shuffles_only_suspects(spark, events_of, monkeypatch):
+    monkeypatch.setattr(skew, "KEY_LIST_BYTES", 0)
+    rows = spark.range(0, 20_100, numPartitions=2).selectExpr("string(id % 20000) AS key")
+    repeated = keys.repeated_keys(rows, "key")
+
+    def drop_repeats() -> None:
+        assert repeated.without(rows).count() == 19_900
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert shuffled_rows(events_of(spark, drop_repeats)) < 1_000
+
+
 def test_a_delivery_shuffles_no_history_and_keeps_its_plan(big_spark, events_of, root, tmp_path):
     scans = [attempt(label, label, LATE) for label in "ABCD"]
     tables = {"shipments": map(booking, "ABCD"), "billing": [], "scan_events": scans}
