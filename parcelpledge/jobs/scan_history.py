@@ -12,7 +12,7 @@ from parcelpledge.jobs.zones import Zones
 from parcelpledge.operators import extraction, liability
 from parcelpledge.operators.liability import SuccessPolicy
 from parcelpledge.schemas import BOOKING_TABLES, SCAN_EVENTS
-from parcelpledge.sources.json_files import write_json_lines
+from parcelpledge.sources.json_files import GZIPPED, write_json_lines
 from parcelpledge.sources.scratch import working_tables
 from parcelpledge.sources.tables import replace_parquet
 
@@ -36,13 +36,14 @@ def backfill_scan_history(
 ) -> DataFrame:
     """Put ``history`` into the raw zone, rebuild from there, and show the gain per quarter.
 
-    Bookings and bills come from the root's typed zone, or from folder ``source``. The history has
-    a folder of its own that is replaced, so repeating the backfill adds it only once. The rebuild
-    runs the transform and the load, so all zones agree afterwards. The report is published in the
-    gold zone; whatever the ``policy``, it counts each shipment once, by the default rule.
+    Bookings and bills come from the root's typed zone, or from folder ``source``. The history is
+    gzipped into a folder of its own that is replaced, so repeating the backfill adds it only once.
+    The rebuild runs the transform and the load, so all zones agree afterwards. The report is
+    published in the gold zone; whatever the ``policy``, it counts each shipment once, by the
+    default rule.
     """
     zones = Zones(root)
-    write_json_lines(history.select(*SCAN_EVENTS.names), zones.scan_history)
+    write_json_lines(history.select(*SCAN_EVENTS.names), zones.scan_history, **GZIPPED)
     shipments, billing = read_sources(spark, root, source, *BOOKING_TABLES)
 
     store_parsed(extraction.parse_scan_lines(raw_scan_lines(spark, root)), "scan_events", root)

@@ -20,7 +20,7 @@ class Zones:
 
     @property
     def scan_history(self) -> str:
-        """Backfilled scans as JSON lines, beside the feed's hour folders."""
+        """Backfilled scans as gzipped JSON lines, beside the feed's hour folders."""
         return f"{self.raw('scan_events')}/history"
 
     @property

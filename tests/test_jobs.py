@@ -4,6 +4,7 @@ The corrupted lines are made up for the tests.
 """
 
 import csv
+import gzip
 import json
 import logging
 from datetime import date, datetime
@@ -26,6 +27,7 @@ from parcelpledge.plans.specs import spec_sql
 from parcelpledge.schemas import BILLING, BOOKING_TABLES, SHIPMENTS, SOURCE_TABLES
 from parcelpledge.sources.filesystem import Unfinished
 from parcelpledge.sources.final_table import read_final
+from parcelpledge.sources.json_files import GZIPPED
 from parcelpledge.sources.keyed_table import KeyedTable, OutOfOrder
 from parcelpledge.sources.tables import read_table, write_table
 from tests.awkward import awkward_tables
@@ -338,6 +340,18 @@ def test_a_repeated_scan_backfill_adds_the_history_once(spark, root, tmp_path):
     assert by_key(load.run_load(spark, root), "shipment_id", "is_breached") == breaches
 
 
+def test_the_scan_history_is_gzipped_in_files_of_bounded_length(spark, root, tmp_path, monkeypatch):
+    monkeypatch.setitem(GZIPPED, "maxRecordsPerFile", "2")
+    source = add_files(tmp_path / "tables", shipments=map(booking, "ABC"), billing=[bill("B")])
+    scans = [attempt("1", "A"), attempt("2", "B", LATE), scan("3", "C")]
+    history = table(spark, "scan_events", scans).coalesce(1)
+    gain = backfill_scan_history(spark, root, history, source)
+    assert_same_rows(gain, [("2024Q1", 3, 3, 1, 0.0, 10.005)])
+    files = sorted(Path(Zones(root).scan_history).glob("part-*"))
+    lines = [gzip.decompress(file.read_bytes()).splitlines() for file in files]
+    assert [[json.loads(line)["event_id"] for line in own] for own in lines] == [["1", "2"], ["3"]]
+
+
 def test_the_analysts_job_saves_each_finding_and_warns_of_conflicts(spark, root, tmp_path, caplog):
     source = add_files(
         tmp_path / "tables",
