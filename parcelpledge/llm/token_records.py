@@ -12,14 +12,16 @@ A folder holds shards in ascending id order. All integers are little-endian.
     A Parquet table of the shards. Spark commits it last, and readers go by it alone.
 """
 
+import codecs
 import json
 import struct
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,6 +40,18 @@ _ENTRY = np.dtype([("offset", "<i8"), ("size", "<i8"), ("n_tokens", "<i8")])
 _MANIFEST = "shard int, n_records long, n_tokens long"
 _INDEX = "shard int, offset long, size long, start long"
 
+# A word that is surely one match of the split pattern: Latin, Greek or Cyrillic letters.
+_ONE_PIECE = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+\z"
+
+# The letter that stands for each byte in a byte-level vocabulary.
+_STAND_INS = sorted(ByteLevel.alphabet())
+_BYTES = sorted(range(256), key=lambda byte: chr(byte) not in _STAND_INS)
+_LETTERS = "".join(letter for _, letter in sorted(zip(_BYTES, _STAND_INS)))
+
+# UTF-8 never has this byte, so it can keep apart the pieces that are merged in one call.
+_FENCE = 0xFF
+_PIECES_PER_CALL = 32
+
 
 class CorruptRecord(ValueError):
     """A shard or its index is cut short, or doesn't match its checksums."""
@@ -128,8 +142,9 @@ class _Encoder:
     def __init__(self, definition: str, specials_as_text: bool):
         self._definition, self._specials_as_text = definition, specials_as_text
         self._loaded = self._token_bytes = None
-        is_wordwise = _splits_by_the_pattern(json.loads(definition))
-        self._cache = WordCache(self._encode_words) if is_wordwise else None
+        parsed = json.loads(definition)
+        encode_words = self._encode_by_kind if _merges_within_fences(parsed) else self._encode_words
+        self._cache = WordCache(encode_words) if _splits_by_the_pattern(parsed) else None
 
     def encode(self, texts: pa.Array) -> pa.Array:
         return self._cache.encode(texts) if self._cache else self._encode_each(texts.to_pylist())
@@ -149,6 +164,30 @@ class _Encoder:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
         return pa.array((encode([text])[0].ids for text in texts), pa.list_(pa.int32()))
 
+    def _encode_by_kind(self, words: list[str]) -> pa.Array:
+        """Splitting costs the tokenizer more than merging, and most words need none."""
+        texts = pa.array(words, pa.string())
+        is_piece = pc.match_substring_regex(texts, _ONE_PIECE).to_numpy(zero_copy_only=False)
+        merged = self._merge(texts.filter(is_piece))
+        if is_piece.all():
+            return merged
+        others = self._encode_words(list(compress(words, (~is_piece).tolist())))
+        places = np.where(is_piece, np.cumsum(is_piece), len(merged) + np.cumsum(~is_piece)) - 1
+        return pa.concat_arrays([merged, others]).take(places)
+
+    def _merge(self, pieces: pa.Array) -> pa.Array:
+        """Hand whole matches of the split pattern straight to the tokenizer's model."""
+        data, bounds = arrays.flat_bytes(pieces)
+        fenced, _ = codecs.charmap_decode(np.insert(data, bounds[1:], _FENCE), "strict", _LETTERS)
+        starts = (bounds + np.arange(len(bounds)))[:-1:_PIECES_PER_CALL].tolist()
+        merger, found = Tokenizer(self._tokenizer.model), []
+        for start, end in pairwise([*starts, len(fenced)]):
+            found += merger.encode_batch_fast([fenced[start:end]], add_special_tokens=False)[0].ids
+        ids = np.array(found, np.int32)
+        is_fence = ids == merger.token_to_id(_LETTERS[_FENCE])
+        ends = np.flatnonzero(is_fence) - np.arange(len(pieces))
+        return arrays.list_array(ids[~is_fence], np.append(0, ends))
+
     def _encode_words(self, words: list[str]) -> pa.Array:
         """A call costs as much as a word, so words are joined where that makes a safe cut again."""
         runs = [[]]
@@ -178,6 +217,17 @@ def _splits_by_the_pattern(definition: dict) -> bool:
     )
 
 
+def _merges_within_fences(definition: dict) -> bool:
+    """Whether merges alone encode a word of letters, and none of them takes in the fence."""
+    model = definition["model"]
+    return (
+        model.get("type") == "BPE"
+        and not model.get("ignore_merges")
+        and not any(each["content"].isalpha() for each in definition.get("added_tokens", []))
+        and [token for token in model["vocab"] if _LETTERS[_FENCE] in token] == [_LETTERS[_FENCE]]
+    )
+
+
 def _path(folder: str, shard: int, kind: str) -> str:
     return f"{folder}/part-{shard:07d}.{kind}"
 

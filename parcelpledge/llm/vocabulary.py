@@ -2,13 +2,14 @@
 
 import base64
 import os
-from collections.abc import Callable, Collection
-from itertools import islice
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from parcelpledge.llm import arrays
+from parcelpledge.llm.words import hash_spans
 
 # How the byte-level vocabularies split a text into pieces before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -16,14 +17,18 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# The memory that a worker spends on remembered words, and what each takes beyond its own bytes.
+# The memory that a worker spends on remembered words, and the average room for one and its ids.
 CACHE_BYTES = 64 * 1024**2
-_BYTES_PER_WORD = 130
+_BYTES_PER_WORD = 32
+_SLOTS_PER_WORD = 4
+
+# A word of more bytes is unlikely to come again.
+_LONGEST_WORD = 256
 
 # The punctuation that is cut off the end of a word.
 PUNCTUATION = '!"#$%&()*,.:;?'
-_IS_PUNCTUATION = np.array([chr(byte) in PUNCTUATION for byte in range(256)])
-_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+_IS_PUNCTUATION = bytes(chr(byte) in PUNCTUATION for byte in range(256))
+_IS_ALPHANUMERIC = bytes(bytes([byte]).isalnum() for byte in range(256))
 
 
 def vocabulary_file(path: str | None, default_name: str) -> str:
@@ -51,43 +56,81 @@ class WordCache:
 
     def __init__(self, encode_words: Callable[[list[str]], pa.Array]):
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
+        self._known: _KnownWords | None = None
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of token ids of each text."""
         data, bounds = arrays.flat_bytes(texts)
         cuts = _word_bounds(data, bounds)
         words = arrays.binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(_as_list(words.dictionary)), pa.large_binary())
-        ids, id_bounds = arrays.flat_bytes(encoded.take(words.indices))
+        ids, id_bounds = arrays.flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return arrays.list_array(ids.view(np.int32), id_bounds[np.searchsorted(cuts, bounds)] // 4)
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if self._size > CACHE_BYTES:
-            self._known = dict(islice(self._known.items(), len(self._known) // 2))
-            self._size = _size_of(self._known, self._known.values())
-        found = list(map(self._known.get, words))
-        if missing := [at for at, ids in enumerate(found) if ids is None]:
-            new = [words[at] for at in missing]
-            lists = self._encode_words([word.decode() for word in new])
-            bounds = 4 * lists.offsets.to_numpy().astype(np.int64)
-            packed = _as_list(arrays.binary_array(lists.values.to_numpy(), bounds))
-            for at, ids in zip(missing, packed):
-                found[at] = self._known[words[at]] = ids
-            self._size += _size_of(new, packed)
-        return found
-
-
-def _as_list(values: pa.Array) -> list[bytes]:
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, packed into a binary."""
+        self._known = self._known or _KnownWords()
+        slots, is_known, found = self._known.find(words)
+        if is_known.all():
+            return found
+        new = words.filter(~is_known)
+        lists = self._encode_words(_as_list(new.cast(pa.string())))
+        bounds = 4 * lists.offsets.to_numpy().astype(np.int64)
+        packed = arrays.binary_array(lists.values.to_numpy(), bounds)
+        self._known.add(slots[~is_known], new, packed)
+        return pc.replace_with_mask(found, pa.array(~is_known), packed)
+
+
+class _KnownWords:
+    """Words, each followed by its packed ids, in arrays of a fixed size.
+
+    A word's hash picks one slot, which points to the last word that came for it. The words are
+    compared in full, so a lost slot only means encoding one again. Entry 0 is the empty word.
+    """
+
+    def __init__(self):
+        most = max(2, CACHE_BYTES // (_BYTES_PER_WORD + 4 * _SLOTS_PER_WORD + 8))
+        self._slots = np.zeros(_SLOTS_PER_WORD * most, np.int32)
+        self._bounds = np.zeros(2 * most + 1, np.int32)
+        self._data = np.zeros(_BYTES_PER_WORD * most, np.uint8)
+        self._count = 1
+
+    def find(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Each word's slot, whether the slot has that word, and the ids that the slot has."""
+        data, bounds = arrays.flat_bytes(words)
+        slots = (hash_spans(data, bounds[:-1], np.diff(bounds)) % len(self._slots)).astype(np.intp)
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        stored = pa.Array.from_buffers(pa.binary(), 2 * self._count, buffers)
+        places = 2 * self._slots.take(slots)
+        is_known = pc.equal(stored.take(places), words).to_numpy(zero_copy_only=False)
+        return slots, is_known, stored.take(places + 1)
+
+    def add(self, slots: np.ndarray, words: pa.Array, packed: pa.Array) -> None:
+        """Remember as many of the words as there is room for, but no overlong one."""
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= _LONGEST_WORD)
+        in_turn = np.column_stack([short, short + len(words)]).ravel()
+        data, bounds = arrays.flat_bytes(pa.concat_arrays([words, packed]).take(in_turn))
+        if self._room(bounds) < len(short):
+            self._count = max(1, self._count // 2)
+            self._slots[self._slots >= self._count] = 0
+        taken, last = self._room(bounds), 2 * self._count
+        start, size = self._bounds[last], bounds[2 * taken]
+        self._data[start : start + size] = data[:size]
+        self._bounds[last : last + 2 * taken + 1] = start + bounds[: 2 * taken + 1]
+        self._slots[slots[short[:taken]]] = self._count + np.arange(taken)
+        self._count += taken
+
+    def _room(self, bounds: np.ndarray) -> int:
+        """How many of the first entries with these bounds still fit."""
+        free_bytes = len(self._data) - self._bounds[2 * self._count]
+        fitting = int(np.searchsorted(bounds[2::2], free_bytes, "right"))
+        return min(fitting, len(self._bounds) // 2 - self._count)
+
+
+def _as_list(values: pa.Array) -> list[str]:
     """Several times faster than ``to_pylist``."""
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
-def _size_of(words: Collection[bytes], encodings: Collection[bytes]) -> int:
-    return sum(map(len, words)) + sum(map(len, encodings)) + _BYTES_PER_WORD * len(words)
-
-
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """The ends of the texts, and places where the split pattern is sure to end a match."""
     is_cut = np.zeros(len(data) + 1, bool)
@@ -97,8 +140,10 @@ def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     for byte in (0xC2, 0x80, 0x81, 0x9A):
         is_cut[2:-1] &= data[:-2] != byte
 
-    is_alphanumeric = _IS_ALPHANUMERIC[data]
+    text = data.tobytes()
+    is_alphanumeric = np.frombuffer(text.translate(_IS_ALPHANUMERIC), bool)
+    is_punctuation = np.frombuffer(text.translate(_IS_PUNCTUATION), bool)
     opens_line = is_cut[:-2] & (data[:-1] == 0x0A) & is_alphanumeric[1:]
-    is_cut[1:-1] |= opens_line | (is_alphanumeric[:-1] & _IS_PUNCTUATION[data[1:]])
+    is_cut[1:-1] |= opens_line | (is_alphanumeric[:-1] & is_punctuation[1:])
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)

@@ -90,7 +90,11 @@ def _hash_words(
     continues[bounds] = False
     starts = np.flatnonzero(in_word & ~continues[:-1])
     lengths = np.flatnonzero(in_word & ~continues[1:]) + 1 - starts
+    return hash_spans(data, starts, lengths), np.searchsorted(starts, bounds)
 
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """One hash for each of some non-empty spans of bytes."""
     # Eight bytes are read at a time; the few longer words then add their further pieces.
     eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
 
@@ -104,4 +108,4 @@ def _hash_words(
     word, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
     pieces = piece(starts[word] + skipped, lengths[word] - skipped)
     hashes[long] += row_sums(pieces, bounds_of(further))
-    return hashes, np.searchsorted(starts, bounds)
+    return hashes

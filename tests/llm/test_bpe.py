@@ -61,6 +61,18 @@ def test_a_full_cache_starts_afresh(ranks, merging_encoder, monkeypatch):
         assert small.encode(pa.array([text])).to_pylist() == [merging_encoder.encode_ordinary(text)]
 
 
+@pytest.mark.parametrize("room", [0, 500, 20_000])
+def test_words_that_share_a_slot_keep_their_own_ids(merging_encoder, monkeypatch, room):
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [merging_encoder.encode_ordinary(text) for text in texts]
+
+    monkeypatch.setattr(vocabulary, "CACHE_BYTES", room)
+    small = WordCache(lambda words: pa.array(encode(words), pa.list_(pa.int32())))
+    for seed in range(12):
+        texts = [prose(seed % 5, 300), "", "qz" * 20 * seed]
+        assert small.encode(pa.array(texts)).to_pylist() == encode(texts)
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_documents_are_encoded_and_decoded_exactly(spark, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)

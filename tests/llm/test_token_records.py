@@ -1,11 +1,13 @@
 """Token record files: their format, an exact round trip, shuffled reads and damage."""
 
+import json
 import os
 import random
 import struct
 from itertools import accumulate
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +15,8 @@ from pyspark.errors import AnalysisException, PythonException
 from tokenizers import Tokenizer
 
 from parcelpledge.llm.checksums import crc32c
-from parcelpledge.llm.token_records import read_token_records, write_token_records
+from parcelpledge.llm.token_records import _Encoder, read_token_records, write_token_records
+from parcelpledge.llm.vocabulary import DEFAULT_TOKENIZER, vocabulary_file
 from parcelpledge.sources.filesystem import Unfinished
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
@@ -56,6 +59,49 @@ def test_records_come_back_in_id_order(spark, root, name):
     assert read_token_records(spark, root).collect() == list(zip(range(len(ids)), starts, ids))
 
 
+@pytest.fixture(scope="module")
+def definition() -> str:
+    return Path(vocabulary_file(None, DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
+
+
+def assert_encodes_as_whole(definition: str, *portions: list[str]) -> None:
+    encoder, tokenizer = _Encoder(definition, False), Tokenizer.from_str(definition)
+    for texts in portions:
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encoder.encode(pa.array(texts)).to_pylist() == expected
+
+
+def test_words_of_letters_are_merged_without_being_split_again(definition, monkeypatch):
+    split, encode_each = [], _Encoder._encode_each
+
+    def recording(self, texts):
+        split.extend(texts)
+        return encode_each(self, texts)
+
+    monkeypatch.setattr(_Encoder, "_encode_each", recording)
+    assert_encodes_as_whole(definition, ["Plain wörds, l'été λόγος слово haÿ x86"])
+    assert "".join(split) == ", l'été x86"
+
+
+def test_any_character_within_a_word_gets_the_tokenizers_ids(definition):
+    words = [f"{chr(point)} th{chr(point)}e" for point in range(0x600)]
+    assert_encodes_as_whole(definition, [""], ["1 2"], ["only letters"], words, words[::-1])
+
+
+@pytest.mark.parametrize("change", ["added word", "whole word", "merged fence"])
+def test_tokenizers_that_do_more_than_merge_keep_their_ids(definition, change):
+    changed = json.loads(definition)
+    model, special = changed["model"], changed["added_tokens"].pop()
+    if change == "added word":
+        changed["added_tokens"].append(special | {"content": "parcelx"})
+    elif change == "whole word":
+        model["vocab"]["Ġaparcelxs"], model["ignore_merges"] = special["id"], True
+    else:
+        model["vocab"]["sÿ"] = special["id"]
+        model["merges"].append("s ÿ" if isinstance(model["merges"][0], str) else ["s", "ÿ"])
+    assert_encodes_as_whole(json.dumps(changed), ["s aparcelxs go"])
+
+
 def test_the_bytes_on_disk(spark, root):
     write_token_records(documents(spark, [(7, "!"), (None, None), (7, "!")]), root, end_id=70_000)
     payloads = [struct.pack("<q?BI", 0, False, 4, 70_000)]
